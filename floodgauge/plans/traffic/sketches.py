@@ -1,0 +1,70 @@
+"""Estimates from fixed-size sketches, which shuffle next to nothing however many hosts there are."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from floodgauge.functions.text import service_name
+from floodgauge.operators.reshape import as_rows
+from floodgauge.schema import FLOW_KEY
+from floodgauge.sources.collector import read_attacks, read_records
+
+HEAVY_SHARE = 0.005
+
+# Of N records, a frequent-items sketch with M counters miscounts an item by at most 3.5 N / M.
+_TRACKED_ITEMS = 12_000
+_COUNT_ERROR = 3.5 / _TRACKED_ITEMS
+
+# A theta sketch of 2^13 hashes is exact up to that many values and about 1.1 % off beyond.
+_LOG_KEPT_HASHES = 13
+
+
+def _distinct_estimate(*columns: str) -> Column:
+    """The sketch keeps the least hashes, so neither order nor repeats change the estimate."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), _LOG_KEPT_HASHES))
+
+
+def estimate_attackers(attacks: DataFrame) -> DataFrame:
+    return attacks.groupBy("destination_address").agg(
+        F.count("*").alias("records"),
+        _distinct_estimate("source_address").alias("sources"),
+        _distinct_estimate(*FLOW_KEY).alias("flows"),
+    )
+
+
+def heavy_hitters(records: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+    """Every source, destination and service with at least `share` of the records.
+
+    Items that fall short of it by less than twice the sketch's error may be reported too.
+    """
+    threshold = share - _COUNT_ERROR
+    if threshold <= 2 * _COUNT_ERROR:
+        raise ValueError(f"a share of {share} is too small for the sketch to tell")
+    most_items = int(1 / (threshold - _COUNT_ERROR)) + 1
+    kinds = {
+        "source": F.col("source_address"),
+        "destination": F.col("destination_address"),
+        "service": service_name(),
+    }
+    sizes = F.lit(most_items), F.lit(_TRACKED_ITEMS)
+    sketches = [
+        {"kind": kind, "all": F.count("*"), "top": F.call_function("approx_top_k", item, *sizes)}
+        for kind, item in kinds.items()
+    ]
+    return (
+        records.agg(as_rows(sketches))
+        .select("kind", "all", F.inline("top"))
+        .where(F.col("count") >= threshold * F.col("all"))
+        .select("kind", "item", F.col("count").alias("estimated_records"))
+    )
+
+
+def approx_distinct_attackers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate how many different sources and flows attack each host."""
+    return estimate_attackers(read_attacks(spark, input_dir))
+
+
+def approx_heavy_hitters(
+    spark: SparkSession, input_dir: str, share: float = HEAVY_SHARE
+) -> DataFrame:
+    """Find the sources, destinations and services that take a large share of all records."""
+    return heavy_hitters(read_records(spark, input_dir), share)
