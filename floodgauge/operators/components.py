@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from floodgauge.operators.hot_keys import with_key_aggregates
 from floodgauge.operators.reshape import as_rows
-from floodgauge.sources.workspace import stored
+from floodgauge.sources.versioned import VersionedTable
+from floodgauge.sources.workspace import scratch_folder
 
 
 def _from_both_ends(links: DataFrame) -> DataFrame:
@@ -55,6 +56,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     downward = edges.select(F.greatest(*edges.columns), F.least(*edges.columns))
     links = downward.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour"))
+    progress = VersionedTable(scratch_folder(edges.sparkSession))
     while not _are_stars(links):
-        links = stored(_small_star(stored(_large_star(links))))
+        for step in (_large_star, _small_star):
+            progress.replace(step(links), progress.next_version())
+            links = progress.read()
     return links.withColumnRenamed("neighbour", "component")

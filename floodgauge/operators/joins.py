@@ -1,11 +1,30 @@
-"""Ways to carry out one inner join, for measuring which suits a cluster. All give the same rows."""
+"""Ways to carry out an inner join with a lookup table. All give the same rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.operators.hot_keys import Join
+from floodgauge.operators.hot_keys import Join, join_lookup
+from floodgauge.sources.workspace import stored
+
+BROADCAST_BYTES_SETTING = "spark.floodgauge.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a table, as JSON text, against the limit on what is broadcast."""
+    limit = lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= int(limit)
+
 
-MOST_BROADCAST_BYTES = 64 * 1024 * 1024
+def join_by_size(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Compute the lookup once and broadcast it, or only its hot keys if it is too large."""
+    lookup = stored(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key))
+    return join_lookup(rows, lookup, key)
 
 
 def partitions_for(rows: DataFrame) -> int:
@@ -17,14 +36,11 @@ def shuffle_join(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFram
     return rows.join(lookup.hint("merge"), key)
 
 
-def broadcast_join(
-    rows: DataFrame, lookup: DataFrame, key: list[str], most_bytes: int = MOST_BROADCAST_BYTES
-) -> DataFrame:
-    """Broadcast the lookup if it measures no more than `most_bytes` as text; else shuffle."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size > most_bytes:
-        return shuffle_join(rows, lookup, key)
-    return rows.join(F.broadcast(lookup), key)
+def broadcast_join(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
+    """Broadcast the lookup, or shuffle if it is too large."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key)
+    return shuffle_join(rows, lookup, key)
 
 
 def partitioned_join(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from floodgauge.operators.hot_keys import hot_key_test
 from floodgauge.sources.workspace import stored
 
+# The run of a group that isn't cut at all.
+WHOLE_GROUP = -1
+
 
 def running_sum(amount: Column | str, ordered: WindowSpec) -> Column:
     """The sum over a window's rows up to and including the current one."""
@@ -33,10 +36,16 @@ def in_runs(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.repartitionByRange(*by, *order).withColumn("run", F.spark_partition_id())
 
 
+def one_run_per_task(runs: DataFrame) -> DataFrame:
+    """Prepare a window over runs. Hashing so few, large runs would put several in one task."""
+    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartitionById(partitions, "run")
+
+
 def hot_groups_in_runs(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """As `in_runs`, for many small groups and a few large ones: only those pay the shuffle."""
     is_hot = hot_key_test(rows, by)
-    whole = rows.withColumn("run", F.lit(0))
+    whole = rows.withColumn("run", F.lit(WHOLE_GROUP))
     if is_hot is None:
         return whole
     return whole.where(~is_hot).unionByName(in_runs(rows.where(is_hot), by, order))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floodgauge.operators.ordering import in_runs, running_sum, sum_before
+from floodgauge.operators.ordering import in_runs, one_run_per_task, running_sum, sum_before
 from floodgauge.operators.reshape import columns_named, melt, with_every
 from floodgauge.sources.workspace import stored
 
@@ -45,7 +45,7 @@ def areas_under_curve(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     within_run, across_runs = _windows()
     beaten_in_run = sum_before("legit", within_run) + F.col("legit") / 2
     runs = (
-        in_runs(_value_counts(rows, variables), ["variable"], ["value"])
+        one_run_per_task(in_runs(_value_counts(rows, variables), ["variable"], ["value"]))
         .withColumn("wins", F.col("ddos") * beaten_in_run)
         .groupBy("variable", "run")
         .agg(*_class_sizes(), F.sum("wins").alias("wins"))
@@ -71,7 +71,7 @@ def kolmogorov_smirnov(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
         return F.try_divide(ddos, "all_ddos") - F.try_divide(legit, "all_legit")
 
     runs = (
-        in_runs(counts, ["variable"], ["value"])
+        one_run_per_task(in_runs(counts, ["variable"], ["value"]))
         .withColumns({name: running_sum(name, within_run) for name in ("ddos", "legit")})
         .join(F.broadcast(sizes), "variable")
         .withColumn("gap", gap(F.col("ddos"), F.col("legit")))

@@ -1,13 +1,12 @@
 """Episodes: the attack records on one host, split wherever there is a pause of over five minutes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.features import summed
 from floodgauge.functions.times import period_number, seconds_between
-from floodgauge.operators.hot_keys import join_lookup
+from floodgauge.operators.joins import join_by_size
 from floodgauge.sources.collector import read_attacks
-from floodgauge.sources.workspace import stored
 
 PAUSE_SECONDS = 300
 PERIOD_KEY = ("destination_address", "period")
@@ -31,7 +30,7 @@ def with_episode_start(periods: DataFrame, pause_seconds: int) -> DataFrame:
     return opened.withColumn("episode_start", F.max("episode_start").over(in_order))
 
 
-def summarise_periods(attacks: DataFrame, *aggregates) -> DataFrame:
+def summarise_periods(attacks: DataFrame, *aggregates: Column) -> DataFrame:
     return attacks.groupBy(*PERIOD_KEY).agg(
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),
@@ -43,7 +42,7 @@ def split_into_episodes(attacks: DataFrame, pause_seconds: int = PAUSE_SECONDS)
     attacks = with_period(attacks, pause_seconds)
     periods = with_episode_start(summarise_periods(attacks), pause_seconds)
     per_source = (
-        join_lookup(attacks, stored(periods.select(*PERIOD_KEY, "episode_start")), PERIOD_KEY)
+        join_by_size(attacks, periods.select(*PERIOD_KEY, "episode_start"), PERIOD_KEY)
         .groupBy(*EPISODE_KEY, "source_address")
         .agg(F.max("start_time").alias("last"), F.count("*").alias("records"), *summed("bytes"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodgauge.operators.ordering import hot_groups_in_runs
+from floodgauge.operators.ordering import WHOLE_GROUP, hot_groups_in_runs
 from floodgauge.schema import FLOW_KEY
 from floodgauge.sources.collector import read_records
 
@@ -34,17 +34,17 @@ def find_label_conflicts(records: DataFrame) -> DataFrame:
     closes_ddos = F.col("opens_ddos") != (F.col("changes") % 2 == 1)
     runs = Window.partitionBy(*FLOW_KEY).orderBy("run")
     at_border = F.col("changed_at_border")
+    first_change = F.when(at_border, F.col("opens_at")).otherwise(F.col("first_change"))
     return (
         _summarise_runs(records)
+        .where((F.col("run") != WHOLE_GROUP) | (F.col("changes") > 0))
         .withColumn("changed_at_border", F.col("opens_ddos") != F.lag(closes_ddos).over(runs))
         .groupBy(*FLOW_KEY)
         .agg(
             F.sum("ddos_records").alias("ddos_records"),
             F.sum("legit_records").alias("legit_records"),
             (F.sum("changes") + F.count_if(at_border)).alias("label_changes"),
-            F.min(F.when(at_border, F.col("opens_at")).otherwise(F.col("first_change"))).alias(
-                "first_change"
-            ),
+            F.min(first_change).alias("first_change"),
         )
         .where(F.col("label_changes") > 0)
     )

@@ -17,7 +17,8 @@ from floodgauge.plans.flows.rates import fold_into_flows, scorable_features
 from floodgauge.schema import FLOW_VARIABLES
 from floodgauge.sources.captures import decode_once
 from floodgauge.sources.collector import read_records
-from floodgauge.sources.versioned import publish, read_published
+from floodgauge.sources.parameters import load_detector
+from floodgauge.sources.versioned import publish
 from floodgauge.sources.workspace import job_folder
 
 WATCHED_HOSTS = 4
@@ -26,14 +27,19 @@ FOLDS = 5
 
 def _watched(attacks: DataFrame, by: Sequence[str]) -> DataFrame:
     """The port with most attack records, and the hosts that receive most attack bytes."""
-    ports = attacks.groupBy(*by, "destination_port").count()
-    port = top_places(ports, by, [F.desc("count"), "destination_port"], 1)
-    hosts = attacks.groupBy(*by, "destination_address").agg(F.sum("bytes").alias("bytes"))
-    hosts = top_places(hosts, by, [F.desc("bytes"), "destination_address"], WATCHED_HOSTS)
-    chosen = port.select(*by, F.lit("port"), F.col("destination_port").cast("string")).union(
-        hosts.select(*by, F.format_string("address_%d", "place"), "destination_address")
-    )
-    return chosen.toDF(*by, "parameter_name", "chosen")
+    candidates = [
+        {"port": F.col("destination_port"), "address": None, "amount": 1},
+        {"port": None, "address": F.col("destination_address"), "amount": F.col("bytes")},
+    ]
+    amounts = attacks.select(*by, as_rows(candidates)).groupBy(*by, "port", "address")
+    amounts = amounts.agg(F.sum("amount").alias("amount"), F.isnotnull("port").alias("is_port"))
+    most_first = [F.desc("amount"), "port", "address"]
+    ranked = top_places(amounts, [*by, "is_port"], most_first, WATCHED_HOSTS)
+    is_port = F.col("is_port")
+    name = F.when(is_port, "port").otherwise(F.format_string("address_%d", "place"))
+    chosen = F.coalesce(F.col("port").cast("string"), "address")
+    watched = ranked.where(~is_port | (F.col("place") == 1))
+    return watched.select(*by, name.alias("parameter_name"), chosen.alias("chosen"))
 
 
 def _profiles(attacks: DataFrame, attack_flows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -62,11 +68,6 @@ def fit_parameters(
     return _watched(attacks, by).unionByName(profiles, allowMissingColumns=True)
 
 
-def load_detector(spark: SparkSession, parameters_dir: str) -> Detector:
-    """The detector whose parameters `detector_fit` saved in the folder."""
-    return Detector.from_parameters(read_published(spark, parameters_dir).collect())
-
-
 def _own_fold(folds: int) -> Column:
     """Folds go by source port, so that each flow lies in just one."""
     return F.pmod("source_port", F.lit(folds)).cast("int")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import sum_if
 from floodgauge.functions.times import seconds_between
-from floodgauge.operators.hot_keys import join_lookup
+from floodgauge.operators.joins import join_by_size
 from floodgauge.plans.attacks.episodes import (
     EPISODE_KEY,
     PAUSE_SECONDS,
@@ -14,10 +14,9 @@ from floodgauge.plans.attacks.episodes import (
     with_episode_start,
     with_period,
 )
-from floodgauge.plans.detector.scoring import with_scores, with_verdicts
+from floodgauge.plans.detector.scoring import scored_records, with_verdicts
 from floodgauge.sources.collector import read_records
 from floodgauge.sources.versioned import publish
-from floodgauge.sources.workspace import stored
 
 LEAST_FLAGGED_RECORDS = 10
 
@@ -65,7 +64,7 @@ def measure_delays(records: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> Da
     first_flagged = F.col("first_flagged")
     unnoticed = first_flagged.isNull() | (F.col("start_time") < first_flagged)
     return (
-        join_lookup(records.where("is_ddos"), stored(findings), PERIOD_KEY)
+        join_by_size(records.where("is_ddos"), findings, PERIOD_KEY)
         .groupBy(*EPISODE_KEY)
         .agg(
             F.count("*").alias("records"),
@@ -80,10 +79,11 @@ def source_blocklist(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
+    parameters_dir: str | None = None,
     least_flagged: int = LEAST_FLAGGED_RECORDS,
 ) -> DataFrame:
     """Publish the source addresses to block in place of the previous list, with what that costs."""
-    sources = sources_to_block(with_scores(read_records(spark, input_dir)), least_flagged)
+    sources = sources_to_block(scored_records(spark, input_dir, parameters_dir), least_flagged)
     return publish(sources, "source_blocklist", output_dir)
 
 

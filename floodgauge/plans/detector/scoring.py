@@ -13,6 +13,7 @@ from floodgauge.operators.reshape import as_rows
 from floodgauge.plans.flows.rates import scorable_features, with_features
 from floodgauge.sources.captures import decode_once
 from floodgauge.sources.collector import read_records
+from floodgauge.sources.parameters import load_detector
 from floodgauge.sources.workspace import settled
 
 
@@ -68,25 +69,35 @@ def quality_by_slice(scored: DataFrame) -> DataFrame:
     )
 
 
-def record_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score the collector's records with the fixed detector, showing each weight and the verdict."""
-    scored = with_scores(read_records(spark, input_dir))
+def scored_records(spark: SparkSession, input_dir: str, parameters_dir: str | None) -> DataFrame:
+    """The collector's records as scored by the saved detector or, by default, the fixed one."""
+    return with_scores(read_records(spark, input_dir), load_detector(spark, parameters_dir))
+
+
+def record_scores(
+    spark: SparkSession, input_dir: str, parameters_dir: str | None = None
+) -> DataFrame:
+    """Score the collector's records, showing each of the detector's weights and the verdict."""
+    scored = scored_records(spark, input_dir, parameters_dir)
     return scored.select("record_id", "is_ddos", *WEIGHTS, "score", "flagged")
 
 
 def detector_evaluation(
     spark: SparkSession,
     input_dir: str,
+    parameters_dir: str | None = None,
     cutoff: float = FIXED_DETECTOR.cutoff,
     inclusive: bool = False,
 ) -> DataFrame:
-    """Print the confusion matrix of the fixed detector on the capture files."""
-    detector = replace(FIXED_DETECTOR, cutoff=cutoff, inclusive=inclusive)
+    """Print the detector's confusion matrix on the capture files."""
+    detector = replace(load_detector(spark, parameters_dir), cutoff=cutoff, inclusive=inclusive)
     matrix = settled(confusion_matrix(decode_once(spark, input_dir), detector))
     print(format_matrix(matrix.first()))
     return matrix
 
 
-def detector_quality(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the fixed detector's precision, recall and specificity, overall and per slice."""
-    return quality_by_slice(with_scores(read_records(spark, input_dir)))
+def detector_quality(
+    spark: SparkSession, input_dir: str, parameters_dir: str | None = None
+) -> DataFrame:
+    """Give the detector's precision, recall and specificity, overall and per slice."""
+    return quality_by_slice(scored_records(spark, input_dir, parameters_dir))

@@ -15,8 +15,7 @@ from floodgauge.functions.detector import FIXED_DETECTOR, WEIGHTS, mean_of
 from floodgauge.operators.ordering import running_sum
 from floodgauge.operators.reshape import as_rows, with_every
 from floodgauge.operators.two_samples import areas_under_curve
-from floodgauge.plans.detector.scoring import with_scores
-from floodgauge.sources.collector import read_records
+from floodgauge.plans.detector.scoring import scored_records
 from floodgauge.sources.workspace import cached, local_table
 
 CUTOFF_STEPS = 100
@@ -93,22 +92,30 @@ def eliminate_weights(scored: DataFrame) -> DataFrame:
     return table.withColumn("balanced_accuracy", balanced_accuracy())
 
 
-def cutoff_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
+def cutoff_sweep(
+    spark: SparkSession, input_dir: str, parameters_dir: str | None = None
+) -> DataFrame:
     """Give the confusion matrix at every cut-off from 0 to 1, and mark the best one."""
-    return sweep_cutoffs(with_scores(read_records(spark, input_dir)))
+    return sweep_cutoffs(scored_records(spark, input_dir, parameters_dir))
 
 
-def detector_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
+def detector_roc_auc(
+    spark: SparkSession, input_dir: str, parameters_dir: str | None = None
+) -> DataFrame:
     """Give the exact area under the ROC curve of the score and of each weight alone."""
-    areas = areas_under_curve(with_scores(read_records(spark, input_dir)), ["score", *WEIGHTS])
+    areas = areas_under_curve(scored_records(spark, input_dir, parameters_dir), ["score", *WEIGHTS])
     return areas.withColumnRenamed("variable", "predictor")
 
 
-def score_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
+def score_calibration(
+    spark: SparkSession, input_dir: str, parameters_dir: str | None = None
+) -> DataFrame:
     """Test whether the score can be read as the probability of an attack."""
-    return calibrate(with_scores(read_records(spark, input_dir)))
+    return calibrate(scored_records(spark, input_dir, parameters_dir))
 
 
-def detector_weight_selection(spark: SparkSession, input_dir: str) -> DataFrame:
+def detector_weight_selection(
+    spark: SparkSession, input_dir: str, parameters_dir: str | None = None
+) -> DataFrame:
     """Find out which of the eight weights earn their place, by removing them one by one."""
-    return eliminate_weights(with_scores(read_records(spark, input_dir)))
+    return eliminate_weights(scored_records(spark, input_dir, parameters_dir))

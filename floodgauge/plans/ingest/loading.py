@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import percent
 from floodgauge.sources.captures import read_capture_lines, read_captures
-from floodgauge.sources.catalog import malformed_lines, read_catalog, read_catalog_lines
+from floodgauge.sources.catalog import (
+    copy_catalog,
+    malformed_lines,
+    read_catalog,
+    read_catalog_lines,
+)
 from floodgauge.sources.versioned import publish
 from floodgauge.sources.wire import with_outcome
+from floodgauge.sources.workspace import job_folder
 
 
 def count_outcomes(lines: DataFrame) -> DataFrame:
@@ -19,8 +25,14 @@ def count_outcomes(lines: DataFrame) -> DataFrame:
 
 
 def capture_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode the capture files into typed, labelled records and store them for later analyses."""
-    records = publish(read_captures(spark, input_dir), "capture_ingest", output_dir)
+    """Decode the capture files into typed, labelled records and store them for later analyses.
+
+    The port catalogue is copied along. Given the output folder as its input, an analysis of
+    captures reads just the columns that it needs and decodes nothing.
+    """
+    folder = job_folder(spark, "capture_ingest", output_dir)
+    records = publish(read_captures(spark, input_dir), "capture_ingest", str(folder))
+    copy_catalog(input_dir, folder)
     print(f"Kept {records.count()} records")
     return records
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from floodgauge.functions.text import traffic_type
 from floodgauge.operators.reshape import as_rows
 from floodgauge.schema import DDOS, LEGIT, PROTOCOLS
-from floodgauge.sources.captures import SAMPLE_SUFFIX, read_capture_lines, read_captures
-from floodgauge.sources.catalog import find_catalog
+from floodgauge.sources.captures import SAMPLE_SUFFIX, read_capture_lines
+from floodgauge.sources.catalog import copy_catalog
 from floodgauge.sources.files import Location
+from floodgauge.sources.text_lines import read_text_lines
 from floodgauge.sources.wire import decode_records
 from floodgauge.sources.workspace import job_folder, stored
 
@@ -86,9 +87,7 @@ def capture_sample(
     folder = job_folder(spark, "capture_sample", output_dir)
     sample = stored(draw_lines(read_capture_lines(spark, input_dir), fraction, seed))
     write_samples(sample, folder, single_file)
-    catalog = find_catalog(spark, input_dir)
-    if catalog and not find_catalog(spark, str(folder)):
-        catalog.copy_to(folder / catalog.name)
+    copy_catalog(input_dir, folder)
     return sample
 
 
@@ -102,6 +101,6 @@ def sampled_study_estimates(
     """Estimate the records per class and protocol from sample files, decoding only those."""
     folder = job_folder(spark, "capture_sample", output_dir)
     sample = draw_lines(read_capture_lines(spark, input_dir), fraction, seed)
-    any_drawn = bool(write_samples(sample, folder))
-    records = read_captures(spark, str(folder)) if any_drawn else decode_records(sample)
-    return scale_up_counts(records, fraction)
+    files = write_samples(sample, folder)
+    lines = read_text_lines(spark, files) if files else sample
+    return scale_up_counts(decode_records(lines), fraction)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.features import summed
 from floodgauge.functions.text import traffic_type
 from floodgauge.functions.times import period_number, period_start
+from floodgauge.operators.reshape import as_rows
 from floodgauge.schema import FLOW_KEY
 from floodgauge.sources.collector import read_records
 
@@ -16,16 +17,23 @@ _HOUR_TEXT_LENGTH = len("2025-01-31 18:00")
 def roll_up(records: DataFrame) -> DataFrame:
     """Records, exact distinct flows and volume for all combinations of the three dimensions.
 
-    Records are summed per flow, hour and class before the subtotals multiply them. A flow has
-    one protocol, so flow counts add up over protocols and that subtotal is taken last.
+    Records are summed per flow, hour and class, and a flow's few sums meet in one task, where its
+    subtotals need no further shuffle. A flow has one protocol, so flow counts add up over
+    protocols and that subtotal is taken last.
     """
     sums = [F.sum(name).alias(name) for name in ("records", "total_packets", "total_bytes")]
-    hour = period_number(F.col("start_time"), _HOUR).alias("hour")
-    levels = (["hour", "is_ddos"], ["hour"], ["is_ddos"], [])
+    levels = [
+        {"hour": hour, "is_ddos": is_ddos}
+        for hour in (F.col("hour"), None)
+        for is_ddos in (F.col("is_ddos"), None)
+    ]
     per_flow = (
-        records.groupBy(*FLOW_KEY, hour, "is_ddos")
+        records.withColumn("hour", period_number(F.col("start_time"), _HOUR))
+        .groupBy(*FLOW_KEY, "hour", "is_ddos")
         .agg(F.count("*").alias("records"), *summed("packets", "bytes"))
-        .groupingSets([[*FLOW_KEY, *level] for level in levels], *FLOW_KEY, "hour", "is_ddos")
+        .repartition(*FLOW_KEY)
+        .select(*FLOW_KEY, as_rows(levels), "records", "total_packets", "total_bytes")
+        .groupBy(*FLOW_KEY, "hour", "is_ddos")
         .agg(*sums)
     )
     cells = (

@@ -17,7 +17,7 @@ from floodgauge.sources.captures import read_captures
 from floodgauge.sources.catalog import read_catalog
 from floodgauge.sources.collector import read_records
 from floodgauge.sources.versioned import publish
-from floodgauge.sources.workspace import settled
+from floodgauge.sources.workspace import settled, stored
 
 SHOWN_SERVICES = 2
 REMAINDER_PLACE = SHOWN_SERVICES + 1
@@ -131,8 +131,7 @@ def name_services(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def services_not_listed(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    services, listed = attacks_per_service(records), _by_service(catalog)
-    # The subquery reuses the shuffle of the counts, so the records are scanned once.
+    services, listed = stored(attacks_per_service(records)), _by_service(catalog)
     all_attacks = services.agg(F.sum("records")).scalar()
     ports = listed.select("destination_port", F.lit(True).alias("port_listed")).distinct()
     return (

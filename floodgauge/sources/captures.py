@@ -8,7 +8,7 @@ from floodgauge.schema import FLOW_KEY, MEASURES
 from floodgauge.sources.catalog import CATALOG_FILE
 from floodgauge.sources.files import Location
 from floodgauge.sources.text_lines import read_text_lines
-from floodgauge.sources.versioned import VersionedTable
+from floodgauge.sources.versioned import VersionedTable, read_published
 from floodgauge.sources.wire import decode_records
 from floodgauge.sources.workspace import stored
 
@@ -37,9 +37,8 @@ def read_capture_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_text_lines(spark, captures)
 
 
-def _ingested(spark: SparkSession, input_dir: str) -> DataFrame | None:
-    table = VersionedTable(Location(spark, input_dir))
-    return table.read() if table.versions() else None
+def _is_ingested(spark: SparkSession, input_dir: str) -> bool:
+    return bool(VersionedTable(Location(spark, input_dir)).versions())
 
 
 def read_captures(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,14 +46,14 @@ def read_captures(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The output folder of the job `capture_ingest` is read as it is, without decoding again.
     """
-    ingested = _ingested(spark, input_dir)
-    return ingested or decode_records(read_capture_lines(spark, input_dir))
+    if _is_ingested(spark, input_dir):
+        return read_published(spark, input_dir)
+    return decode_records(read_capture_lines(spark, input_dir))
 
 
 def decode_once(
     spark: SparkSession, input_dir: str, columns: Sequence[str] = SCORING_COLUMNS
 ) -> DataFrame:
     """Some columns of `read_captures`, stored for a plan that passes over them several times."""
-    if ingested := _ingested(spark, input_dir):
-        return ingested.select(*columns)
-    return stored(decode_records(read_capture_lines(spark, input_dir)).select(*columns))
+    records = read_captures(spark, input_dir).select(*columns)
+    return records if _is_ingested(spark, input_dir) else stored(records)

@@ -21,6 +21,13 @@ def find_catalog(spark: SparkSession, input_dir: str) -> Location | None:
     return next((candidate for candidate in candidates if candidate.exists()), None)
 
 
+def copy_catalog(input_dir: str, target: Location) -> None:
+    """Give a folder of derived captures the input's catalogue, unless it has one."""
+    catalog = find_catalog(target.spark, input_dir)
+    if catalog and not find_catalog(target.spark, str(target)):
+        catalog.copy_to(target / catalog.name)
+
+
 def read_catalog_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The raw catalogue: `line_no`, `line`."""
     catalog = find_catalog(spark, input_dir)

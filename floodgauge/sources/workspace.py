@@ -33,15 +33,22 @@ def job_folder(spark: SparkSession, job: str, given: str | None = None) -> Locat
     return Location(spark, given) if given else shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new, empty folder in the shared folder that is removed when the application ends."""
+    folder = job_folder(spark, "scratch")
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a Parquet table that lasts as long as the application.
 
     This cuts the lineage, and later passes read only the columns that they need.
     """
-    folder = job_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(str(folder))
-    folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    path = str(scratch_folder(rows.sparkSession) / "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 import math
 from abc import ABC, abstractmethod
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,11 +19,15 @@ EVERY_SECOND = {"processingTime": "1 second"}
 UNTIL_DRAINED = {"availableNow": True}
 WITHOUT_PAUSE = {"processingTime": "0 seconds"}
 
+# What one batch reads of recorded lines: about one input split for each core.
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+_BATCH_ROWS_PER_CORE = 2_000_000
 
+# A replay has at least this many batches, so that there is a point at which it can be stopped.
+LEAST_DELIVERIES = 2
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much of a stored log one batch reads: about one input split for each core."""
+
+def _batch_bytes(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
@@ -59,7 +64,7 @@ class StoredLog(Feed):
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes(self.log.spark))
+            reader = reader.option("maxBytesPerTrigger", _batch_bytes(self.log.spark))
         # A file stream takes a folder or a pattern, but not the name of a single file.
         files = self.log if self.log.is_folder() else self.log.parent / f"{{{self.log.name}}}"
         return reader.parquet(str(files))
@@ -92,7 +97,7 @@ class TextFeed(Feed):
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "TextFeed":
         """Lines of the text files that appear in a folder, received when their batch starts."""
-        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+        reader = spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark))
         return cls(reader.text(folder), F.current_timestamp())
 
     def lines(self) -> DataFrame:
@@ -118,7 +123,7 @@ class Replay(Feed):
         table: DataFrame,
         order: Column,
         folder: Location,
-        deliveries: int,
+        deliveries: int | None = None,
         stop_after: int | None = None,
     ):
         self.table = table
@@ -144,7 +149,7 @@ class Replay(Feed):
         end_of_feed = log.spark.sql("SELECT NULL, TIMESTAMP_NTZ '9999-12-31 00:00:00', ''")
         lines = log.spark.read.schema(RELAY_SCHEMA).parquet(str(log)).union(end_of_feed)
         order = epoch_micros(F.col("received_at"))
-        return cls(lines, order, folder, deliveries or deliveries_for(log), stop_after)
+        return cls(lines, order, folder, deliveries, stop_after)
 
     def lines(self) -> DataFrame:
         reader = self.table.sparkSession.readStream.schema(self.table.schema)
@@ -162,16 +167,18 @@ class Replay(Feed):
         # An earlier run may have stopped between the last delivery and its batch.
         query.processAllAvailable()
 
-    def _cut(self, order: Column, deliveries: int) -> None:
-        shares = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = self.table.agg(F.percentile_approx(order, shares, 100 * deliveries)).first()[0]
-        passed = F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < order)
+    def _cut(self, order: Column, deliveries: int | None) -> None:
+        if deliveries is None:
+            cores = self.table.sparkSession.sparkContext.defaultParallelism
+            deliveries = math.ceil(self.table.count() / (_BATCH_ROWS_PER_CORE * cores))
+        deliveries = max(deliveries, LEAST_DELIVERIES)
+        ordered = self.table.withColumn("order", order.cast("double"))
+        shares = [number / deliveries for number in range(1, deliveries)]
+        ends = ordered.approxQuantile("order", shares, 0.01 / deliveries) or [0.0]
+        borders = sorted({-math.inf, *(math.nextafter(end, math.inf) for end in ends), math.inf})
+        cutter = Bucketizer(splits=borders, inputCol="order", outputCol="part")
+        numbered = cutter.transform(ordered).select(
+            *self.table.columns, F.col("part").cast("int").alias("delivery")
+        )
         with self._waiting.staging() as staging:
-            numbered = self.table.withColumn("delivery", F.size(passed))
             numbered.write.partitionBy("delivery").parquet(str(staging))
-
-
-def deliveries_for(*inputs: Location) -> int:
-    """In how many batches to replay these files: enough to bound a batch, and at least two."""
-    size = sum(location.size() for location in inputs)
-    return max(2, math.ceil(size / batch_bytes(inputs[0].spark)))

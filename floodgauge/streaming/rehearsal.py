@@ -8,11 +8,10 @@ from floodgauge.functions.features import summed
 from floodgauge.operators.ordering import running_sum, sum_before
 from floodgauge.plans.flows.rates import fold_into_flows
 from floodgauge.schema import FLOW_KEY, FLOW_VARIABLES, MEASURES, TOTALS
-from floodgauge.sources.captures import SCORING_COLUMNS, find_captures, read_capture_lines
+from floodgauge.sources.captures import SCORING_COLUMNS, decode_once
 from floodgauge.sources.files import Location
-from floodgauge.sources.wire import decode_records
 from floodgauge.sources.workspace import cached, job_folder, stored
-from floodgauge.streaming.feeds import RELAY_LOG, RELAY_SCHEMA, Replay, deliveries_for
+from floodgauge.streaming.feeds import RELAY_LOG, RELAY_SCHEMA, Replay
 from floodgauge.streaming.runtime import LiveRun
 from floodgauge.streaming.scores import flow_state, with_live_score
 
@@ -68,24 +67,22 @@ def replayed_capture_evaluation(
 
     Live, a record is scored on what its flow has sent so far; the batch detector sees all of it.
     """
-    lines = read_capture_lines(spark, input_dir)
-    whole_flows = fold_into_flows(decode_records(lines))
-    final_rates = stored(whole_flows.select(*FLOW_KEY, F.struct(*FLOW_VARIABLES).alias("final")))
+    captured = decode_once(spark, input_dir, ["line_id", *SCORING_COLUMNS])
+    final = F.struct(*FLOW_VARIABLES).alias("final")
+    final_rates = stored(fold_into_flows(captured).select(*FLOW_KEY, final))
 
     folder = job_folder(spark, "replayed_capture_evaluation", checkpoint_dir)
-    deliveries = deliveries or deliveries_for(*find_captures(spark, input_dir))
-    run = LiveRun(Replay(lines, F.col("line_id"), folder / "replay", deliveries), folder)
+    run = LiveRun(Replay(captured, F.col("line_id"), folder / "replay", deliveries), folder)
     outcomes, flows = run.table("outcomes"), run.table("flows", FLOW_KEY)
 
-    def evaluate(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as records, cached(records.groupBy(_BLOCK_KEY).agg(*summed())) as blocks:
+    def evaluate(records: DataFrame, batch_id: int) -> None:
+        with cached(records.groupBy(_BLOCK_KEY).agg(*summed())) as blocks:
             offsets = _block_offsets(blocks, flows.rows_for(blocks, batch_id))
             outcomes.append(_compare_verdicts(records, offsets, final_rates), batch_id)
             flows.merge(blocks.drop("block"), _add_per_flow, batch_id)
 
-    block = F.shiftright("line_id", _BLOCK_SHIFT).alias("block")
-    stream = decode_records(run.feed.lines()).select("line_id", block, *SCORING_COLUMNS)
-    run.for_each_batch(stream, evaluate)
+    block = F.shiftright("line_id", _BLOCK_SHIFT)
+    run.for_each_batch(run.feed.lines().withColumn("block", block), evaluate)
     per_batch = outcomes.read_or_empty(_OUTCOME_SCHEMA)
     return per_batch.groupBy(_OUTCOME).agg(F.sum("records").alias("records"))
 
@@ -96,7 +93,7 @@ def live_restart_recovery(
     checkpoint_dir: str | None = None,
     deliveries: int | None = None,
 ) -> DataFrame:
-    """Stop tracking live flows halfway through the relay's log, and resume from the checkpoint.
+    """Stop tracking live flows partway through the relay's log, and resume from the checkpoint.
 
     The flow state that comes out is that of an unbroken run if the checkpoint folder's file
     system and the state store work as they should.
@@ -104,7 +101,6 @@ def live_restart_recovery(
     folder = job_folder(spark, "live_restart_recovery", checkpoint_dir)
     log = Location(spark, input_dir) / RELAY_LOG
     lines = spark.read.schema(RELAY_SCHEMA).parquet(str(log))
-    deliveries = deliveries or deliveries_for(log)
 
     def track(stop_after: int | None) -> DataFrame:
         feed = Replay(lines, F.col("line_id"), folder / "replay", deliveries, stop_after)
@@ -112,5 +108,5 @@ def live_restart_recovery(
         state = flow_state(run.records()).withColumn("last_received_at", F.col("latest.received_at"))
         return run.upsert_to("flows", FLOW_KEY, state.drop("latest"))
 
-    track(stop_after=max(1, deliveries // 2))
+    track(stop_after=1)
     return track(stop_after=None)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from floodgauge.functions.detector import FIXED_DETECTOR, Detector
 from floodgauge.functions.features import derived_features, summed
 from floodgauge.functions.times import floor_time
-from floodgauge.plans.detector.fitting import fit_and_save, load_detector
+from floodgauge.plans.detector.fitting import fit_and_save
 from floodgauge.schema import FLOW_KEY, MEASURES, TOTALS
 from floodgauge.sources.files import Location
+from floodgauge.sources.parameters import load_detector
 from floodgauge.sources.workspace import cached
 from floodgauge.streaming.feeds import EVERY_SECOND, RELAY_LOG, StoredLog
 from floodgauge.streaming.runtime import LiveRun, Source, input_folder, is_input_folder
@@ -96,7 +97,7 @@ def live_flow_scores(
 
     The fixed detector is used unless a folder of parameters from `detector_fit` is given.
     """
-    detector = load_detector(spark, parameters_dir) if parameters_dir else FIXED_DETECTOR
+    detector = load_detector(spark, parameters_dir)
     run = LiveRun.open(spark, "live_flow_scores", source, checkpoint_dir)
     scores = run.table("scores")
 
