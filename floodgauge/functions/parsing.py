@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also accept padding, hex floats, type suffixes, "nan" and "inf"; these don't.
-_INTEGER = r"^[+-]?[0-9]++\z"
-_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def split_fields(line: Column, separator: str, pieces: int) -> Column:

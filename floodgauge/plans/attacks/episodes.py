@@ -1,4 +1,4 @@
-"""Episodes: the attack records on one host, split wherever there is a pause of over five minutes."""
+"""Episodes: the attack records on one host, split at every pause of over five minutes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -11,7 +11,7 @@ from floodgauge.functions.detector import Detector
 from floodgauge.functions.features import record_variables
 from floodgauge.operators.ordering import top_places
 from floodgauge.operators.quartiles import fenced_fits
-from floodgauge.operators.reshape import columns_named, melt, union_all, with_every
+from floodgauge.operators.reshape import as_rows, columns_named, melt, union_all, with_every
 from floodgauge.plans.detector.scoring import confusion_matrix
 from floodgauge.plans.flows.rates import fold_into_flows, scorable_features
 from floodgauge.schema import FLOW_VARIABLES

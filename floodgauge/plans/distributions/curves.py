@@ -30,7 +30,7 @@ EXPECTED_SHARES = {
 
 
 def curve_points(fits: DataFrame, start: float = 0.0, step: float | None = None) -> DataFrame:
-    """101 points of each fit that has a spread, by default ending three deviations above the mean."""
+    """101 points of each fit that has a spread, by default up to mean + 3 stddev."""
     mean, stddev, point = F.col("mean"), F.col("stddev"), F.col("point_no")
     offset = point * (mean + 3 * stddev - start) / CURVE_STEPS if step is None else point * step
     x = (start + offset).cast("double")

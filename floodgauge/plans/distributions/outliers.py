@@ -1,8 +1,9 @@
 """Removing the values that lie outside the interquartile fences of their class."""
 
 import operator
-from dataclasses import dataclass
 from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from floodgauge.functions.features import record_variables
 from floodgauge.functions.text import traffic_type
 from floodgauge.operators.ordering import with_ranks
 from floodgauge.operators.quartiles import exact_quartiles, fences, strictly_between
+from floodgauge.operators.reshape import melt
 from floodgauge.plans.distributions.fits import SERIES, record_values
+from floodgauge.schema import DDOS, LEGIT, RECORD_VARIABLES
 from floodgauge.sources.collector import read_records
 from floodgauge.sources.workspace import cached, local_table, settled
 
@@ -36,8 +39,7 @@ def blank_outliers(records: DataFrame) -> DataFrame:
     return records.select("record_id", "is_ddos", *variables)
 
 
-@dataclass
-class _Remainder:
+class _Remainder(NamedTuple):
     """What trimming has left of a series: always the ranks from `first` up to before `end`."""
 
     first: int
@@ -48,37 +50,31 @@ class _Remainder:
         return [self.first + k * (self.end - self.first) // 4 for k in (1, 3)]
 
 
-def _rows_of(ranked: DataFrame, conditions: dict[tuple, Column]) -> DataFrame:
-    """The rows that meet the condition of their series."""
-    matches = [
-        (F.col("traffic_type") == name) & (F.col("variable") == variable) & condition
-        for (name, variable), condition in conditions.items()
-    ]
-    return ranked.where(reduce(operator.or_, matches))
+def _any_of(conditions: dict[int, Column]) -> Column:
+    """Whether a row meets the condition given for its series."""
+    series = F.col("series")
+    return reduce(operator.or_, ((series == number) & met for number, met in conditions.items()))
 
 
-def _trim_once(ranked: DataFrame, active: dict[tuple, _Remainder]) -> dict[tuple, _Remainder]:
+def _trim_once(ranked: DataFrame, active: dict[int, _Remainder]) -> dict[int, _Remainder]:
     """Trim the series once more, and return those that lost some of their values but not all."""
     rank, value = F.col("rank"), F.col("value")
-    wanted = {series: rank.isin(left.quartile_ranks()) for series, left in active.items()}
-    quartiles = _rows_of(ranked, wanted).select(*SERIES, "rank", "value").collect()
-    value_at = {row[:-1]: row.value for row in quartiles}
+    wanted = _any_of({series: rank.isin(left.quartile_ranks()) for series, left in active.items()})
+    value_at = {(row.series, row.rank): row.value for row in ranked.where(wanted).collect()}
 
-    outside, lower_fences = {}, F.lit(None)
+    too_low, too_high = {}, {}
     for series, left in active.items():
-        lower, upper = fences(*(value_at[(*series, index)] for index in left.quartile_ranks()))
-        remains = rank.between(left.first, left.end - 1)
-        outside[series] = remains & ((value <= lower) | (value >= upper))
-        lower_fences = F.when(F.array(*SERIES) == F.lit(list(series)), lower).otherwise(lower_fences)
-    counts = _rows_of(ranked, outside).groupBy(*SERIES)
-    counts = counts.agg(F.count("*"), F.count_if(value <= lower_fences)).collect()
+        lower, upper = fences(*(value_at[series, index] for index in left.quartile_ranks()))
+        too_low[series] = (rank >= left.first) & (value <= lower)
+        too_high[series] = (rank < left.end) & (value >= upper)
+    is_low, is_high = _any_of(too_low), _any_of(too_high)
+    tails = ranked.where(is_low | is_high).groupBy("series")
 
     trimmed = {}
-    for *series, outliers, low in counts:
-        left = active[tuple(series)]
-        if outliers < left.end - left.first:
-            high = outliers - low
-            trimmed[tuple(series)] = _Remainder(left.first + low, left.end - high, left.trims + 1)
+    for series, low, high in tails.agg(F.count_if(is_low), F.count_if(is_high)).collect():
+        first, end, trims = active[series]
+        if first + low < end - high:
+            trimmed[series] = _Remainder(first + low, end - high, trims + 1)
     return trimmed
 
 
@@ -88,20 +84,26 @@ def trim_repeatedly(records: DataFrame, most_trims: int = MOST_TRIMS) -> DataFra
     The values are ranked once. Every trim then only looks up two ranks and counts the two tails,
     and as the cached values are sorted, Spark skips all blocks that hold neither.
     """
-    values = record_values(records, "record_id")
-    with cached(with_ranks(values, SERIES, ["value", "record_id"]).drop("record_id")) as ranked:
-        sizes = ranked.where(F.col("rank") == 0).select(*SERIES, "group_size").collect()
-        remainders = active = {row[:-1]: _Remainder(0, row.group_size) for row in sizes}
+    names = list(product((LEGIT, DDOS), RECORD_VARIABLES))
+    variable_no = F.array_position(F.lit(list(RECORD_VARIABLES)), F.col("variable")) - 1
+    number = F.col("is_ddos").cast("int") * len(RECORD_VARIABLES) + variable_no
+    values = melt(records, record_variables(), "is_ddos", "record_id")
+    values = values.select(number.alias("series"), "value", "record_id")
+
+    with cached(with_ranks(values, ["series"], ["value", "record_id"]).drop("record_id")) as ranked:
+        lowest = ranked.where(F.col("rank") == 0).collect()
+        remainders = active = {row.series: _Remainder(0, row.group_size) for row in lowest}
         for _ in range(most_trims):
-            active = _trim_once(ranked, active) if active else active
-            remainders = remainders | active
+            if active:
+                active = _trim_once(ranked, active)
+                remainders = remainders | active
 
         limits = local_table(
             records.sparkSession,
-            [(*series, left.first, left.end, left.trims) for series, left in remainders.items()],
-            "traffic_type string, variable string, first bigint, end bigint, rounds int",
+            [(series, *names[series], *left) for series, left in remainders.items()],
+            "series long, traffic_type string, variable string, first long, end long, rounds int",
         )
-        kept = ranked.join(F.broadcast(limits), list(SERIES))
+        kept = ranked.join(F.broadcast(limits), "series")
         kept = kept.where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
         summary = kept.groupBy(*SERIES, F.col("group_size").alias("n"), "rounds").agg(
             F.count("*").alias("kept"),

@@ -79,9 +79,9 @@ def predict_attack_kinds(attacks: DataFrame) -> DataFrame:
 
 
 def fit_weight_coefficients(scored: DataFrame) -> DataFrame:
-    """A logistic model of `is_ddos` on the eight weights, and its mean log loss on the same rows."""
-    rows = []
-    with cached(scored.select(*WEIGHTS, F.col("is_ddos").cast("double").alias("label"))) as examples:
+    """A logistic model of `is_ddos` on the eight weights, and its mean log loss."""
+    label, rows = F.col("is_ddos").cast("double").alias("label"), []
+    with cached(scored.select(*WEIGHTS, label)) as examples:
         if examples.select("label").distinct().count() == 2:
             assembler = VectorAssembler(inputCols=list(WEIGHTS), outputCol="features")
             model = LogisticRegression(maxIter=200, tol=1e-7).fit(assembler.transform(examples))
@@ -93,7 +93,8 @@ def fit_weight_coefficients(scored: DataFrame) -> DataFrame:
             log_loss = examples.agg(F.avg(loss)).first()[0]
             terms = {"intercept": model.intercept} | slopes
             rows = [(term, coefficient, log_loss) for term, coefficient in terms.items()]
-    return local_table(scored.sparkSession, rows, "term string, coefficient double, log_loss double")
+    schema = "term string, coefficient double, log_loss double"
+    return local_table(scored.sparkSession, rows, schema)
 
 
 def learned_detector_weights(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -30,10 +30,13 @@ Centres = Sequence[Sequence[float]]
 
 def _fit_centres(points: DataFrame, cell: Sequence[Column], kmeans: KMeans) -> Centres:
     """The best centres of several starts, in ascending order."""
-    cells = points.groupBy(*(value.alias(f"cell_{i}") for i, value in enumerate(cell))).agg(
-        F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES)
-    )
-    weighted = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(stored(cells))
+    grouped = points.groupBy(*(value.alias(f"cell_{i}") for i, value in enumerate(cell)))
+    means = grouped.agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES))
+    cells = stored(means.select("weight", *AXES))
+    few = cells.select(*AXES).take(kmeans.getK() + 1)
+    if len(few) <= kmeans.getK():
+        return sorted(few)
+    weighted = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(cells)
     models = [kmeans.fit(weighted, {kmeans.seed: seed}) for seed in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -71,7 +71,8 @@ def _starts(bins: Histogram) -> list[Mixture]:
     candidates = [(mean, max(spread / COMPONENTS, LEAST_STDDEV)) for mean in quantiles]
     candidates += [(mean, LEAST_STDDEV) for mean in bins.means[np.argsort(-bins.shares)[:2]]]
     weights = np.full(COMPONENTS, 1 / COMPONENTS)
-    return [Mixture(weights, *np.array(chosen).T) for chosen in combinations(candidates, COMPONENTS)]
+    choices = combinations(candidates, COMPONENTS)
+    return [Mixture(weights, *np.array(chosen).T) for chosen in choices]
 
 
 def _best_mixture(bins: Histogram) -> Mixture:

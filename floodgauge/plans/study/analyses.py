@@ -54,7 +54,7 @@ def numbers_as_rows(result: DataFrame, key: Sequence[str] = ()) -> Column:
 
 
 def gather_figures(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every number of every analysis as a row. One plan holds them all, so they run side by side."""
+    """Every number of every analysis as a row. Being in one plan, they run side by side."""
     tables = []
     for name, (plan, key) in analyses(catalog).items():
         result = plan(records)

@@ -10,7 +10,8 @@ SELECT 'services', if(place = 3, 'Other', service), 'count', records,
     if(place = 3, 'N/A', description), "percent"
 FROM attacked_services_report
 UNION ALL
-SELECT 'ips', destination_address, unnest(['total', 'ddos']), unnest([total_kb, ddos_kb]), NULL, NULL
+SELECT 'ips', destination_address, unnest(['total', 'ddos']), unnest([total_kb, ddos_kb]),
+    NULL, NULL
 FROM attacked_hosts_report
 UNION ALL
 SELECT 'gaussians', traffic_type || ' ' || variable, unnest(['mean', 'stddev']),

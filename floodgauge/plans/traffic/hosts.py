@@ -54,7 +54,7 @@ def attacked_hosts_report(
 def attacked_hosts_chart(
     spark: SparkSession, input_dir: str, hosts: int = CHARTED_HOSTS
 ) -> DataFrame:
-    """Give the bars of the chart that sets total beside DDoS traffic for the most attacked hosts."""
+    """Give the chart bars that set total beside DDoS traffic for the most attacked hosts."""
     return as_bars(most_attacked_hosts(read_captures(spark, input_dir), hosts))
 
 

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches, which shuffle next to nothing however many hosts there are."""
+"""Estimates from fixed-size sketches, which shuffle little however many sources there are."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs repeat more plans than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

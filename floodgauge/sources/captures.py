@@ -19,6 +19,9 @@ SAMPLE_SUFFIX = "-sampled"
 # All that scoring a record and checking the verdict need.
 SCORING_COLUMNS = (*FLOW_KEY, *MEASURES, "rate", "is_ddos")
 
+_ROW_GROUP_BYTES = 64 * 1024 * 1024
+_WORTH_SPREADING = 1024 * 1024
+
 
 def find_captures(spark: SparkSession, input_dir: str) -> list[Location]:
     """The first that the folder has of: a table of lines, capture files, samples of them."""
@@ -37,6 +40,21 @@ def read_capture_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_text_lines(spark, captures)
 
 
+def _spread(lines: DataFrame, captures: Sequence[Location]) -> DataFrame:
+    """Hand lines to all cores if only a few can read them; decoding costs far more than reading.
+
+    That is the case for gzip files, which can't be split, and for a few Parquet row groups.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    size = sum(capture.size() for capture in captures)
+    readers = len(lines.inputFiles())
+    if captures[0].name == CAPTURE_TABLE:
+        readers = max(readers, size // _ROW_GROUP_BYTES)
+    elif not all(capture.name.endswith(".gz") for capture in captures):
+        return lines
+    return lines.repartition(cores) if size > _WORTH_SPREADING and 4 * readers <= cores else lines
+
+
 def _is_ingested(spark: SparkSession, input_dir: str) -> bool:
     return bool(VersionedTable(Location(spark, input_dir)).versions())
 
@@ -48,7 +66,8 @@ def read_captures(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     if _is_ingested(spark, input_dir):
         return read_published(spark, input_dir)
-    return decode_records(read_capture_lines(spark, input_dir))
+    lines = read_capture_lines(spark, input_dir)
+    return decode_records(_spread(lines, find_captures(spark, input_dir)))
 
 
 def decode_once(

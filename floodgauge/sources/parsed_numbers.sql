@@ -1,4 +1,4 @@
--- The integer and the decimal fields of a split line f, null where malformed; part of a select list.
+-- The integer and decimal fields of a split line f, null where malformed; part of a select list.
 [CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN try_cast(x AS BIGINT) END
     FOR x IN [f[5], f[8], f[9], f[10]]] AS whole,
 [CASE WHEN regexp_full_match(x, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')

@@ -14,6 +14,7 @@ from floodgauge.sources.files import Location
 from floodgauge.sources.workspace import cached, job_folder, local_table
 
 _SNAPSHOT = "snapshot"
+_KEY = "key"
 
 # A keyed table gets a new snapshot once a reader would have to combine this many versions.
 MOST_VERSIONS_READ = 16
@@ -84,7 +85,8 @@ class VersionedTable:
             return
         with self._path(version).staging() as staging:
             rows.write.parquet(str(staging))
-            for name, text in (notes or {}).items():
+            key_note = {_KEY: " ".join(self.key)} if self.key else {}
+            for name, text in {**key_note, **(notes or {})}.items():
                 (staging / f"_{name}").write_text(text)
         self._written.add(version)
 
@@ -143,6 +145,8 @@ def publish(rows: DataFrame, job: str, output_dir: str | None = None) -> DataFra
     return table.read()
 
 
-def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The result that a job last published in the folder."""
-    return VersionedTable(Location(spark, output_dir)).read()
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of any table that a batch or streaming job writes, also while it runs."""
+    table = VersionedTable(Location(spark, folder))
+    key = table.note(table.next_version() - 1, _KEY) or ""
+    return VersionedTable(table.folder, key.split()).read()

@@ -105,8 +105,9 @@ def live_restart_recovery(
     def track(stop_after: int | None) -> DataFrame:
         feed = Replay(lines, F.col("line_id"), folder / "replay", deliveries, stop_after)
         run = LiveRun(feed, folder)
-        state = flow_state(run.records()).withColumn("last_received_at", F.col("latest.received_at"))
-        return run.upsert_to("flows", FLOW_KEY, state.drop("latest"))
+        last_received = F.col("latest.received_at").alias("last_received_at")
+        state = flow_state(run.records()).select(*FLOW_KEY, "records", *TOTALS, last_received)
+        return run.upsert_to("flows", FLOW_KEY, state)
 
     track(stop_after=1)
     return track(stop_after=None)

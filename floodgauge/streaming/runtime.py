@@ -1,5 +1,6 @@
 """Running a streaming query from a feed into tables beside its checkpoint."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_STARTING = threading.Lock()
+
 Source = str | Feed
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -117,7 +120,7 @@ class LiveRun:
             .trigger(**self.feed.trigger)
             .foreachBatch(handle)
         )
-        with _state_settings(stream.sparkSession):
+        with _STARTING, _state_settings(stream.sparkSession):
             query = writer.start()
         try:
             self.feed.drive(query)

@@ -53,7 +53,8 @@ def score_known_flows(state: DataFrame, detector: Detector = FIXED_DETECTOR) ->
         name: F.when(F.col("is_active"), value).otherwise(0)
         for name, value in latest_values().items()
     }
-    scored = with_live_score(state.withColumn("is_active", is_active).withColumns(current), detector)
+    flows = state.withColumn("is_active", is_active).withColumns(current)
+    scored = with_live_score(flows, detector)
     last_values = [F.col(name).alias(f"last_{name}") for name in _LINE_VALUES]
     return scored.select(*FLOW_KEY, *TOTALS, *last_values, "score", "flagged")
 
