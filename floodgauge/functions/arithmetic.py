@@ -22,6 +22,16 @@ def log_scale(value: Column) -> Column:
     return F.log1p(F.greatest(at_most_finite(value), F.lit(0.0)))
 
 
+def grid_cell(value: Column) -> Column:
+    """A double rounded to nine significant bits, which never changes the order of two values.
+
+    This is Veltkamp's splitting, several times cheaper than a logarithm. It would overflow near
+    the end of the doubles, so values beyond 10^289 stay as they are.
+    """
+    scaled = value * (2.0 ** (sys.float_info.mant_dig - 9) + 1)
+    return F.when(F.abs(value) < 2.0**960, scaled - (scaled - value)).otherwise(value)
+
+
 def per_second(amount: Column, duration: Column) -> Column:
     """`amount / duration`, or 0 unless the duration is positive."""
     return F.when(duration > 0, amount / duration).otherwise(0.0)
@@ -36,18 +46,23 @@ def kilobytes(byte_count: Column) -> Column:
     return byte_count / 1024
 
 
+def wide_sum(value: Column) -> Column:
+    """A sum as a double, which absurd counters can't overflow. It is exact up to 2^53."""
+    return F.sum(value.cast("double"))
+
+
 def sum_if(condition: Column, value: Column) -> Column:
     """The sum over the rows of a group that meet the condition; 0 if none does."""
     return F.sum(F.when(condition, value).otherwise(0))
 
 
-def gaussian_fit(value: Column) -> list[Column]:
+def gaussian_fit(column: str) -> dict[str, Column]:
     """The aggregates `mean` and `stddev`, the population standard deviation.
 
     Equal values get a deviation of exactly 0, whatever rounding merging partial sums brings.
     """
-    stddev = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
-    return [F.avg(value).alias("mean"), stddev.alias("stddev")]
+    stddev = F.when(F.min(column) == F.max(column), 0.0).otherwise(F.stddev_pop(column))
+    return {"mean": F.avg(column), "stddev": stddev}
 
 
 def gaussian_density(x: Column, mean: Column, stddev: Column) -> Column:

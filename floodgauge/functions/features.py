@@ -12,10 +12,9 @@ def is_timed() -> Column:
     return F.col("duration") > 0
 
 
-def record_variables() -> dict[str, Column]:
-    """A record's four variables as statistics see them: no byte rate without a duration."""
-    measured = {name: F.col(name) for name in ("packets", "bytes", "rate")}
-    return measured | {"byte_rate": F.when(is_timed(), F.col("bytes") / F.col("duration"))}
+def measured_byte_rate() -> dict[str, Column]:
+    """A record's byte rate as statistics see it: none without a positive duration."""
+    return {"byte_rate": F.when(is_timed(), F.col("bytes") / F.col("duration"))}
 
 
 def summed(*measures: str) -> list[Column]:

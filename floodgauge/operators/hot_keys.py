@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodgauge.operators.reshape import named
+
 HOT_ROWS_SETTING = "spark.floodgauge.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
@@ -56,7 +58,7 @@ def with_key_aggregates(
     if is_hot is None:
         return by_window(rows)
     hot = rows.where(is_hot)
-    per_key = hot.groupBy(*key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    per_key = hot.groupBy(*key).agg(*named(aggregates))
     return by_window(rows.where(~is_hot)).unionByName(hot.join(F.broadcast(per_key), list(key)))
 
 

@@ -5,36 +5,34 @@ interpolated. It is found by narrowing: one pass counts the values in the cells
 grid, which tells in which cell each quartile lies, and every further pass splits only those
 cells, until each holds one distinct value. That takes two passes for millions of values and
 three or four for trillions. Only cell counts are shuffled, however the values are distributed.
+
+Throughout, `variables` are numeric columns whose nulls are ignored and that hold no NaN, and the
+columns `by` form a fixed, small number of groups.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from floodgauge.functions.arithmetic import gaussian_fit
+from floodgauge.functions.arithmetic import gaussian_fit, grid_cell
+from floodgauge.functions.conditions import any_of, by_group
 from floodgauge.operators.ordering import sum_before
+from floodgauge.operators.reshape import as_rows, numbered_values, variable_name
 from floodgauge.sources.workspace import local_table
 
 QUARTILES = (1, 2, 3)
 FENCE_REACH = 1.5
-
-# The first grid has under 400,000 cells for all doubles; later ones have this many per cell.
-_CELLS_PER_LOG_UNIT = 256
 SPLITS_PER_CELL = 65_536
 
+_FIGURES = ("min_value", "q1", "q2", "q3", "max_value", "lower_fence", "upper_fence")
+
 
-def fences(q1, q3):
-    """The lower and upper outlier fence, for numbers or columns."""
+def fences(q1: float, q3: float) -> tuple[float, float]:
     reach = FENCE_REACH * (q3 - q1)
     return q1 - reach, q3 + reach
 
 
-def strictly_between(value: Column, lower: Column | float, upper: Column | float) -> Column:
-    """A value on a fence is an outlier."""
-    return (value > lower) & (value < upper)
-
-
 def _count_cells(values: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:
     """Per group and cell: the `size`, `low` and `high` of its values and how many lie `before`."""
     cells = values.groupBy(*by, cell.alias("cell")).agg(
@@ -43,72 +41,85 @@ def _count_cells(values: DataFrame, by: Sequence[str], cell: Column) -> DataFram
     return cells.withColumn("before", sum_before("size", Window.partitionBy(*by).orderBy("cell")))
 
 
-def _cells_at_index(cells: DataFrame) -> DataFrame:
-    """Keep the cells that hold the value at `index`, and count that index from their start."""
-    inside = cells.withColumn("index", F.col("index") - F.col("before")).drop("cell", "before")
-    return inside.where((F.col("index") >= 0) & (F.col("index") < F.col("size")))
+def _cells_at_rank(cells: DataFrame) -> DataFrame:
+    """Keep the cells that hold the value at `rank`, and count that rank from their start."""
+    inside = cells.withColumn("rank", F.col("rank") - F.col("before")).drop("cell", "before")
+    return inside.where((F.col("rank") >= 0) & (F.col("rank") < F.col("size")))
 
 
-def _locate(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and quartile: the group's size and extremes, and the quartile's cell."""
-    cell = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _CELLS_PER_LOG_UNIT)
-    group = Window.partitionBy(*by)
-    cells = _count_cells(values, by, cell).withColumns(
+def _locate(values: DataFrame, series: Sequence[str]) -> DataFrame:
+    """One search per series and quartile: the series' size and extremes, and the cell to split."""
+    whole = Window.partitionBy(*series)
+    cells = _count_cells(values, series, grid_cell(F.col("value"))).withColumns(
         {
-            "n": F.sum("size").over(group),
-            "min_value": F.min("low").over(group),
-            "max_value": F.max("high").over(group),
+            "n": F.sum("size").over(whole),
+            "min_value": F.min("low").over(whole),
+            "max_value": F.max("high").over(whole),
         }
     )
     wanted = cells.withColumn("quartile", F.explode(F.lit(list(QUARTILES))))
-    return _cells_at_index(wanted.withColumn("index", F.expr("quartile * n div 4")))
+    return _cells_at_rank(wanted.withColumn("rank", F.expr("quartile * n div 4")))
 
 
-def _narrow(values: DataFrame, searches: DataFrame, by: Sequence[str], splits: int) -> DataFrame:
+def _narrow(values: DataFrame, searches: DataFrame, series: list[str], splits: int) -> DataFrame:
     """Replace each search's cell by the part of it that holds the quartile."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = values.join(F.broadcast(searches), list(by)).where(value.between(low, high))
+    inside = values.join(F.broadcast(searches), series).where(value.between(low, high))
     step = F.floor((value - low) / (high - low) * splits)
     part = F.when(F.col("size") <= splits, value).otherwise(step)
     search = [name for name in searches.columns if name not in ("size", "low", "high")]
-    return _cells_at_index(_count_cells(inside, search, part)).select(searches.columns)
+    return _cells_at_rank(_count_cells(inside, search, part)).select(searches.columns)
 
 
 def exact_quartiles(
-    values: DataFrame, by: Sequence[str], splits: int = SPLITS_PER_CELL
+    rows: DataFrame, variables: Sequence[str], by: Sequence[str] = (), splits: int = SPLITS_PER_CELL
 ) -> DataFrame:
-    """Per group: `n`, `min_value`, `q1`, `q2`, `q3`, `max_value`, `lower_fence`, `upper_fence`.
+    """Per group and `variable` with values: `n`, the extremes, the quartiles and the fences.
 
-    `values` has the columns `by`, which form a fixed, small number of groups, and `value`, a
-    double that is neither null nor NaN. It is read once per pass. The result is computed at once.
+    `rows` is read once per pass. The result is computed at once.
     """
-    located = _locate(values, by)
+    spark, series = rows.sparkSession, [*by, "variable_no"]
+    located = _locate(numbered_values(rows, variables, *by), series)
     searches = located.collect()
-    while unfinished := [search for search in searches if search.low < search.high]:
-        pending = local_table(values.sparkSession, unfinished, located.schema)
-        finished = [search for search in searches if search.low == search.high]
-        searches = finished + _narrow(values, pending, by, splits).collect()
-
-    found = {(search[: len(by)], search.quartile): search.low for search in searches}
-    rows = []
-    for group, search in {search[: len(by)]: search for search in searches}.items():
-        q1, q2, q3 = (found[group, quartile] for quartile in QUARTILES)
-        extent = (search.min_value, q1, q2, q3, search.max_value, *fences(q1, q3))
-        rows.append((*group, search.n, *extent))
-    figures = ("min_value", "q1", "q2", "q3", "max_value", "lower_fence", "upper_fence")
-    layout = located.select(*by, "n", *(F.col("low").alias(name) for name in figures))
-    return local_table(values.sparkSession, rows, layout.schema)
-
-
-def fenced_fits(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`exact_quartiles`, with `kept`, `mean` and `stddev` of the values inside the fences."""
-    quartiles = exact_quartiles(values, by)
-    limits = quartiles.select(*by, "lower_fence", "upper_fence")
-    is_kept = strictly_between(F.col("value"), F.col("lower_fence"), F.col("upper_fence"))
-    fits = (
-        values.join(F.broadcast(limits), list(by))
-        .withColumn("value", F.when(is_kept, F.col("value")))
-        .groupBy(*by)
-        .agg(F.count("value").alias("kept"), *gaussian_fit(F.col("value")))
+    while pending := [search for search in searches if search.low < search.high]:
+        # Few rows have a value in any of the cells, so drop the rest before looking closer.
+        near = any_of(F.col(variables[at.variable_no]).between(at.low, at.high) for at in pending)
+        values = numbered_values(rows.where(near), variables, *by)
+        narrowed = _narrow(values, local_table(spark, pending, located.schema), series, splits)
+        searches = [search for search in searches if search not in pending] + narrowed.collect()
+
+    found = {(search[: len(series)], search.quartile): search.low for search in searches}
+    results = []
+    for name, search in {search[: len(series)]: search for search in searches}.items():
+        q1, q2, q3 = (found[name, quartile] for quartile in QUARTILES)
+        figures = (search.min_value, q1, q2, q3, search.max_value, *fences(q1, q3))
+        results.append((*name[:-1], variables[search.variable_no], search.n, *figures))
+    doubles = [F.col("low").alias(figure) for figure in _FIGURES]
+    layout = located.select(*by, variable_name(variables), "n", *doubles)
+    return local_table(spark, results, layout.schema)
+
+
+def without_outliers(
+    rows: DataFrame, quartiles: DataFrame, variables: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Turn into null every value that isn't strictly between the fences of its group."""
+    limits = quartiles.collect()
+
+    def inside(series: Row) -> Column:
+        value = F.col(series.variable)
+        return F.when((value > series.lower_fence) & (value < series.upper_fence), value)
+
+    types = dict(rows.dtypes)
+    return rows.withColumns(
+        {name: by_group(limits, name, by, inside).cast(types[name]) for name in variables}
     )
-    return F.broadcast(quartiles).join(fits, list(by))
+
+
+def fenced_fits(rows: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`exact_quartiles`, with `kept`, `mean` and `stddev` of the values inside the fences."""
+    quartiles = exact_quartiles(rows, variables, by)
+    per_variable = [
+        {"variable": name, "kept": F.count(name), **gaussian_fit(name)} for name in variables
+    ]
+    fits = without_outliers(rows, quartiles, variables, by).groupBy(*by).agg(as_rows(per_variable))
+    return F.broadcast(quartiles).join(fits, [*by, "variable"])

@@ -1,6 +1,6 @@
 """Turning columns into rows without a second pass over the input."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +16,21 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def melt(rows: DataFrame, variables: Mapping[str, Column], *keep: Column | str) -> DataFrame:
-    """One row of `variable` and `value`, a double, for each value that isn't null."""
-    pairs = [
-        part for name, value in variables.items() for part in (F.lit(name), value.cast("double"))
-    ]
-    stacked = F.stack(F.lit(len(variables)), *pairs).alias("variable", "value")
-    return rows.select(*keep, stacked).where(F.isnotnull("value"))
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def columns_named(names: Iterable[str]) -> dict[str, Column]:
-    return {name: F.col(name) for name in names}
+def numbered_values(rows: DataFrame, variables: Sequence[str], *keep: str) -> DataFrame:
+    """One row per value of the variables that isn't null: `variable_no` and `value`, a double.
+
+    Numbers are far cheaper to group and sort by than names, which `variable_name` restores.
+    """
+    values = F.posexplode(F.array(*variables).cast("array<double>")).alias("variable_no", "value")
+    return rows.select(*keep, values).where(F.isnotnull("value"))
+
+
+def variable_name(variables: Sequence[str]) -> Column:
+    return F.lit(list(variables))[F.col("variable_no")].alias("variable")
 
 
 def with_every(summary: DataFrame, column: str, values: Iterable) -> DataFrame:

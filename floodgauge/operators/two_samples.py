@@ -11,80 +11,105 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from floodgauge.functions.arithmetic import grid_cell
+from floodgauge.operators.joins import join_by_size
 from floodgauge.operators.ordering import in_runs, one_run_per_task, running_sum, sum_before
-from floodgauge.operators.reshape import columns_named, melt, with_every
+from floodgauge.operators.reshape import numbered_values, variable_name, with_every
 from floodgauge.sources.workspace import stored
 
+_CLASSES = ("ddos_records", "legit_records")
 
-def _value_counts(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    values = melt(rows, columns_named(variables), "is_ddos")
-    return values.groupBy("variable", "value").agg(
-        F.count_if("is_ddos").alias("ddos"), F.count_if(~F.col("is_ddos")).alias("legit")
-    )
 
+def _class_counts() -> list[Column]:
+    is_ddos = F.col("is_ddos")
+    return [F.count_if(is_ddos).alias("ddos_records"), F.count_if(~is_ddos).alias("legit_records")]
 
-def _class_sizes() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("ddos", "legit")]
 
+def _class_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _CLASSES]
 
-def _for_all(results: DataFrame, variables: Sequence[str]) -> DataFrame:
-    complete = with_every(results, "variable", variables).fillna(0, ["ddos", "legit"])
-    return complete.withColumnsRenamed({"ddos": "ddos_records", "legit": "legit_records"})
 
+def _runs(value_counts: DataFrame) -> DataFrame:
+    return one_run_per_task(in_runs(value_counts, ["variable_no"], ["value"]))
 
-def _windows() -> tuple[WindowSpec, WindowSpec]:
-    """The order of values inside a run, and that of the runs of a variable."""
-    return (
-        Window.partitionBy("variable", "run").orderBy("value"),
-        Window.partitionBy("variable").orderBy("run"),
-    )
+
+def _within_run() -> WindowSpec:
+    return Window.partitionBy("variable_no", "run").orderBy("value")
+
+
+def _across(parts: str) -> WindowSpec:
+    return Window.partitionBy("variable_no").orderBy(parts)
+
+
+def _per_variable(runs: DataFrame, variables: Sequence[str], statistic: Column) -> DataFrame:
+    results = runs.groupBy(variable_name(variables)).agg(*_class_sums(), statistic)
+    return with_every(results, "variable", variables).fillna(0, _CLASSES)
 
 
 def areas_under_curve(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """`auc`: how often a DDoS row has a greater value than a legitimate one, ties counting half."""
-    within_run, across_runs = _windows()
-    beaten_in_run = sum_before("legit", within_run) + F.col("legit") / 2
+    ddos, legit = map(F.col, _CLASSES)
+    values = numbered_values(rows, variables, "is_ddos")
+    beaten_earlier = sum_before(legit, _across("run")).cast("double")
     runs = (
-        one_run_per_task(in_runs(_value_counts(rows, variables), ["variable"], ["value"]))
-        .withColumn("wins", F.col("ddos") * beaten_in_run)
-        .groupBy("variable", "run")
-        .agg(*_class_sizes(), F.sum("wins").alias("wins"))
+        _runs(values.groupBy("variable_no", "value").agg(*_class_counts()))
+        .withColumn("wins", ddos * (sum_before(legit, _within_run()) + legit / 2))
+        .groupBy("variable_no", "run")
+        .agg(*_class_sums(), F.sum("wins").alias("wins"))
+        .withColumn("wins", F.col("wins") + ddos * beaten_earlier)
     )
-    beaten_earlier = sum_before("legit", across_runs).cast("double")
-    pairs = F.sum("ddos").cast("double") * F.sum("legit")
-    areas = (
-        runs.withColumn("wins", F.col("wins") + F.col("ddos") * beaten_earlier)
-        .groupBy("variable")
-        .agg(*_class_sizes(), F.try_divide(F.least(F.sum("wins"), pairs), pairs).alias("auc"))
+    pairs = F.sum(ddos).cast("double") * F.sum(legit)
+    auc = F.try_divide(F.least(F.sum("wins"), pairs), pairs)
+    return _per_variable(runs, variables, auc.alias("auc"))
+
+
+def _gap(ddos: Column, legit: Column) -> Column:
+    """By how much a number of DDoS values is a greater share of its class than one of the other."""
+    return F.try_divide(ddos, "all_ddos") - F.try_divide(legit, "all_legit")
+
+
+def _grid(values: DataFrame) -> DataFrame:
+    """Count the values per grid cell, and mark the cells inside which the widest gap may lie."""
+    ddos, legit = map(F.col, _CLASSES)
+    whole = Window.partitionBy("variable_no")
+    ddos_before, legit_before = (sum_before(name, _across("cell")) for name in _CLASSES)
+    gaps = {
+        "at_end": F.abs(_gap(ddos_before + ddos, legit_before + legit)),
+        "at_most": F.greatest(
+            _gap(ddos_before + ddos, legit_before), -_gap(ddos_before, legit_before + legit)
+        ),
+    }
+    return (
+        values.groupBy("variable_no", "cell")
+        .agg(*_class_counts(), F.max("value").alias("value"))
+        .withColumns({"all_ddos": F.sum(ddos).over(whole), "all_legit": F.sum(legit).over(whole)})
+        .withColumns(gaps)
+        .withColumn("is_open", (F.col("at_most") > F.max("at_end").over(whole)).eqNullSafe(True))
     )
-    return _for_all(areas, variables)
 
 
 def kolmogorov_smirnov(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """`distance`: the widest gap between the cumulative distributions of the two classes."""
-    counts = stored(_value_counts(rows, variables))
-    sizes = counts.groupBy("variable").agg(*_class_sizes())
-    sizes = sizes.toDF("variable", "all_ddos", "all_legit")
-    within_run, across_runs = _windows()
-
-    def gap(ddos: Column, legit: Column) -> Column:
-        return F.try_divide(ddos, "all_ddos") - F.try_divide(legit, "all_legit")
-
+    """`distance`: the widest gap between the cumulative distributions of the two classes.
+
+    Only the few grid cells that may hold that gap are walked value by value. Each of the others
+    counts as a single value.
+    """
+    values = numbered_values(stored(rows.select("is_ddos", *variables)), variables, "is_ddos")
+    values = values.withColumn("cell", grid_cell(F.col("value")))
+    cell_key, grid = ["variable_no", "cell"], stored(_grid(values))
+    in_open_cells = join_by_size(values, grid.where("is_open").select(cell_key), cell_key)
+    counts = in_open_cells.groupBy("variable_no", "value").agg(*_class_counts())
+    counts = counts.union(grid.where(~F.col("is_open")).select(counts.columns))
+
+    sizes = grid.select("variable_no", "all_ddos", "all_legit").distinct()
+    start = _gap(*(sum_before(name, _across("run")) for name in _CLASSES))
     runs = (
-        one_run_per_task(in_runs(counts, ["variable"], ["value"]))
-        .withColumns({name: running_sum(name, within_run) for name in ("ddos", "legit")})
-        .join(F.broadcast(sizes), "variable")
-        .withColumn("gap", gap(F.col("ddos"), F.col("legit")))
+        _runs(counts)
+        .join(F.broadcast(sizes), "variable_no")
+        .withColumn("gap", _gap(*(running_sum(name, _within_run()) for name in _CLASSES)))
         .groupBy(*sizes.columns, "run")
-        .agg(
-            *(F.max(name).alias(name) for name in ("ddos", "legit")),
-            F.min("gap").alias("lowest"),
-            F.max("gap").alias("highest"),
-        )
+        .agg(*_class_sums(), F.min("gap").alias("lowest"), F.max("gap").alias("highest"))
+        .withColumn("widest", F.greatest(start + F.col("highest"), -start - F.col("lowest")))
     )
-    start = gap(sum_before("ddos", across_runs), sum_before("legit", across_runs))
-    widest = F.greatest(F.abs(start + F.col("lowest")), F.abs(start + F.col("highest")))
     distance = F.when(F.max("widest") > 1, 1.0).otherwise(F.max("widest"))
-    per_run = runs.withColumn("widest", widest)
-    distances = per_run.groupBy("variable").agg(*_class_sizes(), distance.alias("distance"))
-    return _for_all(distances, variables)
+    return _per_variable(runs, variables, distance.alias("distance"))

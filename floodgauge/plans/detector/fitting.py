@@ -5,16 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.arithmetic import gaussian_fit
+from floodgauge.functions.arithmetic import wide_sum
 from floodgauge.functions.confusion import confusion_counts
 from floodgauge.functions.detector import Detector
-from floodgauge.functions.features import record_variables
 from floodgauge.operators.ordering import top_places
-from floodgauge.operators.quartiles import fenced_fits
-from floodgauge.operators.reshape import as_rows, columns_named, melt, union_all, with_every
+from floodgauge.operators.reshape import as_rows, union_all, with_every
 from floodgauge.plans.detector.scoring import confusion_matrix
+from floodgauge.plans.distributions.fits import flow_gaussians, record_gaussians
 from floodgauge.plans.flows.rates import fold_into_flows, scorable_features
-from floodgauge.schema import FLOW_VARIABLES
 from floodgauge.sources.captures import decode_once
 from floodgauge.sources.collector import read_records
 from floodgauge.sources.parameters import load_detector
@@ -32,7 +30,9 @@ def _watched(attacks: DataFrame, by: Sequence[str]) -> DataFrame:
         {"port": None, "address": F.col("destination_address"), "amount": F.col("bytes")},
     ]
     amounts = attacks.select(*by, as_rows(candidates)).groupBy(*by, "port", "address")
-    amounts = amounts.agg(F.sum("amount").alias("amount"), F.isnotnull("port").alias("is_port"))
+    amounts = amounts.agg(
+        wide_sum(F.col("amount")).alias("amount"), F.isnotnull("port").alias("is_port")
+    )
     most_first = [F.desc("amount"), "port", "address"]
     ranked = top_places(amounts, [*by, "is_port"], most_first, WATCHED_HOSTS)
     is_port = F.col("is_port")
@@ -44,12 +44,9 @@ def _watched(attacks: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _profiles(attacks: DataFrame, attack_flows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The Gaussians of the record variables without outliers, and of the flow rates with them."""
-    series = [*by, "variable"]
-    of_records = fenced_fits(melt(attacks, record_variables(), *by), series)
-    flow_values = melt(attack_flows, columns_named(FLOW_VARIABLES), *by)
-    of_flows = flow_values.groupBy(series).agg(*gaussian_fit(F.col("value")))
-    profiles = of_records.where(F.col("kept") > 0).select(of_flows.columns).unionByName(of_flows)
-    return profiles.withColumnRenamed("variable", "parameter_name")
+    columns = [*by, F.col("variable").alias("parameter_name"), "mean", "stddev"]
+    of_records = record_gaussians(attacks, by).where(F.col("kept") > 0).select(columns)
+    return of_records.unionByName(flow_gaussians(attack_flows, by).select(columns))
 
 
 def fit_parameters(

@@ -1,17 +1,21 @@
 """The fitted Gaussians as curves, and a check of how well they describe the values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import gaussian_density
-from floodgauge.operators.reshape import as_rows
+from floodgauge.functions.conditions import by_group
+from floodgauge.functions.features import measured_byte_rate
+from floodgauge.functions.text import traffic_type
+from floodgauge.operators.reshape import as_rows, numbered_values, variable_name
 from floodgauge.plans.distributions.fits import (
+    CLASS,
     SERIES,
     VARIABLE_INPUTS,
     fit_features,
-    fit_records,
-    record_values,
+    record_gaussians,
 )
+from floodgauge.schema import RECORD_VARIABLES
 from floodgauge.sources.captures import decode_once
 
 CURVE_STEPS = 100
@@ -41,22 +45,31 @@ def curve_points(fits: DataFrame, start: float = 0.0, step: float | None = None)
     )
 
 
+def _band(fit: Row) -> Column:
+    deviations = F.floor((F.col(fit.variable) - fit.mean) / fit.stddev)
+    lowest, highest = min(EXPECTED_SHARES), max(EXPECTED_SHARES)
+    in_tail = F.when(deviations < lowest, lowest).when(deviations > highest, highest)
+    return in_tail.otherwise(deviations)
+
+
 def deviation_bands(records: DataFrame) -> DataFrame:
     """Per series, a histogram of all its values in standard deviations from the fitted mean."""
-    fits = fit_records(records).where(F.col("stddev") > 0).select(*SERIES, "mean", "stddev")
-    deviations = F.floor((F.col("value") - F.col("mean")) / F.col("stddev"))
-    band = F.greatest(F.least(deviations, F.lit(max(EXPECTED_SHARES))), F.lit(min(EXPECTED_SHARES)))
+    fits = record_gaussians(records, CLASS).where(F.col("stddev") > 0).collect()
+    bands = {name: by_group(fits, name, CLASS, _band) for name in RECORD_VARIABLES}
+    banded = records.withColumns(measured_byte_rate()).withColumns(bands)
     histogram = [
-        {
-            "band": number,
-            "observed": F.count_if(F.col("in_band") == number),
-            "observed_share": F.count_if(F.col("in_band") == number) / F.count("*"),
-            "expected_share": expected,
-        }
-        for number, expected in EXPECTED_SHARES.items()
+        {"band": band, "observed": F.count_if(F.col("value") == band), "expected_share": expected}
+        for band, expected in EXPECTED_SHARES.items()
     ]
-    values = record_values(records).join(F.broadcast(fits), list(SERIES))
-    return values.withColumn("in_band", band).groupBy(*SERIES).agg(as_rows(histogram))
+    per_series = numbered_values(banded, RECORD_VARIABLES, *CLASS).groupBy(*CLASS, "variable_no")
+    return per_series.agg(F.count("*").alias("n"), as_rows(histogram)).select(
+        traffic_type(),
+        variable_name(RECORD_VARIABLES),
+        "band",
+        "observed",
+        (F.col("observed") / F.col("n")).alias("observed_share"),
+        "expected_share",
+    )
 
 
 def gaussian_curves(

@@ -1,41 +1,53 @@
 """Gaussian fits per class: of four record variables without outliers, and of two flow rates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import gaussian_fit
-from floodgauge.functions.features import record_variables
+from floodgauge.functions.features import measured_byte_rate
 from floodgauge.functions.text import traffic_type
 from floodgauge.operators.quartiles import fenced_fits
-from floodgauge.operators.reshape import columns_named, melt
+from floodgauge.operators.reshape import as_rows
 from floodgauge.plans.flows.rates import fold_into_flows
-from floodgauge.schema import FLOW_VARIABLES, MEASURES
+from floodgauge.schema import FLOW_VARIABLES, MEASURES, RECORD_VARIABLES
 from floodgauge.sources.captures import decode_once, read_captures
 from floodgauge.sources.versioned import publish
 
 # A series is the values of one variable in one class.
 SERIES = ("traffic_type", "variable")
+CLASS = ("is_ddos",)
 
 # All that the record variables and their class are made from.
-VARIABLE_INPUTS = ("is_ddos", *MEASURES, "rate")
+VARIABLE_INPUTS = (*CLASS, *MEASURES, "rate")
 
 _PRINTED_FIGURES = ("min_value", "lower_fence", "q1", "q2", "q3", "upper_fence", "max_value")
 
 
-def record_values(records: DataFrame, *keep: str) -> DataFrame:
-    """One row per record and variable, so that one pass serves all eight series."""
-    return melt(records, record_variables(), traffic_type(), *keep)
+def with_class_names(per_class: DataFrame) -> DataFrame:
+    return per_class.select(traffic_type(), "*").drop("is_ddos")
+
+
+def record_gaussians(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and record variable: exact quartiles, fences and the Gaussian inside them."""
+    return fenced_fits(records.withColumns(measured_byte_rate()), RECORD_VARIABLES, by)
+
+
+def flow_gaussians(flows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and flow rate, its Gaussian. Every flow weighs the same; none is left out."""
+    fits = [
+        {"variable": name, "flows": F.count("*"), **gaussian_fit(name)} for name in FLOW_VARIABLES
+    ]
+    return flows.groupBy(*by).agg(as_rows(fits)).where(F.col("flows") > 0)
 
 
 def fit_records(records: DataFrame) -> DataFrame:
-    """Exact quartiles, fences and the Gaussian of the values inside them, per series."""
-    return fenced_fits(record_values(records), SERIES)
+    return with_class_names(record_gaussians(records, CLASS))
 
 
 def fit_flows(flows: DataFrame) -> DataFrame:
-    """The Gaussians of both flow rates per class. Every flow weighs the same; none is left out."""
-    values = melt(flows, columns_named(FLOW_VARIABLES), traffic_type())
-    return values.groupBy(*SERIES).agg(F.count("*").alias("flows"), *gaussian_fit(F.col("value")))
+    return with_class_names(flow_gaussians(flows, CLASS))
 
 
 def fit_features(records: DataFrame) -> DataFrame:

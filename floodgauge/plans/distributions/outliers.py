@@ -1,7 +1,5 @@
 """Removing the values that lie outside the interquartile fences of their class."""
 
-import operator
-from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -9,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import gaussian_fit
-from floodgauge.functions.features import record_variables
-from floodgauge.functions.text import traffic_type
+from floodgauge.functions.conditions import any_of
+from floodgauge.functions.features import measured_byte_rate
 from floodgauge.operators.ordering import with_ranks
-from floodgauge.operators.quartiles import exact_quartiles, fences, strictly_between
-from floodgauge.operators.reshape import melt
-from floodgauge.plans.distributions.fits import SERIES, record_values
+from floodgauge.operators.quartiles import exact_quartiles, fences, without_outliers
+from floodgauge.operators.reshape import named, numbered_values
+from floodgauge.plans.distributions.fits import CLASS, SERIES
 from floodgauge.schema import DDOS, LEGIT, RECORD_VARIABLES
 from floodgauge.sources.collector import read_records
 from floodgauge.sources.workspace import cached, local_table, settled
@@ -24,19 +22,9 @@ MOST_TRIMS = 10
 
 def blank_outliers(records: DataFrame) -> DataFrame:
     """Each record's four variables, null where one is outside the fences of its class."""
-    quartiles = exact_quartiles(record_values(records), SERIES).collect()
-
-    def cleaned(variable: str, value: Column) -> Column:
-        inside = [
-            (traffic_type() == series.traffic_type)
-            & strictly_between(value, series.lower_fence, series.upper_fence)
-            for series in quartiles
-            if series.variable == variable
-        ]
-        return F.when(reduce(operator.or_, inside, F.lit(False)), value).alias(variable)
-
-    variables = [cleaned(name, value) for name, value in record_variables().items()]
-    return records.select("record_id", "is_ddos", *variables)
+    rows = records.withColumns(measured_byte_rate()).select("record_id", *CLASS, *RECORD_VARIABLES)
+    quartiles = exact_quartiles(rows, RECORD_VARIABLES, CLASS)
+    return without_outliers(rows, quartiles, RECORD_VARIABLES, CLASS)
 
 
 class _Remainder(NamedTuple):
@@ -50,24 +38,24 @@ class _Remainder(NamedTuple):
         return [self.first + k * (self.end - self.first) // 4 for k in (1, 3)]
 
 
-def _any_of(conditions: dict[int, Column]) -> Column:
+def _per_series(conditions: dict[int, Column]) -> Column:
     """Whether a row meets the condition given for its series."""
-    series = F.col("series")
-    return reduce(operator.or_, ((series == number) & met for number, met in conditions.items()))
+    return any_of((F.col("series") == series) & met for series, met in conditions.items())
 
 
 def _trim_once(ranked: DataFrame, active: dict[int, _Remainder]) -> dict[int, _Remainder]:
     """Trim the series once more, and return those that lost some of their values but not all."""
     rank, value = F.col("rank"), F.col("value")
-    wanted = _any_of({series: rank.isin(left.quartile_ranks()) for series, left in active.items()})
-    value_at = {(row.series, row.rank): row.value for row in ranked.where(wanted).collect()}
+    wanted = {series: rank.isin(left.quartile_ranks()) for series, left in active.items()}
+    quartiles = ranked.where(_per_series(wanted)).collect()
+    value_at = {(row.series, row.rank): row.value for row in quartiles}
 
     too_low, too_high = {}, {}
     for series, left in active.items():
         lower, upper = fences(*(value_at[series, index] for index in left.quartile_ranks()))
         too_low[series] = (rank >= left.first) & (value <= lower)
         too_high[series] = (rank < left.end) & (value >= upper)
-    is_low, is_high = _any_of(too_low), _any_of(too_high)
+    is_low, is_high = _per_series(too_low), _per_series(too_high)
     tails = ranked.where(is_low | is_high).groupBy("series")
 
     trimmed = {}
@@ -85,9 +73,9 @@ def trim_repeatedly(records: DataFrame, most_trims: int = MOST_TRIMS) -> DataFra
     and as the cached values are sorted, Spark skips all blocks that hold neither.
     """
     names = list(product((LEGIT, DDOS), RECORD_VARIABLES))
-    variable_no = F.array_position(F.lit(list(RECORD_VARIABLES)), F.col("variable")) - 1
-    number = F.col("is_ddos").cast("int") * len(RECORD_VARIABLES) + variable_no
-    values = melt(records, record_variables(), "is_ddos", "record_id")
+    number = F.col("is_ddos").cast("int") * len(RECORD_VARIABLES) + F.col("variable_no")
+    rows = records.withColumns(measured_byte_rate())
+    values = numbered_values(rows, RECORD_VARIABLES, "is_ddos", "record_id")
     values = values.select(number.alias("series"), "value", "record_id")
 
     with cached(with_ranks(values, ["series"], ["value", "record_id"]).drop("record_id")) as ranked:
@@ -101,7 +89,7 @@ def trim_repeatedly(records: DataFrame, most_trims: int = MOST_TRIMS) -> DataFra
         limits = local_table(
             records.sparkSession,
             [(series, *names[series], *left) for series, left in remainders.items()],
-            "series long, traffic_type string, variable string, first long, end long, rounds int",
+            "series int, traffic_type string, variable string, first long, end long, rounds int",
         )
         kept = ranked.join(F.broadcast(limits), "series")
         kept = kept.where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
@@ -109,7 +97,7 @@ def trim_repeatedly(records: DataFrame, most_trims: int = MOST_TRIMS) -> DataFra
             F.count("*").alias("kept"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            *gaussian_fit(F.col("value")),
+            *named(gaussian_fit("value")),
         )
         return settled(summary)
 

@@ -3,35 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.features import is_timed, record_variables
+from floodgauge.functions.features import is_timed, measured_byte_rate
+from floodgauge.functions.text import traffic_type
+from floodgauge.operators import sketches
 from floodgauge.operators.ordering import with_ranks
 from floodgauge.operators.quartiles import QUARTILES
-from floodgauge.plans.distributions.fits import SERIES, record_values
+from floodgauge.operators.reshape import numbered_values, variable_name
+from floodgauge.plans.distributions.fits import CLASS
+from floodgauge.schema import RECORD_VARIABLES
 from floodgauge.sources.collector import read_records
 
-# A quartile of n values is off by at most n divided by this many positions.
-QUARTILE_ACCURACY = 2500
-
 
 def rank_by_byte_rate(records: DataFrame) -> DataFrame:
-    byte_rate = record_variables()["byte_rate"].alias("byte_rate")
-    timed = records.where(is_timed()).select("record_id", "is_ddos", byte_rate)
-    ranked = with_ranks(timed, ["is_ddos"], ["byte_rate", "record_id"])
+    timed = records.where(is_timed()).withColumns(measured_byte_rate())
+    rates = timed.select("record_id", "is_ddos", "byte_rate")
+    ranked = with_ranks(rates, CLASS, ["byte_rate", "record_id"])
     return ranked.withColumnsRenamed({"rank": "value_index", "group_size": "class_size"})
 
 
 def estimate_quartiles(records: DataFrame) -> DataFrame:
-    estimates = F.percentile_approx("value", [k / 4 for k in QUARTILES], QUARTILE_ACCURACY)
-    return (
-        record_values(records)
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            *(estimates[k - 1].alias(f"q{k}") for k in QUARTILES),
-        )
-    )
+    """Per series: its exact size and extremes, and quartiles within 0.1 % of their ranks."""
+    values = numbered_values(records.withColumns(measured_byte_rate()), RECORD_VARIABLES, *CLASS)
+    exact = {
+        "n": sketches.row_count(),
+        "min_value": sketches.Sketch(F.min("value"), F.min),
+        "max_value": sketches.Sketch(F.max("value"), F.max),
+    }
+    quartiles = sketches.quantiles(F.col("value"), [k / 4 for k in QUARTILES])
+    series = sketches.estimate(values, [*CLASS, "variable_no"], exact | {"quartiles": quartiles})
+    estimates = [F.col("quartiles")[k - 1].alias(f"q{k}") for k in QUARTILES]
+    return series.select(traffic_type(), variable_name(RECORD_VARIABLES), *exact, *estimates)
 
 
 def record_value_ranks(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.features import derived_features, flow_variables, is_timed, summed
+from floodgauge.functions.arithmetic import wide_sum
+from floodgauge.functions.features import derived_features, is_timed, summed
 from floodgauge.operators.hot_keys import Join, join_lookup, with_key_aggregates
 from floodgauge.schema import FEATURES, FLOW_KEY, MEASURES, TOTALS
 from floodgauge.sources.collector import read_records
@@ -11,11 +12,14 @@ from floodgauge.sources.collector import read_records
 
 def fold_into_flows(records: DataFrame) -> DataFrame:
     """One row per flow with its totals and rates. One DDoS record makes the flow DDoS."""
-    return (
-        records.where(is_timed())
-        .groupBy(*FLOW_KEY)
-        .agg(F.bool_or("is_ddos").alias("is_ddos"), F.count("*").alias("records"), *summed())
-        .withColumns(flow_variables())
+    packets, sent_bytes, duration = (wide_sum(F.col(measure)) for measure in MEASURES)
+    flows = records.where(is_timed()).groupBy(*FLOW_KEY)
+    return flows.agg(
+        F.bool_or("is_ddos").alias("is_ddos"),
+        F.count("*").alias("records"),
+        *summed(),
+        (packets / duration).alias("flow_rate"),
+        (sent_bytes / duration).alias("flow_byte_rate"),
     )
 
 
@@ -26,7 +30,7 @@ def with_features(records: DataFrame, join: Join | None = None) -> DataFrame:
     totals come from a window, with a single shuffle, unless a `join` strategy is given.
     """
     totals = {
-        total: F.sum(F.when(is_timed(), F.col(measure).cast("double")))
+        total: wide_sum(F.when(is_timed(), F.col(measure)))
         for total, measure in zip(TOTALS, MEASURES, strict=True)
     }
     if join is None:

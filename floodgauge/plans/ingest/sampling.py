@@ -36,7 +36,8 @@ def write_samples(sample: DataFrame, folder: Location, single_file: bool = False
 
     `single_file` sends each file's sample through one task, so it suits only small samples.
     """
-    stem = F.translate(F.regexp_replace("file_name", r"\.csv(\.gz|\.bz2)?$", ""), "/:", "__")
+    # A name from the data must neither leave the folder nor make a folder that Spark hides.
+    stem = F.regexp_replace(F.translate("file_name", "/:", "__"), r"^[._]+|\.csv(\.gz|\.bz2)?$", "")
     lines = sample.select(F.concat(stem, F.lit(SAMPLE_SUFFIX)).alias("sample"), "line")
     if single_file:
         lines = lines.repartition("sample")

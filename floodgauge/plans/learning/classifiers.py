@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,17 +26,18 @@ ATTACK_KINDS = ("TCP", "UDP", "HTTP")
 # One source port in this many is held out from training, which keeps flows whole.
 HOLDOUT_PORTS = 5
 
-_FOREST = {"numTrees": 12, "maxDepth": 8, "maxBins": 64, "featureSubsetStrategy": "0.6", "seed": 0}
+# On this traffic one tree is about as accurate as a forest, at a fraction of the cost.
+_TREE = {"maxDepth": 7, "maxBins": 64, "minInstancesPerNode": 5, "seed": 0}
 
 
 def _with_is_tcp(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_tcp", (F.col("protocol") == "tcp").cast("double"))
 
 
-def train_forest(
+def train_tree(
     rows: DataFrame, inputs: Sequence[str], label: Column, least_labels: int = 1
 ) -> PipelineModel | None:
-    """A random forest in which every label weighs the same, or None if too few labels occur."""
+    """A decision tree in which every label weighs the same, or None if too few labels occur."""
     examples = _with_is_tcp(rows).select(*inputs, label.cast("int").alias("label"))
     with cached(examples) as training:
         sizes = dict(training.groupBy("label").count().collect())
@@ -46,7 +47,7 @@ def train_forest(
         weights = [F.when(F.col("label") == name, largest / size) for name, size in sizes.items()]
         stages = [
             VectorAssembler(inputCols=list(inputs), outputCol="features"),
-            RandomForestClassifier(weightCol="weight", **_FOREST),
+            DecisionTreeClassifier(weightCol="weight", **_TREE),
         ]
         return Pipeline(stages=stages).fit(training.withColumn("weight", F.coalesce(*weights)))
 
@@ -69,7 +70,7 @@ def predict_attack_kinds(attacks: DataFrame) -> DataFrame:
     known = known.where(F.col("actual_kind").isin(*ATTACK_KINDS))
     is_held_out = F.col("source_port") % HOLDOUT_PORTS == 0
     label = F.array_position(kinds, F.col("actual_kind")) - 1
-    model = train_forest(known.where(~is_held_out), KIND_INPUTS, label)
+    model = train_tree(known.where(~is_held_out), KIND_INPUTS, label)
     if model is None:
         predicted = known.where(F.lit(False)).withColumn("prediction", F.lit(0))
     else:
@@ -112,7 +113,7 @@ def learned_record_classifier(
     saved = job_folder(spark, "record_classifier", model_dir) / "model"
     if not saved.exists():
         training = scorable_features(read_records(spark, input_dir))
-        if trained := train_forest(training, DDOS_INPUTS, F.col("is_ddos"), least_labels=2):
+        if trained := train_tree(training, DDOS_INPUTS, F.col("is_ddos"), least_labels=2):
             with saved.staging() as staging:
                 trained.save(str(staging))
     model = PipelineModel.load(str(saved)) if saved.exists() else None

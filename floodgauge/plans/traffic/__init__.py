@@ -1,5 +1,6 @@
 """How much traffic there is, of which class, on which protocols, services and hosts."""
 
+from floodgauge.plans.traffic.estimates import approx_distinct_attackers, approx_heavy_hitters
 from floodgauge.plans.traffic.hosts import (
     attacked_hosts_chart,
     attacked_hosts_report,
@@ -20,7 +21,6 @@ from floodgauge.plans.traffic.shares import (
     class_duration_counts,
     traffic_share_report,
 )
-from floodgauge.plans.traffic.sketches import approx_distinct_attackers, approx_heavy_hitters
 
 __all__ = [
     "approx_distinct_attackers",

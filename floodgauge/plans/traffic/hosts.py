@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodgauge.functions.arithmetic import kilobytes, percent, sum_if
+from floodgauge.functions.arithmetic import kilobytes, percent, sum_if, wide_sum
 from floodgauge.sources.captures import read_captures
 from floodgauge.sources.collector import read_records
 from floodgauge.sources.versioned import publish
@@ -12,17 +12,15 @@ CHARTED_HOSTS = 5
 
 
 def bytes_per_host(records: DataFrame) -> DataFrame:
-    is_ddos = F.col("is_ddos")
+    is_ddos, received = F.col("is_ddos"), F.col("bytes")
     hosts = records.groupBy("destination_address").agg(
         F.bool_or(is_ddos).alias("is_attacked"),
-        sum_if(is_ddos, F.col("bytes")).alias("ddos_bytes"),
-        sum_if(~is_ddos, F.col("bytes")).alias("legit_bytes"),
-    )
-    ddos_kb = kilobytes(F.col("ddos_bytes"))
-    total_kb = kilobytes(F.col("ddos_bytes") + F.col("legit_bytes"))
-    return hosts.withColumns(
-        {"ddos_kb": ddos_kb, "total_kb": total_kb, "ddos_percent": percent(ddos_kb, total_kb)}
+        sum_if(is_ddos, received).alias("ddos_bytes"),
+        sum_if(~is_ddos, received).alias("legit_bytes"),
+        kilobytes(wide_sum(F.when(is_ddos, received).otherwise(0))).alias("ddos_kb"),
+        kilobytes(wide_sum(received)).alias("total_kb"),
     )
+    return hosts.withColumn("ddos_percent", percent("ddos_kb", "total_kb"))
 
 
 def most_attacked_hosts(records: DataFrame, hosts: int = CHARTED_HOSTS) -> DataFrame:
@@ -30,7 +28,7 @@ def most_attacked_hosts(records: DataFrame, hosts: int = CHARTED_HOSTS) -> DataF
     chosen = (
         bytes_per_host(records)
         .where("is_attacked")
-        .orderBy(F.desc("ddos_bytes"), "destination_address")
+        .orderBy(F.desc("ddos_kb"), "destination_address")
         .limit(hosts)
     )
     chart_order = F.row_number().over(Window.orderBy("destination_address")).alias("chart_order")

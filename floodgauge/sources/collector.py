@@ -1,12 +1,10 @@
 """The collector's table of flow records: typed and labelled, but not cleaned."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import is_finite
+from floodgauge.functions.conditions import all_of
 from floodgauge.schema import FLOW_KEY, PROTOCOLS
 
 COLLECTOR_TABLE = "flow_records.parquet"
@@ -21,7 +19,7 @@ def is_usable() -> Column:
         is_finite(F.col("duration")),
         is_finite(F.col("rate")),
     ]
-    return reduce(operator.and_, checks)
+    return all_of(checks)
 
 
 def is_attack() -> Column:

@@ -1,5 +1,6 @@
 """Text files as a table of numbered lines."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from floodgauge.sources.files import Location
 
+# Spark takes paths as patterns, so these need a backslash.
+_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def _input_name(uri: Column) -> Column:
     """A file's name or, for a part file that Spark wrote, the name of its folder."""
@@ -20,7 +24,8 @@ def read_text_lines(spark: SparkSession, inputs: Sequence[Location]) -> DataFram
     Lines are numbered from 1 through all files in order of their paths. Numbering costs a second
     scan but no shuffle of lines, and Spark leaves it out of a query that ignores `line_id`.
     """
-    lines = spark.read.text([str(location) for location in inputs]).select(
+    literal_paths = [_PATTERN_CHARACTER.sub(r"\\\g<0>", str(location)) for location in inputs]
+    lines = spark.read.text(literal_paths).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),

@@ -4,15 +4,14 @@ Decoding is all or nothing per line and never fails. A labelled record needs val
 label field; a live record needs neither.
 """
 
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import is_finite
+from floodgauge.functions.conditions import all_of
 from floodgauge.functions.parsing import leading_field, parse_decimal, parse_integer, split_fields
 from floodgauge.functions.times import from_epoch_seconds, is_calendar_time
 from floodgauge.schema import FLOW_KEY, MEASURES, PROTOCOLS
@@ -61,7 +60,7 @@ def _parse(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _all_valid(*names: str) -> Column:
     checks = (FIELDS[name].is_valid(F.col(name)) for name in names)
-    return reduce(operator.and_, checks).eqNullSafe(True)
+    return all_of(checks).eqNullSafe(True)
 
 
 def _as_times(*names: str) -> dict[str, Column]:

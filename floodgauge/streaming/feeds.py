@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from floodgauge.functions.times import epoch_micros, from_instant
 from floodgauge.sources.files import Location
 from floodgauge.sources.wire import sensor_sequence
+from floodgauge.sources.workspace import scratch_folder
 
 RELAY_LOG = "live_lines.parquet"
 RELAY_SCHEMA = "line_id bigint, received_at timestamp_ntz, line string"
@@ -23,6 +24,9 @@ WITHOUT_PAUSE = {"processingTime": "0 seconds"}
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _BATCH_ROWS_PER_CORE = 2_000_000
 
+# A spooled line's id has its batch above this many bits and its position in the batch below.
+_BATCH_SHIFT = 36
+
 # A replay has at least this many batches, so that there is a point at which it can be stopped.
 LEAST_DELIVERIES = 2
 
@@ -90,9 +94,9 @@ class TextFeed(Feed):
 
     @classmethod
     def from_socket(cls, spark: SparkSession, host: str, port: int) -> "TextFeed":
-        """Lines from a TCP server. What it sends while the job is down can't be read again."""
-        reader = spark.readStream.format("socket")
-        return cls(reader.load(host=host, port=port, includeTimestamp=True), F.col("timestamp"))
+        """Lines from a TCP server, in the order sent. Only `Spooled` can resume such a feed."""
+        reader = spark.readStream.format("socket").options(includeTimestamp=True, numPartitions=1)
+        return cls(reader.load(host=host, port=port), F.col("timestamp"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "TextFeed":
@@ -108,6 +112,43 @@ class TextFeed(Feed):
         )
 
 
+class Spooled(Feed):
+    """A feed that can't be read twice, copied to files by a query of its own.
+
+    The job follows the files, so it can resume from its checkpoint although the source starts
+    afresh. Files that it has read move on to the folder `read`, which keeps listing cheap.
+    """
+
+    is_numbered = False
+
+    def __init__(self, source: Feed, folder: Location):
+        self.source = source
+        self._unread, self._read = folder / "unread", folder / "read"
+        self._unread.make_folder()
+
+    def lines(self) -> DataFrame:
+        reader = self._unread.spark.readStream.schema(RELAY_SCHEMA)
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=str(self._read))
+        return reader.parquet(str(self._unread))
+
+    def drive(self, query: StreamingQuery) -> None:
+        writer = self.source.lines().writeStream.trigger(**self.trigger).foreachBatch(self._save)
+        copying = writer.start(checkpointLocation=str(scratch_folder(self._unread.spark)))
+        try:
+            self.wait_for(copying, query)
+        finally:
+            copying.stop()
+
+    def wait_for(self, *queries: StreamingQuery) -> None:
+        """Return when one of the queries is stopped, or raise its failure."""
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+
+    def _save(self, lines: DataFrame, batch_id: int) -> None:
+        position = F.monotonically_increasing_id() + (batch_id << _BATCH_SHIFT)
+        lines.withColumn("line_id", position).write.mode("append").parquet(str(self._unread))
+
+
 class Replay(Feed):
     """A finished table played in order, one delivery per batch.
 

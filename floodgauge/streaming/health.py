@@ -1,13 +1,15 @@
 """Decoding the live feed, and watching whether it is sound and still like the fitted attacks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodgauge.functions.features import record_variables
+from floodgauge.functions.conditions import by_group
+from floodgauge.functions.features import measured_byte_rate
 from floodgauge.functions.times import floor_time, seconds_between
 from floodgauge.operators.quartiles import QUARTILES, exact_quartiles
-from floodgauge.operators.reshape import melt
+from floodgauge.operators.reshape import numbered_values, variable_name
 from floodgauge.plans.distributions.fits import VARIABLE_INPUTS
+from floodgauge.schema import RECORD_VARIABLES
 from floodgauge.sources.captures import decode_once
 from floodgauge.sources.wire import inspect_live_lines
 from floodgauge.sources.workspace import cached
@@ -48,11 +50,19 @@ def sum_minutes(assessed: DataFrame) -> DataFrame:
     )
 
 
+def _band(quartiles: Row) -> Column:
+    """How many of its variable's quartiles lie below a value."""
+    return sum((F.col(quartiles.variable) > quartiles[f"q{k}"]).cast("int") for k in QUARTILES)
+
+
 def count_bands(records: DataFrame, quartiles: DataFrame, name: str) -> DataFrame:
-    """Count each variable's values per band: the number of its quartiles that lie below a value."""
-    band = sum((F.col(f"q{k}") < F.col("value")).cast("int") for k in QUARTILES)
-    values = melt(records, record_variables()).join(F.broadcast(quartiles), "variable")
-    return values.groupBy("variable", band.alias("band")).agg(F.count("*").alias(name))
+    """Count, in the column `name`, the values per band of each variable that has quartiles."""
+    limits = quartiles.collect()
+    bands = {variable: by_group(limits, variable, (), _band) for variable in RECORD_VARIABLES}
+    banded = records.withColumns(measured_byte_rate()).withColumns(bands)
+    counts = numbered_values(banded, RECORD_VARIABLES).groupBy("variable_no", "value").count()
+    columns = variable_name(RECORD_VARIABLES), F.col("value").cast("int"), "count"
+    return counts.select(*columns).toDF(*_BAND_KEY, name)
 
 
 def compare_bands(quartiles: DataFrame, capture: DataFrame, live: DataFrame) -> DataFrame:
@@ -105,7 +115,7 @@ def live_feature_drift(
     """Compare live records with the quartiles of the captures' attacks, to notice drift."""
     captures_dir = input_folder(source, captures_dir, "labelled captures")
     attacks = decode_once(spark, captures_dir, VARIABLE_INPUTS).where("is_ddos")
-    quartiles = exact_quartiles(melt(attacks, record_variables()), ["variable"])
+    quartiles = exact_quartiles(attacks.withColumns(measured_byte_rate()), RECORD_VARIABLES)
     run = LiveRun.open(spark, "live_feature_drift", source, checkpoint_dir)
     live = run.upsert_to("bands", _BAND_KEY, count_bands(run.records(), quartiles, "live_values"))
     return compare_bands(quartiles, count_bands(attacks, quartiles, "capture_values"), live)

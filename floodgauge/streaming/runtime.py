@@ -14,7 +14,7 @@ from floodgauge.sources.files import Location
 from floodgauge.sources.versioned import VersionedTable
 from floodgauge.sources.wire import decode_live_records
 from floodgauge.sources.workspace import job_folder
-from floodgauge.streaming.feeds import RELAY_LOG, Feed, Replay, StoredLog, TextFeed
+from floodgauge.streaming.feeds import RELAY_LOG, Feed, Replay, Spooled, StoredLog, TextFeed
 
 SOCKET_PREFIX = "socket://"
 FOLLOW_PREFIX = "follow:"
@@ -37,7 +37,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def is_input_folder(source: Source) -> bool:
-    return not isinstance(source, Feed) and not source.startswith((SOCKET_PREFIX, FOLLOW_PREFIX))
+    return not (isinstance(source, Feed) or str(source).startswith((SOCKET_PREFIX, FOLLOW_PREFIX)))
 
 
 def input_folder(source: Source, given: str | None, content: str) -> str:
@@ -47,19 +47,19 @@ def input_folder(source: Source, given: str | None, content: str) -> str:
     return given or source
 
 
-def open_feed(spark: SparkSession, source: Source, replay_in: Location | None = None) -> Feed:
-    """The feed that a source names. A stored log is put in order if given a folder for that."""
+def open_feed(spark: SparkSession, source: Source, folder: Location, in_order: bool) -> Feed:
+    """The feed that a source names. Files that it needs of its own go into the job's folder."""
     if isinstance(source, Feed):
         return source
+    if is_input_folder(source):
+        log = Location(spark, source) / RELAY_LOG
+        return Replay.of_log(log, folder / "replay") if in_order else StoredLog(log)
     if source.startswith(FOLLOW_PREFIX):
         return TextFeed.from_folder(spark, source.removeprefix(FOLLOW_PREFIX))
-    if source.startswith(SOCKET_PREFIX):
-        address = urlsplit(source)
-        if not address.hostname or not address.port:
-            raise ValueError(f"expected {SOCKET_PREFIX}host:port, not {source}")
-        return TextFeed.from_socket(spark, address.hostname, address.port)
-    log = Location(spark, source) / RELAY_LOG
-    return Replay.of_log(log, replay_in) if replay_in else StoredLog(log)
+    address = urlsplit(source)
+    if not address.hostname or not address.port:
+        raise ValueError(f"expected {SOCKET_PREFIX}host:port, not {source}")
+    return Spooled(TextFeed.from_socket(spark, address.hostname, address.port), folder / "spool")
 
 
 @contextmanager
@@ -92,7 +92,7 @@ class LiveRun:
         in_order: bool = False,
     ) -> "LiveRun":
         folder = job_folder(spark, job, checkpoint_dir)
-        feed = open_feed(spark, source, folder / "replay" if in_order else None)
+        feed = open_feed(spark, source, folder, in_order)
         if in_order and not feed.is_ordered:
             raise ValueError(f"{job} needs a feed in arrival order")
         return cls(feed, folder)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.detector import WEIGHTS
 from floodgauge.jobs import JOBS
-from floodgauge.plans.traffic.sketches import estimate_attackers, heavy_hitters
+from floodgauge.plans.distributions.ranks import estimate_quartiles
+from floodgauge.plans.traffic.estimates import estimate_attackers, heavy_hitters
 from tests.support import brute_force
 from tests.support.comparing import assert_same_rows, sql_dicts
 from tests.support.running import selected, side_by_side
@@ -162,3 +163,13 @@ def test_full_item_sketches_keep_an_item_right_at_the_share(spoofed):
     reported = {row.item: row.estimated_records for row in heavy_hitters(spoofed).collect()}
     assert reported.pop("at the share") == pytest.approx(1000, abs=60)
     assert reported == {"": 200_000, "80 - udp": 200_000}
+
+
+def test_full_quantile_sketches_stay_within_a_thousandth_of_the_ranks(spoofed):
+    number = F.col("source_port")
+    untimed = {"is_ddos": F.lit(True), "duration": F.lit(0.0)}
+    records = spoofed.withColumns(untimed | dict.fromkeys(("packets", "bytes", "rate"), number))
+    series = estimate_quartiles(records).collect()
+    assert sorted(row.variable for row in series) == ["bytes", "packets", "rate"]
+    for row in series:
+        assert (row.q1, row.q2, row.q3) == pytest.approx((50_000, 100_000, 150_000), abs=200)

@@ -137,7 +137,7 @@ def test_clusters_are_settled_and_about_as_tight_as_the_best_of_many_runs(spark,
 
 
 def test_five_nearly_equal_points_get_five_clusters(spark, tmp_path):
-    records = [record(source_port=port, bytes=100_000 + min(port, 4)) for port in range(12)]
+    records = [record(source_port=port, packets=100_000 + min(port, 4)) for port in range(12)]
     clusters = learning.flow_clusters(spark, write_tables(tmp_path, records=records))
     expected = [(port, min(port, 4)) for port in range(12)]
     assert_same_rows(clusters.select("source_port", "cluster_id"), expected)

@@ -21,7 +21,7 @@ from tests.support.plans import largest_partition, plan_of
 
 def series(spark, groups):
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
-    return local_table(spark, rows, "name string, value double")
+    return local_table(spark, [*rows, ("only null", None)], "name string, x double")
 
 
 def half_hot(spark):
@@ -45,13 +45,13 @@ def test_quartiles_are_the_values_at_their_indexes(spark, splits):
     for name, values in groups.items():
         ordered, n = sorted(values), len(values)
         expected.append((name, n, *(ordered[i] for i in (0, n // 4, n // 2, 3 * n // 4, -1))))
-    found = exact_quartiles(series(spark, groups), ["name"], splits).collect()
-    assert sorted(row[:7] for row in found) == sorted(expected)
+    found = exact_quartiles(series(spark, groups), ["x"], ["name"], splits).drop("variable")
+    assert sorted(row[:7] for row in found.collect()) == sorted(expected)
 
 
 def test_values_on_a_fence_are_outliers_and_no_spread_keeps_none(spark):
     groups = {"fenced": [-1, 2, 2, 3, 4, 4, 4, 7], "flat": [5, 5, 5, 5, 9]}
-    fits = fenced_fits(series(spark, groups), ["name"])
+    fits = fenced_fits(series(spark, groups), ["x"], ["name"])
     assert_same_rows(
         fits.select("name", "lower_fence", "upper_fence", "kept", "mean", "stddev"),
         [("fenced", -1.0, 7.0, 6, 19 / 6, math.sqrt(29) / 6), ("flat", 5.0, 5.0, 0, None, None)],
@@ -94,10 +94,11 @@ def test_ranks_split_a_hot_value_over_tasks(strained):
     assert largest_partition(in_runs(rows, ["group"], ["key", "id"])) < 1500
 
 
-def test_two_sample_statistics_equal_their_definitions(strained):
+@pytest.mark.parametrize("offset", [-30.0, 10_000.0], ids=["spread out", "in three grid cells"])
+def test_two_sample_statistics_equal_their_definitions(strained, offset):
     rng = random.Random(2)
-    ddos = [float(rng.randrange(40)) for _ in range(150)] + [20.0] * 100
-    legit = [float(rng.randrange(10, 70)) for _ in range(90)]
+    ddos = [offset + rng.randrange(40) for _ in range(150)] + [offset + 20] * 100
+    legit = [offset + rng.randrange(10, 70) for _ in range(90)]
     pairs = [(True, value) for value in ddos] + [(False, value) for value in legit]
     rows = local_table(strained, pairs, "is_ddos boolean, x double")
 
@@ -108,8 +109,12 @@ def test_two_sample_statistics_equal_their_definitions(strained):
     distance = max(abs(share(ddos, value) - share(legit, value)) for value in ddos + legit)
     assert_same_rows(areas_under_curve(rows, ["x"]), [("x", 250, 90, auc)])
     assert_same_rows(kolmogorov_smirnov(rows, ["x"]), [("x", 250, 90, distance)])
-    for statistic in (areas_under_curve, kolmogorov_smirnov):
-        assert_same_rows(statistic(rows.where("is_ddos"), ["x"]), [("x", 250, 0, None)])
+
+
+@pytest.mark.parametrize("statistic", [areas_under_curve, kolmogorov_smirnov])
+def test_one_class_alone_has_no_two_sample_statistic(spark, statistic):
+    rows = local_table(spark, [(True, 1.0), (True, 2.0)], "is_ddos boolean, x double")
+    assert_same_rows(statistic(rows, ["x"]), [("x", 2, 0, None)])
 
 
 def test_components_follow_long_chains_and_hubs(strained):

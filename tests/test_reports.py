@@ -113,6 +113,12 @@ def test_dashboard_files_are_space_separated_with_a_header(spark, small, tmp_pat
     assert lines_of("gaussians")[0] == "type mean stddev" and len(lines_of("gaussians")) == 13
 
 
+def test_absurd_counters_do_not_stop_the_study(spark, tmp_path):
+    captures = [line(packets=2**63 - 1, bytes=2**63 - 1)] * 2 + [line(duration="1e-320"), line()]
+    figures = study.full_study_run(spark, write_tables(tmp_path, captures)).collect()
+    assert ("attacked_hosts_report", "192.168.100.3", "ddos_kb", 2.0**54) in figures
+
+
 def test_all_variants_give_the_same_rows_and_leave_nothing_cached(spark, awkward):
     timings = study.study_variant_timings(spark, awkward).collect()
     assert len({row.analysis for row in timings}) == 8

@@ -11,7 +11,7 @@ from floodgauge import streaming
 from floodgauge.plans.detector.fitting import fit_and_save
 from floodgauge.sources import versioned
 from floodgauge.sources.files import Location
-from floodgauge.streaming.feeds import RELAY_LOG, Replay, StoredLog, TextFeed
+from floodgauge.streaming.feeds import RELAY_LOG, Replay, Spooled, StoredLog, TextFeed
 from floodgauge.streaming.runtime import open_feed
 from tests.support.building import at, line, write_table, write_tables
 from tests.support.comparing import assert_matches_sql, assert_same_rows, sql_dicts
@@ -165,14 +165,33 @@ def test_monitor_prints_ten_flows_per_batch_of_raw_text(spark, tmp_path, monkeyp
     assert capsys.readouterr().out.count("|203.0.113.1") == 20
 
 
-def test_socket_source_is_a_stream_of_relay_rows_every_second(spark):
+def test_socket_source_is_spooled_as_relay_rows_every_second(spark, tmp_path):
     # Declaring the stream connects to nothing.
-    feed = open_feed(spark, "socket://sensor.invalid:9999")
+    feed = open_feed(spark, "socket://sensor.invalid:9999", Location(spark, tmp_path), True)
     columns = [("line_id", "bigint"), ("received_at", "timestamp_ntz"), ("line", "string")]
-    assert feed.lines().isStreaming and feed.lines().dtypes == columns
+    for lines in (feed.source.lines(), feed.lines()):
+        assert lines.isStreaming and lines.dtypes == columns
     assert feed.trigger == {"processingTime": "1 second"}
 
 
+def test_state_survives_a_source_that_starts_afresh(spark, tmp_path):
+    class UntilQuiet(Spooled):
+        def wait_for(self, *queries):
+            for query in queries:
+                query.processAllAvailable()
+            queries[-1].stop()
+            super().wait_for(*queries)
+
+    for connection, packets in enumerate([(1, 2), (30, 50, 40)]):
+        sent = tmp_path / f"connection{connection}"
+        sent.mkdir()
+        (sent / "lines.txt").write_text("\n".join(line(packets=count) for count in packets))
+        spool = Location(spark, tmp_path / "spool")
+        feed = UntilQuiet(TextFeed.from_folder(spark, str(sent)), spool)
+        flow = streaming.live_flow_scores(spark, feed, str(tmp_path / "state")).first()
+    assert (flow.total_packets, flow.last_packets) == (123, 40)
+
+
 def test_unsuitable_sources_are_refused(spark, tmp_path):
     folder = write_tables(tmp_path)
     with pytest.raises(ValueError, match="host:port"):

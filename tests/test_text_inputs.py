@@ -16,7 +16,7 @@ from tests.support.comparing import assert_matches_sql, assert_same_rows, sql_di
 from tests.support.plans import plan_of
 
 FILES = {
-    "a flood+1.csv": [line(packets=number) for number in range(300)],
+    "a flood+[1].csv": [line(packets=number) for number in range(300)],
     "http.csv.gz": ['"stime";"flgs"', line(attack=0)],
     "udp.csv": ["", *(line(protocol="udp", packets=number) for number in range(100))],
 }
@@ -86,13 +86,13 @@ def test_ingested_folder_stands_in_for_the_captures(spark, awkward, tmp_path, ca
 
 def test_sample_folder_holds_the_drawn_lines_and_stands_in_for_the_input(spark, text_dir, tmp_path):
     sample = ingest.capture_sample(spark, text_dir, str(tmp_path), single_file=True).collect()
-    for name in ("a flood+1", "udp"):
+    for name in ("a flood+[1]", "udp"):
         folder = tmp_path / f"{name}-sampled"
         drawn = [row.line for row in sample if row.file_name == f"{name}.csv"]
         assert drawn and sorted(lines_in(folder)) == sorted(drawn)
         assert len(list(folder.glob("part-*"))) == 1
     leader = min(traffic.attacked_services_report(spark, str(tmp_path)).collect())
-    assert leader.records == len(lines_in(tmp_path / "a flood+1-sampled"))
+    assert leader.records == len(lines_in(tmp_path / "a flood+[1]-sampled"))
 
 
 def test_sample_never_overwrites_an_earlier_one(spark, text_dir, tmp_path):
