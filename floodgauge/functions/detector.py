@@ -28,11 +28,10 @@ def mean_of(weights: Sequence[Column]) -> Column:
     return reduce(operator.add, weights) / len(weights)
 
 
-def closeness(value: Column, profile: Gaussian | None) -> Column:
-    """A feature's weight; always 0 if its profile is missing or has no spread."""
-    if profile is None or not profile.stddev:
-        return F.lit(0.0)
-    return 1 - F.least(F.abs(value - profile.mean) / (3 * profile.stddev), F.lit(1.0))
+def closeness(value: Column, mean: Column | float, stddev: Column | float) -> Column:
+    """A feature's weight. It is 0 without a spread, as `least` skips the null distance."""
+    distance = F.try_divide(F.abs(value - mean), F.lit(3 * stddev))
+    return 1 - F.least(distance, F.lit(1.0))
 
 
 @dataclass(frozen=True)
@@ -61,13 +60,19 @@ class Detector:
                 addresses.append(row.chosen)
         return cls(port, tuple(sorted(addresses)), profiles)
 
-    def weights(self) -> dict[str, Column]:
-        watched = [
+    def profile(self, feature: str) -> Gaussian:
+        """A feature without a profile is treated like one without a spread."""
+        return self.profiles.get(feature, Gaussian(0.0, 0.0))
+
+    def target_weights(self) -> list[Column]:
+        return [
             F.col("destination_port").eqNullSafe(self.port).cast("double"),
             F.col("destination_address").isin(list(self.addresses)).cast("double"),
         ]
-        near = [closeness(F.col(feature), self.profiles.get(feature)) for feature in FEATURES]
-        return dict(zip(WEIGHTS, watched + near, strict=True))
+
+    def weights(self) -> dict[str, Column]:
+        near = [closeness(F.col(feature), *self.profile(feature)) for feature in FEATURES]
+        return dict(zip(WEIGHTS, self.target_weights() + near, strict=True))
 
     def score(self) -> Column:
         return mean_of(list(self.weights().values()))
@@ -81,6 +86,23 @@ class Detector:
         return {f"{prefix}score": score, f"{prefix}flagged": self.flags(score)}
 
 
+def score_with_one_of(detectors: Sequence[Detector], number: Column) -> Column:
+    """The score from the detector whose position in the list a row names.
+
+    Choosing parameters, not whole scores, keeps the generated code small enough for the JIT.
+    """
+
+    def chosen(options: Iterable) -> Column:
+        return F.array(*map(F.lit, options))[number]
+
+    targets = zip(*(detector.target_weights() for detector in detectors), strict=True)
+    weights = [chosen(options) for options in targets]
+    for feature in FEATURES:
+        means, stddevs = zip(*(detector.profile(feature) for detector in detectors), strict=True)
+        weights.append(closeness(F.col(feature), chosen(means), chosen(stddevs)))
+    return mean_of(weights)
+
+
 # The built-in parameters: the flooded port and hosts, and each feature's mean and standard
 # deviation in flood traffic.
 FIXED_DETECTOR = Detector(

@@ -1,4 +1,4 @@
-"""Turning columns into rows without a second pass over the input."""
+"""Reshaping tables, mostly columns into rows, without a second pass over the input."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce

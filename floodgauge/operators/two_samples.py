@@ -20,6 +20,15 @@ from floodgauge.sources.workspace import stored
 _CLASSES = ("ddos_records", "legit_records")
 
 
+def _values(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Store the values first, as they become shuffle keys.
+
+    A sum computed again after a lost executor could round differently, and so send a row to a
+    second task or to none.
+    """
+    return numbered_values(stored(rows.select("is_ddos", *variables)), variables, "is_ddos")
+
+
 def _class_counts() -> list[Column]:
     is_ddos = F.col("is_ddos")
     return [F.count_if(is_ddos).alias("ddos_records"), F.count_if(~is_ddos).alias("legit_records")]
@@ -49,10 +58,9 @@ def _per_variable(runs: DataFrame, variables: Sequence[str], statistic: Column)
 def areas_under_curve(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """`auc`: how often a DDoS row has a greater value than a legitimate one, ties counting half."""
     ddos, legit = map(F.col, _CLASSES)
-    values = numbered_values(rows, variables, "is_ddos")
     beaten_earlier = sum_before(legit, _across("run")).cast("double")
     runs = (
-        _runs(values.groupBy("variable_no", "value").agg(*_class_counts()))
+        _runs(_values(rows, variables).groupBy("variable_no", "value").agg(*_class_counts()))
         .withColumn("wins", ddos * (sum_before(legit, _within_run()) + legit / 2))
         .groupBy("variable_no", "run")
         .agg(*_class_sums(), F.sum("wins").alias("wins"))
@@ -64,7 +72,7 @@ def areas_under_curve(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 
 def _gap(ddos: Column, legit: Column) -> Column:
-    """By how much a number of DDoS values is a greater share of its class than one of the other."""
+    """The share of so many DDoS values in their class, minus that of so many legitimate ones."""
     return F.try_divide(ddos, "all_ddos") - F.try_divide(legit, "all_legit")
 
 
@@ -94,8 +102,7 @@ def kolmogorov_smirnov(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     Only the few grid cells that may hold that gap are walked value by value. Each of the others
     counts as a single value.
     """
-    values = numbered_values(stored(rows.select("is_ddos", *variables)), variables, "is_ddos")
-    values = values.withColumn("cell", grid_cell(F.col("value")))
+    values = _values(rows, variables).withColumn("cell", grid_cell(F.col("value")))
     cell_key, grid = ["variable_no", "cell"], stored(_grid(values))
     in_open_cells = join_by_size(values, grid.where("is_open").select(cell_key), cell_key)
     counts = in_open_cells.groupBy("variable_no", "value").agg(*_class_counts())

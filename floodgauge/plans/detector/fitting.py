@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import wide_sum
 from floodgauge.functions.confusion import confusion_counts
-from floodgauge.functions.detector import Detector
+from floodgauge.functions.detector import Detector, score_with_one_of
 from floodgauge.operators.ordering import top_places
 from floodgauge.operators.reshape import as_rows, union_all, with_every
 from floodgauge.plans.detector.scoring import confusion_matrix
@@ -78,14 +78,14 @@ def cross_validate(records: DataFrame, folds: int = FOLDS) -> DataFrame:
         return in_all.where(F.col("fold") != _own_fold(folds))
 
     parameters = fit_parameters(records, ["fold"], into_other_folds).collect()
-    verdicts = []
-    for fold in range(folds):
-        detector = Detector.from_parameters(row for row in parameters if row.fold == fold)
-        verdicts.append(F.when(F.col("fold") == fold, detector.flags(detector.score())))
+    detectors = [
+        Detector.from_parameters(row for row in parameters if row.fold == fold)
+        for fold in range(folds)
+    ]
     matrices = (
         scorable_features(records)
         .withColumn("fold", _own_fold(folds))
-        .withColumn("flagged", F.coalesce(*verdicts))
+        .withColumn("flagged", detectors[0].flags(score_with_one_of(detectors, F.col("fold"))))
         .groupBy("fold")
         .agg(*confusion_counts(F.col("flagged")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.features import flow_variables
 from floodgauge.plans.flows.rates import fold_into_flows
 from floodgauge.schema import FLOW_KEY, FLOW_VARIABLES, TOTALS
-from floodgauge.sources.captures import read_capture_lines
+from floodgauge.sources.captures import read_capture_files, read_capture_lines
 from floodgauge.sources.files import Location
 from floodgauge.sources.versioned import VersionedTable
 from floodgauge.sources.wire import decode_records
@@ -56,8 +56,8 @@ def flow_totals_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the capture files not seen before into a stored table of flow totals and rates."""
-    lines = read_capture_lines(spark, input_dir)
     totals = FlowTotals(job_folder(spark, "flow_totals", output_dir))
-    for (file_name,) in sorted(lines.select("file_name").distinct().collect()):
-        totals.merge_file(file_name, lines.where(F.col("file_name") == file_name))
-    return totals.table.read_or_empty(_add_up(_flows_of_file(lines)).schema)
+    for file_name, lines in read_capture_files(spark, input_dir).items():
+        totals.merge_file(file_name, lines)
+    in_one_pass = _add_up(_flows_of_file(read_capture_lines(spark, input_dir)))
+    return totals.table.read_or_empty(in_one_pass.schema)

@@ -8,6 +8,7 @@ import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from floodgauge.plans.flows.rates import fold_into_flows
 from floodgauge.plans.study.analyses import STUDY_COLUMNS, analyses
 from floodgauge.plans.traffic.hosts import most_attacked_hosts
 from floodgauge.plans.traffic.services import leading_services, rank_services
+from floodgauge.plans.traffic.shares import class_shares
 from floodgauge.sources.captures import read_captures
 from floodgauge.sources.catalog import read_catalog
-from floodgauge.sources.workspace import cached, local_table
+from floodgauge.sources.workspace import cached, local_table, stored
 
 _SINGLE_PASS = ("traffic_share_report", "attack_protocol_report", "attack_time_span")
 _TIMINGS_SCHEMA = (
@@ -30,8 +32,15 @@ _TIMINGS_SCHEMA = (
     "result_rows bigint, same_rows boolean"
 )
 
-# An analysis, a variant of it, the seconds spent on the cache that it reads, and its plan.
-Trial = tuple[str, str, float, Callable[[], DataFrame]]
+Result = TypeVar("Result")
+
+
+class Trial(NamedTuple):
+    analysis: str
+    variant: str
+    # The time it took to prepare the table or cache that the plan reads.
+    setup_seconds: float
+    plan: Callable[[], DataFrame]
 
 
 def same_rows(first: Sequence[Row], second: Sequence[Row]) -> bool:
@@ -45,54 +54,66 @@ def same_rows(first: Sequence[Row], second: Sequence[Row]) -> bool:
     return len(first) == len(second) and all(all(map(alike, a, b)) for a, b in pairs)
 
 
-def _seconds_to_fill(cache: DataFrame) -> float:
+def _timed(work: Callable[[], Result]) -> tuple[Result, float]:
     started = time.perf_counter()
-    cache.count()
-    return time.perf_counter() - started
+    return work(), time.perf_counter() - started
 
 
 def _services(records: DataFrame, catalog: DataFrame, join: Join) -> DataFrame:
     return leading_services(rank_services(records, catalog, join))
 
 
-def _trials(decoded: DataFrame, catalog: DataFrame) -> Iterator[Trial]:
-    """All trials in running order. Each cache lives just as long as the trials that read it."""
+def _cached_trials(records: DataFrame, catalog: DataFrame, setup: float) -> Iterator[Trial]:
+    """Other layouts, joins and intermediate caches on top of cached records."""
     plans = {name: analysis.plan for name, analysis in analyses(catalog).items()}
     for name, plan in plans.items():
-        yield name, "decode_each_time", 0.0, partial(plan, decoded)
-
-    with cached(decoded) as records:
-        setup = _seconds_to_fill(records)
-        for name, plan in plans.items():
-            yield name, "cached_records", setup, partial(plan, records)
-        coalesced = records.coalesce(partitions_for(records))
-        for name in _SINGLE_PASS:
-            yield name, "coalesced", setup, partial(plans[name], coalesced)
-        for variant, join in JOIN_STRATEGIES.items():
-            services = partial(_services, records, catalog, join)
-            yield "attacked_services_report", variant, setup, services
-            matrix = partial(confusion_matrix, records, join=join)
-            yield "detector_evaluation", variant, setup, matrix
-
-        by_host_and_class = records.groupBy("destination_address", "is_ddos")
-        with cached(by_host_and_class.agg(F.sum("bytes").alias("bytes"))) as hosts:
-            plan = partial(most_attacked_hosts, hosts)
-            yield "attacked_hosts_report", "cached_totals", setup + _seconds_to_fill(hosts), plan
-        with cached(fold_into_flows(records)) as flows:
-            plan = partial(fit_flows, flows)
-            yield "flow_rate_distributions", "cached_flows", setup + _seconds_to_fill(flows), plan
+        yield Trial(name, "cached_records", setup, partial(plan, records))
+
+    coalesced = records.coalesce(partitions_for(records))
+    for name in _SINGLE_PASS:
+        yield Trial(name, "coalesced", setup, partial(plans[name], coalesced))
+
+    for variant, join in JOIN_STRATEGIES.items():
+        services = partial(_services, records, catalog, join)
+        yield Trial("attacked_services_report", variant, setup, services)
+        matrix = partial(confusion_matrix, records, join=join)
+        yield Trial("detector_evaluation", variant, setup, matrix)
+
+    totals = records.groupBy("destination_address", "is_ddos").agg(F.sum("bytes").alias("bytes"))
+    for name, variant, intermediate, plan in (
+        ("attacked_hosts_report", "cached_totals", totals, most_attacked_hosts),
+        ("flow_rate_distributions", "cached_flows", fold_into_flows(records), fit_flows),
+    ):
+        with cached(intermediate):
+            _, filling = _timed(intermediate.count)
+            yield Trial(name, variant, setup + filling, partial(plan, intermediate))
+
+
+def _trials(decoded: DataFrame, catalog: DataFrame) -> Iterator[Trial]:
+    """All trials in running order. Each cache lives just as long as the trials that read it."""
+    yield Trial("traffic_share_report", "raw_lines", 0.0, partial(class_shares, decoded))
+    records, storing = _timed(partial(stored, decoded))
+    for name, analysis in analyses(catalog).items():
+        yield Trial(name, "stored_records", storing, partial(analysis.plan, records))
+    with cached(records):
+        _, caching = _timed(records.count)
+        yield from _cached_trials(records, catalog, storing + caching)
+
+
+def _rows_of(trial: Trial) -> list[Row]:
+    """No analysis returns more than eight rows."""
+    return trial.plan().collect()
 
 
 def time_variants(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per analysis and variant. `same_rows` compares it with the analysis's first one."""
     first_results, timings = {}, []
-    for analysis, variant, setup_seconds, plan in _trials(records, catalog):
-        started = time.perf_counter()
-        # No analysis returns more than eight rows.
-        rows = plan().collect()
-        seconds = time.perf_counter() - started
-        agrees = same_rows(first_results.setdefault(analysis, rows), rows)
-        timings.append((analysis, variant, setup_seconds, seconds, len(rows), agrees))
+    for trial in _trials(records, catalog):
+        rows, seconds = _timed(partial(_rows_of, trial))
+        agrees = same_rows(first_results.setdefault(trial.analysis, rows), rows)
+        timings.append(
+            (trial.analysis, trial.variant, trial.setup_seconds, seconds, len(rows), agrees)
+        )
     return local_table(records.sparkSession, timings, _TIMINGS_SCHEMA)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floodgauge.schema import FLOW_KEY, MEASURES
 from floodgauge.sources.catalog import CATALOG_FILE
@@ -40,6 +41,16 @@ def read_capture_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_text_lines(spark, captures)
 
 
+def read_capture_files(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The lines of each capture file by its name. No line is read until its file is used."""
+    captures = find_captures(spark, input_dir)
+    if captures[0].name != CAPTURE_TABLE:
+        return {capture.name: read_text_lines(spark, [capture]) for capture in captures}
+    lines = read_capture_lines(spark, input_dir)
+    names = sorted(row.file_name for row in lines.select("file_name").distinct().collect())
+    return {name: lines.where(F.col("file_name") == name) for name in names}
+
+
 def _spread(lines: DataFrame, captures: Sequence[Location]) -> DataFrame:
     """Hand lines to all cores if only a few can read them; decoding costs far more than reading.
 

@@ -54,7 +54,7 @@ def sum_window_parts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _mark_unseen(copies: DataFrame, seen: DataFrame | None) -> DataFrame:
+def _with_seen_bits(copies: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Add `seen_bits`, the word that holds a line's bit as it was before this batch."""
     if seen is None:
         return copies.withColumn("seen_bits", F.lit(0))
@@ -125,7 +125,7 @@ def live_replay_safe_totals(
 
     def count_once(records: DataFrame, batch_id: int) -> None:
         with cached(_count_copies(records)) as copies:
-            marked = _mark_unseen(copies, seen.rows_for(copies, batch_id))
+            marked = _with_seen_bits(copies, seen.rows_for(copies, batch_id))
             totals.merge(_new_per_host(marked), _add_per_host, batch_id)
             bits = F.bit_or(F.col("bit").bitwiseOR(F.col("seen_bits"))).alias("seen_bits")
             seen.upsert(marked.groupBy("word").agg(bits), batch_id)

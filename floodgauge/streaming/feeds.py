@@ -31,6 +31,15 @@ _BATCH_SHIFT = 36
 LEAST_DELIVERIES = 2
 
 
+def is_tick() -> Column:
+    """A row without a line only tells the time.
+
+    Ticks keep batches running while a feed is silent, so that flows fall idle, sessions close and
+    the last alerts are raised.
+    """
+    return F.isnull("line")
+
+
 def _batch_bytes(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
@@ -81,33 +90,36 @@ class StoredLog(Feed):
 
 
 class TextFeed(Feed):
-    """Raw lines that no relay has numbered.
+    """A stream of raw text that no relay has numbered or timed.
 
-    Lines that arrive at the same time are told apart by their sensor's running number.
+    A line counts as received when its batch starts, and lines of one batch are told apart by
+    their sensor's running number. With `ticking`, every batch also gets a tick.
     """
 
     is_numbered = False
 
-    def __init__(self, text: DataFrame, arrival: Column):
+    def __init__(self, text: DataFrame, ticking: bool = True):
         self.text = text
-        self.arrival = arrival
+        self.ticking = ticking
 
     @classmethod
     def from_socket(cls, spark: SparkSession, host: str, port: int) -> "TextFeed":
         """Lines from a TCP server, in the order sent. Only `Spooled` can resume such a feed."""
-        reader = spark.readStream.format("socket").options(includeTimestamp=True, numPartitions=1)
-        return cls(reader.load(host=host, port=port), F.col("timestamp"))
+        return cls(spark.readStream.format("socket").load(host=host, port=port, numPartitions=1))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "TextFeed":
-        """Lines of the text files that appear in a folder, received when their batch starts."""
-        reader = spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark))
-        return cls(reader.text(folder), F.current_timestamp())
+        """Lines of the text files that appear in a folder."""
+        return cls(spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark)).text(folder))
 
     def lines(self) -> DataFrame:
-        return self.text.select(
+        text = self.text
+        if self.ticking:
+            clock = text.sparkSession.readStream.format("rate-micro-batch")
+            text = text.union(clock.load(rowsPerBatch=1, numPartitions=1).select(F.lit(None)))
+        return text.select(
             sensor_sequence(F.col("value")).alias("line_id"),
-            from_instant(self.arrival).alias("received_at"),
+            from_instant(F.current_timestamp()).alias("received_at"),
             F.col("value").alias("line"),
         )
 

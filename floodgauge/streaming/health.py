@@ -13,6 +13,7 @@ from floodgauge.schema import RECORD_VARIABLES
 from floodgauge.sources.captures import decode_once
 from floodgauge.sources.wire import inspect_live_lines
 from floodgauge.sources.workspace import cached
+from floodgauge.streaming.feeds import is_tick
 from floodgauge.streaming.runtime import LiveRun, Source, input_folder
 
 LATE_SECONDS = 300
@@ -94,7 +95,7 @@ def live_feed_health(
     """Count undecodable and late live lines per minute, and set the undecodable ones aside."""
     run = LiveRun.open(spark, "live_feed_health", source, checkpoint_dir)
     minutes, quarantine = run.table("minutes", ["minute_start"]), run.table("quarantine")
-    lines = run.feed.lines()
+    lines = run.feed.lines().where(~is_tick())
 
     def record(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as assessed:

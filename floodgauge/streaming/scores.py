@@ -14,8 +14,9 @@ from floodgauge.plans.detector.fitting import fit_and_save
 from floodgauge.schema import FLOW_KEY, MEASURES, TOTALS
 from floodgauge.sources.files import Location
 from floodgauge.sources.parameters import load_detector
+from floodgauge.sources.wire import inspect_live_lines
 from floodgauge.sources.workspace import cached
-from floodgauge.streaming.feeds import EVERY_SECOND, RELAY_LOG, StoredLog
+from floodgauge.streaming.feeds import EVERY_SECOND, RELAY_LOG, StoredLog, is_tick
 from floodgauge.streaming.runtime import LiveRun, Source, input_folder, is_input_folder
 
 PRINTED_FLOWS = 10
@@ -46,15 +47,18 @@ def with_live_score(
 
 
 def score_known_flows(state: DataFrame, detector: Detector = FIXED_DETECTOR) -> DataFrame:
-    """Score all flows as of the feed's newest second. One that was idle in it has values of 0."""
+    """Score all flows as of the feed's newest second. One that was idle in it has values of 0.
+
+    The state may have a row without a flow key, which holds the time of the last tick.
+    """
     newest_second = state.agg(floor_time(F.max("latest.received_at"), 1)).scalar()
     is_active = F.col("latest.received_at") >= newest_second
     current = {
         name: F.when(F.col("is_active"), value).otherwise(0)
         for name, value in latest_values().items()
     }
-    flows = state.withColumn("is_active", is_active).withColumns(current)
-    scored = with_live_score(flows, detector)
+    flows = state.where(F.isnotnull("protocol")).withColumn("is_active", is_active)
+    scored = with_live_score(flows.withColumns(current), detector)
     last_values = [F.col(name).alias(f"last_{name}") for name in _LINE_VALUES]
     return scored.select(*FLOW_KEY, *TOTALS, *last_values, "score", "flagged")
 
@@ -108,7 +112,8 @@ def live_flow_scores(
         verdicts = scores.read().select(*FLOW_KEY, "score", "flagged")
         verdicts.orderBy(F.desc("score"), *FLOW_KEY).limit(PRINTED_FLOWS).show(truncate=False)
 
-    run.for_each_batch(flow_state(run.records()), score_and_print, "complete")
+    records_and_ticks = inspect_live_lines(run.feed.lines()).where(F.col("is_decoded") | is_tick())
+    run.for_each_batch(flow_state(records_and_ticks), score_and_print, "complete")
     return scores.read()
 
 

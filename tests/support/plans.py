@@ -1,16 +1,11 @@
 """Looking at how Spark would run a DataFrame."""
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def largest_partition(rows: DataFrame) -> int:

@@ -13,6 +13,8 @@ from floodgauge.functions.text import rounded_percent, truncated_percent
 from floodgauge.jobs import JOBS
 from floodgauge.plans import detector, study, traffic
 from floodgauge.plans.distributions.curves import curve_points
+from floodgauge.sources.files import Location
+from floodgauge.sources.summaries import SUMMARY_SCHEMAS, read_summary, write_summary
 from floodgauge.sources.versioned import read_published
 from floodgauge.sources.workspace import local_table
 from tests.support.building import at, line, record, write_tables
@@ -113,6 +115,18 @@ def test_dashboard_files_are_space_separated_with_a_header(spark, small, tmp_pat
     assert lines_of("gaussians")[0] == "type mean stddev" and len(lines_of("gaussians")) == 13
 
 
+def test_odd_text_and_missing_numbers_survive_a_summary_file(spark, tmp_path):
+    texts = ["", " ", " padded ", 'say "hi"', "back\\", "#hash", "null", "監視 📡", "tab\t", "a\rb"]
+    summaries = {
+        "services": [(text, number, text) for number, text in enumerate(texts)],
+        "gaussians": [("DDoS rate", None, None), ("", 1e-300, None), ("b", None, 0.1 + 0.2)],
+    }
+    folder = Location(spark, tmp_path)
+    for name, rows in summaries.items():
+        write_summary(local_table(spark, rows, SUMMARY_SCHEMAS[name]), folder, name)
+        assert set(map(tuple, read_summary(folder, name).collect())) == set(rows)
+
+
 def test_absurd_counters_do_not_stop_the_study(spark, tmp_path):
     captures = [line(packets=2**63 - 1, bytes=2**63 - 1)] * 2 + [line(duration="1e-320"), line()]
     figures = study.full_study_run(spark, write_tables(tmp_path, captures)).collect()
@@ -122,7 +136,7 @@ def test_absurd_counters_do_not_stop_the_study(spark, tmp_path):
 def test_all_variants_give_the_same_rows_and_leave_nothing_cached(spark, awkward):
     timings = study.study_variant_timings(spark, awkward).collect()
     assert len({row.analysis for row in timings}) == 8
-    assert len({row[:2] for row in timings}) == len(timings) == 29
+    assert len({row[:2] for row in timings}) == len(timings) == 30
     assert all(row.same_rows and row.result_rows and row.seconds > 0 for row in timings)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 

@@ -2,6 +2,7 @@
 
 import threading
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -159,12 +160,31 @@ def test_monitor_prints_ten_flows_per_batch_of_raw_text(spark, tmp_path, monkeyp
             query.processAllAvailable()
 
     monkeypatch.setattr(TextFeed, "drive", deliver)
-    scores = streaming.live_flow_scores(spark, f"follow:{incoming}").collect()
+    feed = TextFeed(spark.readStream.text(str(incoming)), ticking=False)
+    scores = streaming.live_flow_scores(spark, feed).collect()
     packets = Counter((row.total_packets, row.last_packets) for row in scores)
     assert packets == {(6, 0): 11, (22, 7): 1}
     assert capsys.readouterr().out.count("|203.0.113.1") == 20
 
 
+def test_a_silent_feed_still_lets_flows_fall_idle_and_alerts_out(spark, tmp_path, monkeypatch):
+    def until_some_seconds_of_silence(feed, query):
+        # A watermark takes effect one batch after the tick that moved it.
+        starts = []
+        while len(starts) < 3 or (starts[-2] - starts[0]).total_seconds() < 4:
+            query.awaitTermination(1)
+            starts = [datetime.fromisoformat(batch.timestamp) for batch in query.recentProgress[1:]]
+
+    (tmp_path / "only.txt").write_text(line())
+    monkeypatch.setattr(TextFeed, "drive", until_some_seconds_of_silence)
+    jobs = [streaming.live_flow_scores, streaming.live_first_alerts, streaming.live_feed_health]
+    results = side_by_side(lambda job: job(spark, f"follow:{tmp_path}"), jobs)
+    scores, alerts, health = (future.result() for future in results.values())
+    assert_same_rows(scores.select("total_packets", "last_packets"), [(6, 0)])
+    assert_same_rows(alerts.select("source_port", "seconds_to_alert"), [(1024, 0)])
+    assert_same_rows(health.select("received", "rejected"), [(1, 0)])
+
+
 def test_socket_source_is_spooled_as_relay_rows_every_second(spark, tmp_path):
     # Declaring the stream connects to nothing.
     feed = open_feed(spark, "socket://sensor.invalid:9999", Location(spark, tmp_path), True)
@@ -187,7 +207,7 @@ def test_state_survives_a_source_that_starts_afresh(spark, tmp_path):
         sent.mkdir()
         (sent / "lines.txt").write_text("\n".join(line(packets=count) for count in packets))
         spool = Location(spark, tmp_path / "spool")
-        feed = UntilQuiet(TextFeed.from_folder(spark, str(sent)), spool)
+        feed = UntilQuiet(TextFeed(spark.readStream.text(str(sent)), ticking=False), spool)
         flow = streaming.live_flow_scores(spark, feed, str(tmp_path / "state")).first()
     assert (flow.total_packets, flow.last_packets) == (123, 40)
 

@@ -1,5 +1,6 @@
 """Stored results: replacing, merging, and surviving a stop halfway. All lines are made up."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from floodgauge.sources.captures import read_capture_lines
 from floodgauge.sources.files import Location
 from floodgauge.sources.versioned import VersionedTable, read_published
 from floodgauge.sources.workspace import SHARED_FOLDER_SETTING, shared_folder, stored
-from tests.support.building import record, write_tables
+from tests.support.building import line, record, write_tables
 from tests.support.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -68,3 +69,14 @@ def test_merge_survives_a_stop_and_skips_merged_files(spark, awkward, tmp_path,
     assert_matches_sql(resumed, awkward, "flow_totals_merge")
     assert not totals.merge_file("udp.csv", udp)
     assert_matches_sql(read_published(spark, str(tmp_path)), awkward, "flow_totals_merge")
+
+
+def test_merge_does_not_open_a_text_file_again(spark, tmp_path):
+    input_dir, output_dir = tmp_path / "captures", str(tmp_path / "totals")
+    input_dir.mkdir()
+    (input_dir / "first.csv.gz").write_bytes(gzip.compress(line(packets=1).encode()))
+    flow_totals_merge(spark, str(input_dir), output_dir)
+    (input_dir / "first.csv.gz").write_text("no longer gzip, so reading it would fail")
+    (input_dir / "second.csv").write_text(line(packets=2))
+    flow = flow_totals_merge(spark, str(input_dir), output_dir).first()
+    assert (flow.files, flow.total_packets) == (2, 3)
