@@ -7,12 +7,17 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    # By its full name, since every dot in an attribute chain costs a search of the class path.
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 class Location:
     """A file or folder, given as a local path or a URI such as `hdfs://` or `s3a://`."""
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = _hadoop_class(spark, "Path")(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -79,7 +84,7 @@ class Location:
     def copy_to(self, target: "Location") -> None:
         """Copy a small file or folder, never over something that exists."""
         settings = self.spark._jsc.hadoopConfiguration()
-        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy = _hadoop_class(self.spark, "FileUtil").copy
         copy(self._system, self._path, target._system, target._path, False, False, settings)
 
     def remove(self) -> None:

@@ -4,12 +4,15 @@ Unlike in batch scoring, a live flow's totals count all its records, whatever th
 State is kept by aggregations, which sum a flow's lines in each task before any shuffle.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.detector import FIXED_DETECTOR, Detector
 from floodgauge.functions.features import derived_features, summed
 from floodgauge.functions.times import floor_time
+from floodgauge.operators.reshape import named
 from floodgauge.plans.detector.fitting import fit_and_save
 from floodgauge.schema import FLOW_KEY, MEASURES, TOTALS
 from floodgauge.sources.files import Location
@@ -46,21 +49,32 @@ def with_live_score(
     return flows.withColumns(derived_features()).withColumns(detector.verdict(prefix))
 
 
-def score_known_flows(state: DataFrame, detector: Detector = FIXED_DETECTOR) -> DataFrame:
-    """Score all flows as of the feed's newest second. One that was idle in it has values of 0.
+def known_flow_scorer(detector: Detector = FIXED_DETECTOR) -> Callable[[DataFrame], DataFrame]:
+    """A plan that scores all of `flow_state` as of the feed's newest second.
 
-    The state may have a row without a flow key, which holds the time of the last tick.
+    A flow that was idle in that second has values of 0. The state may have a row without a flow
+    key, which holds the time of the last tick. The plan runs every second, so its expressions are
+    built only once.
     """
-    newest_second = state.agg(floor_time(F.max("latest.received_at"), 1)).scalar()
-    is_active = F.col("latest.received_at") >= newest_second
+    newest_second = floor_time(F.max("latest.received_at"), 1)
     current = {
-        name: F.when(F.col("is_active"), value).otherwise(0)
+        name: F.when(F.col("latest.received_at") >= F.col("newest_second"), value).otherwise(0)
         for name, value in latest_values().items()
     }
-    flows = state.where(F.isnotnull("protocol")).withColumn("is_active", is_active)
-    scored = with_live_score(flows.withColumns(current), detector)
-    last_values = [F.col(name).alias(f"last_{name}") for name in _LINE_VALUES]
-    return scored.select(*FLOW_KEY, *TOTALS, *last_values, "score", "flagged")
+    features = derived_features()
+    last_values = {f"last_{name}": F.col(name) for name in _LINE_VALUES}
+    result = named(last_values | detector.verdict())
+
+    def score(state: DataFrame) -> DataFrame:
+        return (
+            state.where(F.isnotnull("protocol"))
+            .withColumn("newest_second", state.agg(newest_second).scalar())
+            .withColumns(current)
+            .withColumns(features)
+            .select(*FLOW_KEY, *TOTALS, *result)
+        )
+
+    return score
 
 
 def _sum_seconds(records: DataFrame) -> DataFrame:
@@ -102,13 +116,13 @@ def live_flow_scores(
 
     The fixed detector is used unless a folder of parameters from `detector_fit` is given.
     """
-    detector = load_detector(spark, parameters_dir)
+    score = known_flow_scorer(load_detector(spark, parameters_dir))
     run = LiveRun.open(spark, "live_flow_scores", source, checkpoint_dir)
     scores = run.table("scores")
 
     def score_and_print(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as state:
-            scores.replace(score_known_flows(state, detector), batch_id)
+            scores.replace(score(state), batch_id)
         verdicts = scores.read().select(*FLOW_KEY, "score", "flagged")
         verdicts.orderBy(F.desc("score"), *FLOW_KEY).limit(PRINTED_FLOWS).show(truncate=False)
 
