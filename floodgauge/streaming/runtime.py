@@ -30,6 +30,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 Source = str | Feed
@@ -62,12 +63,23 @@ def open_feed(spark: SparkSession, source: Source, folder: Location, in_order: b
     return Spooled(TextFeed.from_socket(spark, address.hostname, address.port), folder / "spool")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Each partition of state commits in every batch, and adaptive execution can't merge them.
+
+    A cluster may not have all its executors yet, so there Spark's own default is the least.
+    """
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else int(spark.conf.get(_PARTITIONS_SETTING))
+    return max(least, context.defaultParallelism)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only till then."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    wanted = STATE_SETTINGS | {_PARTITIONS_SETTING: str(_state_partitions(spark))}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
