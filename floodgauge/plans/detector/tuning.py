@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.confusion import (
@@ -66,7 +66,7 @@ def calibrate(scored: DataFrame) -> DataFrame:
     )
 
 
-def _best_removal(weights: DataFrame, kept: Sequence[str], candidates: Sequence[str | None]):
+def _best_removal(weights: DataFrame, kept: Sequence[str], candidates: Sequence[str | None]) -> Row:
     """The candidate whose removal leaves the best balanced accuracy, and the matrix without it."""
     trials = []
     for removed in candidates:

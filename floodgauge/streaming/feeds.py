@@ -165,8 +165,8 @@ class Replay(Feed):
     """A finished table played in order, one delivery per batch.
 
     The table is cut once, without a shuffle, at quantiles of `order` into deliveries of any
-    number of files. Each is renamed into the stream's inbox when the one before is done. Another
-    replay in the same folder goes on with those that are still waiting.
+    number of files. Each is renamed into the stream's inbox when the one before is done. A replay
+    may `stop_after` some deliveries; another in the same folder goes on with the rest.
     """
 
     trigger = WITHOUT_PAUSE
@@ -187,13 +187,7 @@ class Replay(Feed):
         self._inbox.make_folder()
 
     @classmethod
-    def of_log(
-        cls,
-        log: Location,
-        folder: Location,
-        deliveries: int | None = None,
-        stop_after: int | None = None,
-    ) -> "Replay":
+    def of_log(cls, log: Location, folder: Location, deliveries: int | None = None) -> "Replay":
         """Play a relay's log in arrival order.
 
         The last delivery carries the end-of-feed mark, a blank line dated at the end of time. It
@@ -202,7 +196,7 @@ class Replay(Feed):
         end_of_feed = log.spark.sql("SELECT NULL, TIMESTAMP_NTZ '9999-12-31 00:00:00', ''")
         lines = log.spark.read.schema(RELAY_SCHEMA).parquet(str(log)).union(end_of_feed)
         order = epoch_micros(F.col("received_at"))
-        return cls(lines, order, folder, deliveries, stop_after)
+        return cls(lines, order, folder, deliveries)
 
     def lines(self) -> DataFrame:
         reader = self.table.sparkSession.readStream.schema(self.table.schema)
