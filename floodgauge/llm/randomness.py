@@ -6,8 +6,6 @@ that a uniformly random token of that alphabet and length would look at least as
 
 import math
 import re
-from functools import reduce
-from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -29,8 +27,6 @@ ENCODINGS = {
 }
 SYMBOL_CLASSES = ("[A-Z]", "[a-z]", "[^A-Za-z]")
 
-_LEAST_PROBABILITY = 1e-300
-
 
 def inferred_encoding(token: Column) -> Column:
     """The `name`, `alphabet` and `class_shares` of the first encoding that fits, or null."""
@@ -106,13 +102,10 @@ def _serial_correlation(centred: Column, cells: Column) -> Column:
     return _two_sided(products / digit_variance, F.size(centred) - 1)
 
 
-def _fisher(probabilities: list[Column]) -> Column:
-    """Fisher's combination, whose chi-squared tail has a closed form."""
-    surprise = -reduce(add, (F.log(F.greatest(p, F.lit(_LEAST_PROBABILITY))) for p in probabilities))
-    orders = range(len(probabilities))
-    return let(
-        surprise, lambda s: F.exp(-s) * reduce(add, (s**k / math.factorial(k) for k in orders))
-    )
+def _simes(probabilities: list[Column]) -> Column:
+    """Simes's combination. Unlike Fisher's, it holds for tests that tend to agree, as these do."""
+    ordered = F.sort_array(F.array(*probabilities))
+    return F.array_min(F.transform(ordered, lambda p, place: p * len(probabilities) / (place + 1)))
 
 
 def battery(token: Column, encoding: Column) -> Column:
@@ -130,7 +123,7 @@ def battery(token: Column, encoding: Column) -> Column:
         ),
     )
     names = ("symbols", "classes", "runs", "serial")
-    return let(tests, lambda it: it.withField("combined", _fisher([it[name] for name in names])))
+    return let(tests, lambda it: it.withField("combined", _simes([it[name] for name in names])))
 
 
 def rejections(p_values: Column, weights: Column, rate: float) -> Column:
