@@ -51,6 +51,16 @@ def wide_sum(value: Column) -> Column:
     return F.sum(value.cast("double"))
 
 
+def widened(name: str) -> Column:
+    """A whole number in a type whose exact sums absurd counters can't overflow."""
+    return F.col(name).cast("decimal(38, 0)")
+
+
+def narrowed(total: Column) -> Column:
+    """A sum of `widened` numbers as a bigint; null if it doesn't fit."""
+    return total.try_cast("bigint")
+
+
 def sum_if(condition: Column, value: Column) -> Column:
     """The sum over the rows of a group that meet the condition; 0 if none does."""
     return F.sum(F.when(condition, value).otherwise(0))

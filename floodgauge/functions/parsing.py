@@ -8,9 +8,12 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
-def split_fields(line: Column, separator: str, pieces: int) -> Column:
-    """Delete all double quotes and split into at most `pieces`, the last holding the rest."""
-    return F.split(F.replace(line, F.lit('"')), separator, pieces)
+def unquoted_field(pieces: Column | str, position: int) -> Column:
+    """One piece of a split line without its double quotes; null if the line is too short.
+
+    Deleting them here is much cheaper than in the whole line, most of which is never read.
+    """
+    return F.replace(F.get(pieces, position), F.lit('"'))
 
 
 def leading_field(rest: Column, separator: str) -> Column:

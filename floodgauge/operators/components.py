@@ -59,6 +59,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     progress = VersionedTable(scratch_folder(edges.sparkSession))
     while not _are_stars(links):
         for step in (_large_star, _small_star):
-            progress.replace(step(links), progress.next_version())
+            progress.replace(step(links), progress.next_version(), keep_previous=True)
             links = progress.read()
     return links.withColumnRenamed("neighbour", "component")

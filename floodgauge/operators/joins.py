@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.operators.hot_keys import Join, join_lookup
@@ -12,11 +12,14 @@ BROADCAST_BYTES_SETTING = "spark.floodgauge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a table, as JSON text, against the limit on what is broadcast."""
-    limit = lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= int(limit)
+    return (size or 0) <= broadcast_limit(lookup.sparkSession)
 
 
 def join_by_size(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -36,9 +39,11 @@ def shuffle_join(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFram
     return rows.join(lookup.hint("merge"), key)
 
 
-def broadcast_join(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
+def broadcast_join(
+    rows: DataFrame, lookup: DataFrame, key: list[str], known_to_fit: bool = False
+) -> DataFrame:
     """Broadcast the lookup, or shuffle if it is too large."""
-    if fits_broadcast(lookup):
+    if known_to_fit or fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key)
     return shuffle_join(rows, lookup, key)
 

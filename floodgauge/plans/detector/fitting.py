@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import wide_sum
 from floodgauge.functions.confusion import confusion_counts
-from floodgauge.functions.detector import Detector, score_with_one_of
+from floodgauge.functions.detector import WEIGHTS, Detector, score_with_one_of
 from floodgauge.operators.ordering import top_places
 from floodgauge.operators.reshape import as_rows, union_all, with_every
-from floodgauge.plans.detector.scoring import confusion_matrix
+from floodgauge.plans.detector.scoring import confusion_matrix, with_scores
 from floodgauge.plans.distributions.fits import flow_gaussians, record_gaussians
 from floodgauge.plans.flows.rates import fold_into_flows, scorable_features
-from floodgauge.sources.captures import decode_once
+from floodgauge.sources.captures import SCORING_COLUMNS, decode_once
 from floodgauge.sources.collector import read_records
 from floodgauge.sources.parameters import load_detector
 from floodgauge.sources.versioned import publish
@@ -107,6 +107,18 @@ def fit_and_save(spark: SparkSession, input_dir: str) -> str:
     return parameters_dir
 
 
+def fitted_record_scores(
+    spark: SparkSession, input_dir: str, parameters_dir: str | None = None
+) -> DataFrame:
+    """Score the capture records with saved parameters, showing each weight and the verdict.
+
+    Without a folder of parameters, they are first fitted on the input folder's collector records.
+    """
+    detector = load_detector(spark, parameters_dir or fit_and_save(spark, input_dir))
+    scored = with_scores(decode_once(spark, input_dir, ["line_id", *SCORING_COLUMNS]), detector)
+    return scored.select("line_id", "is_ddos", *WEIGHTS, "score", "flagged")
+
+
 def detector_holdout_evaluation(
     spark: SparkSession, input_dir: str, parameters_dir: str | None = None
 ) -> DataFrame:

@@ -15,8 +15,9 @@ from floodgauge.plans.attacks.episodes import (
     with_period,
 )
 from floodgauge.plans.detector.scoring import scored_records, with_verdicts
+from floodgauge.sources.captures import read_captures
 from floodgauge.sources.collector import read_records
-from floodgauge.sources.versioned import publish
+from floodgauge.sources.versioned import publish, read_published
 
 LEAST_FLAGGED_RECORDS = 10
 
@@ -46,6 +47,26 @@ def sources_to_block(scored: DataFrame, least_flagged: int = LEAST_FLAGGED_RECOR
     return sources.where((flagged >= least_flagged) & (2 * flagged > F.col("records")))
 
 
+def apply_blocklist(records: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Per host and class, its records and those that the list would have stopped.
+
+    Records are counted per host and source first, so the list meets each pair only once.
+    """
+    pairs = records.groupBy("destination_address", "source_address").agg(
+        F.count_if("is_ddos").alias("ddos"), F.count_if(~F.col("is_ddos")).alias("legit")
+    )
+    listed = blocklist.select("source_address", F.lit(True).alias("listed"))
+    ddos, legit, is_blocked = F.col("ddos"), F.col("legit"), F.isnotnull("listed")
+    hosts = pairs.join(listed, "source_address", "left").groupBy("destination_address")
+    return hosts.agg(
+        F.sum(ddos).alias("ddos_records"),
+        sum_if(is_blocked, ddos).alias("ddos_blocked"),
+        F.sum(legit).alias("legit_records"),
+        sum_if(is_blocked, legit).alias("legit_blocked"),
+        F.count_if(~is_blocked & (ddos > 0)).alias("unlisted_attackers"),
+    )
+
+
 def measure_delays(records: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
     """Per attack episode: the time and the bytes that pass before its first flagged record."""
     records = with_period(records, pause_seconds)
@@ -87,6 +108,20 @@ def source_blocklist(
     return publish(sources, "source_blocklist", output_dir)
 
 
+def blocklist_backtest(
+    spark: SparkSession, input_dir: str, blocklist_dir: str | None = None
+) -> DataFrame:
+    """Apply the stored blocklist to the captures, to see what it would stop and what cut off.
+
+    Without the folder of a list, one is first made from the input folder's collector records.
+    """
+    if blocklist_dir:
+        blocklist = read_published(spark, blocklist_dir)
+    else:
+        blocklist = source_blocklist(spark, input_dir)
+    return apply_blocklist(read_captures(spark, input_dir), blocklist)
+
+
 def detection_delay(
     spark: SparkSession, input_dir: str, pause_seconds: int = PAUSE_SECONDS
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.confusion import CELLS, confusion_counts, quality_measures
@@ -28,11 +28,14 @@ def with_scores(records: DataFrame, detector: Detector = FIXED_DETECTOR) -> Data
 
 
 def with_verdicts(
-    records: DataFrame, detector: Detector = FIXED_DETECTOR, join: Join | None = None
+    records: DataFrame,
+    detector: Detector = FIXED_DETECTOR,
+    join: Join | None = None,
+    **per_flow: Column,
 ) -> DataFrame:
     """All records with `flagged`, which is null for those that can't be scored."""
     flagged = F.when(F.col("is_scorable"), detector.flags(detector.score()))
-    return with_features(records, join).withColumn("flagged", flagged)
+    return with_features(records, join, **per_flow).withColumn("flagged", flagged)
 
 
 def confusion_matrix(

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import gaussian_fit
 from floodgauge.functions.features import measured_byte_rate
 from floodgauge.functions.text import traffic_type
 from floodgauge.operators.quartiles import fenced_fits
-from floodgauge.operators.reshape import as_rows
+from floodgauge.operators.reshape import named
 from floodgauge.plans.flows.rates import fold_into_flows
 from floodgauge.schema import FLOW_VARIABLES, MEASURES, RECORD_VARIABLES
 from floodgauge.sources.captures import decode_once, read_captures
@@ -34,12 +34,18 @@ def record_gaussians(records: DataFrame, by: Sequence[str]) -> DataFrame:
     return fenced_fits(records.withColumns(measured_byte_rate()), RECORD_VARIABLES, by)
 
 
+def flow_rate_fits() -> Column:
+    """An aggregate with one Gaussian for each flow rate. Rows without rates don't count."""
+    fits = (
+        {"variable": F.lit(name), "flows": F.count(name), **gaussian_fit(name)}
+        for name in FLOW_VARIABLES
+    )
+    return F.array(*(F.struct(*named(fit)) for fit in fits))
+
+
 def flow_gaussians(flows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and flow rate, its Gaussian. Every flow weighs the same; none is left out."""
-    fits = [
-        {"variable": name, "flows": F.count("*"), **gaussian_fit(name)} for name in FLOW_VARIABLES
-    ]
-    return flows.groupBy(*by).agg(as_rows(fits)).where(F.col("flows") > 0)
+    return flows.groupBy(*by).agg(F.inline(flow_rate_fits())).where(F.col("flows") > 0)
 
 
 def fit_records(records: DataFrame) -> DataFrame:

@@ -1,63 +1,66 @@
-"""A stored table of flow totals that grows by one capture file at a time."""
-
-import json
+"""A stored table of flow totals that grows as capture files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.features import flow_variables
 from floodgauge.plans.flows.rates import fold_into_flows
-from floodgauge.schema import FLOW_KEY, FLOW_VARIABLES, TOTALS
-from floodgauge.sources.captures import read_capture_files, read_capture_lines
+from floodgauge.schema import FLOW_KEY, FLOW_KEY_SCHEMA, FLOW_VARIABLES, TOTALS
+from floodgauge.sources.captures import capture_names, read_named_captures
 from floodgauge.sources.files import Location
 from floodgauge.sources.versioned import VersionedTable
-from floodgauge.sources.wire import decode_records
 from floodgauge.sources.workspace import job_folder
 
-_MERGED_FILES = "merged_files.json"
-
-
-def _flows_of_file(lines: DataFrame) -> DataFrame:
-    flows = fold_into_flows(decode_records(lines))
-    return flows.drop(*FLOW_VARIABLES).withColumn("files", F.lit(1))
+_PARTS_SCHEMA = (
+    f"{FLOW_KEY_SCHEMA}, is_ddos boolean, files bigint, records bigint, total_packets bigint, "
+    "total_bytes bigint, total_duration double"
+)
 
 
-def _add_up(flows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("files", "records", *TOTALS)]
-    added = flows.groupBy(*FLOW_KEY).agg(F.bool_or("is_ddos").alias("is_ddos"), *sums)
-    return added.withColumns(flow_variables())
+def _parts_per_file(records: DataFrame) -> DataFrame:
+    parts = fold_into_flows(records, ["file_name"]).drop("file_name", *FLOW_VARIABLES)
+    return parts.withColumn("files", F.lit(1).cast("bigint"))
 
 
 class FlowTotals:
     """Totals and rates per flow over all files merged so far.
 
-    A file's flows and the list of merged files are committed in one step, so a merge that stops
-    halfway leaves the table as it was and can simply be run again.
+    A file adds one row of partial totals for each of its flows, and reading sums them, so a merge
+    costs the same however large the table is. The rows and the files' names are committed in one
+    step: a merge that stops halfway leaves the table as it was and can simply be run again.
     """
 
     def __init__(self, folder: Location):
-        self.table = VersionedTable(folder, FLOW_KEY)
+        self.table = VersionedTable(folder)
 
     def merged_files(self) -> list[str]:
-        versions = self.table.versions()
-        return json.loads(self.table.note(versions[-1], _MERGED_FILES)) if versions else []
+        return self.table.inputs()
+
+    def merge(self, input_dir: str, names: list[str] | None = None) -> bool:
+        """Add the captures, or those named, in one pass. False if all were merged before."""
+        spark = self.table.folder.spark
+        return self.table.add_inputs(
+            capture_names(spark, input_dir) if names is None else names,
+            lambda new: _parts_per_file(read_named_captures(spark, input_dir, new)),
+        )
+
+    def read(self) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("files", "records", *TOTALS)]
+        flows = self.table.read_or_empty(_PARTS_SCHEMA).groupBy(*FLOW_KEY)
+        return flows.agg(F.bool_or("is_ddos").alias("is_ddos"), *sums).withColumns(flow_variables())
 
-    def merge_file(self, file_name: str, lines: DataFrame) -> bool:
-        """Add one file's lines to the totals. Returns False for a file that was merged before."""
-        merged = self.merged_files()
-        if file_name in merged:
-            return False
-        notes = {_MERGED_FILES: json.dumps([*merged, file_name])}
-        self.table.merge(_flows_of_file(lines), _add_up, self.table.next_version(), notes)
-        return True
+    def compact(self) -> None:
+        """Rewrite the table with one row for each flow, which makes reading cheaper."""
+        summed, notes = self.read().drop(*FLOW_VARIABLES), {"inputs": self.merged_files()}
+        self.table.replace(summed, self.table.next_version(), notes)
 
 
 def flow_totals_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Merge the capture files not seen before into a stored table of flow totals and rates."""
     totals = FlowTotals(job_folder(spark, "flow_totals", output_dir))
-    for file_name, lines in read_capture_files(spark, input_dir).items():
-        totals.merge_file(file_name, lines)
-    in_one_pass = _add_up(_flows_of_file(read_capture_lines(spark, input_dir)))
-    return totals.table.read_or_empty(in_one_pass.schema)
+    totals.merge(input_dir)
+    if compact:
+        totals.compact()
+    return totals.read()

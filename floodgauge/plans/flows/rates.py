@@ -1,19 +1,22 @@
 """Packet and byte rates of flows. Only records with a positive duration count towards them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import wide_sum
 from floodgauge.functions.features import derived_features, is_timed, summed
 from floodgauge.operators.hot_keys import Join, join_lookup, with_key_aggregates
+from floodgauge.operators.reshape import named
 from floodgauge.schema import FEATURES, FLOW_KEY, MEASURES, TOTALS
 from floodgauge.sources.collector import read_records
 
 
-def fold_into_flows(records: DataFrame) -> DataFrame:
+def fold_into_flows(records: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """One row per flow with its totals and rates. One DDoS record makes the flow DDoS."""
     packets, sent_bytes, duration = (wide_sum(F.col(measure)) for measure in MEASURES)
-    flows = records.where(is_timed()).groupBy(*FLOW_KEY)
+    flows = records.where(is_timed()).groupBy(*FLOW_KEY, *apart)
     return flows.agg(
         F.bool_or("is_ddos").alias("is_ddos"),
         F.count("*").alias("records"),
@@ -23,20 +26,21 @@ def fold_into_flows(records: DataFrame) -> DataFrame:
     )
 
 
-def with_features(records: DataFrame, join: Join | None = None) -> DataFrame:
+def with_features(records: DataFrame, join: Join | None = None, **per_flow: Column) -> DataFrame:
     """Give every record `byte_rate`, its flow's two rates, and `is_scorable`.
 
     A record is scorable if its flow has rates, that is any record with a positive duration. The
     totals come from a window, with a single shuffle, unless a `join` strategy is given.
+    Further aggregates `per_flow` share that shuffle.
     """
     totals = {
         total: wide_sum(F.when(is_timed(), F.col(measure)))
         for total, measure in zip(TOTALS, MEASURES, strict=True)
     }
     if join is None:
-        with_totals = with_key_aggregates(records, FLOW_KEY, totals)
+        with_totals = with_key_aggregates(records, FLOW_KEY, totals | per_flow)
     else:
-        flows = records.groupBy(*FLOW_KEY).agg(*(totals[name].alias(name) for name in TOTALS))
+        flows = records.groupBy(*FLOW_KEY).agg(*named(totals | per_flow))
         with_totals = join_lookup(records, flows, FLOW_KEY, join)
     added = derived_features() | {"is_scorable": F.isnotnull("total_duration")}
     return with_totals.withColumns(added).drop(*TOTALS)

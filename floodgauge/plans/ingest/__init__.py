@@ -1,5 +1,6 @@
 """Loading, checking and sampling the raw inputs."""
 
+from floodgauge.plans.ingest.archive import capture_archive_publish
 from floodgauge.plans.ingest.loading import (
     capture_ingest,
     capture_reject_counts,
@@ -9,6 +10,7 @@ from floodgauge.plans.ingest.loading import (
 from floodgauge.plans.ingest.sampling import capture_sample, sampled_study_estimates
 
 __all__ = [
+    "capture_archive_publish",
     "capture_ingest",
     "capture_reject_counts",
     "capture_sample",

@@ -1,7 +1,10 @@
 """Random samples of the raw capture files, for trial runs and quick estimates."""
 
+import re
 import uuid
-from urllib.parse import unquote
+from collections import Counter
+from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +12,12 @@ from pyspark.sql import functions as F
 from floodgauge.functions.text import traffic_type
 from floodgauge.operators.reshape import as_rows
 from floodgauge.schema import DDOS, LEGIT, PROTOCOLS
-from floodgauge.sources.captures import SAMPLE_SUFFIX, read_capture_lines
+from floodgauge.sources.captures import SAMPLE_SUFFIX, capture_names, read_capture_lines
 from floodgauge.sources.catalog import copy_catalog
 from floodgauge.sources.files import Location
 from floodgauge.sources.text_lines import read_text_lines
 from floodgauge.sources.wire import decode_records
-from floodgauge.sources.workspace import job_folder, stored
+from floodgauge.sources.workspace import job_folder, local_table, stored
 
 SAMPLE_FRACTION = 0.1
 _HASH_RANGE = 2**53
@@ -31,22 +34,39 @@ def draw_lines(lines: DataFrame, fraction: float, seed: int) -> DataFrame:
     return lines.where(draw < int(fraction * _HASH_RANGE))
 
 
-def write_samples(sample: DataFrame, folder: Location, single_file: bool = False) -> list[Location]:
-    """Write the lines of `name.csv` as text to `folder/name-sampled`, all files in one pass.
+def sample_names(file_names: Sequence[str]) -> list[str]:
+    """`name-sampled` for `name.csv`. Files that would share that get a checksum of their own name."""
+    # A name from the data must neither leave the folder nor make a folder that Spark hides.
+    safe = (re.sub("[/:]", "_", name) for name in file_names)
+    stems = [re.sub(r"^[._]+|\.csv(\.gz|\.bz2)?$", "", name) for name in safe]
+    uses = Counter(stems)
+    return [
+        (stem if uses[stem] == 1 else f"{stem}-{crc32(name.encode()):08x}") + SAMPLE_SUFFIX
+        for stem, name in zip(stems, file_names, strict=True)
+    ]
+
+
+def write_samples(
+    sample: DataFrame, file_names: Sequence[str], folder: Location, single_file: bool = False
+) -> list[Location]:
+    """Write each file's drawn lines, even none, as text to a new folder of its own, in one pass.
 
     `single_file` sends each file's sample through one task, so it suits only small samples.
     """
-    # A name from the data must neither leave the folder nor make a folder that Spark hides.
-    stem = F.regexp_replace(F.translate("file_name", "/:", "__"), r"^[._]+|\.csv(\.gz|\.bz2)?$", "")
-    lines = sample.select(F.concat(stem, F.lit(SAMPLE_SUFFIX)).alias("sample"), "line")
+    samples = [folder / name for name in sample_names(file_names)]
+    if taken := next(filter(Location.exists, samples), None):
+        raise FileExistsError(str(taken))
+    numbers = local_table(folder.spark, enumerate(file_names), "sample int, file_name string")
+    lines = sample.join(numbers, "file_name").select("sample", "line")
     if single_file:
         lines = lines.repartition("sample")
     staging = folder / f"_writing-{uuid.uuid4().hex}"
     lines.write.partitionBy("sample").text(str(staging))
-    samples = []
-    for written in staging.glob("sample=*"):
-        samples.append(folder / unquote(written.name.removeprefix("sample=")))
-        written.move_to(samples[-1])
+    for number, target in enumerate(samples):
+        written = staging / f"sample={number}"
+        if not written.exists():
+            (written / "part-00000.txt").write_text("")
+        written.move_to(target)
     staging.remove()
     return samples
 
@@ -87,7 +107,7 @@ def capture_sample(
     """
     folder = job_folder(spark, "capture_sample", output_dir)
     sample = stored(draw_lines(read_capture_lines(spark, input_dir), fraction, seed))
-    write_samples(sample, folder, single_file)
+    write_samples(sample, capture_names(spark, input_dir), folder, single_file)
     copy_catalog(input_dir, folder)
     return sample
 
@@ -102,6 +122,6 @@ def sampled_study_estimates(
     """Estimate the records per class and protocol from sample files, decoding only those."""
     folder = job_folder(spark, "capture_sample", output_dir)
     sample = draw_lines(read_capture_lines(spark, input_dir), fraction, seed)
-    files = write_samples(sample, folder)
+    files = write_samples(sample, capture_names(spark, input_dir), folder)
     lines = read_text_lines(spark, files) if files else sample
     return scale_up_counts(decode_records(lines), fraction)

@@ -6,15 +6,25 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodgauge.functions.confusion import CELLS, confusion_counts
+from floodgauge.functions.features import is_timed
 from floodgauge.operators.reshape import as_rows, union_all
-from floodgauge.plans.detector.scoring import confusion_matrix
-from floodgauge.plans.distributions.fits import SERIES, fit_flows, fit_records
+from floodgauge.plans.detector.scoring import confusion_matrix, with_verdicts
+from floodgauge.plans.distributions.fits import (
+    SERIES,
+    fit_flows,
+    fit_records,
+    flow_rate_fits,
+    with_class_names,
+)
 from floodgauge.plans.flows.rates import fold_into_flows
 from floodgauge.plans.traffic.hosts import most_attacked_hosts
 from floodgauge.plans.traffic.services import leading_services, rank_services
-from floodgauge.plans.traffic.shares import attack_period, class_shares, protocol_shares
+from floodgauge.plans.traffic.shares import attack_period, class_shares, protocol_shares, tally
+from floodgauge.schema import FLOW_VARIABLES
 from floodgauge.sources.captures import SCORING_COLUMNS, decode_once
 from floodgauge.sources.catalog import read_catalog
+from floodgauge.sources.workspace import settled
 
 STUDY_COLUMNS = (*SCORING_COLUMNS, "start_time")
 
@@ -29,8 +39,8 @@ class Analysis(NamedTuple):
 def analyses(catalog: DataFrame) -> dict[str, Analysis]:
     """The eight analyses, each under the name of the job that runs it alone."""
     return {
-        "traffic_share_report": Analysis(class_shares, ["traffic_type"]),
-        "attack_protocol_report": Analysis(protocol_shares, ["protocol"]),
+        "traffic_share_report": Analysis(lambda it: class_shares(tally(it)), ["traffic_type"]),
+        "attack_protocol_report": Analysis(lambda it: protocol_shares(tally(it)), ["protocol"]),
         "attacked_services_report": Analysis(
             lambda records: leading_services(rank_services(records, catalog)), ["place"]
         ),
@@ -38,7 +48,7 @@ def analyses(catalog: DataFrame) -> dict[str, Analysis]:
         "flow_rate_distributions": Analysis(
             lambda records: fit_flows(fold_into_flows(records)), SERIES
         ),
-        "attack_time_span": Analysis(attack_period),
+        "attack_time_span": Analysis(lambda it: attack_period(tally(it))),
         "record_distributions": Analysis(fit_records, SERIES),
         "detector_evaluation": Analysis(confusion_matrix),
     }
@@ -53,11 +63,44 @@ def numbers_as_rows(result: DataFrame, key: Sequence[str] = ()) -> Column:
     )
 
 
+def _matrix_and_flow_fits(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both analyses that need flow totals, from one shuffle. One record stands for each flow."""
+    judged = with_verdicts(
+        records.withColumn("record", F.xxhash64("file_name", "line_id")),
+        flow_is_ddos=F.bool_or(F.col("is_ddos") & is_timed()),
+        deputy=F.min("record"),
+    )
+    is_deputy = F.col("is_scorable") & (F.col("record") == F.col("deputy"))
+    per_class = settled(
+        judged.withColumns({name: F.when(is_deputy, F.col(name)) for name in FLOW_VARIABLES})
+        .groupBy("flow_is_ddos")
+        .agg(
+            *confusion_counts(F.col("flagged")),
+            F.count_if(F.isnull("flagged")).alias("unscored"),
+            flow_rate_fits().alias("fits"),
+        )
+    )
+    cells = (F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in (*CELLS, "unscored"))
+    fits = per_class.select(F.col("flow_is_ddos").alias("is_ddos"), F.inline("fits"))
+    return per_class.agg(*cells), with_class_names(fits.where(F.col("flows") > 0))
+
+
+def _from_shared_passes(records: DataFrame) -> dict[str, DataFrame]:
+    counts, (matrix, flow_fits) = settled(tally(records)), _matrix_and_flow_fits(records)
+    return {
+        "traffic_share_report": class_shares(counts),
+        "attack_protocol_report": protocol_shares(counts),
+        "attack_time_span": attack_period(counts),
+        "flow_rate_distributions": flow_fits,
+        "detector_evaluation": matrix,
+    }
+
+
 def gather_figures(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every number of every analysis as a row. Being in one plan, they run side by side."""
-    tables = []
+    """Every number of every analysis as a row. Five of the eight share two passes."""
+    shared, tables = _from_shared_passes(records), []
     for name, (plan, key) in analyses(catalog).items():
-        result = plan(records)
+        result = shared[name] if name in shared else plan(records)
         item = F.concat_ws("/", *key) if key else F.lit("all")
         heading = F.lit(name).alias("analysis"), item.alias("item")
         tables.append(result.select(*heading, numbers_as_rows(result, key)))
@@ -66,5 +109,5 @@ def gather_figures(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def full_study_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run all eight analyses over one decoding of the captures and gather their figures."""
-    records = decode_once(spark, input_dir, STUDY_COLUMNS)
+    records = decode_once(spark, input_dir, (*STUDY_COLUMNS, "file_name", "line_id"))
     return gather_figures(records, read_catalog(spark, input_dir))

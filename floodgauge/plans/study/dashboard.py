@@ -1,6 +1,6 @@
 """The five summary files that feed the dashboard."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import percent
@@ -9,51 +9,80 @@ from floodgauge.plans.distributions.fits import SERIES, fit_features
 from floodgauge.plans.study.analyses import numbers_as_rows
 from floodgauge.plans.traffic.hosts import most_attacked_hosts
 from floodgauge.plans.traffic.services import leading_services, rank_services, with_table_names
-from floodgauge.plans.traffic.shares import class_shares, protocol_shares
+from floodgauge.plans.traffic.shares import class_shares, protocol_shares, tally
 from floodgauge.sources.captures import decode_once
 from floodgauge.sources.catalog import read_catalog
 from floodgauge.sources.files import Location
-from floodgauge.sources.summaries import SUMMARY_SCHEMAS, read_summary, write_summary
-from floodgauge.sources.workspace import job_folder
+from floodgauge.sources.summaries import (
+    SUMMARY_SCHEMAS,
+    read_summary,
+    require_replaceable,
+    summary_file,
+    write_summary,
+)
+from floodgauge.sources.workspace import job_folder, settled
 
 
 def summarise(records: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The lines of each summary, with columns in the order that the summary declares."""
     services = with_table_names(leading_services(rank_services(records, catalog)))
+    counts = settled(tally(records))
     return {
-        "traffic": class_shares(records).select("traffic_type", "records"),
-        "protocols": protocol_shares(records).select("protocol", "records"),
+        "traffic": class_shares(counts).select("traffic_type", "records"),
+        "protocols": protocol_shares(counts).select("protocol", "records"),
         "services": services.select("service", "records", "description"),
         "ips": most_attacked_hosts(records).select("destination_address", "total_kb", "ddos_kb"),
         "gaussians": fit_features(records).select(F.concat_ws(" ", *SERIES), "mean", "stddev"),
     }
 
 
-def read_dashboard(folder: Location) -> DataFrame:
-    """One row per summary line and number, with each count's percentage of its summary."""
-    tables = []
-    for name in SUMMARY_SCHEMAS:
-        lines = read_summary(folder, name)
-        description = F.col("description") if "description" in lines.columns else F.lit(None)
-        tables.append(
-            lines.select(
-                F.lit(name).alias("summary"),
-                F.col(lines.columns[0]).alias("item"),
-                numbers_as_rows(lines),
-                description.cast("string").alias("description"),
-            )
-        )
-    count = F.when(F.col("measure") == "count", F.col("figure"))
-    share = percent(count, F.sum(count).over(Window.partitionBy("summary")))
-    return union_all(tables).withColumn("percent_of_total", share)
+def _description(lines: DataFrame) -> Column:
+    return F.col("description") if "description" in lines.columns else F.lit(None).cast("string")
+
+
+def sum_items(lines: DataFrame) -> DataFrame:
+    """One line per item of a summary. Descriptions that differ become `*`."""
+    item, *others = lines.columns
+    sums = [F.sum(F.col(it).cast("double")).alias(it) for it in others if it != "description"]
+    least, greatest = F.min(_description(lines)), F.max(_description(lines))
+    description = F.when(least != greatest, "*").otherwise(least)
+    return lines.groupBy(item).agg(*sums, description.alias("description"))
+
+
+def as_figures(name: str, lines: DataFrame) -> DataFrame:
+    """One row per line and number of a summary, with each count's percentage of all counts."""
+    share = F.lit(None).cast("double")
+    if "count" in lines.columns:
+        share = percent("figure", lines.agg(F.sum(F.col("count").cast("double"))).scalar())
+    figures = lines.select(
+        F.lit(name).alias("summary"),
+        F.col(lines.columns[0]).alias("item"),
+        numbers_as_rows(lines),
+        _description(lines).alias("description"),
+    )
+    return figures.withColumn("percent_of_total", share)
 
 
 def dashboard_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the dashboard's five summary files from the captures, and return them as read back."""
+    """Write the dashboard's five summary files from the captures, and return them as read back.
+
+    They take the place of those from an earlier run, but never of anyone else's files.
+    """
     folder = job_folder(spark, "dashboard", output_dir)
+    for name in SUMMARY_SCHEMAS:
+        require_replaceable(folder, name)
     summaries = summarise(decode_once(spark, input_dir), read_catalog(spark, input_dir))
     for name, lines in summaries.items():
         write_summary(lines, folder, name)
-    return read_dashboard(folder)
+    return union_all(as_figures(name, read_summary(folder, name)) for name in summaries)
+
+
+def dashboard_import(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the dashboard's figures from those of its summary files that a folder has."""
+    folder = Location(spark, input_dir)
+    present = [name for name in SUMMARY_SCHEMAS if summary_file(folder, name).exists()]
+    if not present:
+        raise FileNotFoundError(f"no summary files in {folder}")
+    return union_all(as_figures(name, sum_items(read_summary(folder, name))) for name in present)

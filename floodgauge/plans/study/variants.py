@@ -14,21 +14,26 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.operators.hot_keys import Join
-from floodgauge.operators.joins import JOIN_STRATEGIES, partitions_for
+from floodgauge.operators.joins import (
+    JOIN_STRATEGIES,
+    broadcast_join,
+    fits_broadcast,
+    partitions_for,
+    shuffle_join,
+)
 from floodgauge.plans.detector.scoring import confusion_matrix
 from floodgauge.plans.distributions.fits import fit_flows
 from floodgauge.plans.flows.rates import fold_into_flows
 from floodgauge.plans.study.analyses import STUDY_COLUMNS, analyses
 from floodgauge.plans.traffic.hosts import most_attacked_hosts
 from floodgauge.plans.traffic.services import leading_services, rank_services
-from floodgauge.plans.traffic.shares import class_shares
 from floodgauge.sources.captures import read_captures
 from floodgauge.sources.catalog import read_catalog
 from floodgauge.sources.workspace import cached, local_table, stored
 
 _SINGLE_PASS = ("traffic_share_report", "attack_protocol_report", "attack_time_span")
 _TIMINGS_SCHEMA = (
-    "analysis string, variant string, setup_seconds double, seconds double, "
+    "analysis string, variant string, join_used string, setup_seconds double, seconds double, "
     "result_rows bigint, same_rows boolean"
 )
 
@@ -38,9 +43,10 @@ Result = TypeVar("Result")
 class Trial(NamedTuple):
     analysis: str
     variant: str
-    # The time it took to prepare the table or cache that the plan reads.
+    # The time it took to prepare the table or cache that the plan reads, or to measure it.
     setup_seconds: float
     plan: Callable[[], DataFrame]
+    join_used: str | None = None
 
 
 def same_rows(first: Sequence[Row], second: Sequence[Row]) -> bool:
@@ -63,6 +69,30 @@ def _services(records: DataFrame, catalog: DataFrame, join: Join) -> DataFrame:
     return leading_services(rank_services(records, catalog, join))
 
 
+def _sized_join(plan: Callable[..., DataFrame]) -> tuple[str, Join]:
+    """Measure the lookup that a plan joins, and choose between broadcast and shuffle once."""
+    lookups = []
+
+    def note_lookup(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
+        lookups.append(lookup)
+        return rows.join(lookup, key)
+
+    plan(join=note_lookup)
+    if all(map(fits_broadcast, lookups)):
+        return broadcast_join.__name__, partial(broadcast_join, known_to_fit=True)
+    return shuffle_join.__name__, shuffle_join
+
+
+def join_trials(name: str, plan: Callable[..., DataFrame], setup: float) -> Iterator[Trial]:
+    """A plan that takes a `join`, under each strategy."""
+    for strategy, join in JOIN_STRATEGIES.items():
+        if join is broadcast_join:
+            (used, chosen), measuring = _timed(partial(_sized_join, plan))
+            yield Trial(name, "join_by_size", setup + measuring, partial(plan, join=chosen), used)
+        else:
+            yield Trial(name, strategy, setup, partial(plan, join=join), strategy)
+
+
 def _cached_trials(records: DataFrame, catalog: DataFrame, setup: float) -> Iterator[Trial]:
     """Other layouts, joins and intermediate caches on top of cached records."""
     plans = {name: analysis.plan for name, analysis in analyses(catalog).items()}
@@ -73,11 +103,8 @@ def _cached_trials(records: DataFrame, catalog: DataFrame, setup: float) -> Iter
     for name in _SINGLE_PASS:
         yield Trial(name, "coalesced", setup, partial(plans[name], coalesced))
 
-    for variant, join in JOIN_STRATEGIES.items():
-        services = partial(_services, records, catalog, join)
-        yield Trial("attacked_services_report", variant, setup, services)
-        matrix = partial(confusion_matrix, records, join=join)
-        yield Trial("detector_evaluation", variant, setup, matrix)
+    yield from join_trials("attacked_services_report", partial(_services, records, catalog), setup)
+    yield from join_trials("detector_evaluation", partial(confusion_matrix, records), setup)
 
     totals = records.groupBy("destination_address", "is_ddos").agg(F.sum("bytes").alias("bytes"))
     for name, variant, intermediate, plan in (
@@ -91,7 +118,8 @@ def _cached_trials(records: DataFrame, catalog: DataFrame, setup: float) -> Iter
 
 def _trials(decoded: DataFrame, catalog: DataFrame) -> Iterator[Trial]:
     """All trials in running order. Each cache lives just as long as the trials that read it."""
-    yield Trial("traffic_share_report", "raw_lines", 0.0, partial(class_shares, decoded))
+    shares = analyses(catalog)["traffic_share_report"].plan
+    yield Trial("traffic_share_report", "raw_lines", 0.0, partial(shares, decoded))
     records, storing = _timed(partial(stored, decoded))
     for name, analysis in analyses(catalog).items():
         yield Trial(name, "stored_records", storing, partial(analysis.plan, records))
@@ -106,14 +134,16 @@ def _rows_of(trial: Trial) -> list[Row]:
 
 
 def time_variants(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per analysis and variant. `same_rows` compares it with the analysis's first one."""
+    """One row per analysis and variant. `same_rows` compares it with the analysis's first one.
+
+    `join_used` is the strategy that really ran: a lookup too large to broadcast is shuffled.
+    """
     first_results, timings = {}, []
     for trial in _trials(records, catalog):
         rows, seconds = _timed(partial(_rows_of, trial))
         agrees = same_rows(first_results.setdefault(trial.analysis, rows), rows)
-        timings.append(
-            (trial.analysis, trial.variant, trial.setup_seconds, seconds, len(rows), agrees)
-        )
+        labels = trial.analysis, trial.variant, trial.join_used
+        timings.append((*labels, trial.setup_seconds, seconds, len(rows), agrees))
     return local_table(records.sparkSession, timings, _TIMINGS_SCHEMA)
 
 

@@ -7,7 +7,7 @@ from floodgauge.functions.arithmetic import percent
 from floodgauge.functions.features import is_timed
 from floodgauge.functions.text import rounded_percent
 from floodgauge.functions.times import seconds_between
-from floodgauge.operators.reshape import as_rows
+from floodgauge.operators.reshape import as_rows, named
 from floodgauge.schema import DDOS, LEGIT, PROTOCOLS
 from floodgauge.sources.captures import read_captures
 from floodgauge.sources.collector import is_attack, is_usable, read_collector_rows
@@ -15,9 +15,19 @@ from floodgauge.sources.versioned import publish
 from floodgauge.sources.workspace import settled
 
 
-def class_shares(records: DataFrame) -> DataFrame:
-    """Both classes with count, percentage and chart label; no rows without records."""
-    counts = records.agg(F.count("*").alias("all"), F.count_if("is_ddos").alias("ddos"))
+def tally(records: DataFrame) -> DataFrame:
+    """One row of all that the three reports below need. Spark computes only what is then used."""
+    is_ddos = F.col("is_ddos")
+    figures = {"all": F.count("*"), "ddos": F.count_if(is_ddos)}
+    figures |= {name: F.count_if(is_ddos & (F.col("protocol") == name)) for name in PROTOCOLS}
+    if "start_time" in records.columns:
+        start = F.when(is_ddos, F.col("start_time"))
+        figures |= {"first_start": F.min(start), "last_start": F.max(start)}
+    return records.agg(*named(figures))
+
+
+def class_shares(counts: DataFrame) -> DataFrame:
+    """Both classes of a `tally` with count, percentage and chart label; no rows without records."""
     classes = [
         {"traffic_type": DDOS, "records": F.col("ddos")},
         {"traffic_type": LEGIT, "records": F.col("all") - F.col("ddos")},
@@ -31,14 +41,8 @@ def class_shares(records: DataFrame) -> DataFrame:
     )
 
 
-def protocol_shares(records: DataFrame) -> DataFrame:
-    """Both protocols' DDoS records, as a share of the DDoS records and of all records."""
-    is_ddos = F.col("is_ddos")
-    counts = records.agg(
-        F.count("*").alias("all"),
-        F.count_if(is_ddos).alias("ddos"),
-        *(F.count_if(is_ddos & (F.col("protocol") == name)).alias(name) for name in PROTOCOLS),
-    )
+def protocol_shares(counts: DataFrame) -> DataFrame:
+    """Both protocols' DDoS records in a `tally`, as a share of the DDoS and of all records."""
     protocols = [{"protocol": name.upper(), "records": F.col(name)} for name in PROTOCOLS]
     of_ddos = percent("records", "ddos")
     return (
@@ -54,14 +58,10 @@ def protocol_shares(records: DataFrame) -> DataFrame:
     )
 
 
-def attack_period(records: DataFrame) -> DataFrame:
-    """The first and the last start of a DDoS record, and the seconds between them."""
-    first, last = F.min("start_time"), F.max("start_time")
-    return records.where("is_ddos").agg(
-        first.alias("first_start"),
-        last.alias("last_start"),
-        seconds_between(first, last).alias("span_seconds"),
-    )
+def attack_period(counts: DataFrame) -> DataFrame:
+    """The first and the last start of a DDoS record in a `tally`, and the seconds between them."""
+    first, last = F.col("first_start"), F.col("last_start")
+    return counts.select(first, last, seconds_between(first, last).alias("span_seconds"))
 
 
 def count_usable(rows: DataFrame) -> DataFrame:
@@ -82,19 +82,21 @@ def traffic_share_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the counts, shares and chart labels of DDoS and legitimate capture records."""
-    return publish(class_shares(read_captures(spark, input_dir)), "traffic_share", output_dir)
+    shares = class_shares(tally(read_captures(spark, input_dir)))
+    return publish(shares, "traffic_share", output_dir)
 
 
 def attack_protocol_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the shares and chart labels of TCP and UDP among the DDoS capture records."""
-    return publish(protocol_shares(read_captures(spark, input_dir)), "attack_protocols", output_dir)
+    shares = protocol_shares(tally(read_captures(spark, input_dir)))
+    return publish(shares, "attack_protocols", output_dir)
 
 
 def attack_time_span(spark: SparkSession, input_dir: str) -> DataFrame:
     """Print when the first and the last DDoS record of the captures began."""
-    period = settled(attack_period(read_captures(spark, input_dir)))
+    period = settled(attack_period(tally(read_captures(spark, input_dir))))
     first_start, last_start, _ = period.first()
     print(f"First attack record began: {first_start}\nLast attack record began:  {last_start}")
     return period

@@ -6,6 +6,10 @@ protocol. A labelled record belongs to one of two *classes*, DDoS or legitimate.
 """
 
 FLOW_KEY = ("source_address", "source_port", "destination_address", "destination_port", "protocol")
+FLOW_KEY_SCHEMA = (
+    "source_address string, source_port bigint, destination_address string, "
+    "destination_port bigint, protocol string"
+)
 SERVICE_KEY = ("destination_port", "protocol")
 PROTOCOLS = ("tcp", "udp")
 

@@ -1,4 +1,7 @@
-"""The raw, labelled capture files of an input folder."""
+"""The raw, labelled capture files of an input folder.
+
+In place of the folder, the files may be named: `in/tcp.csv,in/udp.csv` or `in/*-sampled`.
+"""
 
 from collections.abc import Sequence
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from floodgauge.schema import FLOW_KEY, MEASURES
 from floodgauge.sources.catalog import CATALOG_FILE
 from floodgauge.sources.files import Location
+from floodgauge.sources.inputs import is_folder_of_inputs, named_files
 from floodgauge.sources.text_lines import read_text_lines
 from floodgauge.sources.versioned import VersionedTable, read_published
 from floodgauge.sources.wire import decode_records
@@ -24,12 +28,20 @@ _ROW_GROUP_BYTES = 64 * 1024 * 1024
 _WORTH_SPREADING = 1024 * 1024
 
 
-def find_captures(spark: SparkSession, input_dir: str) -> list[Location]:
-    """The first that the folder has of: a table of lines, capture files, samples of them."""
-    folder = Location(spark, input_dir)
+def _captures_in(folder: Location) -> list[Location]:
     for pattern in (CAPTURE_TABLE, "*.{csv,csv.gz,csv.bz2}", f"*{SAMPLE_SUFFIX}"):
         if found := [entry for entry in folder.glob(pattern) if entry.name != CATALOG_FILE]:
             return found
+    return []
+
+
+def find_captures(spark: SparkSession, input_dir: str) -> list[Location]:
+    """Those named, or the first that the folder has of: a table of lines, files, samples."""
+    folder = Location(spark, input_dir)
+    if not is_folder_of_inputs(folder):
+        return [file for file in named_files(spark, input_dir) if file.name != CATALOG_FILE]
+    if found := _captures_in(folder):
+        return found
     raise FileNotFoundError(f"no capture files in {folder}")
 
 
@@ -41,14 +53,34 @@ def read_capture_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_text_lines(spark, captures)
 
 
-def read_capture_files(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    """The lines of each capture file by its name. No line is read until its file is used."""
+def capture_names(spark: SparkSession, input_dir: str) -> list[str]:
+    """The name of each capture file. Text files aren't opened for it."""
     captures = find_captures(spark, input_dir)
     if captures[0].name != CAPTURE_TABLE:
-        return {capture.name: read_text_lines(spark, [capture]) for capture in captures}
-    lines = read_capture_lines(spark, input_dir)
-    names = sorted(row.file_name for row in lines.select("file_name").distinct().collect())
-    return {name: lines.where(F.col("file_name") == name) for name in names}
+        return sorted({capture.name for capture in captures})
+    names = read_capture_lines(spark, input_dir).select("file_name").distinct()
+    return sorted(row.file_name for row in names.collect())
+
+
+def read_named_captures(spark: SparkSession, input_dir: str, names: Sequence[str]) -> DataFrame:
+    """The records of some capture files. Each text file's lines are numbered apart."""
+    captures, wanted = find_captures(spark, input_dir), set(names)
+    if captures[0].name != CAPTURE_TABLE:
+        files = [capture for capture in captures if capture.name in wanted]
+        return decode_records(read_text_lines(spark, files, number_apart=True))
+    lines = read_capture_lines(spark, input_dir).where(F.col("file_name").isin(wanted))
+    return decode_records(_spread(lines, captures))
+
+
+def read_capture_files(spark: SparkSession, input_dir: str, uris: Sequence[str]) -> DataFrame:
+    """The records in some of the `inputFiles` of `read_captures`."""
+    files = [Location.of_uri(spark, uri) for uri in uris]
+    paths = [file.as_pattern() for file in files]
+    if _is_ingested(spark, input_dir):
+        return spark.read.parquet(*paths)
+    if find_captures(spark, input_dir)[0].name == CAPTURE_TABLE:
+        return decode_records(spark.read.schema(CAPTURE_LINE_SCHEMA).parquet(*paths))
+    return decode_records(read_text_lines(spark, files))
 
 
 def _spread(lines: DataFrame, captures: Sequence[Location]) -> DataFrame:
@@ -67,13 +99,17 @@ def _spread(lines: DataFrame, captures: Sequence[Location]) -> DataFrame:
 
 
 def _is_ingested(spark: SparkSession, input_dir: str) -> bool:
-    return bool(VersionedTable(Location(spark, input_dir)).versions())
+    folder = Location(spark, input_dir)
+    if not is_folder_of_inputs(folder) or not VersionedTable(folder).versions():
+        return False
+    # An archive that lies among the capture files may hold only some of them.
+    return not _captures_in(folder)
 
 
 def read_captures(spark: SparkSession, input_dir: str) -> DataFrame:
     """The labelled records of all capture lines that decode.
 
-    The output folder of the job `capture_ingest` is read as it is, without decoding again.
+    The output of `capture_ingest` or `capture_archive_publish` is read without decoding again.
     """
     if _is_ingested(spark, input_dir):
         return read_published(spark, input_dir)

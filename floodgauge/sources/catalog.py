@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.parsing import leading_field, parse_integer, split_fields
+from floodgauge.functions.parsing import leading_field, parse_integer, unquoted_field
 from floodgauge.sources.files import Location
+from floodgauge.sources.inputs import home_folder
 from floodgauge.sources.text_lines import read_text_lines
 
 CATALOG_TABLE = "port_lines.parquet"
@@ -17,7 +18,8 @@ class MalformedCatalogError(ValueError):
 
 def find_catalog(spark: SparkSession, input_dir: str) -> Location | None:
     """The folder's table of catalogue lines or, failing that, its catalogue file."""
-    candidates = (Location(spark, input_dir) / name for name in (CATALOG_TABLE, CATALOG_FILE))
+    folder = home_folder(spark, input_dir)
+    candidates = (folder / name for name in (CATALOG_TABLE, CATALOG_FILE))
     return next((candidate for candidate in candidates if candidate.exists()), None)
 
 
@@ -41,14 +43,14 @@ def read_catalog_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def _parse(lines: DataFrame) -> DataFrame:
     """Add the three fields and, for a malformed line, the `reason`."""
     fields = {
-        "port": parse_integer(F.get("pieces", 0)),
-        "protocol": F.lower(F.get("pieces", 1)),
-        "description": leading_field(F.get("pieces", 2), ","),
+        "port": parse_integer(unquoted_field("pieces", 0)),
+        "protocol": F.lower(unquoted_field("pieces", 1)),
+        "description": leading_field(unquoted_field("pieces", 2), ","),
     }
     entry = F.struct(*(value.alias(name) for name, value in fields.items()))
     reason = F.when(F.isnull("port"), "port").when(F.isnull("description"), "short")
     return (
-        lines.withColumn("pieces", split_fields(F.col("line"), ",", 3))
+        lines.withColumn("pieces", F.split("line", ",", 3))
         .select("line_no", "line", F.inline(F.array(entry)))
         .withColumn("reason", reason)
     )

@@ -1,11 +1,15 @@
 """Paths on any file system that Spark can read, through Hadoop's file system API."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def _hadoop_class(spark: SparkSession, name: str):
     # By its full name, since every dot in an attribute chain costs a search of the class path.
@@ -20,9 +24,18 @@ class Location:
         self._path = _hadoop_class(spark, "Path")(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """From the percent-encoded form in which Spark lists a table's files."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._path.toString()
 
+    def as_pattern(self) -> str:
+        """The pattern that matches just this path, as Spark's readers take paths for patterns."""
+        return _PATTERN_CHARACTER.sub(r"\\\g<0>", str(self))
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self}/{name}")
 
@@ -30,6 +43,11 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def absolute_path(self) -> str:
+        """Without scheme and host."""
+        return self._system.makeQualified(self._path).toUri().getPath()
+
     @property
     def parent(self) -> "Location":
         return Location(self.spark, self._system.makeQualified(self._path).getParent().toString())
@@ -44,10 +62,13 @@ class Location:
         """The bytes of the file, or of all files in the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of this folder's entries that match the pattern, in order."""
+        wanted = _hadoop_class(self.spark, "Path")(f"{self.as_pattern()}/{pattern}")
+        return sorted(status.getPath().getName() for status in self._system.globStatus(wanted) or [])
+
     def glob(self, pattern: str) -> list["Location"]:
-        """The entries of this folder that match the pattern, by name."""
-        found = self._system.globStatus((self / pattern)._path) or []
-        return sorted((self / status.getPath().getName() for status in found), key=str)
+        return [self / name for name in self.names(pattern)]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -88,7 +109,7 @@ class Location:
         copy(self._system, self._path, target._system, target._path, False, False, settings)
 
     def remove(self) -> None:
-        """Only for folders that the caller has made in this run."""
+        """Only for files and folders that the caller has made in this run."""
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

@@ -1,4 +1,6 @@
-"""Dashboard summaries: small space-separated UTF-8 files with a header line."""
+"""Dashboard summaries: flat space-separated UTF-8 files with a header line, such as `ips.csv`."""
+
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,7 +16,7 @@ SUMMARY_SCHEMAS = {
     "gaussians": "type string, mean double, stddev double",
 }
 
-_FORMAT = {
+SUMMARY_FORMAT = {
     "sep": " ",
     "header": True,
     "encoding": "UTF-8",
@@ -24,15 +26,41 @@ _FORMAT = {
 }
 
 
+def summary_file(folder: Location, name: str) -> Location:
+    return folder / f"{name}.csv"
+
+
+def _claim(folder: Location, name: str) -> Location:
+    return folder / "_exported" / name
+
+
+def require_replaceable(folder: Location, name: str) -> None:
+    """Refuse to write over a summary that `write_summary` didn't write."""
+    if summary_file(folder, name).exists() and not _claim(folder, name).exists():
+        raise FileExistsError(f"{summary_file(folder, name)} was written by something else")
+
+
 def write_summary(lines: DataFrame, folder: Location, name: str) -> None:
-    """Write a summary of a few lines as one file in `folder/name`, quoting values with spaces."""
-    columns = StructType.fromDDL(SUMMARY_SCHEMAS[name]).names
+    """Write a summary of a few lines, quoting values with spaces. `_replaced` keeps the last one."""
+    require_replaceable(folder, name)
+    target, token = summary_file(folder, name), uuid.uuid4().hex
+    columns, staging = StructType.fromDDL(SUMMARY_SCHEMAS[name]).names, folder / f"_writing-{token}"
     in_order = lines.toDF(*columns).repartition(1).sortWithinPartitions(columns[0])
-    in_order.write.options(**_FORMAT).csv(str(folder / name))
+    in_order.write.options(**SUMMARY_FORMAT).csv(str(staging))
+    (written,) = staging.glob("part-*")
+    # A local checksum file would make the summary unreadable once anyone edits it.
+    (staging / f".{written.name}.crc").remove()
+    if not _claim(folder, name).exists():
+        _claim(folder, name).write_text("")
+    if target.exists():
+        (folder / "_replaced").make_folder()
+        target.move_to(summary_file(folder / "_replaced", f"{name}-{token}"))
+    written.move_to(target)
+    staging.remove()
 
 
 def read_summary(folder: Location, name: str) -> DataFrame:
     """Read a summary with its declared types. An empty number is null; empty text is empty."""
     reader = folder.spark.read.schema(SUMMARY_SCHEMAS[name])
-    reader = reader.options(**_FORMAT, mode="FAILFAST", multiLine=True)
-    return reader.csv(str(folder / name)).fillna("")
+    reader = reader.options(**SUMMARY_FORMAT, mode="FAILFAST", multiLine=True)
+    return reader.csv(summary_file(folder, name).as_pattern()).fillna("")

@@ -1,15 +1,14 @@
 """Text files as a table of numbered lines."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from floodgauge.operators.joins import broadcast_limit
 from floodgauge.sources.files import Location
 
-# Spark takes paths as patterns, so these need a backslash.
-_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
+_BYTES_PER_SHIFT = 32
 
 
 def _input_name(uri: Column) -> Column:
@@ -18,30 +17,49 @@ def _input_name(uri: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def read_text_lines(spark: SparkSession, inputs: Sequence[Location]) -> DataFrame:
-    """Read files, or folders of part files, as one input: `line_id`, `file_name`, `line`.
+def split_origin(*leading: str) -> Column:
+    """`origin`, which names and orders the input splits of a file scan."""
+    parts = (*leading, "file_path", "file_block_start")
+    return F.struct(*(F.col(f"_metadata.{part}").alias(part) for part in parts)).alias("origin")
+
+
+def with_line_ids(lines: DataFrame, few_splits: bool, apart: Sequence[Column] = ()) -> DataFrame:
+    """Number freshly read lines from 1, by `origin` and position, anew for each value of `apart`.
 
-    Lines are numbered from 1 through all files in order of their paths. Numbering costs a second
-    scan but no shuffle of lines, and Spark leaves it out of a query that ignores `line_id`.
+    That costs a second scan, but no shuffle of lines if a row for each split may be broadcast.
+    Spark leaves it out of a query that ignores `line_id`.
     """
-    literal_paths = [_PATTERN_CHARACTER.sub(r"\\\g<0>", str(location)) for location in inputs]
-    lines = spark.read.text(literal_paths).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+    placed = lines.withColumns(
+        {"split": F.xxhash64("origin"), "position": F.monotonically_increasing_id()}
     )
-    # One narrow row per input split, so no more than Spark already lists to plan the scan.
-    splits = lines.groupBy("split").agg(
-        F.min(F.struct("path", "offset")).alias("start"),
+    splits = placed.groupBy("split").agg(
+        F.min("origin").alias("origin"),
         F.max("position").alias("last_position"),
         F.count("*").alias("lines"),
     )
-    last_line_id = F.sum("lines").over(Window.orderBy("start"))
+    last_line_id = F.sum("lines").over(Window.partitionBy(*apart).orderBy("origin"))
     shifts = splits.select("split", (last_line_id - F.col("last_position")).alias("shift"))
-    return lines.join(F.broadcast(shifts), "split", "left").select(
-        (F.col("position") + F.col("shift")).alias("line_id"),
-        _input_name(F.col("path")).alias("file_name"),
-        "line",
-    )
+    shifted = placed.join(F.broadcast(shifts) if few_splits else shifts, "split", "left")
+    return shifted.select((F.col("position") + F.col("shift")).alias("line_id"), *lines.columns)
+
+
+def _most_splits(text: DataFrame, inputs: Sequence[Location]) -> int:
+    spark = text.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    full_splits = sum(location.size() for location in inputs) // split_bytes
+    return full_splits + len(text.inputFiles()) + spark.sparkContext.defaultParallelism
+
+
+def read_text_lines(
+    spark: SparkSession, inputs: Sequence[Location], number_apart: bool = False
+) -> DataFrame:
+    """Read files, or folders of part files, as one input: `line_id`, `file_name`, `line`.
+
+    Lines are numbered through all files in order of their paths, or else in each input apart.
+    """
+    text = spark.read.text([location.as_pattern() for location in inputs])
+    few_splits = _BYTES_PER_SHIFT * _most_splits(text, inputs) <= broadcast_limit(spark)
+    name = _input_name(F.col("origin.file_path"))
+    lines = text.select(split_origin(), F.col("value").alias("line"))
+    numbered = with_line_ids(lines, few_splits, [name] if number_apart else [])
+    return numbered.select("line_id", name.alias("file_name"), "line")

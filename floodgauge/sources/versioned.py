@@ -1,141 +1,176 @@
-"""Output tables that are never seen half written.
+"""Commits output tables by marker, so that they are never seen half written.
 
-Each write goes to a hidden folder and is then renamed to `version=N`. A job that stops at any
-point leaves the earlier versions readable, and a streaming batch that runs twice writes once.
+An attempt writes Parquet files whose names start with its own. It counts only once an empty marker
+of that name exists, so nothing depends on an atomic rename. A job that stops at any point leaves
+the earlier versions readable, and a streaming batch that runs twice writes once.
+
+Files that no longer count are taken out of the folder, which makes it right for plain Parquet
+readers too. Those of the running job are removed, and those of earlier runs are kept in
+`_replaced`. No other file is touched.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+import re
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floodgauge.sources.files import Location
-from floodgauge.sources.workspace import cached, job_folder, local_table
+from floodgauge.sources.workspace import job_folder, local_table
+
+_WHOLE, _ADDED = "whole", "added"
+_ATTEMPT_NAME = re.compile(rf"v(\d+)-({_WHOLE}|{_ADDED})-([0-9a-f]{{32}})")
+
+Notes = Mapping[str, object]
 
-_SNAPSHOT = "snapshot"
-_KEY = "key"
 
-# A keyed table gets a new snapshot once a reader would have to combine this many versions.
-MOST_VERSIONS_READ = 16
+class Attempt(NamedTuple):
+    version: int
+    kind: str
+    token: str
 
-Notes = Mapping[str, str]
+    @classmethod
+    def behind(cls, file_name: str) -> "Attempt | None":
+        found = _ATTEMPT_NAME.match(file_name)
+        return cls(int(found[1]), found[2], found[3]) if found else None
+
+    def __str__(self) -> str:
+        return f"v{self.version}-{self.kind}-{self.token}"
 
 
 class VersionedTable:
-    """A Parquet table made of its newest snapshot and the versions written after it.
+    """A Parquet table made of its newest whole version and the versions added after it.
 
-    Without a key, later versions add rows. With one, they also replace rows of the same key.
+    With a key, added rows replace earlier ones of the same key. Writing never reads earlier rows.
+    There may be only one writer at a time.
     """
 
     def __init__(self, folder: Location, key: Sequence[str] = ()):
         self.folder = folder
         self.key = list(key)
-        self._schema = None
-        self._written: set[int] = set()
+        self._markers, self._notes = folder / "_commits", folder / "_notes"
+        self._own: set[Attempt] = set()
+        self._may_have_strays = True
 
-    def versions(self, before: int | None = None) -> list[int]:
-        found = (int(entry.name.partition("=")[2]) for entry in self.folder.glob("version=*"))
-        return sorted(version for version in found if before is None or version < before)
+    def versions(self) -> list[int]:
+        return [commit.version for commit in self._commits()]
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def note(self, version: int, name: str) -> str | None:
-        """A text that was committed together with the version."""
-        file = self._path(version) / f"_{name}"
-        return file.read_text() if file.exists() else None
+    def note(self, name: str) -> object:
+        """What was noted under this name together with the newest version, if anything."""
+        commits = self._commits()
+        return self._notes_of(commits[-1]).get(name) if commits else None
 
-    def read(self) -> DataFrame:
-        versions = self._current_versions()
-        if not versions:
-            raise FileNotFoundError(f"no complete version in {self.folder}")
-        return self._newest(self._scan(versions), versions)
+    def inputs(self) -> list[str]:
+        """The names that `add_inputs` has committed."""
+        return [name for it in self._current() for name in self._notes_of(it).get("inputs", [])]
 
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        commits = self._current(before)
+        if not commits:
+            raise FileNotFoundError(f"no complete version in {self.folder}")
+        notes = self._notes_of(commits[-1])
+        reader = self.folder.spark.read.schema(StructType.fromJson(notes["schema"]))
+        if len(commits) == 1:
+            return reader.parquet(f"{self.folder.as_pattern()}/{commits[0]}-*")
+        attempt = F.substring_index("_metadata.file_name", "-", len(Attempt._fields))
+        rows = reader.parquet(f"{self.folder.as_pattern()}/v*-{{{_WHOLE},{_ADDED}}}-*")
+        rows = rows.where(attempt.isin(list(map(str, commits))))
+        if not notes["key"]:
+            return rows
+        version = F.regexp_extract("_metadata.file_name", r"^v(\d+)", 1).cast("bigint")
+        age = F.row_number().over(Window.partitionBy(notes["key"]).orderBy(F.desc("version")))
+        aged = rows.withColumn("version", version).withColumn("age", age)
+        return aged.where("age = 1").drop("version", "age")
+
+    def read_or_empty(self, schema: StructType | str, before: int | None = None) -> DataFrame:
         """As `read`, but a table that was never written has no rows."""
-        return self.read() if self.versions() else local_table(self.folder.spark, [], schema)
-
-    def rows_for(self, keys: DataFrame, before: int) -> DataFrame | None:
-        """The rows with these keys as they were before a version; None if it is the first."""
-        versions = self._current_versions(before)
-        if not versions:
-            return None
-        wanted = self._scan(versions).join(keys.select(self.key), self.key, "left_semi")
-        return self._newest(wanted, versions)
-
-    def replace(self, rows: DataFrame, version: int, notes: Notes | None = None) -> None:
-        """Make `rows` the whole table.
-
-        The state before stays, for readers in progress and for a repeat of this version. Still
-        older versions are removed, but only those that this object wrote itself.
-        """
-        previous = self._current_versions(before=version)
-        self.append(rows, version, {**(notes or {}), _SNAPSHOT: ""})
-        for outdated in [old for old in self._written if previous and old < previous[0]]:
-            self._path(outdated).remove()
-            self._written.remove(outdated)
+        if self._current(before):
+            return self.read(before)
+        return local_table(self.folder.spark, [], schema)
 
     def append(self, rows: DataFrame, version: int, notes: Notes | None = None) -> None:
-        """Commit `rows` as a version, unless that version is there already."""
-        self._schema = rows.schema
-        if self._path(version).exists():
+        """Commit `rows` as a version, unless it is there already or has neither rows nor notes."""
+        self._commit(rows, version, _ADDED, notes)
+
+    def replace(
+        self, rows: DataFrame, version: int, notes: Notes | None = None, keep_previous: bool = False
+    ) -> None:
+        """Make `rows` the whole table. A batch that read the previous rows must keep them."""
+        previous = self._current(before=version) if keep_previous else []
+        self._commit(rows, version, _WHOLE, notes)
+        self._retire_all_but({*previous, *self._current()})
+
+    def add_inputs(self, names: Iterable[str], rows_of: Callable[[list[str]], DataFrame]) -> bool:
+        """Append the rows of those inputs that the table doesn't have yet; False if there is none."""
+        new = sorted(set(names).difference(self.inputs()))
+        if new:
+            self.append(rows_of(new), self.next_version(), {"inputs": new})
+        return bool(new)
+
+    def write_attempt(self, rows: DataFrame, version: int, kind: str = _ADDED) -> Attempt:
+        """The first half of a commit, which readers of the table don't see."""
+        attempt = Attempt(version, kind, uuid.uuid4().hex)
+        self._own.add(attempt)
+        self._may_have_strays = True
+        options = {
+            "mapreduce.output.basename": str(attempt),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        }
+        rows.write.mode("append").options(**options).parquet(str(self.folder))
+        return attempt
+
+    def _commit(self, rows: DataFrame, version: int, kind: str, notes: Notes | None) -> None:
+        # Only the first commit after a start or a failure can meet what a stopped one left.
+        is_recovering = self._may_have_strays
+        if is_recovering and version in self.versions():
             # A repeated streaming batch must still run to its end, or its state isn't saved.
             rows.write.format("noop").mode("append").save()
             return
-        with self._path(version).staging() as staging:
-            rows.write.parquet(str(staging))
-            key_note = {_KEY: " ".join(self.key)} if self.key else {}
-            for name, text in {**key_note, **(notes or {})}.items():
-                (staging / f"_{name}").write_text(text)
-        self._written.add(version)
-
-    def upsert(self, changed: DataFrame, version: int, notes: Notes | None = None) -> None:
-        """Insert or replace rows by key. Mostly this writes only the changed rows."""
-        versions = self._current_versions(before=version)
-        if len(versions) < MOST_VERSIONS_READ:
-            self.append(changed, version, notes)
+        counted = Observation()
+        attempt = self.write_attempt(rows.observe(counted, F.count("*").alias("rows")), version, kind)
+        if is_recovering:
+            self._retire_all_but({attempt, *self._commits()})
+        if kind == _WHOLE or notes or counted.get["rows"]:
+            described = {**(notes or {}), "key": self.key, "schema": rows.schema.jsonValue()}
+            (self._notes / f"{attempt}.json").write_text(json.dumps(described))
+            (self._markers / str(attempt)).write_text("")
         else:
-            rows = changed.withColumn("version", F.lit(version)).unionByName(self._scan(versions))
-            self.replace(self._newest(rows, [*versions, version]), version, notes)
-
-    def merge(
-        self,
-        increments: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int,
-        notes: Notes | None = None,
-    ) -> None:
-        """Upsert what `combine` makes of the increments and the stored rows with their keys."""
-        if not self.versions(before=version):
-            self.append(combine(increments), version, notes)
-            return
-        with cached(increments):
-            touched = self.rows_for(increments, version).select(increments.columns)
-            self.upsert(combine(increments.unionByName(touched)), version, notes)
-
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
-        reader = self.folder.spark.read.option("basePath", str(self.folder))
-        if self._schema:
-            reader = reader.schema(self._schema)
-        return reader.parquet(*(str(self._path(version)) for version in versions))
-
-    def _newest(self, rows: DataFrame, versions: Sequence[int]) -> DataFrame:
-        if self.key and len(versions) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.drop("version", "age")
-
-    def _path(self, version: int) -> Location:
-        return self.folder / f"version={version}"
-
-    def _current_versions(self, before: int | None = None) -> list[int]:
-        current = []
-        for version in reversed(self.versions(before)):
-            current.append(version)
-            if self.note(version, _SNAPSHOT) is not None:
-                break
-        return current[::-1]
+            for empty_file in self.folder.glob(f"{attempt}-*"):
+                empty_file.remove()
+            self._own.remove(attempt)
+        self._may_have_strays = False
+
+    def _retire_all_but(self, kept: set[Attempt]) -> None:
+        replaced = self.folder / "_replaced"
+        for place in (self._markers, self._notes, self.folder):
+            for name in place.names("v*"):
+                attempt = Attempt.behind(name)
+                if attempt is None or attempt in kept:
+                    continue
+                if attempt in self._own:
+                    (place / name).remove()
+                else:
+                    replaced.make_folder()
+                    (place / name).move_to(replaced / name)
+        self._own &= kept
+
+    def _commits(self) -> list[Attempt]:
+        return sorted(filter(None, map(Attempt.behind, self._markers.names("v*"))))
+
+    def _current(self, before: int | None = None) -> list[Attempt]:
+        commits = [it for it in self._commits() if before is None or it.version < before]
+        wholes = [place for place, commit in enumerate(commits) if commit.kind == _WHOLE]
+        return commits[max(wholes, default=0) :]
+
+    def _notes_of(self, commit: Attempt) -> dict:
+        return json.loads((self._notes / f"{commit}.json").read_text())
 
 
 def publish(rows: DataFrame, job: str, output_dir: str | None = None) -> DataFrame:
@@ -146,7 +181,5 @@ def publish(rows: DataFrame, job: str, output_dir: str | None = None) -> DataFra
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of any table that a batch or streaming job writes, also while it runs."""
-    table = VersionedTable(Location(spark, folder))
-    key = table.note(table.next_version() - 1, _KEY) or ""
-    return VersionedTable(table.folder, key.split()).read()
+    """The committed rows of any table that a batch or streaming job writes."""
+    return VersionedTable(Location(spark, folder)).read()

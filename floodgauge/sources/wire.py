@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import is_finite
 from floodgauge.functions.conditions import all_of
-from floodgauge.functions.parsing import leading_field, parse_decimal, parse_integer, split_fields
+from floodgauge.functions.parsing import leading_field, parse_decimal, parse_integer, unquoted_field
 from floodgauge.functions.times import from_epoch_seconds, is_calendar_time
 from floodgauge.schema import FLOW_KEY, MEASURES, PROTOCOLS
 
@@ -43,14 +43,14 @@ FIELDS = {
 RECORD_FIELDS = tuple(FIELDS)
 LIVE_FIELDS = (*FLOW_KEY, *MEASURES, "rate")
 _HEADER_START = "stime"
-_SEQUENCE_POSITION = 13
 
 
 def _parse(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named fields as columns, null where malformed and with times as epoch seconds."""
-    pieces = split_fields(F.col("line"), SEPARATOR, FIELDS["is_ddos"].position + 1)
+    pieces = F.split("line", SEPARATOR, FIELDS["is_ddos"].position + 1)
     parsed = [
-        FIELDS[name].parse(F.get("pieces", FIELDS[name].position)).alias(name) for name in names
+        FIELDS[name].parse(unquoted_field("pieces", FIELDS[name].position)).alias(name)
+        for name in names
     ]
     # Spark pushes no filter below a generator, so a line is split once, not once per condition.
     return lines.withColumn("pieces", pieces).select(
@@ -67,12 +67,6 @@ def _as_times(*names: str) -> dict[str, Column]:
     return {name: from_epoch_seconds(F.col(name)) for name in names}
 
 
-def sensor_sequence(line: Column) -> Column:
-    """The running number that the sensor gave a line; null if that is malformed."""
-    pieces = split_fields(line, SEPARATOR, _SEQUENCE_POSITION + 2)
-    return parse_integer(F.get(pieces, _SEQUENCE_POSITION))
-
-
 def decode_records(lines: DataFrame) -> DataFrame:
     """Replace the column `line` by a labelled record, dropping lines that don't decode."""
     return (

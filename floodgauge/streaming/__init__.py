@@ -4,9 +4,10 @@ A live job takes a *source* and a checkpoint folder. The source is an input fold
 log, which is read to its end; `socket://host:port` or `follow:folder`, which are read for ever;
 or a `Feed`. The two rehearsals take only an input folder. The checkpoint folder holds the job's
 read position, state and tables, and a job started again with the same one goes on where it
-stopped. A job returns its result when its feed ends.
+stopped, with the lines logged since. A job returns its result when its feed ends.
 """
 
+from floodgauge.streaming.blocklist import live_source_blocklist
 from floodgauge.streaming.counters import (
     live_replay_safe_totals,
     live_service_counts,
@@ -37,6 +38,7 @@ __all__ = [
     "live_second_sum_scores",
     "live_service_counts",
     "live_socket_monitor",
+    "live_source_blocklist",
     "live_target_windows",
     "replayed_capture_evaluation",
 ]

@@ -1,41 +1,29 @@
 """Live traffic totals per service and per host."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.arithmetic import sum_if
-from floodgauge.functions.features import summed
 from floodgauge.functions.times import period_number, period_start
 from floodgauge.plans.traffic.services import last_descriptions
-from floodgauge.schema import SERVICE_KEY
+from floodgauge.schema import MEASURES, SERVICE_KEY
 from floodgauge.sources.catalog import read_catalog
 from floodgauge.sources.wire import inspect_live_lines
 from floodgauge.sources.workspace import cached
 from floodgauge.streaming.health import LATE_SECONDS, delay_seconds
 from floodgauge.streaming.runtime import LiveRun, Source, input_folder
+from floodgauge.streaming.totals import added_up, as_sums, with_bigint_totals
 
 SLIDE_SECONDS = 30
 SLIDES_PER_WINDOW = 2
 
 _VOLUMES = ("records", "total_packets", "total_bytes")
 
-# Line ids are remembered as single bits, 2^6 to a bigint word.
-_WORD_SHIFT = 6
-
-
-def _volumes() -> list[Column]:
-    return [F.count("*").alias("records"), *summed("packets", "bytes")]
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
 
 def count_services(records: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Services are named after counting, so a batch joins one row for each that it touched."""
-    counts = records.groupBy(*SERVICE_KEY).agg(*_volumes())
+    counts = as_sums(records).groupBy(*SERVICE_KEY).agg(*added_up(*_VOLUMES))
     named = counts.join(descriptions, list(SERVICE_KEY), "left")
-    return named.select(*SERVICE_KEY, "description", *_VOLUMES)
+    return with_bigint_totals(named.select(*SERVICE_KEY, "description", *_VOLUMES))
 
 
 def sum_window_parts(lines: DataFrame) -> DataFrame:
@@ -48,43 +36,21 @@ def sum_window_parts(lines: DataFrame) -> DataFrame:
     slide = period_number(F.col("end_time"), SLIDE_SECONDS)
     starts = [period_start(slide - back, SLIDE_SECONDS) for back in range(SLIDES_PER_WINDOW)]
     return (
-        punctual.withColumn("window_start", F.explode(F.array(*starts)))
+        as_sums(punctual)
+        .withColumn("window_start", F.explode(F.array(*starts)))
         .groupBy("destination_address", "window_start", F.window("arrival", "10 minutes"))
-        .agg(*_volumes())
+        .agg(*added_up(*_VOLUMES))
     )
 
 
-def _with_seen_bits(copies: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Add `seen_bits`, the word that holds a line's bit as it was before this batch."""
-    if seen is None:
-        return copies.withColumn("seen_bits", F.lit(0))
-    return copies.join(seen, "word", "left").fillna(0, ["seen_bits"])
-
-
-def _count_copies(records: DataFrame) -> DataFrame:
-    """One row per line id, with its number of `copies` and its place in the bit set."""
-    line_id = F.col("line_id")
-    offset = line_id.bitwiseAND(2**_WORD_SHIFT - 1).cast("int")
-    lines = records.groupBy("line_id", "destination_address", "packets", "bytes")
-    return lines.agg(
-        F.count("*").alias("copies"),
-        F.shiftright(line_id, _WORD_SHIFT).alias("word"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), offset).alias("bit"),
-    )
-
-
-def _new_per_host(marked: DataFrame) -> DataFrame:
-    is_new = F.col("seen_bits").bitwiseAND(F.col("bit")) == 0
-    return marked.groupBy("destination_address").agg(
-        F.count_if(is_new).alias("records"),
-        sum_if(is_new, F.col("packets")).alias("total_packets"),
-        sum_if(is_new, F.col("bytes")).alias("total_bytes"),
-        (F.sum("copies") - F.count_if(is_new)).alias("replayed_rows"),
-    )
-
-
-def _add_per_host(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("destination_address").agg(*_sums(*_VOLUMES, "replayed_rows"))
+def count_once(records: DataFrame) -> DataFrame:
+    """Per host, the volumes of its different lines, and the number of rows beyond those."""
+    rows = records.select("line_id", "destination_address", *MEASURES)
+    firsts = as_sums(rows.dropDuplicates(["line_id"]))
+    is_first, volumes = F.isnotnull("records"), added_up(*_VOLUMES)
+    replayed = (F.count_if(~is_first) - F.count_if(is_first)).alias("replayed_rows")
+    hosts = firsts.unionByName(rows, allowMissingColumns=True).groupBy("destination_address")
+    return with_bigint_totals(hosts.agg(*volumes, replayed))
 
 
 def live_service_counts(
@@ -107,7 +73,7 @@ def live_target_windows(
     run = LiveRun.open(spark, "live_target_windows", source, checkpoint_dir)
     key = ["destination_address", "window_start"]
     parts = run.upsert_to("window_parts", [*key, "window"], sum_window_parts(run.timed_lines()))
-    return parts.groupBy(key).agg(*_sums(*_VOLUMES))
+    return with_bigint_totals(parts.groupBy(key).agg(*added_up(*_VOLUMES)))
 
 
 def live_replay_safe_totals(
@@ -115,20 +81,9 @@ def live_replay_safe_totals(
 ) -> DataFrame:
     """Keep live totals per host right although the relay replays rows, however late.
 
-    No id may ever be forgotten, so each takes one bit in a table of words. A batch's copies of a
-    line are counted together before they meet it, so a storm of replays overloads no task.
+    No id is ever forgotten. They are kept in the state store, where a batch looks up only its own.
     """
     run = LiveRun.open(spark, "live_replay_safe_totals", source, checkpoint_dir)
     if not run.feed.is_numbered:
         raise ValueError("replays can only be told from new lines by the relay's line ids")
-    totals, seen = run.table("totals", ["destination_address"]), run.table("seen_ids", ["word"])
-
-    def count_once(records: DataFrame, batch_id: int) -> None:
-        with cached(_count_copies(records)) as copies:
-            marked = _with_seen_bits(copies, seen.rows_for(copies, batch_id))
-            totals.merge(_new_per_host(marked), _add_per_host, batch_id)
-            bits = F.bit_or(F.col("bit").bitwiseOR(F.col("seen_bits"))).alias("seen_bits")
-            seen.upsert(marked.groupBy("word").agg(bits), batch_id)
-
-    run.for_each_batch(run.records(), count_once)
-    return totals.read()
+    return run.upsert_to("totals", ["destination_address"], count_once(run.records()))

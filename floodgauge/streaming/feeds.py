@@ -1,34 +1,32 @@
 """Where live lines come from. A feed's `lines` stream `line_id`, `received_at` and `line`."""
 
 import math
+import uuid
 from abc import ABC, abstractmethod
+from collections import deque
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from floodgauge.functions.times import epoch_micros, from_instant
+from floodgauge.functions.times import from_instant
 from floodgauge.sources.files import Location
-from floodgauge.sources.wire import sensor_sequence
-from floodgauge.sources.workspace import scratch_folder
+from floodgauge.sources.text_lines import split_origin, with_line_ids
+from floodgauge.sources.workspace import cached, scratch_folder
 
 RELAY_LOG = "live_lines.parquet"
 RELAY_SCHEMA = "line_id bigint, received_at timestamp_ntz, line string"
 
 EVERY_SECOND = {"processingTime": "1 second"}
-UNTIL_DRAINED = {"availableNow": True}
 WITHOUT_PAUSE = {"processingTime": "0 seconds"}
 
 # What one batch reads of recorded lines: about one input split for each core.
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
-_BATCH_ROWS_PER_CORE = 2_000_000
 
 # A spooled line's id has its batch above this many bits and its position in the batch below.
 _BATCH_SHIFT = 36
-
-# A replay has at least this many batches, so that there is a point at which it can be stopped.
-LEAST_DELIVERIES = 2
+_LINES_WORTH_A_TASK = 20_000
 
 
 def is_tick() -> Column:
@@ -57,175 +55,124 @@ class Feed(ABC):
     def lines(self) -> DataFrame:
         """The streaming DataFrame."""
 
+    @abstractmethod
     def drive(self, query: StreamingQuery) -> None:
         """Return once the query has read all there is, which for a live source is never."""
-        query.awaitTermination()
 
 
 class StoredLog(Feed):
-    """The Parquet files of a relay's log, in no particular order, up to the last one there is."""
+    """The Parquet files of a relay's log that the checkpoint hasn't seen, in no particular order."""
 
     is_ordered = False
 
-    def __init__(self, log: Location, files_per_batch: int | None = None, trigger=UNTIL_DRAINED):
+    def __init__(
+        self,
+        log: Location,
+        files_per_batch: int | None = None,
+        trigger: dict = WITHOUT_PAUSE,
+        schema: StructType | str = RELAY_SCHEMA,
+    ):
         self.log = log
         self.files_per_batch = files_per_batch
         self.trigger = trigger
+        self.schema = schema
 
     def lines(self) -> DataFrame:
-        reader = self.log.spark.readStream.schema(RELAY_SCHEMA)
+        reader = self.log.spark.readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
+        elif not self.is_ordered:
             reader = reader.option("maxBytesPerTrigger", _batch_bytes(self.log.spark))
         # A file stream takes a folder or a pattern, but not the name of a single file.
         files = self.log if self.log.is_folder() else self.log.parent / f"{{{self.log.name}}}"
         return reader.parquet(str(files))
 
     def drive(self, query: StreamingQuery) -> None:
-        if self.trigger == UNTIL_DRAINED:
-            query.awaitTermination()
-        else:
-            query.processAllAvailable()
+        query.processAllAvailable()
+
+
+class Backlog(StoredLog):
+    """All that was logged since the last batch as one batch, so its stored order doesn't matter.
+
+    Give `files_per_batch` only if the files were written in arrival order.
+    """
+
+    is_ordered = True
 
 
 class TextFeed(Feed):
-    """A stream of raw text that no relay has numbered or timed.
+    """A stream of raw text that no relay has numbered or timed, given as `line` and `origin`.
 
-    A line counts as received when its batch starts, and lines of one batch are told apart by
-    their sensor's running number. With `ticking`, every batch also gets a tick.
+    A query of its own does what a relay would. It numbers the lines in the order in which they
+    came, dates them with the start of their batch, adds a tick, and spreads them over files in the
+    `spool` folder. The job follows those, so it can resume although a socket starts afresh.
     """
 
     is_numbered = False
 
-    def __init__(self, text: DataFrame, ticking: bool = True):
+    def __init__(self, text: DataFrame, spool: Location, resumable: bool, ticking: bool = True):
         self.text = text
         self.ticking = ticking
+        self._unread, self._read = spool / "unread", spool / "read"
+        self._checkpoint = spool / "checkpoint" if resumable else scratch_folder(spool.spark)
+        self._connection = "batch" if resumable else uuid.uuid4().hex
+        self._spooled: deque[Location] = deque()
+        self._unread.make_folder()
 
     @classmethod
-    def from_socket(cls, spark: SparkSession, host: str, port: int) -> "TextFeed":
-        """Lines from a TCP server, in the order sent. Only `Spooled` can resume such a feed."""
-        return cls(spark.readStream.format("socket").load(host=host, port=port, numPartitions=1))
+    def from_socket(cls, host: str, port: int, spool: Location) -> "TextFeed":
+        """Lines from a TCP server. One partition keeps them in the order sent until numbered."""
+        text = spool.spark.readStream.format("socket").load(host=host, port=port, numPartitions=1)
+        return cls(text.toDF("line").withColumn("origin", F.lit(0)), spool, resumable=False)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "TextFeed":
-        """Lines of the text files that appear in a folder."""
-        return cls(spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark)).text(folder))
-
-    def lines(self) -> DataFrame:
-        text = self.text
-        if self.ticking:
-            clock = text.sparkSession.readStream.format("rate-micro-batch")
-            text = text.union(clock.load(rowsPerBatch=1, numPartitions=1).select(F.lit(None)))
-        return text.select(
-            sensor_sequence(F.col("value")).alias("line_id"),
-            from_instant(F.current_timestamp()).alias("received_at"),
-            F.col("value").alias("line"),
-        )
-
-
-class Spooled(Feed):
-    """A feed that can't be read twice, copied to files by a query of its own.
-
-    The job follows the files, so it can resume from its checkpoint although the source starts
-    afresh. Files that it has read move on to the folder `read`, which keeps listing cheap.
-    """
-
-    is_numbered = False
-
-    def __init__(self, source: Feed, folder: Location):
-        self.source = source
-        self._unread, self._read = folder / "unread", folder / "read"
-        self._unread.make_folder()
+    def from_folder(cls, folder: str, spool: Location, ticking: bool = True) -> "TextFeed":
+        """Lines of the text files that appear in a folder, by the files' age and then name."""
+        reader = spool.spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spool.spark))
+        columns = F.col("value").alias("line"), split_origin("file_modification_time")
+        return cls(reader.text(folder).select(*columns), spool, resumable=True, ticking=ticking)
 
     def lines(self) -> DataFrame:
         reader = self._unread.spark.readStream.schema(RELAY_SCHEMA)
         reader = reader.options(cleanSource="archive", sourceArchiveDir=str(self._read))
-        return reader.parquet(str(self._unread))
+        # Unlike a recursive listing, a pattern doesn't fail when a finished batch is removed.
+        return reader.parquet(f"{self._unread}/[0-9a-z]*/part-*")
 
     def drive(self, query: StreamingQuery) -> None:
-        writer = self.source.lines().writeStream.trigger(**self.trigger).foreachBatch(self._save)
-        copying = writer.start(checkpointLocation=str(scratch_folder(self._unread.spark)))
+        text = self.text
+        if self.ticking:
+            clock = text.sparkSession.readStream.format("rate-micro-batch")
+            ticks = clock.load(rowsPerBatch=1, numPartitions=1).select(F.lit(None).alias("line"))
+            text = text.unionByName(ticks, allowMissingColumns=True)
+        dated = text.withColumn("received_at", from_instant(F.current_timestamp()))
+        writer = dated.writeStream.trigger(**self.trigger).foreachBatch(self._save)
+        spooling = writer.start(checkpointLocation=str(self._checkpoint))
         try:
-            self.wait_for(copying, query)
+            self.wait_for(spooling, query)
         finally:
-            copying.stop()
+            spooling.stop()
 
     def wait_for(self, *queries: StreamingQuery) -> None:
         """Return when one of the queries is stopped, or raise its failure."""
         while not any(query.awaitTermination(1) for query in queries):
             continue
 
-    def _save(self, lines: DataFrame, batch_id: int) -> None:
-        position = F.monotonically_increasing_id() + (batch_id << _BATCH_SHIFT)
-        lines.withColumn("line_id", position).write.mode("append").parquet(str(self._unread))
-
-
-class Replay(Feed):
-    """A finished table played in order, one delivery per batch.
-
-    The table is cut once, without a shuffle, at quantiles of `order` into deliveries of any
-    number of files. Each is renamed into the stream's inbox when the one before is done. A replay
-    may `stop_after` some deliveries; another in the same folder goes on with the rest.
-    """
-
-    trigger = WITHOUT_PAUSE
-
-    def __init__(
-        self,
-        table: DataFrame,
-        order: Column,
-        folder: Location,
-        deliveries: int | None = None,
-        stop_after: int | None = None,
-    ):
-        self.table = table
-        self.stop_after = stop_after
-        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        if not self._waiting.exists():
-            self._cut(order, deliveries)
-        self._inbox.make_folder()
-
-    @classmethod
-    def of_log(cls, log: Location, folder: Location, deliveries: int | None = None) -> "Replay":
-        """Play a relay's log in arrival order.
-
-        The last delivery carries the end-of-feed mark, a blank line dated at the end of time. It
-        decodes to nothing, but moves the watermark past every window that is still open.
-        """
-        end_of_feed = log.spark.sql("SELECT NULL, TIMESTAMP_NTZ '9999-12-31 00:00:00', ''")
-        lines = log.spark.read.schema(RELAY_SCHEMA).parquet(str(log)).union(end_of_feed)
-        order = epoch_micros(F.col("received_at"))
-        return cls(lines, order, folder, deliveries)
-
-    def lines(self) -> DataFrame:
-        reader = self.table.sparkSession.readStream.schema(self.table.schema)
-        return reader.option("recursiveFileLookup", True).parquet(str(self._inbox))
-
-    def waiting(self) -> list[Location]:
-        """The deliveries still to come, in order."""
-        found = self._waiting.glob("delivery=*")
-        return sorted(found, key=lambda delivery: int(delivery.name.partition("=")[2]))
-
-    def drive(self, query: StreamingQuery) -> None:
-        for delivery in self.waiting()[: self.stop_after]:
-            delivery.move_to(self._inbox / delivery.name)
-            query.processAllAvailable()
-        # An earlier run may have stopped between the last delivery and its batch.
-        query.processAllAvailable()
-
-    def _cut(self, order: Column, deliveries: int | None) -> None:
-        if deliveries is None:
-            cores = self.table.sparkSession.sparkContext.defaultParallelism
-            deliveries = math.ceil(self.table.count() / (_BATCH_ROWS_PER_CORE * cores))
-        deliveries = max(deliveries, LEAST_DELIVERIES)
-        ordered = self.table.withColumn("order", order.cast("double"))
-        shares = [number / deliveries for number in range(1, deliveries)]
-        ends = ordered.approxQuantile("order", shares, 0.01 / deliveries) or [0.0]
-        borders = sorted({-math.inf, *(math.nextafter(end, math.inf) for end in ends), math.inf})
-        cutter = Bucketizer(splits=borders, inputCol="order", outputCol="part")
-        numbered = cutter.transform(ordered).select(
-            *self.table.columns, F.col("part").cast("int").alias("delivery")
-        )
-        with self._waiting.staging() as staging:
-            numbered.write.partitionBy("delivery").parquet(str(staging))
+    def _save(self, batch: DataFrame, batch_id: int) -> None:
+        target = self._unread / f"{self._connection}-{batch_id}"
+        if target.exists():
+            return
+        with cached(batch) as lines, target.staging() as staging:
+            cores = lines.sparkSession.sparkContext.defaultParallelism
+            tasks = min(cores, math.ceil((lines.count() + 1) / _LINES_WORTH_A_TASK))
+            line_id = (F.col("line_id") + (batch_id << _BATCH_SHIFT)).alias("line_id")
+            numbered = with_line_ids(lines, few_splits=False).select(line_id, "received_at", "line")
+            numbered.repartition(tasks).write.parquet(str(staging))
+        self._trim()
+        self._spooled.append(target)
+
+    def _trim(self) -> None:
+        """Remove this run's batches whose files the job has read and moved on to `read`."""
+        while self._spooled and not self._spooled[0].names("part-*"):
+            finished = self._spooled.popleft()
+            finished.remove()
+            (self._read / finished.absolute_path).remove()

@@ -94,17 +94,18 @@ def live_feed_health(
 ) -> DataFrame:
     """Count undecodable and late live lines per minute, and set the undecodable ones aside."""
     run = LiveRun.open(spark, "live_feed_health", source, checkpoint_dir)
-    minutes, quarantine = run.table("minutes", ["minute_start"]), run.table("quarantine")
+    minutes, quarantine = run.table("minute_parts"), run.table("quarantine")
     lines = run.feed.lines().where(~is_tick())
 
     def record(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as assessed:
             rejected = assessed.where(F.col("rejected") == 1)
             quarantine.append(rejected.select(lines.columns), batch_id)
-            minutes.merge(sum_minutes(assessed), sum_minutes, batch_id)
+            minutes.append(sum_minutes(assessed), batch_id)
 
-    run.for_each_batch(assess_lines(lines), record)
-    return minutes.read()
+    stream = assess_lines(lines)
+    run.for_each_batch(stream, record)
+    return sum_minutes(minutes.read_or_empty(sum_minutes(stream).schema))
 
 
 def live_feature_drift(

@@ -1,81 +1,117 @@
 """Each live flow's score second by second, and the alerts that follow from it.
 
-The stream sums each flow's lines per second and releases a second once the watermark has passed
-it. Running totals are then taken over those sums, starting from what a table carries over from
-earlier batches. A flooding flow is thus one row per second wherever order matters.
+A batch's lines are first summed per flow and second, so a flooding flow is one row per second
+wherever order matters. Running totals over those rows start from what the state store remembers of
+the flow's closed seconds. The feed's newest second stays open, as more of it may come. A job that
+ends reports that second without closing it, and so can resume with the rest.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodgauge.functions.features import summed
-from floodgauge.functions.times import from_instant, seconds_between
+from floodgauge.functions.times import period_number, period_start
 from floodgauge.operators.ordering import running_sum
 from floodgauge.schema import FLOW_KEY, TOTALS
-from floodgauge.sources.wire import decode_live_records
 from floodgauge.sources.workspace import cached
+from floodgauge.streaming.memory import Memory
 from floodgauge.streaming.runtime import LiveRun, Source
-from floodgauge.streaming.scores import latest_line, latest_values, with_live_score
+from floodgauge.streaming.scores import with_live_score
+from floodgauge.streaming.totals import added_up, as_sums, latest_line, with_bigint_totals
 
-_CARRIED = (*FLOW_KEY, *TOTALS, "first_second", "alert_second")
+# Seconds are counted from the epoch. A row without a `second` carries over the closed ones.
+_MILESTONES = ("first_second", "alert_second", "closed_second")
+_CARRIED = (*FLOW_KEY, *TOTALS, *_MILESTONES)
 
+# Takes a batch's scored seconds, the feed's newest second and the batch's number.
+SecondsHandler = Callable[[DataFrame, int, int], None]
 
-def sum_closed_seconds(records: DataFrame) -> DataFrame:
-    """Per flow and second of `arrival`: the number and sums of its lines, and the latest one."""
-    seconds = records.groupBy(*FLOW_KEY, F.window("arrival", "1 second")).agg(
-        F.count("*").alias("records"), *summed(), latest_line()
-    )
-    return seconds.withColumn("second_start", from_instant(F.col("window.start"))).drop("window")
 
+def as_time(second: str, name: str) -> Column:
+    return period_start(F.col(second), 1).alias(name)
 
-def score_seconds(seconds: DataFrame, carried: DataFrame | None) -> DataFrame:
-    """Score each second on its flow's totals so far.
 
-    `carried` has what earlier seconds add up to; such a row has no second and so sorts first.
-    """
-    second = F.col("second_start")
-    rows = seconds.withColumns({"first_second": second, "alert_second": F.lit(None)})
-    if carried is not None:
-        rows = rows.unionByName(carried, allowMissingColumns=True)
-    so_far = Window.partitionBy(*FLOW_KEY).orderBy(second.asc_nulls_first())
-    totals = {total: running_sum(total, so_far) for total in TOTALS}
+def _per_second(rows: DataFrame) -> DataFrame:
+    milestones = (F.max(name).alias(name) for name in _MILESTONES)
+    return rows.groupBy(*FLOW_KEY, "second").agg(*added_up(), *latest_line(), *milestones)
+
+
+def _merged(seconds: DataFrame) -> DataFrame:
+    """A line that comes after its flow has closed a later second counts in the next one."""
+    is_carried = F.isnull("second")
+    carried = seconds.where(is_carried).dropDuplicates(list(FLOW_KEY))
+    first_open = F.max("closed_second").over(Window.partitionBy(*FLOW_KEY)) + 1
+    rows = seconds.where(~is_carried & F.isnotnull("protocol")).unionByName(carried)
+    return _per_second(rows.withColumn("second", F.when(~is_carried, F.greatest("second", first_open))))
+
+
+def score_seconds(seconds: DataFrame) -> DataFrame:
+    """Score each second on its flow's totals so far. `own` is the row as it was."""
+    second = F.col("second")
+    in_order = Window.partitionBy(*FLOW_KEY).orderBy(second.asc_nulls_first())
+    totals = {total: running_sum(total, in_order) for total in TOTALS}
     alert = F.coalesce("alert_second", F.when(F.col("flagged"), second))
     milestones = {
-        "first_second": F.min("first_second").over(so_far),
-        "alert_second": F.min(alert).over(so_far),
-        "is_newest": F.lead(second).over(so_far).isNull(),
+        "first_second": F.min(F.coalesce("first_second", second)).over(in_order),
+        "alert_second": F.min(alert).over(in_order),
+        "closed_second": F.coalesce(second, "closed_second"),
+        "next_second": F.lead(second).over(in_order),
     }
-    scored = with_live_score(rows.withColumns(totals | latest_values()))
-    return scored.withColumns(milestones).where(second.isNotNull())
+    so_far = seconds.withColumn("own", F.struct("*")).withColumns(totals)
+    return with_live_score(so_far).withColumns(milestones)
+
+
+def track_seconds(run: LiveRun, handle: SecondsHandler) -> DataFrame:
+    """Run to the end of the feed, and return the scored rows of the second that is still open."""
+    unknown = dict.fromkeys(_MILESTONES, F.lit(None).cast("bigint"))
+    stream = as_sums(run.records_and_ticks())
+    stream = stream.withColumns(unknown | {"second": period_number(F.col("received_at"), 1)})
+    memory = Memory(run.table("memory"), FLOW_KEY, stream.select(*_CARRIED).schema)
+    still_open, layout = run.table("open_second"), _per_second(stream).schema
+    second, following = F.col("second"), F.col("next_second")
+
+    def close_before(newest: int, seconds: DataFrame, batch_id: int) -> None:
+        with cached(score_seconds(_merged(seconds))) as scored:
+            handle(scored.where(second.isNotNull()), newest, batch_id)
+            is_last_closed = (second < newest) & (following.isNull() | (following >= newest))
+            memory.save(scored.where(is_last_closed), batch_id)
+            waiting = scored.where(second >= newest).select("own.*")
+            carried = scored.where(following >= newest).select(*_CARRIED)
+            rows = waiting.unionByName(carried, allowMissingColumns=True)
+            still_open.replace(rows, batch_id, {"newest": newest}, keep_previous=True)
 
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        with cached(_per_second(batch)) as arrived:
+            latest = arrived.agg(F.max(second)).first()[0]
+            if latest is not None:
+                seconds = arrived.unionByName(still_open.read_or_empty(layout, batch_id))
+                close_before(max(latest, still_open.note("newest") or latest), seconds, batch_id)
 
-def _track(run: LiveRun, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Append to a table what `report` makes of each batch's scored seconds."""
-    reports, flows = run.table(name), run.table("flows", FLOW_KEY)
+    run.for_each_batch(memory.beside(stream), advance, "update")
+    return score_seconds(still_open.read_or_empty(layout)).where(second.isNotNull())
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as seconds:
-            if not seconds.count():
-                return
-            with cached(score_seconds(seconds, flows.rows_for(seconds, batch_id))) as scored:
-                reports.append(report(scored), batch_id)
-                flows.upsert(scored.where("is_newest").select(*_CARRIED), batch_id)
 
-    stream = sum_closed_seconds(decode_live_records(run.timed_lines()))
-    run.for_each_batch(stream, advance)
-    return reports.read_or_empty(report(score_seconds(stream, None)).schema)
+def _report_to(run: LiveRun, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append what `report` makes of closed seconds to a table; the result has the open one too."""
+    reports = run.table(name)
+
+    def append_closed(scored: DataFrame, newest: int, batch_id: int) -> None:
+        reports.append(report(scored.where(F.col("second") < newest)), batch_id)
+
+    of_open_second = report(track_seconds(run, append_closed))
+    return reports.read_or_empty(of_open_second.schema).unionByName(of_open_second)
 
 
 def _history(scored: DataFrame) -> DataFrame:
-    return scored.select(*FLOW_KEY, "second_start", "records", *TOTALS, "score", "flagged")
+    columns = as_time("second", "second_start"), "records", *TOTALS, "score", "flagged"
+    return with_bigint_totals(scored.select(*FLOW_KEY, *columns))
 
 
 def _first_alerts(scored: DataFrame) -> DataFrame:
-    waited = seconds_between(F.col("first_second"), F.col("alert_second")).cast("bigint")
-    alerts = scored.where(F.col("second_start") == F.col("alert_second"))
-    return alerts.select(*FLOW_KEY, "alert_second", "score", waited.alias("seconds_to_alert"))
+    waited = (F.col("second") - F.col("first_second")).alias("seconds_to_alert")
+    alerts = scored.where(F.col("second") == F.col("alert_second"))
+    return alerts.select(*FLOW_KEY, as_time("second", "alert_second"), "score", waited)
 
 
 def live_score_history(
@@ -83,7 +119,7 @@ def live_score_history(
 ) -> DataFrame:
     """Write the score that each live flow had in every second in which it was active."""
     run = LiveRun.open(spark, "live_score_history", source, checkpoint_dir, in_order=True)
-    return _track(run, "history", _history)
+    return _report_to(run, "history", _history)
 
 
 def live_first_alerts(
@@ -91,4 +127,4 @@ def live_first_alerts(
 ) -> DataFrame:
     """Write one alert per live flow, in the first second in which its score passes the cut-off."""
     run = LiveRun.open(spark, "live_first_alerts", source, checkpoint_dir, in_order=True)
-    return _track(run, "alerts", _first_alerts)
+    return _report_to(run, "alerts", _first_alerts)

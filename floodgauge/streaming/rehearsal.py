@@ -2,96 +2,113 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from floodgauge.functions.detector import FIXED_DETECTOR
-from floodgauge.functions.features import summed
-from floodgauge.operators.ordering import running_sum, sum_before
-from floodgauge.plans.flows.rates import fold_into_flows
-from floodgauge.schema import FLOW_KEY, FLOW_VARIABLES, MEASURES, TOTALS
-from floodgauge.sources.captures import SCORING_COLUMNS, decode_once
+from floodgauge.operators.ordering import hot_groups_in_runs, running_sum, sum_before
+from floodgauge.plans.detector.scoring import with_verdicts
+from floodgauge.schema import FLOW_KEY, TOTALS
+from floodgauge.sources.captures import SCORING_COLUMNS, read_capture_files, read_captures
 from floodgauge.sources.files import Location
+from floodgauge.sources.versioned import VersionedTable
 from floodgauge.sources.workspace import cached, job_folder, stored
-from floodgauge.streaming.feeds import RELAY_LOG, RELAY_SCHEMA, Replay
+from floodgauge.streaming.feeds import RELAY_LOG, RELAY_SCHEMA, Backlog, StoredLog
+from floodgauge.streaming.memory import Memory
 from floodgauge.streaming.runtime import LiveRun
-from floodgauge.streaming.scores import flow_state, with_live_score
+from floodgauge.streaming.scores import with_live_score
+from floodgauge.streaming.totals import added_up, as_sums, with_bigint_totals
 
-# Line ids are unique, so a block of 2^14 ids bounds the rows that one window has to hold.
-_BLOCK_SHIFT = 14
-_BLOCK_KEY = [*FLOW_KEY, "block"]
-_OUTCOME = ["is_ddos", "live_flagged", "batch_verdict"]
-_OUTCOME_SCHEMA = "is_ddos boolean, live_flagged boolean, batch_verdict string, records bigint"
+_ARRIVAL = ["delivery", "line_id"]
+_RUN_KEY = [*FLOW_KEY, "run"]
 
 
-def _block_offsets(blocks: DataFrame, carried: DataFrame | None) -> DataFrame:
-    """Replace each block's own sums by its flow's totals before it."""
-    if carried is not None:
-        blocks = blocks.unionByName(carried, allowMissingColumns=True)
-    in_order = Window.partitionBy(*FLOW_KEY).orderBy(F.asc_nulls_first("block"))
-    offsets = blocks.withColumns({total: sum_before(total, in_order) for total in TOTALS})
-    return offsets.where(F.isnotnull("block"))
+class FirstBatchOnly(StoredLog):
+    """A log on which the job stops after one batch, since the next would be due only in years."""
 
+    def __init__(self, log: Location, files_per_batch: int):
+        super().__init__(log, files_per_batch, {"processingTime": "36500 days"})
 
-def _compare_verdicts(records: DataFrame, offsets: DataFrame, final_rates: DataFrame) -> DataFrame:
-    """Count records by label, verdict on their flow so far, and verdict on their whole flow."""
-    in_block = Window.partitionBy(_BLOCK_KEY).orderBy("line_id")
-    totals = {
-        total: F.col(total) + running_sum(measure, in_block)
-        for total, measure in zip(TOTALS, MEASURES, strict=True)
-    }
-    per_block = offsets.join(final_rates, list(FLOW_KEY), "left")
-    live = with_live_score(records.join(per_block, _BLOCK_KEY).withColumns(totals), prefix="live_")
-    batch_verdict = (
-        F.when(F.isnull("final"), "unscored")
-        .when(FIXED_DETECTOR.flags(FIXED_DETECTOR.score()), "flagged")
-        .otherwise("unflagged")
-    )
-    return (
-        live.withColumns({name: F.col(f"final.{name}") for name in FLOW_VARIABLES})
-        .withColumn("batch_verdict", batch_verdict)
-        .groupBy(_OUTCOME)
-        .agg(F.count("*").alias("records"))
-    )
+    def drive(self, query: StreamingQuery) -> None:
+        while not query.awaitTermination(0.1):
+            if query.lastProgress or query.status["message"].startswith("Waiting"):
+                return
+
+
+def _run_offsets(runs: DataFrame, carried: DataFrame) -> DataFrame:
+    """For each run of a flow's records, the flow's totals `before` it. A flow has few runs."""
+    sums = runs.groupBy(_RUN_KEY).agg(*added_up(*TOTALS))
+    in_order = Window.partitionBy(*FLOW_KEY).orderBy(F.asc_nulls_first("run"))
+    before = F.struct(*(sum_before(total, in_order).alias(total) for total in TOTALS))
+    offsets = sums.unionByName(carried, allowMissingColumns=True).withColumn("before", before)
+    return offsets.select(*_RUN_KEY, "before")
 
 
-def _add_per_flow(sums: DataFrame) -> DataFrame:
-    return sums.groupBy(*FLOW_KEY).agg(*(F.sum(total).alias(total) for total in TOTALS))
+def live_verdicts(records: DataFrame, carried: DataFrame) -> DataFrame:
+    """Flag each record on its flow's totals up to it. A flooding flow is cut into many runs."""
+    runs = stored(hot_groups_in_runs(records, FLOW_KEY, _ARRIVAL))
+    in_run = Window.partitionBy(_RUN_KEY).orderBy(_ARRIVAL)
+    totals = {total: F.col("before")[total] + running_sum(total, in_run) for total in TOTALS}
+    so_far = runs.join(_run_offsets(runs, carried), _RUN_KEY).withColumns(totals)
+    return with_live_score(so_far, prefix="live_").select(*SCORING_COLUMNS, "live_flagged")
+
+
+def compare_verdicts(judged: DataFrame) -> DataFrame:
+    """Count records by label, verdict on their flow so far, and verdict on their whole flow."""
+    flagged = F.col("flagged")
+    batch_verdict = F.when(flagged, "flagged").when(~flagged, "unflagged").otherwise("unscored")
+    outcome = "is_ddos", "live_flagged", batch_verdict.alias("batch_verdict")
+    return with_verdicts(judged).groupBy(*outcome).agg(F.count("*").alias("records"))
 
 
 def replayed_capture_evaluation(
-    spark: SparkSession,
-    input_dir: str,
-    checkpoint_dir: str | None = None,
-    deliveries: int | None = None,
+    spark: SparkSession, input_dir: str, checkpoint_dir: str | None = None
 ) -> DataFrame:
     """Replay the labelled captures through the live scorer and compare verdicts and labels.
 
     Live, a record is scored on what its flow has sent so far; the batch detector sees all of it.
+    Files that were added since the last run with this checkpoint are decoded and played next.
     """
-    captured = decode_once(spark, input_dir, ["line_id", *SCORING_COLUMNS])
-    final = F.struct(*FLOW_VARIABLES).alias("final")
-    final_rates = stored(fold_into_flows(captured).select(*FLOW_KEY, final))
-
     folder = job_folder(spark, "replayed_capture_evaluation", checkpoint_dir)
-    run = LiveRun(Replay(captured, F.col("line_id"), folder / "replay", deliveries), folder)
-    outcomes, flows = run.table("outcomes"), run.table("flows", FLOW_KEY)
+    inbox, captured = VersionedTable(folder / "decoded"), read_captures(spark, input_dir)
+    columns = [*SCORING_COLUMNS, "line_id", F.lit(inbox.next_version()).alias("delivery")]
+    inbox.folder.make_folder()
+    inbox.add_inputs(
+        captured.inputFiles(), lambda new: read_capture_files(spark, input_dir, new).select(columns)
+    )
+
+    run = LiveRun(Backlog(inbox.folder, schema=captured.select(columns).schema), folder)
+    stream, verdicts = as_sums(run.feed.lines()), run.table("verdicts")
+    memory = Memory(run.table("memory"), FLOW_KEY, stream.select(*FLOW_KEY, *TOTALS).schema)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            if rows.where("is_new").count():
+                carried = rows.where("NOT is_new").select(*FLOW_KEY, *TOTALS)
+                verdicts.append(live_verdicts(rows.where("is_new"), carried), batch_id)
+                memory.save(rows.groupBy(*FLOW_KEY).agg(*added_up(*TOTALS)), batch_id)
+
+    run.for_each_batch(memory.beside(stream), judge, "update")
+    layout = captured.select(*SCORING_COLUMNS, F.lit(False).alias("live_flagged")).schema
+    return compare_verdicts(verdicts.read_or_empty(layout))
 
-    def evaluate(records: DataFrame, batch_id: int) -> None:
-        with cached(records.groupBy(_BLOCK_KEY).agg(*summed())) as blocks:
-            offsets = _block_offsets(blocks, flows.rows_for(blocks, batch_id))
-            outcomes.append(_compare_verdicts(records, offsets, final_rates), batch_id)
-            flows.merge(blocks.drop("block"), _add_per_flow, batch_id)
 
-    block = F.shiftright("line_id", _BLOCK_SHIFT)
-    run.for_each_batch(run.feed.lines().withColumn("block", block), evaluate)
-    per_batch = outcomes.read_or_empty(_OUTCOME_SCHEMA)
-    return per_batch.groupBy(_OUTCOME).agg(F.sum("records").alias("records"))
+def _in_several_files(log: Location, folder: Location) -> Location:
+    """A stream can stop only between files, so a log that starts as one file is cut into parts."""
+    spark, parts = log.spark, VersionedTable(folder / "parts")
+    reader = spark.read.schema(RELAY_SCHEMA)
+    files = reader.parquet(str(log)).inputFiles()
+    if not parts.versions() and (len(files) != 1 or (folder / "checkpoint").exists()):
+        return log
+
+    def cut(uris: list[str]) -> DataFrame:
+        lines = reader.parquet(*(Location.of_uri(spark, uri).as_pattern() for uri in uris))
+        return lines.repartitionByRange(spark.sparkContext.defaultParallelism + 1, "line_id")
+
+    parts.add_inputs(files, cut)
+    return parts.folder
 
 
 def live_restart_recovery(
-    spark: SparkSession,
-    input_dir: str,
-    checkpoint_dir: str | None = None,
-    deliveries: int | None = None,
+    spark: SparkSession, input_dir: str, checkpoint_dir: str | None = None
 ) -> DataFrame:
     """Stop tracking live flows partway through the relay's log, and resume from the checkpoint.
 
@@ -99,15 +116,12 @@ def live_restart_recovery(
     system and the state store work as they should.
     """
     folder = job_folder(spark, "live_restart_recovery", checkpoint_dir)
-    log = Location(spark, input_dir) / RELAY_LOG
-    lines = spark.read.schema(RELAY_SCHEMA).parquet(str(log))
-
-    def track(stop_after: int | None) -> DataFrame:
-        feed = Replay(lines, F.col("line_id"), folder / "replay", deliveries, stop_after)
-        run = LiveRun(feed, folder)
-        last_received = F.col("latest.received_at").alias("last_received_at")
-        state = flow_state(run.records()).select(*FLOW_KEY, "records", *TOTALS, last_received)
-        return run.upsert_to("flows", FLOW_KEY, state)
-
-    track(stop_after=1)
-    return track(stop_after=None)
+    log = _in_several_files(Location(spark, input_dir) / RELAY_LOG, folder)
+
+    def track(feed: StoredLog) -> DataFrame:
+        run, last_received = LiveRun(feed, folder), F.max("received_at").alias("last_received_at")
+        state = as_sums(run.records()).groupBy(*FLOW_KEY).agg(*added_up(), last_received)
+        return run.upsert_to("flows", FLOW_KEY, with_bigint_totals(state))
+
+    track(FirstBatchOnly(log, max(len(log.names("[^_.]*")) // 2, 1)))
+    return track(StoredLog(log))

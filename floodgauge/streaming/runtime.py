@@ -1,6 +1,7 @@
 """Running a streaming query from a feed into tables beside its checkpoint."""
 
 import threading
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,13 +9,14 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from floodgauge.functions.times import to_instant
 from floodgauge.sources.files import Location
 from floodgauge.sources.versioned import VersionedTable
-from floodgauge.sources.wire import decode_live_records
+from floodgauge.sources.wire import decode_live_records, inspect_live_lines
 from floodgauge.sources.workspace import job_folder
-from floodgauge.streaming.feeds import RELAY_LOG, Feed, Replay, Spooled, StoredLog, TextFeed
+from floodgauge.streaming.feeds import RELAY_LOG, Backlog, Feed, StoredLog, TextFeed, is_tick
 
 SOCKET_PREFIX = "socket://"
 FOLLOW_PREFIX = "follow:"
@@ -54,13 +56,13 @@ def open_feed(spark: SparkSession, source: Source, folder: Location, in_order: b
         return source
     if is_input_folder(source):
         log = Location(spark, source) / RELAY_LOG
-        return Replay.of_log(log, folder / "replay") if in_order else StoredLog(log)
+        return Backlog(log) if in_order else StoredLog(log)
     if source.startswith(FOLLOW_PREFIX):
-        return TextFeed.from_folder(spark, source.removeprefix(FOLLOW_PREFIX))
+        return TextFeed.from_folder(source.removeprefix(FOLLOW_PREFIX), folder / "spool")
     address = urlsplit(source)
     if not address.hostname or not address.port:
         raise ValueError(f"expected {SOCKET_PREFIX}host:port, not {source}")
-    return Spooled(TextFeed.from_socket(spark, address.hostname, address.port), folder / "spool")
+    return TextFeed.from_socket(address.hostname, address.port, folder / "spool")
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -87,6 +89,12 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _warn_of_late_lines(query: StreamingQuery) -> None:
+    operators = (it for progress in query.recentProgress for it in progress.stateOperators)
+    if any(operator.numRowsDroppedByWatermark for operator in operators):
+        warnings.warn("the feed was out of order: lines behind the watermark were left out")
+
+
 @dataclass(frozen=True)
 class LiveRun:
     """One job's feed and its checkpoint folder."""
@@ -112,6 +120,10 @@ class LiveRun:
     def records(self) -> DataFrame:
         return decode_live_records(self.feed.lines())
 
+    def records_and_ticks(self) -> DataFrame:
+        """A tick has only `line_id` and `received_at`."""
+        return inspect_live_lines(self.feed.lines()).where(F.col("is_decoded") | is_tick())
+
     def timed_lines(self) -> DataFrame:
         """The lines with `arrival`, a timestamp that carries a watermark if the feed is in order.
 
@@ -138,6 +150,14 @@ class LiveRun:
             self.feed.drive(query)
         finally:
             query.stop()
+        _warn_of_late_lines(query)
+
+    def saved_state(self) -> DataFrame | None:
+        """The state store's rows after the last batch; None if there never was one."""
+        checkpoint = self.folder / "checkpoint"
+        batches = (checkpoint / "commits").names("[0-9]*")
+        reader = self.folder.spark.read.format("statestore")
+        return reader.load(str(checkpoint), batchId=max(map(int, batches))) if batches else None
 
     def append_to(self, name: str, stream: DataFrame) -> DataFrame:
         """Add the stream's final rows to a table, and return the table."""
@@ -148,5 +168,5 @@ class LiveRun:
     def upsert_to(self, name: str, key: Sequence[str], aggregation: DataFrame) -> DataFrame:
         """Keep a table equal to a streaming aggregation by writing the rows that change."""
         table = self.table(name, key)
-        self.for_each_batch(aggregation, table.upsert, "update")
+        self.for_each_batch(aggregation, table.append, "update")
         return table.read_or_empty(aggregation.schema)

@@ -1,45 +1,41 @@
 """Running state and scores per live flow.
 
 Unlike in batch scoring, a live flow's totals count all its records, whatever their duration.
-State is kept by aggregations, which sum a flow's lines in each task before any shuffle.
+State is kept by aggregations, which sum a flow's lines in each task before any shuffle. A batch
+reads and writes only the flows that it has lines for.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.detector import FIXED_DETECTOR, Detector
-from floodgauge.functions.features import derived_features, summed
+from floodgauge.functions.features import derived_features
 from floodgauge.functions.times import floor_time
-from floodgauge.operators.reshape import named
 from floodgauge.plans.detector.fitting import fit_and_save
 from floodgauge.schema import FLOW_KEY, MEASURES, TOTALS
 from floodgauge.sources.files import Location
 from floodgauge.sources.parameters import load_detector
-from floodgauge.sources.wire import inspect_live_lines
 from floodgauge.sources.workspace import cached
-from floodgauge.streaming.feeds import EVERY_SECOND, RELAY_LOG, StoredLog, is_tick
+from floodgauge.streaming.feeds import EVERY_SECOND, RELAY_LOG, StoredLog
+from floodgauge.streaming.memory import Memory
 from floodgauge.streaming.runtime import LiveRun, Source, input_folder, is_input_folder
+from floodgauge.streaming.totals import (
+    LINE_VALUES,
+    added_up,
+    as_sums,
+    latest_line,
+    with_bigint_totals,
+)
 
 PRINTED_FLOWS = 10
 
-_LINE_VALUES = (*MEASURES, "rate")
 _SECOND_SUMS = tuple(f"second_{measure}" for measure in MEASURES)
-
-
-def latest_line() -> Column:
-    """The aggregate `latest`: arrival and values of the line that came last."""
-    return F.max(F.struct("received_at", "line_id", *_LINE_VALUES)).alias("latest")
-
-
-def latest_values() -> dict[str, Column]:
-    return {name: F.col(f"latest.{name}") for name in _LINE_VALUES}
+_VERDICT = ("score", "flagged")
 
 
 def flow_state(records: DataFrame) -> DataFrame:
-    """Per flow: its number of records, its totals and its `latest` line. Nothing expires."""
-    return records.groupBy(*FLOW_KEY).agg(F.count("*").alias("records"), *summed(), latest_line())
+    """Per flow: its number of records, its totals and its latest line. Nothing expires."""
+    return as_sums(records).groupBy(*FLOW_KEY).agg(*added_up(), *latest_line())
 
 
 def with_live_score(
@@ -49,61 +45,96 @@ def with_live_score(
     return flows.withColumns(derived_features()).withColumns(detector.verdict(prefix))
 
 
-def known_flow_scorer(detector: Detector = FIXED_DETECTOR) -> Callable[[DataFrame], DataFrame]:
-    """A plan that scores all of `flow_state` as of the feed's newest second.
+def score_both_ways(state: DataFrame, detector: Detector = FIXED_DETECTOR) -> DataFrame:
+    """Give each flow its verdict while it is active, and the one that it will have once idle.
 
-    A flow that was idle in that second has values of 0. The state may have a row without a flow
-    key, which holds the time of the last tick. The plan runs every second, so its expressions are
-    built only once.
+    An idle flow has line values of 0, so its verdict changes only when it sends again.
     """
-    newest_second = floor_time(F.max("latest.received_at"), 1)
-    current = {
-        name: F.when(F.col("latest.received_at") >= F.col("newest_second"), value).otherwise(0)
-        for name, value in latest_values().items()
-    }
-    features = derived_features()
-    last_values = {f"last_{name}": F.col(name) for name in _LINE_VALUES}
-    result = named(last_values | detector.verdict())
-
-    def score(state: DataFrame) -> DataFrame:
-        return (
-            state.where(F.isnotnull("protocol"))
-            .withColumn("newest_second", state.agg(newest_second).scalar())
-            .withColumns(current)
-            .withColumns(features)
-            .select(*FLOW_KEY, *TOTALS, *result)
-        )
+    last_values = {f"last_{name}": F.col(name) for name in LINE_VALUES}
+    active = with_live_score(state, detector, "active_").withColumns(last_values)
+    both = with_live_score(active.withColumns(dict.fromkeys(LINE_VALUES, F.lit(0))), detector, "idle_")
+    verdicts = [f"{mode}_{name}" for mode in ("active", "idle") for name in _VERDICT]
+    last_second = floor_time(F.col("received_at"), 1).alias("last_second")
+    return with_bigint_totals(both.select(*FLOW_KEY, *TOTALS, last_second, *last_values, *verdicts))
 
-    return score
 
+def current_scores(scored: DataFrame) -> DataFrame:
+    """The rows of `score_both_ways` as of the feed's newest second.
 
-def _sum_seconds(records: DataFrame) -> DataFrame:
-    second = floor_time(F.col("received_at"), 1).alias("last_second")
-    seconds = records.groupBy(*FLOW_KEY, second).agg(*summed(), latest_line())
-    return seconds.withColumns(dict(zip(_SECOND_SUMS, map(F.col, TOTALS), strict=True)))
+    A row without a flow key holds the time of a tick.
+    """
+    is_active = F.col("last_second") == F.col("newest_second")
+    if_active = {f"last_{name}": (F.col(f"last_{name}"), 0) for name in LINE_VALUES}
+    if_active |= {name: (F.col(f"active_{name}"), F.col(f"idle_{name}")) for name in _VERDICT}
+    chosen = [F.when(is_active, a).otherwise(b).alias(name) for name, (a, b) in if_active.items()]
+    dated = scored.withColumn("newest_second", scored.agg(F.max("last_second")).scalar())
+    return dated.where(F.isnotnull("protocol")).select(*FLOW_KEY, *TOTALS, *chosen)
+
+
+class Watchlist:
+    """The flows on display. Each batch's most suspect ones compete with them for their places."""
+
+    def __init__(self):
+        self._shown: dict[int, Row] = {}
+        self._newest_second = None
+        self._any_active = False
+
+    def update(self, changed: DataFrame) -> bool:
+        """Take in rows of `score_both_ways`. False if they change no flow's current score."""
+        is_shown = F.col("flow_hash").isin(list(self._shown))
+        first = F.isnull("protocol") | is_shown, F.col("last_second"), F.col("active_score")
+        ranked = changed.withColumn("flow_hash", F.xxhash64(*FLOW_KEY))
+        rows = ranked.orderBy(*map(F.desc, first), *FLOW_KEY).take(2 * PRINTED_FLOWS + 1)
+        flows = {row.flow_hash: row for row in rows if row.protocol}
+        is_news = bool(flows) or self._any_active
+
+        before = self._newest_second
+        self._newest_second = max(filter(None, [before, *(it.last_second for it in rows)]), default=None)
+        stays_active = self._any_active and self._newest_second == before
+        self._any_active = stays_active or any(map(self._is_active, flows.values()))
+        rivals = sorted((self._shown | flows).values(), key=self._verdict, reverse=True)
+        self._shown = {row.flow_hash: row for row in rivals[:PRINTED_FLOWS]}
+        return is_news
+
+    def __str__(self) -> str:
+        rows = [(*row[: len(FLOW_KEY)], *self._verdict(row)) for row in self._shown.values()]
+        cells = [list(map(str, row)) for row in [(*FLOW_KEY, *_VERDICT), *rows]]
+        widths = [max(map(len, column)) for column in zip(*cells, strict=True)]
+        return "\n".join(f"|{'|'.join(map(str.ljust, row, widths))}|" for row in cells)
+
+    def _is_active(self, flow: Row) -> bool:
+        return flow.last_second == self._newest_second
+
+    def _verdict(self, flow: Row) -> tuple[float, bool]:
+        mode = "active" if self._is_active(flow) else "idle"
+        return flow[f"{mode}_score"], flow[f"{mode}_flagged"]
+
+
+def _as_seconds(records: DataFrame) -> DataFrame:
+    sums = dict(zip(_SECOND_SUMS, map(F.col, TOTALS), strict=True))
+    return as_sums(records).withColumns(sums | {"last_second": floor_time(F.col("received_at"), 1)})
 
 
 def _keep_last_second(seconds: DataFrame) -> DataFrame:
-    """Reduce rows of `_sum_seconds`, or of this function, to one per flow. Order doesn't matter."""
-    totals = [F.sum(name).alias(name) for name in TOTALS]
-    latest = F.max("latest").alias("latest")
+    """Reduce rows of `_as_seconds`, or of this function, to one for each flow with a new row."""
+    whole_flow = [*added_up(), *latest_line(), F.bool_or("is_new").alias("is_new")]
     return (
         seconds.groupBy(*FLOW_KEY, "last_second")
-        .agg(*totals, latest, *(F.sum(name).alias(name) for name in _SECOND_SUMS))
+        .agg(*whole_flow, *added_up(*_SECOND_SUMS))
         .groupBy(*FLOW_KEY)
         .agg(
+            *whole_flow,
             F.max("last_second").alias("last_second"),
             *(F.max_by(name, "last_second").alias(name) for name in _SECOND_SUMS),
-            *totals,
-            latest,
         )
+        .where("is_new")
     )
 
 
-def _score_last_second(seconds: DataFrame) -> DataFrame:
-    flows = _keep_last_second(seconds)
-    values = latest_values() | dict(zip(MEASURES, map(F.col, _SECOND_SUMS), strict=True))
-    return with_live_score(flows.withColumns(values)).select(*flows.columns, "score", "flagged")
+def _score_last_second(flows: DataFrame) -> DataFrame:
+    values = dict(zip(MEASURES, map(F.col, _SECOND_SUMS), strict=True))
+    scored = with_live_score(flows.withColumns(values))
+    return with_bigint_totals(scored.select(*FLOW_KEY, "last_second", *_SECOND_SUMS, *_VERDICT))
 
 
 def live_flow_scores(
@@ -112,36 +143,38 @@ def live_flow_scores(
     checkpoint_dir: str | None = None,
     parameters_dir: str | None = None,
 ) -> DataFrame:
-    """Keep state per live flow, score all known flows after each batch and print the top ten.
+    """Keep a score for every live flow, idle ones too, and print ten suspects after each batch.
 
     The fixed detector is used unless a folder of parameters from `detector_fit` is given.
     """
-    score = known_flow_scorer(load_detector(spark, parameters_dir))
     run = LiveRun.open(spark, "live_flow_scores", source, checkpoint_dir)
-    scores = run.table("scores")
+    state = flow_state(run.records_and_ticks())
+    stream = score_both_ways(state, load_detector(spark, parameters_dir))
+    scores, watchlist = run.table("scores", FLOW_KEY), Watchlist()
+    if scores.versions():
+        watchlist.update(scores.read())
 
-    def score_and_print(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as state:
-            scores.replace(score(state), batch_id)
-        verdicts = scores.read().select(*FLOW_KEY, "score", "flagged")
-        verdicts.orderBy(F.desc("score"), *FLOW_KEY).limit(PRINTED_FLOWS).show(truncate=False)
+    def save_and_print(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changed:
+            if watchlist.update(changed):
+                scores.append(changed, batch_id)
+        print(watchlist, end="\n\n")
 
-    records_and_ticks = inspect_live_lines(run.feed.lines()).where(F.col("is_decoded") | is_tick())
-    run.for_each_batch(flow_state(records_and_ticks), score_and_print, "complete")
-    return scores.read()
+    run.for_each_batch(stream, save_and_print, "update")
+    return current_scores(scores.read_or_empty(stream.schema))
 
 
 def live_socket_monitor(
     spark: SparkSession, source: Source, checkpoint_dir: str | None = None
 ) -> DataFrame:
-    """Watch `socket://host:port` without end, printing the ten most suspect flows every second.
+    """Watch `socket://host:port` without end, printing ten suspect flows every second.
 
     Given an input folder in place of an address, the monitor runs at the same pace over the
     relay's log and returns each flow's last verdict when the log ends.
     """
     if is_input_folder(source):
         source = StoredLog(Location(spark, source) / RELAY_LOG, trigger=EVERY_SECOND)
-    return live_flow_scores(spark, source, checkpoint_dir).select(*FLOW_KEY, "score", "flagged")
+    return live_flow_scores(spark, source, checkpoint_dir).select(*FLOW_KEY, *_VERDICT)
 
 
 def live_second_sum_scores(
@@ -149,13 +182,17 @@ def live_second_sum_scores(
 ) -> DataFrame:
     """Score each live flow on the sums of its last active second, not on its last record alone."""
     run = LiveRun.open(spark, "live_second_sum_scores", source, checkpoint_dir)
-    scores = run.table("scores", FLOW_KEY)
+    seconds, scores = _as_seconds(run.records()), run.table("scores", FLOW_KEY)
+    memory = Memory(run.table("memory"), FLOW_KEY, seconds.schema)
 
-    def merge(records: DataFrame, batch_id: int) -> None:
-        scores.merge(_sum_seconds(records), _score_last_second, batch_id)
+    def score(batch: DataFrame, batch_id: int) -> None:
+        with cached(_keep_last_second(batch)) as changed:
+            if changed.count():
+                scores.append(_score_last_second(changed), batch_id)
+                memory.save(changed, batch_id)
 
-    run.for_each_batch(run.records(), merge)
-    return scores.read().drop(*TOTALS, "latest")
+    run.for_each_batch(memory.beside(seconds), score, "update")
+    return scores.read_or_empty(_score_last_second(seconds).schema)
 
 
 def live_fitted_scores(
@@ -171,7 +208,7 @@ def live_fitted_scores(
     folder = input_folder(source, parameters_dir, "saved parameters")
     fitted = load_detector(spark, parameters_dir or fit_and_save(spark, folder))
     run = LiveRun.open(spark, "live_fitted_scores", source, checkpoint_dir)
-    flows = flow_state(run.records()).withColumns(latest_values())
+    flows = flow_state(run.records())
     scored = with_live_score(with_live_score(flows, prefix="fixed_"), fitted, "fitted_")
     verdicts = ("fixed_score", "fixed_flagged", "fitted_score", "fitted_flagged")
     return run.upsert_to("scores", FLOW_KEY, scored.select(*FLOW_KEY, *verdicts))

@@ -2,34 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from floodgauge.functions.features import summed
 from floodgauge.schema import FLOW_KEY
 from floodgauge.sources.wire import decode_live_records
 from floodgauge.streaming.runtime import LiveRun, Source
+from floodgauge.streaming.totals import added_up, as_sums, with_bigint_totals
 
 SILENCE_SECONDS = 60
 
+# Fields of a session's state that are no column of the result.
+_BOOKKEEPING = ("session_window", "isEmpty")
+
 
 def sum_sessions(records: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """One row per session. A pause of exactly `silence_seconds` doesn't end one."""
     session = F.session_window("arrival", f"{silence_seconds} seconds")
-    sessions = records.groupBy(*FLOW_KEY, session).agg(
+    sessions = as_sums(records).groupBy(*FLOW_KEY, session).agg(
         F.min("received_at").alias("session_start"),
         F.max("received_at").alias("last_received_at"),
-        F.count("*").alias("records"),
-        *summed(),
+        *added_up(),
     )
     return sessions.drop("session_window")
 
 
+def _open_sessions(state: DataFrame, columns: list[str]) -> DataFrame:
+    """The state has the aggregates in the order of the columns, but names them by function."""
+    names = iter(columns)
+    fields = [
+        StructField(field.name if field.name in _BOOKKEEPING else next(names), field.dataType)
+        for field in state.schema["value"].dataType
+    ]
+    named = state.select(F.col("value").cast(StructType(fields)).alias("session"))
+    return named.select(*(f"session.{name}" for name in columns))
+
+
 def live_flow_sessions(
     spark: SparkSession,
     source: Source,
     checkpoint_dir: str | None = None,
     silence_seconds: int = SILENCE_SECONDS,
 ) -> DataFrame:
-    """Close a live flow after a minute of silence, write its session and drop its state."""
+    """Close a live flow after a minute of silence, write its session and drop its state.
+
+    The result also has the sessions that are open when the feed ends. They stay open for a resume.
+    """
     run = LiveRun.open(spark, "live_flow_sessions", source, checkpoint_dir, in_order=True)
-    records = decode_live_records(run.timed_lines())
-    return run.append_to("sessions", sum_sessions(records, silence_seconds))
+    sessions = sum_sessions(decode_live_records(run.timed_lines()), silence_seconds)
+    closed = run.append_to("sessions", with_bigint_totals(sessions))
+    if (state := run.saved_state()) is None:
+        return closed
+    return closed.unionByName(with_bigint_totals(_open_sessions(state, sessions.columns)))

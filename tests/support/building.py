@@ -22,6 +22,8 @@ _POSITIONS = {
     "end_time": 12,
     "sensor_seq": 13,
     "duration": 14,
+    "source_bytes": 28,
+    "destination_bytes": 29,
     "rate": 30,
     "attack": 34,
     "category": 35,

@@ -43,25 +43,25 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_alike, got, wanted)), f"{got} != {wanted}"
 
 
-def run_sql(input_dir: str, name: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, with their Spark types, and the rows of a statement over an input folder."""
+def run_query(input_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their Spark types, and the rows of a query over an input folder."""
     with duckdb.connect() as database:
         for table in TABLES:
             path = Path(input_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.read_parquet(str(files)).create_view(table)
-        result = database.sql(statement(name))
+        result = database.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def sql_dicts(input_dir: str, name: str) -> list[dict]:
-    columns, rows = run_sql(input_dir, name)
+    columns, rows = run_query(input_dir, statement(name))
     return [dict(zip(dict(columns), row, strict=True)) for row in rows]
 
 
 def assert_matches_sql(result: DataFrame, input_dir: str, name: str) -> None:
-    columns, rows = run_sql(input_dir, name)
+    columns, rows = run_query(input_dir, statement(name))
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, rows)

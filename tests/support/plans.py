@@ -1,6 +1,9 @@
 """Looking at how Spark would run a DataFrame."""
 
-from pyspark.sql import DataFrame
+import re
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -8,6 +11,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def watch_plans(patch: pytest.MonkeyPatch, spark: SparkSession, forbidden: str) -> None:
+    """Fail whatever is about to write or collect a plan that matches the pattern."""
+    frame = type(spark.range(0))
+
+    def checked(action):
+        def check_then_act(rows):
+            assert not re.search(forbidden, plan := plan_of(rows)), plan
+            return action(rows)
+
+        return check_then_act
+
+    patch.setattr(frame, "collect", checked(frame.collect))
+    patch.setattr(frame, "write", property(checked(frame.write.fget)))
+
+
 def largest_partition(rows: DataFrame) -> int:
     """The most rows that one task produces, with all columns computed."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]

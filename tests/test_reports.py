@@ -13,12 +13,14 @@ from floodgauge.functions.text import rounded_percent, truncated_percent
 from floodgauge.jobs import JOBS
 from floodgauge.plans import detector, study, traffic
 from floodgauge.plans.distributions.curves import curve_points
+from floodgauge.plans.study.variants import join_trials
 from floodgauge.sources.files import Location
 from floodgauge.sources.summaries import SUMMARY_SCHEMAS, read_summary, write_summary
 from floodgauge.sources.versioned import read_published
 from floodgauge.sources.workspace import local_table
 from tests.support.building import at, line, record, write_tables
 from tests.support.comparing import assert_same_rows, sql_dicts
+from tests.support.plans import plan_of
 
 # Far from a flood in every feature, so that only the port and the host weigh: a score of 0.25.
 BULK = {"source_port": 2, "packets": 9000, "bytes": 10**7, "rate": 500}
@@ -96,12 +98,12 @@ def test_curves_take_another_start_and_step(spark):
     assert points[50].density == pytest.approx(1 / math.sqrt(2 * math.pi))
 
 
-def test_dashboard_files_are_space_separated_with_a_header(spark, small, tmp_path):
-    study.dashboard_export(spark, small, str(tmp_path))
+def test_dashboard_files_are_space_separated_and_can_be_refreshed(spark, small, tmp_path):
+    for input_dir in (write_tables(tmp_path / "earlier", [line()]), small):
+        study.dashboard_export(spark, input_dir, str(tmp_path))
 
     def lines_of(name):
-        (file,) = (tmp_path / name).glob("*.csv")
-        return file.read_text(encoding="utf-8").splitlines()
+        return (tmp_path / f"{name}.csv").read_text(encoding="utf-8").splitlines()
 
     assert lines_of("traffic") == ["type count", "DDoS 6", "Legit 4"]
     assert lines_of("protocols") == ["protocol count", "TCP 4", "UDP 2"]
@@ -115,6 +117,29 @@ def test_dashboard_files_are_space_separated_with_a_header(spark, small, tmp_pat
     assert lines_of("gaussians")[0] == "type mean stddev" and len(lines_of("gaussians")) == 13
 
 
+def test_summary_files_of_others_are_read_and_never_replaced(spark, small, tmp_path):
+    files = {
+        "traffic.csv": 'type count\r\nDDoS 1\r\n"Legit" "2"\r\nDDoS 5\r\n',
+        "services.csv": 'service count description\n"80 - tcp" 1 Web\n"80 - tcp" 2 web\n"" 1 "à ""b"""',
+        "ips.csv": "ip total ddos\n",
+        "gaussians.csv": "type mean stddev\nrate 1.5 2",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    expected = [
+        ("traffic", "DDoS", "count", 6.0, None, 75.0),
+        ("traffic", "Legit", "count", 2.0, None, 25.0),
+        ("services", "80 - tcp", "count", 3.0, "*", 75.0),
+        ("services", "", "count", 1.0, 'à "b"', 25.0),
+        ("gaussians", "rate", "mean", 1.5, None, None),
+        ("gaussians", "rate", "stddev", 2.0, None, None),
+    ]
+    assert_same_rows(study.dashboard_import(spark, str(tmp_path)), expected)
+    with pytest.raises(FileExistsError, match="traffic.csv"):
+        study.dashboard_export(spark, small, str(tmp_path))
+    assert {file.name: file.read_bytes().decode() for file in tmp_path.iterdir()} == files
+
+
 def test_odd_text_and_missing_numbers_survive_a_summary_file(spark, tmp_path):
     texts = ["", " ", " padded ", 'say "hi"', "back\\", "#hash", "null", "監視 📡", "tab\t", "a\rb"]
     summaries = {
@@ -141,6 +166,16 @@ def test_all_variants_give_the_same_rows_and_leave_nothing_cached(spark, awkward
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_a_shuffle_is_never_reported_as_a_broadcast(spark, strained):
+    for session, expected in ((spark, "broadcast_join"), (strained, "shuffle_join")):
+        tables = session.range(90), session.range(9), ["id"]
+        trials = list(join_trials("any", lambda join, tables=tables: join(*tables), 0.0))
+        for trial in trials:
+            assert ("Broadcast" in plan_of(trial.plan())) == (trial.join_used == "broadcast_join")
+        (sized,) = (trial for trial in trials if trial.variant != trial.join_used)
+        assert sized.join_used == expected and sized.setup_seconds > 0
+
+
 def test_command_line_runs_a_job_and_writes_where_it_is_told(spark, small, tmp_path, capsys):
     chart, result = str(tmp_path / "chart"), str(tmp_path / "result")
     cli.main(["traffic_share_report", small, "--output-dir", chart, "--save", result], spark)

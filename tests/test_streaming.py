@@ -1,10 +1,11 @@
 """The live jobs over many batches and across crashes. All lines are made up."""
 
+import os
 import threading
 from collections import Counter
-from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +13,8 @@ from floodgauge import streaming
 from floodgauge.plans.detector.fitting import fit_and_save
 from floodgauge.sources import versioned
 from floodgauge.sources.files import Location
-from floodgauge.streaming.feeds import RELAY_LOG, Replay, Spooled, StoredLog, TextFeed
+from floodgauge.streaming.feeds import RELAY_LOG, Backlog, StoredLog, TextFeed
+from floodgauge.streaming.rehearsal import FirstBatchOnly
 from floodgauge.streaming.runtime import open_feed
 from tests.support.building import at, line, write_table, write_tables
 from tests.support.comparing import assert_matches_sql, assert_same_rows, sql_dicts
@@ -29,44 +31,61 @@ IN_ANY_ORDER = (
     "live_service_counts",
     "live_target_windows",
 )
-IN_ARRIVAL_ORDER = ("live_first_alerts", "live_flow_sessions", "live_score_history")
+IN_ARRIVAL_ORDER = (
+    "live_first_alerts",
+    "live_flow_sessions",
+    "live_score_history",
+    "live_source_blocklist",
+)
 CRASH = "crash staged by the test"
 
 
 def crash_once_per_job(patch: pytest.MonkeyPatch) -> None:
-    """Make a job fail right after a table of it commits its second version.
+    """Make a job fail right after one of its tables has taken the rows of a later batch.
 
     That is the worst moment: the batch is partly written but not yet in the checkpoint.
     """
     append, crashed, lock = versioned.VersionedTable.append, set(), threading.Lock()
 
-    def append_then_crash(table, *arguments):
-        append(table, *arguments)
+    def append_then_crash(table, rows, version, notes=None):
+        append(table, rows, version, notes)
         job_folder = str(table.folder.parent)
         with lock:
-            if len(table.versions()) == 2 and job_folder not in crashed:
+            if version and not notes and job_folder not in crashed:
                 crashed.add(job_folder)
                 raise RuntimeError(CRASH)
 
     patch.setattr(versioned.VersionedTable, "append", append_then_crash)
 
 
+def in_slices(input_dir: str, table: str, order: list[str], count: int) -> list[list[dict]]:
+    rows = pq.read_table(f"{input_dir}/{table}.parquet").to_pylist()
+    rows.sort(key=lambda row: [row[name] for name in order])
+    return [rows[len(rows) * part // count : len(rows) * (part + 1) // count] for part in range(count)]
+
+
 @pytest.fixture(scope="module")
-def recovered(request, spark, awkward, tmp_path_factory):
-    root, log = tmp_path_factory.mktemp("checkpoints"), Location(spark, awkward) / RELAY_LOG
+def recovered(request, spark, strained, awkward, tmp_path_factory):
+    root = tmp_path_factory.mktemp("checkpoints")
+    for number, rows in enumerate(in_slices(awkward, "live_lines", ["received_at", "line_id"], 4)):
+        write_table(root, "live_lines", rows, prefix=f"{number}-")
+        os.utime(root / RELAY_LOG / f"{number}-0.parquet", (number + 1, number + 1))
     other_inputs = {
         "live_feature_drift": {"captures_dir": awkward},
         "live_fitted_scores": {"parameters_dir": fit_and_save(spark, awkward)},
         "live_service_counts": {"catalog_dir": awkward},
-        "replayed_capture_evaluation": {"deliveries": 4},
     }
+    deliveries = in_slices(awkward, "capture_lines", ["line_id"], 4)
 
     def run(job):
-        source = awkward
-        if job in IN_ANY_ORDER:
-            source = StoredLog(log, files_per_batch=1)
-        elif job in IN_ARRIVAL_ORDER:
-            source = Replay.of_log(log, Location(spark, root / job / "replay"), deliveries=4)
+        if job == "replayed_capture_evaluation":
+            while deliveries:
+                write_table(root, "capture_lines", deliveries.pop(0), prefix=f"{len(deliveries)}-")
+                result = streaming.replayed_capture_evaluation(strained, str(root), str(root / job))
+            return result
+        source = StoredLog(Location(spark, awkward) / RELAY_LOG, files_per_batch=1)
+        if job in IN_ARRIVAL_ORDER:
+            source = Backlog(Location(spark, root) / RELAY_LOG, files_per_batch=1)
         return getattr(streaming, job)(spark, source, str(root / job), **other_inputs.get(job, {}))
 
     def crash_and_resume(job):
@@ -76,7 +95,6 @@ def recovered(request, spark, awkward, tmp_path_factory):
         return root / job
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(versioned, "MOST_VERSIONS_READ", 2)
         crash_once_per_job(patch)
         return side_by_side(crash_and_resume, dict.fromkeys(selected(request, "job")))
 
@@ -91,20 +109,17 @@ def test_quarantine_holds_each_rejected_row_once_and_unchanged(spark, awkward, r
     inspected = sql_dicts(awkward, "live_fields")
     rejected = {row["line_id"] for row in inspected if not row["is_decoded"]}
     rows = spark.read.parquet(f"{awkward}/{RELAY_LOG}").collect()
-    quarantine = spark.read.parquet(str(recovered[job].result() / "quarantine")).drop("version")
+    quarantine = spark.read.parquet(str(recovered[job].result() / "quarantine"))
     assert_same_rows(quarantine, [row for row in rows if row.line_id in rejected])
 
 
 @pytest.mark.parametrize("job", ["live_flow_sessions"])
-def test_closed_sessions_leave_no_state(spark, recovered, job):
-    checkpoint = recovered[job].result() / "checkpoint"
-    assert spark.read.format("statestore").load(str(checkpoint)).count() == 0
-
-
-class FileByFile(StoredLog):
-    """A log whose files are known to be in arrival order, one per batch."""
-
-    is_ordered = True
+def test_closed_sessions_leave_no_state(spark, awkward, recovered, job):
+    folder, sessions = recovered[job].result(), sql_dicts(awkward, job)
+    end = max(row["received_at"] for row in sql_dicts(awkward, "live_fields"))
+    still_open = sum((end - row["last_received_at"]).total_seconds() < 61 for row in sessions)
+    assert spark.read.format("statestore").load(str(folder / "checkpoint")).count() == still_open
+    assert spark.read.parquet(str(folder / "sessions")).count() == len(sessions) - still_open > 0
 
 
 def test_a_second_or_a_pause_that_spans_batches_counts_whole(spark, tmp_path):
@@ -118,7 +133,7 @@ def test_a_second_or_a_pause_that_spans_batches_counts_whole(spark, tmp_path):
     def run(job):
         for number, rows in enumerate(batches):
             write_table(tmp_path / job.__name__, "live_lines", rows, prefix=f"batch{number}-")
-            feed = FileByFile(Location(spark, tmp_path / job.__name__ / RELAY_LOG))
+            feed = Backlog(Location(spark, tmp_path / job.__name__ / RELAY_LOG))
             result = job(spark, feed, str(tmp_path / job.__name__ / "state"))
         return result
 
@@ -132,82 +147,94 @@ def test_a_second_or_a_pause_that_spans_batches_counts_whole(spark, tmp_path):
 
 
 def test_restart_reads_every_row_exactly_once(spark, awkward, tmp_path, monkeypatch):
-    rows_read, drive = [], Replay.drive
-
-    def drive_and_count(feed, query):
-        drive(feed, query)
-        query.stop()
-        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
-
-    monkeypatch.setattr(Replay, "drive", drive_and_count)
-    streaming.live_restart_recovery(spark, awkward, str(tmp_path))
-    assert len(rows_read) == 2 and all(rows_read)
-    assert sum(rows_read) == len(sql_dicts(awkward, "live_fields"))
-
-
-def test_monitor_prints_ten_flows_per_batch_of_raw_text(spark, tmp_path, monkeypatch, capsys):
+    def counting(drive):
+        def drive_and_count(feed, query):
+            drive(feed, query)
+            query.stop()
+            rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+
+        return drive_and_count
+
+    for feed in (StoredLog, FirstBatchOnly):
+        monkeypatch.setattr(feed, "drive", counting(feed.drive))
+    one_file = write_tables(tmp_path, live=[(number, at(0), line()) for number in range(3)])
+    for input_dir in (awkward, one_file):
+        rows_read = []
+        streaming.live_restart_recovery(spark, input_dir)
+        assert len(rows_read) == 2 and all(rows_read)
+        assert sum(rows_read) == len(sql_dicts(input_dir, "live_fields"))
+
+
+def until_quiet(feed, *queries):
+    for query in queries:
+        query.processAllAvailable()
+
+
+def test_followed_lines_count_in_the_order_received_and_ten_flows_are_printed(
+    spark, tmp_path, monkeypatch, capsys
+):
+    deliveries = [
+        {"first": [line(source_port=1024 + number) for number in range(12)] + ["junk", ""]},
+        {
+            "z older": [line(sensor_seq=9, packets=1)],
+            "a newer": [line(sensor_seq=2, packets=7), line(sensor_seq=None, packets=9)],
+        },
+    ]
+    monkeypatch.setattr(TextFeed, "wait_for", until_quiet)
     incoming = tmp_path / "incoming"
     incoming.mkdir()
-    batches = [
-        [line(source_port=1024 + number) for number in range(12)] + ["junk", ""],
-        [line(sensor_seq=2, packets=7), line(sensor_seq=1, packets=9)],
-    ]
-
-    def deliver(feed, query):
-        for number, lines in enumerate(batches):
-            Path(tmp_path, "next").write_text("\n".join(lines))
-            Path(tmp_path, "next").rename(incoming / f"{number}.txt")
-            query.processAllAvailable()
-
-    monkeypatch.setattr(TextFeed, "drive", deliver)
-    feed = TextFeed(spark.readStream.text(str(incoming)), ticking=False)
-    scores = streaming.live_flow_scores(spark, feed).collect()
-    packets = Counter((row.total_packets, row.last_packets) for row in scores)
-    assert packets == {(6, 0): 11, (22, 7): 1}
+    for files in deliveries:
+        for age, (name, lines) in enumerate(files.items(), 1):
+            Path(incoming, name).write_text("\n".join(lines))
+            os.utime(incoming / name, (age, age))
+        feed = TextFeed.from_folder(str(incoming), Location(spark, tmp_path / "spool"), False)
+        scores = streaming.live_flow_scores(spark, feed, str(tmp_path / "state"))
+    packets = Counter((row.total_packets, row.last_packets) for row in scores.collect())
+    assert packets == {(6, 0): 11, (23, 9): 1}
     assert capsys.readouterr().out.count("|203.0.113.1") == 20
 
 
 def test_a_silent_feed_still_lets_flows_fall_idle_and_alerts_out(spark, tmp_path, monkeypatch):
-    def until_some_seconds_of_silence(feed, query):
-        # A watermark takes effect one batch after the tick that moved it.
-        starts = []
-        while len(starts) < 3 or (starts[-2] - starts[0]).total_seconds() < 4:
-            query.awaitTermination(1)
-            starts = [datetime.fromisoformat(batch.timestamp) for batch in query.recentProgress[1:]]
-
-    (tmp_path / "only.txt").write_text(line())
-    monkeypatch.setattr(TextFeed, "drive", until_some_seconds_of_silence)
+    def until_some_batches_of_silence(feed, spooling, query):
+        while not any(batch.batchId >= 4 for batch in query.recentProgress):
+            assert not spooling.awaitTermination(1) and not query.awaitTermination(1)
+
+    def follow(job):
+        return job(spark, f"follow:{tmp_path / 'incoming'}", str(tmp_path / job.__name__))
+
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "only.txt").write_text(line())
+    monkeypatch.setattr(TextFeed, "wait_for", until_some_batches_of_silence)
     jobs = [streaming.live_flow_scores, streaming.live_first_alerts, streaming.live_feed_health]
-    results = side_by_side(lambda job: job(spark, f"follow:{tmp_path}"), jobs)
-    scores, alerts, health = (future.result() for future in results.values())
+    scores, _, health = (future.result() for future in side_by_side(follow, jobs).values())
+    alerts = spark.read.parquet(str(tmp_path / "live_first_alerts" / "alerts"))
     assert_same_rows(scores.select("total_packets", "last_packets"), [(6, 0)])
     assert_same_rows(alerts.select("source_port", "seconds_to_alert"), [(1024, 0)])
     assert_same_rows(health.select("received", "rejected"), [(1, 0)])
 
+    tables = {"scores": 2, "alerts": 1, "minute_parts": 1, "quarantine": 0}
+    for table, most_versions in tables.items():
+        assert len(list(tmp_path.glob(f"*/{table}/_commits/v*"))) <= most_versions
+    assert not list(tmp_path.glob("*/quarantine/v*"))
+
 
 def test_socket_source_is_spooled_as_relay_rows_every_second(spark, tmp_path):
     # Declaring the stream connects to nothing.
     feed = open_feed(spark, "socket://sensor.invalid:9999", Location(spark, tmp_path), True)
     columns = [("line_id", "bigint"), ("received_at", "timestamp_ntz"), ("line", "string")]
-    for lines in (feed.source.lines(), feed.lines()):
-        assert lines.isStreaming and lines.dtypes == columns
+    assert feed.text.isStreaming and feed.text.columns == ["line", "origin"]
+    assert feed.lines().isStreaming and feed.lines().dtypes == columns
     assert feed.trigger == {"processingTime": "1 second"}
 
 
-def test_state_survives_a_source_that_starts_afresh(spark, tmp_path):
-    class UntilQuiet(Spooled):
-        def wait_for(self, *queries):
-            for query in queries:
-                query.processAllAvailable()
-            queries[-1].stop()
-            super().wait_for(*queries)
-
+def test_state_survives_a_source_that_starts_afresh(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(TextFeed, "wait_for", until_quiet)
     for connection, packets in enumerate([(1, 2), (30, 50, 40)]):
         sent = tmp_path / f"connection{connection}"
         sent.mkdir()
         (sent / "lines.txt").write_text("\n".join(line(packets=count) for count in packets))
-        spool = Location(spark, tmp_path / "spool")
-        feed = UntilQuiet(TextFeed(spark.readStream.text(str(sent)), ticking=False), spool)
+        text = spark.readStream.text(str(sent)).selectExpr("value AS line", "0 AS origin")
+        feed = TextFeed(text, Location(spark, tmp_path / "spool"), resumable=False, ticking=False)
         flow = streaming.live_flow_scores(spark, feed, str(tmp_path / "state")).first()
     assert (flow.total_packets, flow.last_packets) == (123, 40)
 

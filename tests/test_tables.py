@@ -5,12 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from floodgauge.plans.detector import source_blocklist
+from floodgauge.plans.detector import blocklist_backtest, source_blocklist
 from floodgauge.plans.flows import flow_totals_merge
 from floodgauge.plans.flows.merging import FlowTotals
-from floodgauge.sources.captures import read_capture_lines
+from floodgauge.plans.ingest import capture_archive_publish
+from floodgauge.sources.captures import read_captures
 from floodgauge.sources.files import Location
 from floodgauge.sources.versioned import VersionedTable, read_published
 from floodgauge.sources.workspace import SHARED_FOLDER_SETTING, shared_folder, stored
@@ -32,43 +32,98 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_table_removes_only_outdated_versions_of_its_own(spark, tmp_path):
+def stop_before_markers(patch):
+    write_text = Location.write_text
+
+    def write_or_stop(file, text):
+        if file.parent.name == "_commits":
+            raise InterruptedError
+        write_text(file, text)
+
+    patch.setattr(Location, "write_text", write_or_stop)
+
+
+def test_a_table_removes_only_outdated_files_of_its_own_run(spark, tmp_path):
+    (tmp_path / "values.txt").write_text("someone else's")
     VersionedTable(Location(spark, tmp_path)).replace(spark.range(0, 1), 0)
     table = VersionedTable(Location(spark, tmp_path))
     for version in (1, 2, 3):
-        table.replace(spark.range(version, version + 1), version)
-    assert table.versions() == [0, 2, 3]
+        table.replace(spark.range(version, version + 1), version, keep_previous=True)
+    assert table.versions() == [2, 3] and (tmp_path / "values.txt").exists()
     assert_same_rows(table.read(), [(3,)])
+    assert_same_rows(table.read(before=3), [(2,)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/_replaced/*.parquet"), [(0,)])
+
+
+def test_a_version_without_its_marker_is_ignored(spark, tmp_path):
+    table = VersionedTable(Location(spark, tmp_path / "odd [name]"))
+    for version in (0, 1):
+        table.append(spark.range(version, version + 1), version)
+    stopped = table.write_attempt(spark.range(100), 2)
+    # A half-copied file, made up for the test.
+    Path(str(table.folder), f"{stopped}-99999.parquet").write_text("PAR1")
+    assert_same_rows(read_published(spark, str(table.folder)), [(0,), (1,)])
+
+    VersionedTable(table.folder).append(spark.range(2, 3), 2)
+    for rows in (table.read(), spark.read.parquet(table.folder.as_pattern())):
+        assert_same_rows(rows, [(0,), (1,), (2,)])
 
 
-def test_a_new_blocklist_replaces_the_previous_one(spark, tmp_path):
-    output_dir = str(tmp_path / "blocklist")
-    for source in ("203.0.113.1", "203.0.113.2"):
+def test_a_new_blocklist_replaces_the_previous_one_for_any_reader(spark, tmp_path):
+    output_dir, sources = str(tmp_path / "blocklist"), ("203.0.113.1", "203.0.113.2")
+    for source in sources:
         records = [record(source_address=source)] * 10 + [record(source_address="too few")] * 9
         source_blocklist(spark, write_tables(tmp_path / source, records=records), output_dir)
-        assert_same_rows(read_published(spark, output_dir).select("source_address"), [(source,)])
+        for listed in (read_published(spark, output_dir), spark.read.parquet(output_dir)):
+            assert_same_rows(listed.select("source_address"), [(source,)])
 
+    captures = [line(source_address=source, attack=label) for source in sources for label in (1, 1, 0)]
+    tested = blocklist_backtest(spark, write_tables(tmp_path / "later", captures), output_dir)
+    assert_same_rows(tested, [("192.168.100.3", 4, 2, 2, 1, 1)])
 
-def test_merge_survives_a_stop_and_skips_merged_files(spark, awkward, tmp_path, monkeypatch):
-    lines, totals = read_capture_lines(spark, awkward), FlowTotals(Location(spark, tmp_path))
-    udp = lines.where(F.col("file_name") == "udp.csv")
-    assert totals.merge_file("udp.csv", udp)
-    after_one_file = totals.table.read().collect()
 
-    def stop(*_):
-        raise InterruptedError
+def test_merge_survives_a_stop_and_skips_merged_files(spark, awkward, tmp_path, monkeypatch):
+    totals = FlowTotals(Location(spark, tmp_path))
+    assert totals.merge(awkward, ["udp.csv"])
+    after_one_file, its_files = totals.read().collect(), set(tmp_path.glob("*.parquet"))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "move_to", stop)
+        stop_before_markers(patch)
         flow_totals_merge(spark, awkward, str(tmp_path))
-    assert list(Path(tmp_path).glob("_writing-*/*.parquet"))
+    assert set(tmp_path.glob("*.parquet")) > its_files
     assert totals.merged_files() == ["udp.csv"]
-    assert_same_rows(totals.table.read(), after_one_file)
+    assert_same_rows(totals.read(), after_one_file)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "read", pytest.fail)
+        assert FlowTotals(Location(spark, tmp_path)).merge(awkward)
+    assert_matches_sql(totals.read(), awkward, "flow_totals_merge")
+
+    compacted = flow_totals_merge(spark, awkward, str(tmp_path), compact=True)
+    assert_matches_sql(compacted, awkward, "flow_totals_merge")
+    assert not totals.merge(awkward, ["udp.csv"])
+    assert spark.read.parquet(str(tmp_path)).count() == compacted.count()
 
-    resumed = flow_totals_merge(spark, awkward, str(tmp_path))
-    assert_matches_sql(resumed, awkward, "flow_totals_merge")
-    assert not totals.merge_file("udp.csv", udp)
-    assert_matches_sql(read_published(spark, str(tmp_path)), awkward, "flow_totals_merge")
+
+def test_archive_in_the_input_folder_takes_each_named_file_once(spark, tmp_path, monkeypatch):
+    def publish(*names):
+        paths = ",".join(str(tmp_path / name) for name in names)
+        contents = capture_archive_publish(spark, paths, str(tmp_path / "archive"))
+        return contents.select("file_name", "records", "total_packets")
+
+    texts = {"a.csv": [line(packets=2**63 - 1), line()], "b.csv": [line()], "c.csv": [line()]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    assert_same_rows(publish("b.csv"), [("b.csv", 1, 6)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_markers(patch)
+        publish("a.csv", "b.csv")
+    assert read_published(spark, str(tmp_path / "archive")).count() == 1
+
+    assert_same_rows(publish("b.csv", "a.csv"), [("a.csv", 2, None), ("b.csv", 1, 6)])
+    archived = read_captures(spark, str(tmp_path / "archive")).select("file_name", "line_id")
+    assert_same_rows(archived, [("a.csv", 1), ("a.csv", 2), ("b.csv", 1)])
+    assert {file.name for file in tmp_path.iterdir()} == {"archive", *texts}
 
 
 def test_merge_does_not_open_a_text_file_again(spark, tmp_path):

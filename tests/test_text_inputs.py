@@ -48,7 +48,7 @@ def test_lines_are_numbered_in_order_across_splits_and_files(spark, text_dir):
 def test_a_query_without_line_ids_scans_and_splits_once(spark, text_dir):
     plan = plan_of(read_captures(spark, text_dir).groupBy("is_ddos").count())
     assert plan.count("FileScan text") == 1
-    assert plan.count("split(replace(") == 1
+    assert plan.count("split(") == 1
 
 
 def test_report_reads_captures_and_catalogue_as_text(spark, text_dir):
@@ -95,6 +95,31 @@ def test_sample_folder_holds_the_drawn_lines_and_stands_in_for_the_input(spark,
     assert leader.records == len(lines_in(tmp_path / "a flood+[1]-sampled"))
 
 
+def test_samples_beside_the_full_files_can_be_named(spark, tmp_path):
+    def names(argument):
+        return {row.file_name for row in read_capture_lines(spark, argument).collect()}
+
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join([line()] * 200))
+    (tmp_path / "ports.csv").write_text('80,"TCP","Web"')
+    drawn = ingest.capture_sample(spark, str(tmp_path), str(tmp_path)).count()
+    assert names(str(tmp_path)) == names(f"{tmp_path}/*.csv") == {"a.csv", "b.csv"}
+    assert names(f"{tmp_path}/a-sampled") == {"a-sampled"}
+    assert names(f"{tmp_path}/{{a,c}}.csv,{tmp_path}/b-sampled") == {"a.csv", "b-sampled"}
+    leader = min(traffic.attacked_services_report(spark, f"{tmp_path}/*-sampled").collect())
+    assert (leader.records, leader.description) == (drawn, "Web")
+    with pytest.raises(FileNotFoundError, match="c.csv"):
+        names(f"{tmp_path}/a.csv,{tmp_path}/c.csv")
+
+
+def test_every_file_gets_a_sample_folder_of_its_own(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("plain")
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"packed"))
+    (tmp_path / "empty.csv").write_text("")
+    ingest.capture_sample(spark, str(tmp_path), str(tmp_path / "out"), fraction=1.0)
+    assert sorted(map(lines_in, tmp_path.glob("out/*-sampled"))) == [[], ["packed"], ["plain"]]
+
+
 def test_sample_never_overwrites_an_earlier_one(spark, text_dir, tmp_path):
     (tmp_path / "udp-sampled").mkdir()
     with pytest.raises(FileExistsError):
