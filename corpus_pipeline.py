@@ -29,7 +29,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that the quality rules reject: null and empty ones too."""
+    """Remove bad lines, and the documents that the rules reject: null and empty ones too."""
     return _recounted(keep_clean(docs))
 
 
@@ -52,7 +52,7 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give `doc_id`, `ids` and `n_tokens` for each row. A null or empty text has only the end id."""
+    """Give `doc_id`, `ids` and `n_tokens` for each row. A null or empty text has just an end id."""
     return encode_pieces(docs).withColumn("n_tokens", F.size("ids").cast("long"))
 
 

@@ -153,4 +153,5 @@ def drop_contaminated(
     """The rows in which `find_contamination` finds nothing, unchanged."""
     name = unused_name()
     found = _overlaps(docs, benchmark, scheme)
-    return with_findings(docs, found, lambda it: record(**{name: it.isNull()})).where(name).drop(name)
+    marked = with_findings(docs, found, lambda it: record(**{name: it.isNull()}))
+    return marked.where(name).drop(name)

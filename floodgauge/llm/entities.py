@@ -28,7 +28,8 @@ _FORMS = {
     IPV6: (":[0-9A-Fa-f]*:", r"(?<![\w:])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?!\w|:\w)"),
     PHONE: (
         r"\+[0-9]|[0-9]{3}[ .-][0-9]{4}",
-        rf"(?<!\w)(?:(?:{_COUNTRY_CODE}\K)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}}"
+        rf"(?<!\w)(?:(?:{_COUNTRY_CODE}\K)?"
+        r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
         rf"|{_COUNTRY_CODE}\K(?:\([0-9]{{1,4}}\) ?)?[0-9](?:[ .-]?[0-9]){{5,11}})\b",
     ),
 }
@@ -98,7 +99,8 @@ def _name_mentions(text: str) -> Iterator[Mention]:
     kinds = {}
     for person in _PERSON.finditer(text):
         if given := (person["given"] or "").lower():
-            kinds.setdefault(given, GIVEN_NAME_KINDS.get(given) or TITLE_KINDS[person.captures("title")[0]])
+            kind = GIVEN_NAME_KINDS.get(given) or TITLE_KINDS[person.captures("title")[0]]
+            kinds.setdefault(given, kind)
         kinds.setdefault(person["surname"].lower(), SURNAME)
     for word in _NAME_WORD.finditer(text) if kinds else ():
         if kind := kinds.get(word[0].lower()):

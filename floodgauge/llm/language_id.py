@@ -44,7 +44,7 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Training:
-    """The model, its lexicon included, is fitted on at most `documents_per_language` whole texts."""
+    """The model and its lexicon are fitted on at most `documents_per_language` whole texts."""
 
     documents_per_language: int = 1000
     lexicon_words: int = 50_000
@@ -67,7 +67,8 @@ def _word_counts(batches: Batches) -> Batches:
         words = letter_words(batch["text"])
         languages = batch["lang"].take(np.repeat(np.arange(len(batch)), words.counts))
         uses = pa.table({"word": words.vocabulary.take(words.codes), "lang": languages})
-        yield from uses.group_by(["word", "lang"], False).aggregate([([], "count_all")]).to_batches()
+        counts = uses.group_by(["word", "lang"], use_threads=False).aggregate([([], "count_all")])
+        yield from counts.to_batches()
 
 
 def _untrained(sample: DataFrame, settings: Training) -> WordCrf:
@@ -85,10 +86,13 @@ def _untrained(sample: DataFrame, settings: Training) -> WordCrf:
         .limit(settings.lexicon_words)
         .toArrow()
     )
-    return WordCrf.untrained(languages, lexicon["word"].combine_chunks(), lexicon["class"].to_numpy())
+    words, classes = lexicon["word"].combine_chunks(), lexicon["class"].to_numpy()
+    return WordCrf.untrained(languages, words, classes)
 
 
-def _spliced_chains(shard: pa.Table, model: WordCrf, seed: int) -> Iterator[tuple[Words, np.ndarray]]:
+def _spliced_chains(
+    shard: pa.Table, model: WordCrf, seed: int
+) -> Iterator[tuple[Words, np.ndarray]]:
     """Cut all texts into snippets, shuffle them, and give a few chains with labels at a time."""
     random = np.random.default_rng(seed)
     shard = shard.sort_by([("draw", "ascending"), ("lang", "ascending")])

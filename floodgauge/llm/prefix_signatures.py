@@ -67,7 +67,7 @@ class ShingleSets:
 
 @dataclass(frozen=True)
 class PrefixScheme:
-    """Tokens in up to `class_limits[0]` sets go singly, up to the next limit in pairs, and so on."""
+    """Tokens in up to `class_limits[0]` sets go singly, up to the next limit in pairs, etc."""
 
     percent: int
     class_limits: Sequence[int]

@@ -23,8 +23,9 @@ MENU_SEPARATOR = r"\||\s[»›>·•/](?=\s)"
 
 # Labels of links and buttons, as whole lines.
 MENU_LABELS = (
-    "home", "menu", "search", "about us", "contact us", "log ?in", "sign (?:in|up)", "next(?: page)?",
-    "previous(?: page)?", "back to top", "read more", "skip to (?:main )?content", "share this",
+    "home", "menu", "search", "about us", "contact us", "log ?in", "sign (?:in|up)",
+    "next(?: page)?", "previous(?: page)?", "back to top", "read more",
+    "skip to (?:main )?content", "share this",
     "accueil", "lire la suite", "startseite", "weiterlesen", "inicio", "leer más",
 )
 # Wording of legal notices, consent banners and placeholders.
@@ -69,7 +70,8 @@ def _failed_rule(line: Column, chars: Column, rules: QualityRules) -> Column:
     is_notice = is_short & line.rlike(f"(?iu){'|'.join(BOILERPLATE_PHRASES)}")
     noise_limit = F.greatest(F.lit(100 * rules.tolerated_noise), chars * rules.most_noise_percent)
     is_cut_prose = (chars > rules.longest_fragment_chars) & line.rlike(SENTENCE_MARK)
-    is_prose = (is_cut_prose | line.rlike(SENTENCE_END)) & (100 * _count(line, NOISE) <= noise_limit)
+    is_punctuated = is_cut_prose | line.rlike(SENTENCE_END)
+    is_prose = is_punctuated & (100 * _count(line, NOISE) <= noise_limit)
     return (
         F.when(is_label | is_menu, "navigation")
         .when(is_notice, "boilerplate")
@@ -142,7 +144,7 @@ def _measures(text: Column, words: Column, lines: Column) -> Column:
 def _with_verdict(measures: Column, text: Column, rules: QualityRules) -> Column:
     n_words, chars = measures["n_words"], F.length(text).cast("long")
     is_repetitive = 100 * measures["n_repeat_words"] > rules.most_repeated_percent * n_words
-    lost = F.coalesce(F.try_divide(100 * (chars - F.length(measures["clean_text"])), chars), F.lit(0))
+    lost = 100 * (chars - F.length(measures["clean_text"])) / F.greatest(chars, F.lit(1))
     base_failed = (n_words < rules.least_words) | is_repetitive
     return let(
         measures.withField("lost_percent", lost).withField("base_failed", base_failed),
@@ -177,7 +179,7 @@ def _assessment(rules: QualityRules) -> Column:
 
 
 def keep_clean(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `assess_quality` keeps, with their own columns and bad lines cut from `text`."""
+    """The rows that `assess_quality` keeps, with their own columns and no bad line in `text`."""
     name = unused_name()
     assessed = with_fields(docs, record(**{name: _assessment(rules)}))
     kept = assessed.where(F.col(name)["kept"])

@@ -14,7 +14,8 @@ from floodgauge.llm.randomness import battery, inferred_encoding, rejections
 # For each known shape: its pattern, the group that is the secret, and the secret's least length.
 SHAPES = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         12,
     ),
@@ -38,7 +39,7 @@ def _running_totals(values: Column) -> Column:
 
     def widen(sums: Column, level: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - stride), own))
 
     return let(
         values, lambda it: F.aggregate(indices(F.ceil(F.log2(F.size(it))).cast("int")), it, widen)

@@ -53,7 +53,8 @@ class Permutation:
     def _decrypt(self, number: Column) -> Column:
         def backward(value: Column, step: Column) -> Column:
             left, right = _quotient(value, self._side), value % self._side
-            return F.pmod(right - self._scrambled(left, step), F.lit(self._side)) * self._side + left
+            restored = F.pmod(right - self._scrambled(left, step), F.lit(self._side))
+            return restored * self._side + left
 
         return F.aggregate(F.lit(list(reversed(range(FEISTEL_ROUNDS)))), number, backward)
 

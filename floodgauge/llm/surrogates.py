@@ -40,7 +40,8 @@ class _Draws:
         first = ord(symbol) - ord(symbol) % _BLOCK_SIZE
         block = map(chr, range(first, first + _BLOCK_SIZE))
         sort = unicodedata.category(symbol), script_name(symbol)
-        return self.pick([it for it in block if (unicodedata.category(it), script_name(it)) == sort])
+        alike = [it for it in block if (unicodedata.category(it), script_name(it)) == sort]
+        return self.pick(alike)
 
 
 def _name(kind: str, value: str, attempt: int, draws: _Draws) -> str:
@@ -49,7 +50,8 @@ def _name(kind: str, value: str, attempt: int, draws: _Draws) -> str:
         return "".join(map(draws.like, value + value[-1] * attempt))
     if attempt < _ATTEMPTS_WITH_LISTED_NAMES and kind in script.names:
         return draws.pick(script.names[kind].split())
-    syllables = (draws.pick(script.consonants) + draws.pick(script.vowels) for _ in range(max(attempt, 2)))
+    length = max(attempt, 2)
+    syllables = (draws.pick(script.consonants) + draws.pick(script.vowels) for _ in range(length))
     return "".join(syllables) + draws.pick(script.endings[kind].split())
 
 

@@ -56,10 +56,12 @@ def _stored_records(batches: Batches, segmented: bool) -> Iterator[dict]:
         for fields, block in warc_format.parsed(map(itemgetter(1), of_file)):
             origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
             if segmented == bool(origin and "warc-segment-number" in fields):
+                status = DAMAGED if block is None else OK
+                number_in = partial(warc_format.number_in, fields)
                 yield (
-                    {"record_id": origin, "block": block, "status": DAMAGED if block is None else OK}
+                    {"record_id": origin, "block": block, "status": status}
                     | {name: fields.get(field) for name, field in _TEXT_FIELDS.items()}
-                    | {name: warc_format.number_in(fields, it) for name, it in _NUMBER_FIELDS.items()}
+                    | {name: number_in(field) for name, field in _NUMBER_FIELDS.items()}
                 )
 
 
@@ -137,7 +139,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def capture_index(records: DataFrame) -> DataFrame:
-    """One row for each distinct response and revisit of `read_archives`, with its full payload's facts.
+    """One row for each distinct response and revisit of `read_archives`, on its full payload.
 
     Columns: `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to` (the page id
     of a revisit's response), `target_uri` and `status`.
@@ -153,7 +155,8 @@ def capture_index(records: DataFrame) -> DataFrame:
     revisits = captures.where(is_revisit).alias("own").join(
         responses.alias("original"), F.col("own.refers_to") == F.col("original.record_id"), "left"
     )
-    status = F.coalesce(F.nullif("own.status", F.lit(OK)), "original.status", F.lit(MISSING_ORIGINAL))
+    own_fault = F.nullif("own.status", F.lit(OK))
+    status = F.coalesce(own_fault, "original.status", F.lit(MISSING_ORIGINAL))
     resolved = revisits.select(
         "own.page_id",
         "original.payload_bytes",

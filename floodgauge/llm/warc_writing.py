@@ -21,7 +21,7 @@ _URI_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 
 @dataclass(frozen=True)
 class ArchiveLayout:
-    """Sizes above which blocks are segmented and payloads chunked, and from which copies revisit."""
+    """Sizes above which blocks are segmented and bodies chunked, and from which copies revisit."""
 
     segment_bytes: int = 32 * 1024
     chunk_bytes: int = 8 * 1024
@@ -109,7 +109,8 @@ def write_archives(
             packed = [_open_member(record, layout.compression_level) for record in records]
             yield pa.record_batch({"member": pa.array(packed, pa.binary())})
 
-    packed = _with_first_capture(pages, layout.least_revisit_bytes).mapInArrow(members, "member binary")
+    captures = _with_first_capture(pages, layout.least_revisit_bytes)
+    packed = captures.mapInArrow(members, "member binary")
     packed.select(F.col("member").cast("string")).write.text(folder, lineSep="\0")
     for file in Location(pages.sparkSession, folder).glob("part-*.txt"):
         if file.size():

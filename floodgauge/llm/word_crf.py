@@ -60,7 +60,8 @@ def forward_backward(
     for before, now in reversed(steps):
         backward = potentials[now] @ moves.T
         if count_pairs:
-            pairs += (forward[before] / ((forward[before] * backward) @ summing)).T @ potentials[now]
+            normalisers = (forward[before] * backward) @ summing
+            pairs += (forward[before] / normalisers).T @ potentials[now]
         backward /= backward @ summing
         potentials[before] *= backward
         forward[before] *= backward
@@ -133,7 +134,9 @@ class WordCrf:
         used, codes = np.unique(chains.codes, return_inverse=True)
         owners, slots = self.features(chains.vocabulary.take(used))
         scores = self._scores(owners, slots)[codes]
-        expected, pairs = forward_backward(scores, chains.bounds, self.transitions, count_pairs=True)
+        expected, pairs = forward_backward(
+            scores, chains.bounds, self.transitions, count_pairs=True
+        )
         errors = np.eye(len(self.languages))[labels] - expected
         by_word = [np.bincount(codes, column) for column in errors.T]
         by_slot = [np.bincount(slots, error[owners], FEATURE_SLOTS) for error in by_word]

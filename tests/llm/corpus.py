@@ -11,9 +11,9 @@ from floodgauge.sources.workspace import local_table
 
 # Names that the operators use for results or on the way there.
 CLASHING = (
-    "bucket", "count", "end", "first", "hits", "ids", "item", "kept", "key", "kind", "lot", "n_words",
-    "node", "odd.name", "overlaps", "position", "rank", "route", "row_hash", "run", "score", "secrets",
-    "shard", "size", "slot", "start", "value", "words",
+    "bucket", "count", "end", "first", "hits", "ids", "item", "kept", "key", "kind", "lot",
+    "n_words", "node", "odd.name", "overlaps", "position", "rank", "route", "row_hash", "run",
+    "score", "secrets", "shard", "size", "slot", "start", "value", "words",
 )
 
 
@@ -35,7 +35,7 @@ def odd_rows(long_words: int = 60_000) -> list[tuple]:
         (9003, " \t\r\n\x0b\x0c"),
         (9004, prose(long_words, "long")),
         (9005, "x" * long_words),
-        (9006, "no break  \x00 \x1c 😀 İß ▁"),
+        (9006, "no\u00a0break\u2028 \x00 \x1c 😀 İß ▁"),
         (9007, prose(60, "twice")),
         (9007, prose(60, "twice")),
         (9008, prose(60, "one")),

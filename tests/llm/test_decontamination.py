@@ -21,7 +21,8 @@ def tokens(text):
 
 def overlaps(words, item):
     """Whether at some alignment 13 of 16 consecutive words are equal."""
-    shifts = {at - place for at, word in enumerate(words) if word in item for place in range(len(item))}
+    known = [at for at, word in enumerate(words) if word in item]
+    shifts = {at - place for at in known for place in range(len(item))}
     for shift in shifts:
         equal = [0 <= at < len(words) and words[at] == it for at, it in enumerate(item, shift)]
         if any(sum(equal[at : at + 16]) >= 13 for at in range(len(item))):

@@ -47,7 +47,8 @@ def family(text, size, seed):
 def test_similar_sets_share_a_signature_that_reaches_their_overlap(shared, percent, draw):
     spare = shared * 100 // percent - shared
     own = draw.randint(0, spare)
-    tokens = [(draw.choice([2, 3, 3, 9, 9, 9]), draw.getrandbits(63)) for _ in range(shared + spare)]
+    frequencies = draw.choices([2, 3, 3, 9, 9, 9], k=shared + spare)
+    tokens = [(frequency, draw.getrandbits(63)) for frequency in frequencies]
     if draw.random() < 0.5:
         tokens.sort(reverse=True)
     scheme, reaching = PrefixScheme(percent, (2, 4)), []
@@ -97,8 +98,8 @@ def test_sets_of_only_frequent_tokens_at_another_threshold(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(80, "kept"), prose(80, "other")
-    rows = [(5, text), (3, text + " x"), (3, text + " x"), (None, text), (7, ""), (8, ""), (9, None)]
-    rows += [(None, other), (None, other + " y")]
+    rows = [(5, text), (3, text + " x"), (3, text + " x"), (None, text), (7, ""), (8, "")]
+    rows += [(9, None), (None, other), (None, other + " y")]
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

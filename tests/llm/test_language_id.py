@@ -45,7 +45,7 @@ def labellings(scores, transitions):
     """Every labelling of one chain, with its probability."""
     paths = list(product(range(len(transitions)), repeat=len(scores)))
     totals = [
-        sum(scores[at, label] for at, label in enumerate(path)) + sum(transitions[it] for it in pairwise(path))
+        sum(scores[it] for it in enumerate(path)) + sum(transitions[it] for it in pairwise(path))
         for path in paths
     ]
     return dict(zip(paths, np.exp(totals) / np.exp(totals).sum()))
@@ -86,7 +86,8 @@ def test_switches_are_found_and_shared_words_follow_their_neighbours(spark, mode
 
 
 def test_odd_rows(spark, model):
-    rows = [*odd_rows(), (1, "12 + 3 = 15 ́"), (2, f"{speech('aa', 20_000, 1)} {speech('cc', 30_000, 1)}")]
+    long_mixture = f"{speech('aa', 20_000, 1)} {speech('cc', 30_000, 1)}"
+    rows = [*odd_rows(), (1, "12 + 3 = 15 \N{COMBINING ACUTE ACCENT}"), (2, long_mixture)]
     found = identify_languages(with_clashes(documents(spark, rows)), model).collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     for row, (_, text) in zip(found, rows):

@@ -48,14 +48,16 @@ def replaced(text, key=b"key"):
 def test_surrogates_are_valid_for_their_type():
     assert luhn_remainder(replaced("4111111111111112")) == 0
     assert iban_remainder(replaced("GB82WEST12345698765432")) == 1
-    assert [ipaddress.ip_address(replaced(it)).version for it in ("192.0.2.1", "2001:db8::1")] == [4, 6]
+    for address, version in {"192.0.2.1": 4, "2001:db8::1": 6}.items():
+        assert ipaddress.ip_address(replaced(address)).version == version
     assert replaced("192.0.2.1") == replaced("192.0.2.1") != replaced("192.0.2.1", b"other key")
 
 
 def test_names_keep_gender_and_script():
     for name, kind in GIVEN_NAME_KINDS.items():
         surrogate = replaced(f"{name.title()} Example").split()[0].lower()
-        assert (GIVEN_NAME_KINDS[surrogate], script_name(surrogate[0])) == (kind, script_name(name[0]))
+        assert GIVEN_NAME_KINDS[surrogate] == kind
+        assert script_name(surrogate[0]) == script_name(name[0])
     for title, kind in {"Frau": FEMALE_NAME, "Mr.": MALE_NAME}.items():
         assert GIVEN_NAME_KINDS[replaced(f"{title} Zuzu Example").split()[1].lower()] == kind
 
@@ -66,7 +68,8 @@ def rewritten(strained):
         *FORMS,
         *HARMLESS,
         "😀 John Exampleton met Mrs Exampleton. EXAMPLETON thanked John.",
-        "+1 (202) 555-0143 = 202-555-0143; 4111-1111-1111-1111 = 4111111111111111; A@B.ORG = a@b.org",
+        "+1 (202) 555-0143 = 202-555-0143; 4111-1111-1111-1111 = 4111111111111111; "
+        "A@B.ORG = a@b.org",
         f"{prose(60_000, 'long')} 203.0.113.7",
     ]
     rows = [*enumerate(texts), *odd_rows(), *[(None, "at 203.0.113.7")] * 60]
@@ -107,7 +110,8 @@ def test_mentions_of_one_entity_agree_within_and_across_documents(rewritten):
 def test_collisions_are_resolved_when_a_format_is_crowded(spark):
     entities = [("phone", str(number)) for number in range(200, 280)]
     entities += [(FEMALE_NAME, f"name{number}") for number in range(60)] + [(FEMALE_NAME, "mary")]
-    table = surrogate_table(local_table(spark, entities, "kind string, value string"), "key").collect()
+    crowd = local_table(spark, entities, "kind string, value string")
+    table = surrogate_table(crowd, "key").collect()
     assert in_any_order(row[:2] for row in table) == in_any_order(entities)
     assert len({row.surrogate for row in table} - {value for _, value in entities}) == len(entities)
 
@@ -120,7 +124,8 @@ def test_recorded_documents(spark, recorded):
     private = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+(?:\.\d+){3}")
     session = spark.newSession()
     session.conf.set(KEY_SETTING, "key")
-    texts, pairs = dict(queries.read_table(spark, recorded).select("doc_id", "text").collect()), set()
+    texts = dict(queries.read_table(spark, recorded).select("doc_id", "text").collect())
+    pairs = set()
     for doc_id, text, _ in queries.surrogate_texts(session, recorded).collect():
         assert private.sub("", text) == private.sub("", texts[doc_id])
         pairs.update(zip(private.findall(texts.pop(doc_id)), private.findall(text), strict=True))

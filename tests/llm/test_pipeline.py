@@ -43,15 +43,17 @@ def test_every_stage_takes_effect(session, folder):
     assert all(row.n_tokens == len(row.ids) for row in found)
     assert sorted(texts) == [1, 2, 6]
     assert (texts[1], texts[2]) == (TEXTS[1], TEXTS[2].partition("\n")[2])
-    assert texts[6].startswith(prose(100, "private")) and "@" in texts[6] and ADDRESS not in texts[6]
+    assert texts[6].startswith(prose(100, "private"))
+    assert "@" in texts[6] and ADDRESS not in texts[6]
 
 
 def test_every_stage_takes_odd_rows_and_an_empty_table(session, folder):
     rows = [(doc_id, text and f"{text}.") for doc_id, text in odd_rows()]
-    odd = with_clashes(documents(session, rows)).withColumn("n_chars", F.length("text").cast("long"))
+    odd = with_clashes(documents(session, rows)).withColumn("n_chars", F.lit(None).cast("long"))
     odd = odd.withColumn("lang", F.lit(None).cast("string"))
     stages = dict(corpus_pipeline.STAGES)
-    expected = dict.fromkeys(stages, len(rows)) | {"quality_rules": 8, "jaccard_join": len(rows) - 1}
+    expected = dict.fromkeys(stages, len(rows))
+    expected |= {"quality_rules": 8, "jaccard_join": len(rows) - 1}
 
     def check(case):
         name, is_empty = case

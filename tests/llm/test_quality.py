@@ -8,7 +8,7 @@ from floodgauge.llm.quality import LINE_RULES, assess_quality, keep_clean
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, with_clashes, words_of
 from tests.support.plans import plan_of
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 LINES = {
     "A plain sentence.": None,
     "“Is it quoted?”  \r": None,
@@ -33,7 +33,8 @@ def brute_force(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = len({at + step for at, it in enumerate(windows) if counts[it] > 1 for step in range(3)})
+    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+    repeated = len({start + step for start in starts for step in range(3)})
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     copies = len(lines) - len(set(lines))
@@ -42,7 +43,7 @@ def brute_force(doc_id, text):
 
 def test_base_measures_on_borders_and_odd_rows(spark):
     half = prose(15, "half")
-    texts = [prose(49, 1), prose(50, 1), f"{half} {prose(30, 2)} {half}", f"{half} {prose(29, 2)} {half}"]
+    texts = [prose(49, 1), prose(50, 1), *(f"{half} {prose(n, 2)} {half}" for n in (29, 30))]
     texts += ["a a a", "a a a a", "x\n \nx\n \nx\r\n x\n", "<#*$%&|>", "loop " * 50_000]
     rows = [*enumerate(texts), *odd_rows()]
     assessed = assess_quality(with_clashes(documents(spark, rows)))
@@ -55,7 +56,8 @@ def test_base_measures_on_borders_and_odd_rows(spark):
 def test_each_line_fails_the_rule_that_it_should(spark):
     found = assess_quality(documents(spark, enumerate(LINES))).collect()
     failed = {
-        row.text: next((rule for rule in LINE_RULES if row[f"n_{rule}_lines"]), None) for row in found
+        row.text: next((rule for rule in LINE_RULES if row[f"n_{rule}_lines"]), None)
+        for row in found
     }
     assert failed == LINES
 
@@ -82,6 +84,7 @@ def test_recorded_documents(spark, recorded):
     actual = [[row[name] for name in BASE] for row in found]
     assert in_any_order(actual) == in_any_order(brute_force(*row) for row in rows)
 
-    labels = dict(queries.read_table(spark, recorded, "labels").select("doc_id", "quality").collect())
+    labelled = queries.read_table(spark, recorded, "labels")
+    labels = dict(labelled.select("doc_id", "quality").collect())
     judged = [row for row in found if row.doc_id in labels and not row.base_failed]
     assert sum(row.kept == bool(labels[row.doc_id]) for row in judged) >= 0.97 * len(judged)

@@ -17,8 +17,12 @@ from floodgauge.llm.secret_scan import find_secrets
 from tests.llm.corpus import documents, odd_rows, with_clashes
 from tests.support.plans import plan_of
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+KEYWORD = r"(?ai)(password|passwd|secret|token|api_?key)"
+SHAPES = {
+    "assign": (rf"""{KEYWORD}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
 ORDERLY = (
     "AbstractSingletonProxyFactoryBeanDefinition",
     "getElementsByClassNameOrReturnEmptyList",
@@ -92,7 +96,7 @@ def test_false_discovery_control_steps_up_and_favours_heavy_weights(spark):
         ([0.02, 0.5, 0.001, 0.04], [1, 1, 1, 1], [True, False, True, False]),
         ([0.04, 0.04], [90, 10], [True, False]),
     ]
-    columns = [rejections(F.lit(p_values), F.lit(weights), 0.0501) for p_values, weights, _ in cases]
+    columns = [rejections(F.lit(values), F.lit(weights), 0.0501) for values, weights, _ in cases]
     assert list(spark.range(1).select(columns).first()) == [expected for *_, expected in cases]
 
 

@@ -15,13 +15,14 @@ from tests.llm.corpus import documents, in_any_order, odd_rows, with_clashes
 
 @pytest.fixture(scope="module")
 def library():
-    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    return SentencePieceProcessor(model_file=path)
 
 
 def test_white_space_rare_characters_and_odd_rows_over_many_lots(strained, library):
     draw = random.Random(1)
     parts = [" ", "  ", " " * 17, "▁", "\n", "\r", "\r\n", "\t", ";", "{", "the", "ing", "12"]
-    parts += ["é", "é", "ﬁ", " ", "﻿", "�", "\x00", "漢字", "🫎", "<s>", "<0x0A>"]
+    parts += ["é", "e\u0301", "ﬁ", "\u00a0", "\ufeff", "\ufffd", "\x00", "漢字", "🫎", "<s>", "<0x0A>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(600)]
     rows = [*enumerate(texts), *odd_rows()]
     encoded = encode_pieces(with_clashes(documents(strained, rows)), lot_bytes=2000)

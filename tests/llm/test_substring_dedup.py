@@ -13,7 +13,10 @@ from tests.llm.corpus import documents, in_any_order, odd_rows, prose, with_clas
 def brute_force(rows, width):
     """Each row's id, number of words, and the words that stay."""
     split = [(doc_id, words_of(text)) for doc_id, text in rows]
-    windows = [[" ".join(it[at : at + width]) for at in range(len(it) - width + 1)] for _, it in split]
+    windows = [
+        [" ".join(words[at : at + width]) for at in range(len(words) - width + 1)]
+        for _, words in split
+    ]
     counts = Counter(window for own in windows for window in own)
     for (doc_id, words), own in zip(split, windows):
         gone = {at + step for at, it in enumerate(own) if counts[it] > 1 for step in range(width)}
@@ -34,7 +37,8 @@ def test_passages_at_every_offset_from_the_grid_and_odd_rows(strained):
         for offset in range(19):
             passage = prose(length, (length, offset))
             for lead in (offset, 7):
-                rows.append((len(rows), f"{prose(lead, len(rows))} {passage} {prose(3, -len(rows))}"))
+                text = f"{prose(lead, len(rows))} {passage} {prose(3, -len(rows))}"
+                rows.append((len(rows), text))
     common = prose(40, "common")
     rows += [(1000 + number, f"{prose(number % 23, number / 7)} {common}") for number in range(150)]
     rows += [(2000, "echo " * 36), (2001, "lone " * 35), (2002, f"{prose(35, 'own')} and " * 2)]

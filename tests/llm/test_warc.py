@@ -30,7 +30,8 @@ def facts(html):
 
 def raw_record(block, **fields):
     lines = [f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items()]
-    head = f"WARC/1.0\r\n{''.join(lines)}Content-Type: application/http\r\nContent-Length: {len(block)}"
+    lines += ["Content-Type: application/http\r\n", f"Content-Length: {len(block)}"]
+    head = f"WARC/1.0\r\n{''.join(lines)}"
     return b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), block)
 
 
@@ -39,13 +40,14 @@ def raw_segments(name, block, total=None):
     yield raw_record(parts[0], Type="response", Record_ID=name, Segment_Number=1)
     for number, part in enumerate(parts[1:], 2):
         last = {"Segment_Total_Length": total or len(block)} if number == len(parts) else {}
-        yield raw_record(part, Type="continuation", Segment_Origin_ID=name, Segment_Number=number, **last)
+        place = {"Segment_Origin_ID": name, "Segment_Number": number}
+        yield raw_record(part, Type="continuation", **place, **last)
 
 
 @pytest.mark.parametrize(
     ("body", "payload"),
     [
-        (b"3\r\nabc\r\nA;note=1\r\n0\r\n\r\n56789\r\n0\r\nTrailer: x\r\n\r\n", b"abc0\r\n\r\n56789"),
+        (b"3\r\nabc\r\nA;note=1\r\n0\r\n\r\n56789\r\n0\r\nX: y\r\n\r\n", b"abc0\r\n\r\n56789"),
         (b"2\nab\n0\n\n", b"ab"),
         (b"0\r\n\r\n", b""),
         (b"3\r\nabc\r\n", None),
@@ -59,7 +61,8 @@ def test_chunked_framing(body, payload):
 
 
 def test_round_trip_with_revisits_and_odd_rows(strained, tmp_path):
-    texts = {1: "é😀" * 200, 2: NESTED, 3: None, 4: prose(20_000, "long"), 5: "copy", 2**63 - 1: "\0\n"}
+    texts = {1: "é😀" * 200, 2: NESTED, 3: None, 4: prose(20_000, "long"), 5: "copy"}
+    texts[2**63 - 1] = "\0\n"
     rows = [(page_id, f"https://example.org/{page_id}", html) for page_id, html in texts.items()]
     rows += [rows[0], (None, None, "nameless"), (None, "a\r\nWARC-Type: x", "copy"), (6, "", "")]
     rows += [(page_id, None, "copy") for page_id in range(100, 150)]
@@ -71,7 +74,7 @@ def test_round_trip_with_revisits_and_odd_rows(strained, tmp_path):
     assert dict(stored) == {page_id: (html or "").encode() for page_id, html in texts.items()}
 
     expected = [(page_id, *facts(html), "response", None, "ok") for page_id, html in texts.items()]
-    expected += [(page_id, *facts("copy"), "revisit", 5, "ok") for page_id in [None, *range(100, 150)]]
+    expected += [(it, *facts("copy"), "revisit", 5, "ok") for it in [None, *range(100, 150)]]
     expected += [(6, *facts(""), "revisit", 3, "ok")]
     assert in_any_order(capture_index(records).drop("target_uri")) == in_any_order(expected)
 
@@ -92,7 +95,7 @@ def test_each_record_is_a_gzip_member_and_small_copies_may_stay_responses(spark,
 def test_segments_in_any_file_and_order_are_joined_and_faults_are_named(spark, tmp_path):
     block = CHUNKED + b"4\r\nsome\r\n5\r\n text\r\n0\r\n\r\n"
     whole, gap, headless, endless, forked = (
-        list(raw_segments(name, block)) for name in ("whole", "gap", "headless", "endless", "forked")
+        list(raw_segments(it, block)) for it in ("whole", "gap", "headless", "endless", "forked")
     )
     records = [*whole, whole[3], *gap[:4], *gap[5:], *headless[1:], *endless[:-1], *forked]
     records += [
@@ -132,7 +135,9 @@ def test_recorded_pages(spark, recorded):
     rows = queries.read_table(spark, recorded, "pages").orderBy("page_id").collect()
     first = {row.html: row.page_id for row in reversed(rows)}
     expected = [
-        (page_id, *facts(html), *(("response", None) if first[html] == page_id else ("revisit", first[html])))
+        (page_id, *facts(html), "response", None)
+        if first[html] == page_id
+        else (page_id, *facts(html), "revisit", first[html])
         for page_id, _, html in rows
     ]
     found = queries.archive_round_trip(spark, recorded).collect()

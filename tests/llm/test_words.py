@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from floodgauge.llm.words import Words, text_batches
 from tests.llm.corpus import words_of
 
-texts = st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x85 abé😀", max_size=30), max_size=6)
+texts = st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x85\u00a0abé😀", max_size=30), max_size=6)
 
 
 @settings(deadline=None)
@@ -16,7 +16,8 @@ texts = st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x85 abé😀", max_si
 def test_words_are_split_at_ascii_white_space_only(some):
     words = Words.of(pa.array(some, pa.string()))
     spelled = words.vocabulary.take(words.codes).to_pylist()
-    assert [spelled[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == list(map(words_of, some))
+    per_text = [spelled[start:end] for start, end in zip(words.bounds, words.bounds[1:])]
+    assert per_text == list(map(words_of, some))
 
 
 @settings(deadline=None)
