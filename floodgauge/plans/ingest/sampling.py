@@ -35,7 +35,7 @@ def draw_lines(lines: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def sample_names(file_names: Sequence[str]) -> list[str]:
-    """`name-sampled` for `name.csv`. Files that would share that get a checksum of their own name."""
+    """`name-sampled` for `name.csv`. Files that would share that get their name's checksum too."""
     # A name from the data must neither leave the folder nor make a folder that Spark hides.
     safe = (re.sub("[/:]", "_", name) for name in file_names)
     stems = [re.sub(r"^[._]+|\.csv(\.gz|\.bz2)?$", "", name) for name in safe]

@@ -65,7 +65,8 @@ class Location:
     def names(self, pattern: str) -> list[str]:
         """The names of this folder's entries that match the pattern, in order."""
         wanted = _hadoop_class(self.spark, "Path")(f"{self.as_pattern()}/{pattern}")
-        return sorted(status.getPath().getName() for status in self._system.globStatus(wanted) or [])
+        found = self._system.globStatus(wanted) or []
+        return sorted(status.getPath().getName() for status in found)
 
     def glob(self, pattern: str) -> list["Location"]:
         return [self / name for name in self.names(pattern)]

@@ -41,7 +41,7 @@ def require_replaceable(folder: Location, name: str) -> None:
 
 
 def write_summary(lines: DataFrame, folder: Location, name: str) -> None:
-    """Write a summary of a few lines, quoting values with spaces. `_replaced` keeps the last one."""
+    """Write a few lines as a summary, quoting values with spaces. `_replaced` keeps the old one."""
     require_replaceable(folder, name)
     target, token = summary_file(folder, name), uuid.uuid4().hex
     columns, staging = StructType.fromDDL(SUMMARY_SCHEMAS[name]).names, folder / f"_writing-{token}"

@@ -108,7 +108,7 @@ class VersionedTable:
         self._retire_all_but({*previous, *self._current()})
 
     def add_inputs(self, names: Iterable[str], rows_of: Callable[[list[str]], DataFrame]) -> bool:
-        """Append the rows of those inputs that the table doesn't have yet; False if there is none."""
+        """Append the rows of those inputs that the table lacks; False if it has them all."""
         new = sorted(set(names).difference(self.inputs()))
         if new:
             self.append(rows_of(new), self.next_version(), {"inputs": new})
@@ -134,7 +134,8 @@ class VersionedTable:
             rows.write.format("noop").mode("append").save()
             return
         counted = Observation()
-        attempt = self.write_attempt(rows.observe(counted, F.count("*").alias("rows")), version, kind)
+        observed = rows.observe(counted, F.count("*").alias("rows"))
+        attempt = self.write_attempt(observed, version, kind)
         if is_recovering:
             self._retire_all_but({attempt, *self._commits()})
         if kind == _WHOLE or notes or counted.get["rows"]:

@@ -17,7 +17,7 @@ from floodgauge.streaming.runtime import LiveRun, Source
 BLOCK_SECONDS = 300
 LEAST_FLAGGED_VERDICTS = 10
 
-_COUNTS_SCHEMA = "source_address string, second bigint, flagged bigint, verdicts bigint, listed bigint"
+_COUNTS_SCHEMA = "source_address string, second long, flagged long, verdicts long, listed long"
 
 
 def with_listing(verdicts: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def with_listing(verdicts: DataFrame, earlier: DataFrame) -> DataFrame:
     second, in_order = F.col("second"), Window.partitionBy("source_address").orderBy("second")
     recent = in_order.rangeBetween(1 - BLOCK_SECONDS, 0)
     flagged, judged = F.sum("flagged").over(recent), F.sum("verdicts").over(recent)
-    is_suspect = (F.col("flagged") > 0) & (flagged >= LEAST_FLAGGED_VERDICTS) & (2 * flagged > judged)
+    is_mostly_flagged = (flagged >= LEAST_FLAGGED_VERDICTS) & (2 * flagged > judged)
+    is_suspect = (F.col("flagged") > 0) & is_mostly_flagged
 
     qualifies = F.col("qualifies")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -66,11 +67,11 @@ def live_source_blocklist(
     """Keep a list of the sources to block now, and return all entries that it ever had.
 
     A source is blocked for five minutes whenever it gets a flagged verdict, if in the last five
-    minutes at least ten of its verdicts, and more than half, were flagged. The list is in the output
-    folder, by default `blocklist` in the checkpoint folder.
+    minutes at least ten of its verdicts, and more than half, were flagged. The list is in the
+    output folder, by default `blocklist` in the checkpoint folder.
     """
     run = LiveRun.open(spark, "live_source_blocklist", source, checkpoint_dir, in_order=True)
-    published = VersionedTable(Location(spark, output_dir)) if output_dir else run.table("blocklist")
+    published = VersionedTable(Location(spark, output_dir or run.folder / "blocklist"))
     recent, expired = run.table("recent_counts"), run.table("expired")
 
     def update(verdicts: DataFrame, newest: int, batch_id: int) -> None:

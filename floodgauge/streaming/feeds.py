@@ -61,7 +61,7 @@ class Feed(ABC):
 
 
 class StoredLog(Feed):
-    """The Parquet files of a relay's log that the checkpoint hasn't seen, in no particular order."""
+    """The Parquet files of a relay's log that the checkpoint hasn't seen, in no special order."""
 
     is_ordered = False
 

@@ -43,7 +43,8 @@ def _merged(seconds: DataFrame) -> DataFrame:
     carried = seconds.where(is_carried).dropDuplicates(list(FLOW_KEY))
     first_open = F.max("closed_second").over(Window.partitionBy(*FLOW_KEY)) + 1
     rows = seconds.where(~is_carried & F.isnotnull("protocol")).unionByName(carried)
-    return _per_second(rows.withColumn("second", F.when(~is_carried, F.greatest("second", first_open))))
+    second = F.when(~is_carried, F.greatest("second", first_open))
+    return _per_second(rows.withColumn("second", second))
 
 
 def score_seconds(seconds: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from floodgauge.sources.versioned import VersionedTable
 
 
 class Memory:
-    """Rows of the given `layout`, one for each key. `saved` holds only the last two batches' rows."""
+    """Rows of the given `layout`, one for each key. `saved` holds only those of two batches."""
 
     def __init__(self, saved: VersionedTable, key: Sequence[str], layout: StructType):
         self._saved = saved
@@ -46,6 +46,6 @@ class Memory:
         return new.unionByName(remembered, allowMissingColumns=True)
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Remember these rows from the next batch on. A batch without new rows must save nothing."""
+        """Remember these rows from the next batch on. A batch without new rows must not save."""
         saved = rows.select(*self._layout.names, F.lit(batch_id).cast("long").alias("saved_in"))
         self._saved.replace(saved, batch_id, keep_previous=True)

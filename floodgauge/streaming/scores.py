@@ -52,7 +52,8 @@ def score_both_ways(state: DataFrame, detector: Detector = FIXED_DETECTOR) -> Da
     """
     last_values = {f"last_{name}": F.col(name) for name in LINE_VALUES}
     active = with_live_score(state, detector, "active_").withColumns(last_values)
-    both = with_live_score(active.withColumns(dict.fromkeys(LINE_VALUES, F.lit(0))), detector, "idle_")
+    idle = active.withColumns(dict.fromkeys(LINE_VALUES, F.lit(0)))
+    both = with_live_score(idle, detector, "idle_")
     verdicts = [f"{mode}_{name}" for mode in ("active", "idle") for name in _VERDICT]
     last_second = floor_time(F.col("received_at"), 1).alias("last_second")
     return with_bigint_totals(both.select(*FLOW_KEY, *TOTALS, last_second, *last_values, *verdicts))
@@ -89,7 +90,8 @@ class Watchlist:
         is_news = bool(flows) or self._any_active
 
         before = self._newest_second
-        self._newest_second = max(filter(None, [before, *(it.last_second for it in rows)]), default=None)
+        seconds = filter(None, [before, *(row.last_second for row in rows)])
+        self._newest_second = max(seconds, default=None)
         stays_active = self._any_active and self._newest_second == before
         self._any_active = stays_active or any(map(self._is_active, flows.values()))
         rivals = sorted((self._shown | flows).values(), key=self._verdict, reverse=True)

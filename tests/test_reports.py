@@ -120,7 +120,8 @@ def test_dashboard_files_are_space_separated_and_can_be_refreshed(spark, small,
 def test_summary_files_of_others_are_read_and_never_replaced(spark, small, tmp_path):
     files = {
         "traffic.csv": 'type count\r\nDDoS 1\r\n"Legit" "2"\r\nDDoS 5\r\n',
-        "services.csv": 'service count description\n"80 - tcp" 1 Web\n"80 - tcp" 2 web\n"" 1 "à ""b"""',
+        "services.csv": 'service count description\n"80 - tcp" 1 Web\n"80 - tcp" 2 web\n'
+        '"" 1 "à ""b"""',
         "ips.csv": "ip total ddos\n",
         "gaussians.csv": "type mean stddev\nrate 1.5 2",
     }

@@ -97,7 +97,8 @@ def test_lines_logged_during_a_stop_count_as_in_a_fresh_run(resumed, job):
 def overflowed(request, spark, tmp_path_factory):
     live = [(1, at(0), line(bytes=2**63 - 1)), (2, at(0), line())]
     folder = write_tables(tmp_path_factory.mktemp("overflow"), live=live)
-    return side_by_side(lambda job: getattr(streaming, job)(spark, folder).first(), selected(request, "job"))
+    jobs = selected(request, "job")
+    return side_by_side(lambda job: getattr(streaming, job)(spark, folder).first(), jobs)
 
 
 @pytest.mark.parametrize("job", WITH_TOTALS)
@@ -112,7 +113,8 @@ def without_files(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no files")
     for table in (RELAY_LOG, "capture_lines.parquet"):
         (folder / table).mkdir()
-    return side_by_side(lambda job: getattr(streaming, job)(spark, str(folder)).collect(), selected(request, "job"))
+    jobs = selected(request, "job")
+    return side_by_side(lambda job: getattr(streaming, job)(spark, str(folder)).collect(), jobs)
 
 
 @pytest.mark.parametrize("job", [*RESUMED, "live_feed_health", "live_source_blocklist"])
@@ -168,7 +170,12 @@ def test_blocks_touch_expire_and_recur_and_the_list_has_only_active_ones(spark,
     ]
     for part, (rows, active) in enumerate(deliveries):
         write_table(tmp_path, "live_lines", rows, prefix=f"{part}-")
-        entries = streaming.live_source_blocklist(spark, *[str(tmp_path)] * 2, str(tmp_path / "list"))
+        folder = str(tmp_path)
+        entries = streaming.live_source_blocklist(spark, folder, folder, f"{folder}/list")
         assert set(pq.read_table(tmp_path / "list")["source_address"].to_pylist()) == active
-    expected = [("a", at(0), at(600), False), ("b", at(0), at(300), False), ("b", at(301), at(601), True)]
+    expected = [
+        ("a", at(0), at(600), False),
+        ("b", at(0), at(300), False),
+        ("b", at(301), at(601), True),
+    ]
     assert_same_rows(entries, expected)

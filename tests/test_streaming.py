@@ -1,5 +1,6 @@
 """The live jobs over many batches and across crashes. All lines are made up."""
 
+import math
 import os
 import threading
 from collections import Counter
@@ -61,7 +62,8 @@ def crash_once_per_job(patch: pytest.MonkeyPatch) -> None:
 def in_slices(input_dir: str, table: str, order: list[str], count: int) -> list[list[dict]]:
     rows = pq.read_table(f"{input_dir}/{table}.parquet").to_pylist()
     rows.sort(key=lambda row: [row[name] for name in order])
-    return [rows[len(rows) * part // count : len(rows) * (part + 1) // count] for part in range(count)]
+    size = math.ceil(len(rows) / count)
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
 @pytest.fixture(scope="module")

@@ -77,7 +77,7 @@ def test_a_new_blocklist_replaces_the_previous_one_for_any_reader(spark, tmp_pat
         for listed in (read_published(spark, output_dir), spark.read.parquet(output_dir)):
             assert_same_rows(listed.select("source_address"), [(source,)])
 
-    captures = [line(source_address=source, attack=label) for source in sources for label in (1, 1, 0)]
+    captures = [line(source_address=it, attack=label) for it in sources for label in (1, 1, 0)]
     tested = blocklist_backtest(spark, write_tables(tmp_path / "later", captures), output_dir)
     assert_same_rows(tested, [("192.168.100.3", 4, 2, 2, 1, 1)])
 

@@ -62,7 +62,8 @@ EXAMPLES = {
     "traffic_surges": Example(
         starting(0) * 60 + starting(1800) * 10 + starting(1860) * 10 + starting(9000) * 9,
         "minute_start baseline is_surge",
-        [(at(0), 0.0, True), (at(1800), 2.0, False), (at(1860), 1 / 3, True), (at(9000), 0.0, False)],
+        [(at(0), 0.0, True), (at(1800), 2.0, False), (at(1860), 1 / 3, True)]
+        + [(at(9000), 0.0, False)],
     ),
     "traffic_rollup": Example(
         starting(0, 3599) + starting(3600, attack=0) + starting(3600, protocol="udp"),
@@ -167,7 +168,7 @@ EXAMPLES = {
     ),
     # Only the rate has a spread: mean 2 for attacks and 4 otherwise, both with deviation 1.
     "gaussian_bayes_detector": Example(
-        [{"rate": rate, "attack": label} for rate, label in [(1.0, 1), (3.0, 1), (3.0, 0), (5.0, 0)]],
+        [{"rate": 1.0}, {"rate": 3.0}, {"rate": 3.0, "attack": 0}, {"rate": 5.0, "attack": 0}],
         "record_id log_odds flagged",
         [(1, 4.0, True), (2, 0.0, False), (3, 0.0, False), (4, -4.0, False)],
     ),
@@ -243,7 +244,9 @@ EXAMPLES = {
         list(enumerate("abcdg", 1)),
     ),
     "attacked_hosts_chart": Example(
-        [{"bytes": 512}, {"bytes": 1536, "attack": 0}], "measure kb", [("DDoS", 0.5), ("Total", 2.0)]
+        [{"bytes": 512}, {"bytes": 1536, "attack": 0}],
+        "measure kb",
+        [("DDoS", 0.5), ("Total", 2.0)],
     ),
     "attacked_services_ranking": Example(
         SERVICES,
@@ -289,7 +292,9 @@ EXAMPLES = {
         "destination_port fixed_score fitted_score",
         [(80, 0.25, 0.0), (22, 0.0, 0.25)],
     ),
-    "live_socket_monitor": Example([FAR, ELSEWHERE], "score flagged", [(0.25, False), (0.0, False)]),
+    "live_socket_monitor": Example(
+        [FAR, ELSEWHERE], "score flagged", [(0.25, False), (0.0, False)]
+    ),
 }
 
 
@@ -318,13 +323,15 @@ def test_weights_fall_from_one_at_the_mean_to_zero_at_three_deviations(spark):
     profiles = [FIXED_DETECTOR.profiles[feature] for feature in FEATURES]
     rows = [(80, "other", *(mean + z * stddev for mean, stddev in profiles)) for z in weights]
     features = ", ".join(f"{feature} double" for feature in FEATURES)
-    table = local_table(spark, rows, f"destination_port bigint, destination_address string, {features}")
+    schema = f"destination_port bigint, destination_address string, {features}"
+    table = local_table(spark, rows, schema)
     found = table.select(*named(FIXED_DETECTOR.weights()), FIXED_DETECTOR.score()).collect()
     for row, weight in zip(found, weights.values(), strict=True):
         assert tuple(row) == pytest.approx((1, 0, *[weight] * 6, (1 + 6 * weight) / 8))
 
 
 def test_measures_of_a_matrix_with_tens_of_millions_of_records(spark):
-    matrix = local_table(spark, [(38_288_961, 0, 241_943, 1259)], "tp long, fp long, fn long, tn long")
+    cells = (38_288_961, 0, 241_943, 1259)
+    matrix = local_table(spark, [cells], "tp long, fp long, fn long, tn long")
     measures = matrix.select(*named(quality_measures())).first()
     assert tuple(measures) == pytest.approx((1.0, 0.99372, 1.0, 0.99685), abs=5e-6)
