@@ -1,5 +1,6 @@
 """Plan-building helpers that the corpus operators share."""
 
+import threading
 import uuid
 from collections.abc import Callable
 
@@ -12,6 +13,7 @@ from floodgauge.sources.workspace import stored
 ROW_KEY = ["row_hash", "route"]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,12 +60,21 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and free the shuffle files that it took to make them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    with _CHANGING_SETTINGS:
+        was_unset = settings.get(_RELEASE_SHUFFLES, None) is None
+        if was_unset:
+            settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return stored(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        if was_unset:
+            settings.unset(_RELEASE_SHUFFLES)
+
+
+def repeatable(rows: DataFrame) -> DataFrame:
+    """The rows in an order that a task sees again if it is retried, which no shuffle promises."""
+    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return staged(rows) if is_shuffled else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ def repeated_keys(
     """One row for each probe whose key is repeated, with `columns`, each an int or a long.
 
     No such probe is missed. Others come too if their keys collide within a bucket, or if they
-    aren't indexed but occur three times in one batch.
+    aren't indexed but occur three times in one batch. The order of `texts` must be `repeatable`,
+    as it decides which copies of a key are sent to its bucket.
     """
     kinds = {name: _NUMPY_TYPES[kind] for name, kind in columns.items()}
 

@@ -19,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.llm.frames import ROW_KEY, let, record, row_key, staged, total, with_findings
+from floodgauge.llm.frames import (
+    ROW_KEY,
+    let,
+    record,
+    repeatable,
+    row_key,
+    staged,
+    total,
+    with_findings,
+)
 from floodgauge.llm.probing import Probes, bucket_count, repeated_keys
 from floodgauge.llm.words import WORD, Words, bounds_of
 
@@ -65,7 +74,8 @@ def _extensions(batch: pa.RecordBatch, block: int, width: int) -> Probes:
 def _confirmed_starts(docs: DataFrame, width: int) -> DataFrame:
     """For each document with a repeat, bit masks of the words at which an extension holds."""
     block = (width + 1) // 2
-    texts, buckets = docs.select(*row_key(), "text"), bucket_count(docs)
+    texts = repeatable(docs.select(*row_key(), "text"))
+    buckets = bucket_count(texts)
     hits = repeated_keys(
         texts.drop("row_hash"),
         partial(_block_probes, block=block),
@@ -74,7 +84,7 @@ def _confirmed_starts(docs: DataFrame, width: int) -> DataFrame:
     )
     hits = staged(hits.groupBy("route").agg(F.collect_set("key").alias("hits")))
     extended = repeated_keys(
-        texts.join(hits, "route"),
+        staged(texts.join(hits, "route")),
         partial(_extensions, block=block, width=width),
         {"key": "long", "row_hash": "long", "route": "int", "start": "int"},
         buckets,
