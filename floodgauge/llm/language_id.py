@@ -29,6 +29,7 @@ _PREDICTIONS = (
 _SAVED_MODEL = (
     "languages array<string>, lexicon array<string>, classes array<long>, parameters array<double>"
 )
+_OVERSAMPLING = 2
 _LONGEST_SNIPPET = 32
 _SNIPPETS_PER_CHAIN = 4
 _CHAINS_PER_STEP = 32
@@ -53,11 +54,14 @@ class Training:
 
 
 def _sample(labelled: DataFrame, settings: Training) -> DataFrame:
-    """For each language, the distinct texts with the least hashes."""
+    """Some distinct texts of each language, chosen by their hashes."""
     texts = labelled.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    draws = texts.select("lang", "draw").distinct()
-    chosen = top_places(draws, ["lang"], ["draw"], settings.documents_per_language)
+    draws, wanted = staged(texts.select("lang", "draw").distinct()), settings.documents_per_language
+    # Thinning a large language out first keeps its ranking from becoming one long task.
+    likely = draws.join(lookup_side(draws.groupBy("lang").count()), "lang")
+    likely = likely.where(F.pmod("draw", "count") < _OVERSAMPLING * wanted).drop("count")
+    chosen = top_places(likely, ["lang"], ["draw"], wanted)
     drawn = texts.join(lookup_side(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
     return staged(drawn.withColumn("bucket", F.col("place") % settings.shards))
 
