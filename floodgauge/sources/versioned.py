@@ -114,6 +114,12 @@ class VersionedTable:
             self.append(rows_of(new), self.next_version(), {"inputs": new})
         return bool(new)
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one whole version, under the number of the newest."""
+        if len(self._current()) > 1:
+            self._write_version(self.read(), self.versions()[-1], _WHOLE, {"inputs": self.inputs()})
+            self._retire_all_but(set(self._current()))
+
     def write_attempt(self, rows: DataFrame, version: int, kind: str = _ADDED) -> Attempt:
         """The first half of a commit, which readers of the table don't see."""
         attempt = Attempt(version, kind, uuid.uuid4().hex)
@@ -128,12 +134,14 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str, notes: Notes | None) -> None:
         # Only the first commit after a start or a failure can meet what a stopped one left.
-        is_recovering = self._may_have_strays
-        if is_recovering and version in self.versions():
+        if self._may_have_strays and version in self.versions():
             # A repeated streaming batch must still run to its end, or its state isn't saved.
             rows.write.format("noop").mode("append").save()
-            return
-        counted = Observation()
+        else:
+            self._write_version(rows, version, kind, notes)
+
+    def _write_version(self, rows: DataFrame, version: int, kind: str, notes: Notes | None) -> None:
+        is_recovering, counted = self._may_have_strays, Observation()
         observed = rows.observe(counted, F.count("*").alias("rows"))
         attempt = self.write_attempt(observed, version, kind)
         if is_recovering:

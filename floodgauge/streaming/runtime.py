@@ -32,6 +32,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+MOST_VERSIONS_AT_START = 1000
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
@@ -133,8 +135,14 @@ class LiveRun:
         return lines.withWatermark("arrival", "1 second") if self.feed.is_ordered else lines
 
     def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
-        """A table of the job. Its versions are the numbers of the batches that wrote them."""
-        return VersionedTable(self.folder / name, key)
+        """A table of the job. Its versions are the numbers of the batches that wrote them.
+
+        No batch rewrites a table, so one with many versions is compacted now, before the first.
+        """
+        table = VersionedTable(self.folder / name, key)
+        if key and len(table.versions()) > MOST_VERSIONS_AT_START:
+            table.compact()
+        return table
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Run the stream to the end of the feed. A batch may be handled again after a stop."""

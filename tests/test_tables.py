@@ -55,6 +55,16 @@ def test_a_table_removes_only_outdated_files_of_its_own_run(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/_replaced/*.parquet"), [(0,)])
 
 
+def test_later_rows_replace_those_with_their_key_also_after_compaction(spark, tmp_path):
+    table = VersionedTable(Location(spark, tmp_path), ["id"])
+    for version in (9, 10, 11):
+        table.append(spark.range(version, version + 2).selectExpr("id", str(version)), version)
+        if version == 10:
+            table.compact()
+    assert table.versions() == [10, 11]
+    assert_same_rows(read_published(spark, str(tmp_path)), [(9, 9), (10, 10), (11, 11), (12, 11)])
+
+
 def test_a_version_without_its_marker_is_ignored(spark, tmp_path):
     table = VersionedTable(Location(spark, tmp_path / "odd [name]"))
     for version in (0, 1):
