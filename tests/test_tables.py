@@ -58,7 +58,8 @@ def test_a_table_removes_only_outdated_files_of_its_own_run(spark, tmp_path):
 def test_later_rows_replace_those_with_their_key_also_after_compaction(spark, tmp_path):
     table = VersionedTable(Location(spark, tmp_path), ["id"])
     for version in (9, 10, 11):
-        table.append(spark.range(version, version + 2).selectExpr("id", str(version)), version)
+        rows = spark.range(version, version + 2).selectExpr("id", f"{version} AS written_in")
+        table.append(rows, version)
         if version == 10:
             table.compact()
     assert table.versions() == [10, 11]
