@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.llm.frames import ROW_KEY, row_key, staged, unused_name
+from floodgauge.llm.frames import ROW_KEY, repeatable, row_key, staged, unused_name
 from floodgauge.llm.prefix_signatures import SKETCH_WORDS, PrefixScheme, ShingleSets
 from floodgauge.llm.probing import Probes, bucket_count, repeated_keys
 from floodgauge.llm.words import lists, text_batches
@@ -160,7 +160,8 @@ def _crossing_pairs(entries: DataFrame, seekers: int, tile: int, percent: int) -
     seeking = entries.where((F.col("component") != F.col("largest")) & is_drawn)
     seeking = seeking.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
     sought = entries.withColumn("tile", F.pmod(F.hash("node"), tiles))
-    flipped = [F.col("a.sketch")[at].bitwiseXOR(F.col("b.sketch")[at]) for at in range(SKETCH_WORDS)]
+    ours, theirs = F.col("a.sketch"), F.col("b.sketch")
+    flipped = [ours[at].bitwiseXOR(theirs[at]) for at in range(SKETCH_WORDS)]
     most_shared = (F.col("a.size") + F.col("b.size") - reduce(add, map(F.bit_count, flipped))) / 2
     return (
         seeking.alias("a")
@@ -210,7 +211,7 @@ def _grouped(
     """Each document's id, row key and `size`, and the `first` of its group if it may have one."""
     if not 0 < percent <= 100 or shingle_words < 1 or tile_nodes < 2:
         raise ValueError("expected 0 < percent <= 100, shingle_words >= 1 and tile_nodes >= 2")
-    texts = docs.select("doc_id", *row_key(), "text")
+    texts = repeatable(docs.select("doc_id", *row_key(), "text"))
     schema = f"{texts.drop('text').schema.toNullable().toDDL()}, size long, digest binary"
     members = staged(texts.mapInArrow(partial(_describe, width=shingle_words), schema))
     least_overlap = F.expr(f"(size * {percent} + 99) div 100")
