@@ -35,9 +35,9 @@ def capture_archive_publish(
     writes one input's records and stops short of committing them, and no reader may see those. A
     run without an archive folder is always a drill.
     """
-    folder = job_folder(spark, "capture_archive", archive_dir)
-    names = capture_names(spark, input_dir)
-    archive, records_of = VersionedTable(folder), partial(read_named_captures, spark, input_dir)
+    archive = VersionedTable(job_folder(spark, "capture_archive", archive_dir))
+    names = sorted(set(capture_names(spark, input_dir)).difference(archive.inputs()))
+    records_of = partial(read_named_captures, spark, input_dir)
     if names and (drill or archive_dir is None):
         archive.write_attempt(records_of(names[:1]), archive.next_version())
     for first in range(0, len(names), INPUTS_PER_COMMIT):
