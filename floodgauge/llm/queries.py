@@ -9,7 +9,7 @@ from floodgauge.llm.language_id import fit_language_model, identify_languages
 from floodgauge.llm.personal_data import replace_personal_data, session_key
 from floodgauge.llm.quality import LINE_RULES, assess_quality
 from floodgauge.llm.secret_scan import RANDOM, SHAPES, find_secrets
-from floodgauge.llm.sentence_pieces import decode_pieces, encode_pieces
+from floodgauge.llm.sentence_pieces import encode_pieces
 from floodgauge.llm.sharding import assign_shards
 from floodgauge.llm.substring_dedup import remove_repeats
 from floodgauge.llm.warc_reading import capture_index, read_archives
@@ -98,7 +98,7 @@ def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, digests of its SentencePiece ids and of the text decoded from them."""
-    return decode_pieces(encode_pieces(read_table(spark, folder))).select(
+    return encode_pieces(read_table(spark, folder), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _joined_digest(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),

@@ -13,10 +13,11 @@ All three travel as compressed arrays, so that both shuffles together weigh less
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,13 @@ from sentencepiece import SentencePieceProcessor
 
 from floodgauge.llm.frames import staged
 from floodgauge.llm.probing import bucket_count, by_bucket, run_bounds
-from floodgauge.llm.words import bounds_of, lists, string_hashes, text_batches
+from floodgauge.llm.words import BATCH_BYTES, bounds_of, lists, string_hashes, text_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 
 LOT_BYTES = 32 * 1024 * 1024
-TEXT_BYTES_PER_BUCKET = 48 * 1024 * 1024
+TEXT_BYTES_PER_BUCKET = 32 * 1024 * 1024
 
 # A lot's layout is filed under this bucket, beside the real buckets of its chunks.
 _LAYOUT = -1
@@ -70,7 +71,8 @@ def _require_separable(model: SentencePieceProcessor) -> None:
 
 def _squeezed(numbers: np.ndarray) -> bytes:
     """Compress byte by byte of significance, as the high bytes are nearly all zero."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    planes = np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _restored(squeezed: bytes) -> np.ndarray:
@@ -78,16 +80,29 @@ def _restored(squeezed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i4").ravel()
 
 
+def _by_frequency(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The distinct numbers by falling frequency, each number's place there, and how many repeat."""
+    counts = np.bincount(numbers)
+    order = np.argsort(-counts, kind="stable")
+    places = np.argsort(order).astype(np.int32)
+    return order[: np.count_nonzero(counts)], places[numbers], np.count_nonzero(counts > 1)
+
+
 def _parcel_batch(parcels: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(parcels, pa.schema(_PARCEL_TYPES))
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All chunks in order, with spaces for markers, and how many each text has.
+class _Chunked(NamedTuple):
+    """Some documents' chunks in order, with spaces for markers, and how many each document has."""
 
-    A chunk also starts at each line feed, which is in no piece.
-    """
-    texts = pc.replace_substring(texts.fill_null(""), MARKER, " ").cast(pa.string())
+    doc_ids: list[int | None]
+    chunks: pa.DictionaryArray
+    counts: np.ndarray
+
+
+def _chunked(batch: pa.RecordBatch) -> _Chunked:
+    """A chunk also starts at each line feed, which is in no piece."""
+    texts = pc.replace_substring(batch["text"].fill_null(""), MARKER, " ").cast(pa.string())
     marked = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
     text_bounds = bounds_of(pc.binary_length(marked).to_numpy())
     content = marked.buffers()[2]
@@ -97,18 +112,19 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
-    return chunks.dictionary_encode(), np.diff(np.searchsorted(cuts, text_bounds.astype(np.int32)))
+    counts = np.diff(np.searchsorted(cuts, text_bounds.astype(np.int32)))
+    return _Chunked(batch["doc_id"].to_pylist(), chunks.dictionary_encode(), counts)
 
 
-def _lot_parcels(batch: pa.RecordBatch, lot: int, buckets: int) -> pa.RecordBatch:
-    """Chunks are numbered from the most frequent, so that the layout has mostly small numbers."""
-    chunks, counts = _chunks(batch["text"])
-    codes = chunks.indices.to_numpy()
-    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+def _lot_parcels(parts: Sequence[_Chunked], lot: int, buckets: int) -> pa.RecordBatch:
+    """Chunks that occur once are listed in the texts' order, so the layout has 0 for them all."""
+    chunks = pa.chunked_array([part.chunks for part in parts]).unify_dictionaries().combine_chunks()
+    by_frequency, places, repeated = _by_frequency(chunks.indices.to_numpy())
     distinct = chunks.dictionary.take(by_frequency)
     addresses = (string_hashes(distinct) % buckets).astype(np.int32)
-    layout = [counts, np.argsort(by_frequency).astype(np.int32)[codes], addresses]
-    doc_ids = batch["doc_id"].to_pylist()
+    counts = np.concatenate([part.counts for part in parts])
+    layout = [counts, (places + 1) * (places < repeated), addresses]
+    doc_ids = [doc_id for part in parts for doc_id in part.doc_ids]
     parcels = [{"bucket": _LAYOUT, "doc_ids": doc_ids, "arrays": list(map(_squeezed, layout))}]
     order = np.argsort(addresses, kind="stable")
     bounds = run_bounds(addresses[order])
@@ -120,8 +136,10 @@ def _lot_parcels(batch: pa.RecordBatch, lot: int, buckets: int) -> pa.RecordBatc
 
 def _cut_into_lots(batches: Batches, buckets: int, lot_bytes: int) -> Batches:
     first_lot = TaskContext.get().partitionId() << 32
-    for lot, batch in enumerate(text_batches(batches, lot_bytes), first_lot):
-        yield _lot_parcels(batch, lot, buckets)
+    parts_per_lot = max(lot_bytes // BATCH_BYTES, 2)
+    parts = map(_chunked, text_batches(batches, max(lot_bytes // parts_per_lot, 1)))
+    for lot, of_lot in enumerate(batched(parts, parts_per_lot), first_lot):
+        yield _lot_parcels(of_lot, lot, buckets)
 
 
 def _segmented(chunks: pa.Array, model: SentencePieceProcessor) -> pa.ListArray:
@@ -143,7 +161,8 @@ def _answers(requests: pa.Table, model: SentencePieceProcessor) -> pa.Table:
     parcels = requests.select(["lot", "bucket"]).to_pylist()
     for parcel, codes in zip(parcels, pa.ListArray.from_arrays(asked.offsets, chunks.indices)):
         ids = table.take(codes.values)
-        parcel["arrays"] = [_squeezed(it.to_numpy()) for it in (ids.value_lengths(), ids.flatten())]
+        pieces, places, _ = _by_frequency(ids.flatten().to_numpy())
+        parcel["arrays"] = list(map(_squeezed, (ids.value_lengths().to_numpy(), pieces, places)))
     return pa.Table.from_batches([_parcel_batch(parcels)])
 
 
@@ -152,9 +171,12 @@ def _assembled(batches: Batches, closing: list[int]) -> Batches:
     parcels = (parcel for batch in batches for parcel in batch.to_pylist())
     layout, *answers = sorted(parcels, key=lambda parcel: parcel["bucket"])
     counts, codes, addresses = map(_restored, layout["arrays"])
+    codes -= 1
+    codes[codes < 0] = np.arange(codes.max(initial=-1) + 1, len(addresses))
+    answered = [list(map(_restored, answer["arrays"])) for answer in answers]
     # The closing ids are one more chunk, which follows every text.
-    lengths = [*(_restored(answer["arrays"][0]) for answer in answers), [len(closing)]]
-    ids = [*(_restored(answer["arrays"][1]) for answer in answers), np.array(closing, np.int32)]
+    lengths = [*(of_chunks for of_chunks, _, _ in answered), [len(closing)]]
+    ids = [*(pieces[places] for _, pieces, places in answered), np.array(closing, np.int32)]
     table = lists(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
     places = np.argsort(np.argsort(addresses, kind="stable")).astype(np.int32)
     positions = np.insert(places[codes], np.cumsum(counts), len(places))
@@ -172,10 +194,16 @@ def _decoded(ids: pa.ListArray, model: SentencePieceProcessor) -> pa.Array:
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str | None = None, add_end: bool = True, lot_bytes: int = LOT_BYTES
+    docs: DataFrame,
+    model_path: str | None = None,
+    add_end: bool = True,
+    decode: bool = False,
+    lot_bytes: int = LOT_BYTES,
 ) -> DataFrame:
     """One row for each document: `doc_id` and `ids`, as the SentencePiece library gives them.
 
+    With `decode`, `text` is added as by `decode_pieces`, without the ids leaving the task for it.
+
     The model is `piece_bpe_32k.model` in the folder TOKENIZER_DIR, unless a path is given. A null
     text counts as empty and has only the end id; long texts are encoded whole. Ids are only carried
     along, so null ids and repeated rows each get their row. Other columns are ignored, and an
@@ -190,7 +218,9 @@ def encode_pieces(
         return _answers(requests, SentencePieceProcessor(model_proto=proto))
 
     def assemble(batches: Batches) -> Batches:
-        yield from _assembled(batches, closing)
+        decoder = SentencePieceProcessor(model_proto=proto)
+        for batch in _assembled(batches, closing):
+            yield batch.append_column("text", _decoded(batch["ids"], decoder)) if decode else batch
 
     buckets = bucket_count(docs, TEXT_BYTES_PER_BUCKET)
     cut = partial(_cut_into_lots, buckets=buckets, lot_bytes=lot_bytes)
@@ -199,7 +229,7 @@ def encode_pieces(
     is_layout = F.col("bucket") == _LAYOUT
     answers = by_bucket(parcels.where(~is_layout), buckets).applyInArrow(answer, _PARCELS)
     lots = parcels.where(is_layout).unionByName(answers).groupBy("lot")
-    return lots.applyInArrow(assemble, "doc_id long, ids array<int>")
+    return lots.applyInArrow(assemble, "doc_id long, ids array<int>" + ", text string" * decode)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
