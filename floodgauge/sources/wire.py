@@ -48,14 +48,11 @@ _HEADER_START = "stime"
 def _parse(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named fields as columns, null where malformed and with times as epoch seconds."""
     pieces = F.split("line", SEPARATOR, FIELDS["is_ddos"].position + 1)
-    parsed = [
-        FIELDS[name].parse(unquoted_field("pieces", FIELDS[name].position)).alias(name)
-        for name in names
-    ]
+    texts = {f"{name}_text": unquoted_field("pieces", FIELDS[name].position) for name in names}
+    parsed = [FIELDS[name].parse(F.col(f"{name}_text")).alias(name) for name in names]
     # Spark pushes no filter below a generator, so a line is split once, not once per condition.
-    return lines.withColumn("pieces", pieces).select(
-        *lines.columns, F.inline(F.array(F.struct(*parsed)))
-    )
+    with_texts = lines.withColumn("pieces", pieces).withColumns(texts)
+    return with_texts.select(*lines.columns, F.inline(F.array(F.struct(*parsed))))
 
 
 def _all_valid(*names: str) -> Column:
