@@ -4,6 +4,8 @@ Equal sets are joined as one node. Nodes that share a prefix signature are candi
 candidate becomes a link when the intersection of the two sets is large enough. A signature's nodes
 are not all paired. First each is compared with the most typical one. After that only pairs from
 different components are left to try, as no other link can change the result.
+
+Aggregates are staged before they are joined back, since only then can Spark split a hot key.
 """
 
 from collections.abc import Iterator, Sequence
@@ -130,7 +132,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 def _star_pairs(index: DataFrame) -> DataFrame:
     """Pair each node of a signature with the one whose tokens are the most widely held."""
     centres = index.groupBy("signature").agg(F.max(F.struct("typicality", "node")).alias("best"))
-    return index.join(centres, "signature").select("node", F.col("best.node").alias("centre"))
+    centres = staged(centres.select("signature", F.col("best.node").alias("centre")))
+    return index.join(centres, "signature").select("node", "centre")
 
 
 def _contested(index: DataFrame, labels: DataFrame) -> DataFrame:
@@ -147,7 +150,7 @@ def _contested(index: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .where("outsiders > 0")
     )
-    return staged(entries.join(spanning, "signature"))
+    return staged(entries.join(staged(spanning), "signature"))
 
 
 def _crossing_pairs(entries: DataFrame, seekers: int, tile: int, percent: int) -> DataFrame:
@@ -218,7 +221,7 @@ def _grouped(
     nodes = _nodes(texts, members.withColumn("least_overlap", least_overlap), shingle_words)
     labels = _components(nodes, PrefixScheme(percent, class_limits), tile_nodes)
     labelled = nodes.select("node", "digest", "first").join(labels, "node")
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    firsts = staged(labelled.groupBy("component").agg(F.min("first").alias("first")))
     groups = labelled.drop("first").join(firsts, "component").select("digest", "first")
     return members.join(groups, "digest", "left")
 
