@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-LINE_END = b"\r\n"
 BLANK_LINE = b"\r\n\r\n"
 # What stands between any two records. It may also occur inside one.
 RECORD_BORDER = b"\r\nWARC/1."
