@@ -218,6 +218,7 @@ def test_a_silent_feed_still_lets_flows_fall_idle_and_alerts_out(spark, tmp_path
     for table, most_versions in tables.items():
         assert len(list(tmp_path.glob(f"*/{table}/_commits/v*"))) <= most_versions
     assert not list(tmp_path.glob("*/quarantine/v*"))
+    assert not list(tmp_path.glob("*/spool/**/batch-0"))
 
 
 def test_socket_source_is_spooled_as_relay_rows_every_second(spark, tmp_path):
