@@ -13,7 +13,7 @@ All three travel as compressed arrays, so that both shuffles together weigh less
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
@@ -31,6 +31,7 @@ from sentencepiece import SentencePieceProcessor
 from floodgauge.llm.frames import staged
 from floodgauge.llm.probing import bucket_count, by_bucket, run_bounds
 from floodgauge.llm.words import BATCH_BYTES, bounds_of, lists, string_hashes, text_batches
+from floodgauge.sources.workspace import scratch_folder
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
@@ -193,6 +194,20 @@ def _decoded(ids: pa.ListArray, model: SentencePieceProcessor) -> pa.Array:
     return pa.array(texts, pa.string(), size=len(ids))
 
 
+def _with_answers(parcels: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The layouts, and answers in place of the requests, whose files are then removed.
+
+    Lots depend on the order of rows, so they are stored before anything refers to them.
+    """
+    folder = scratch_folder(parcels.sparkSession) / "parcels"
+    sorted_out = parcels.withColumn("is_request", F.col("bucket") != _LAYOUT)
+    sorted_out.write.partitionBy("is_request").parquet(str(folder))
+    written = parcels.sparkSession.read.schema(sorted_out.schema).parquet(str(folder))
+    answers = staged(answer(written.where("is_request").drop("is_request")))
+    (folder / "is_request=true").remove()
+    return written.where("NOT is_request").drop("is_request").unionByName(answers)
+
+
 def encode_pieces(
     docs: DataFrame,
     model_path: str | None = None,
@@ -224,11 +239,10 @@ def encode_pieces(
 
     buckets = bucket_count(docs, TEXT_BYTES_PER_BUCKET)
     cut = partial(_cut_into_lots, buckets=buckets, lot_bytes=lot_bytes)
-    # Lots depend on the order of rows, so they are fixed before anything refers to them.
-    parcels = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PARCELS))
-    is_layout = F.col("bucket") == _LAYOUT
-    answers = by_bucket(parcels.where(~is_layout), buckets).applyInArrow(answer, _PARCELS)
-    lots = parcels.where(is_layout).unionByName(answers).groupBy("lot")
+    parcels = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PARCELS)
+    lots = _with_answers(
+        parcels, lambda requests: by_bucket(requests, buckets).applyInArrow(answer, _PARCELS)
+    ).groupBy("lot")
     return lots.applyInArrow(assemble, "doc_id long, ids array<int>" + ", text string" * decode)
 
 

@@ -32,8 +32,8 @@ def test_white_space_rare_characters_and_odd_rows_over_many_lots(strained, libra
 
 
 def test_only_empty_texts_without_an_end_id(spark):
-    encoded = encode_pieces(documents(spark, [(1, None), (2, "")]), add_end=False)
-    assert in_any_order(encoded) == [(1, []), (2, [])]
+    encoded = encode_pieces(documents(spark, [(1, None), (2, "")]), add_end=False, decode=True)
+    assert in_any_order(encoded) == [(1, [], ""), (2, [], "")]
 
 
 def test_empty_table_and_null_ids(spark):
