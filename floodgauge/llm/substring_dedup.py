@@ -36,7 +36,6 @@ LEAST_REPEAT_WORDS = 35
 
 _CUT = "struct<text: string, repeats: array<struct<start: int, end: int>>>"
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
-_MASK_BITS = 64
 
 
 def _block_probes(batch: pa.RecordBatch, block: int) -> Probes:
@@ -72,7 +71,7 @@ def _extensions(batch: pa.RecordBatch, block: int, width: int) -> Probes:
 
 
 def _confirmed_starts(docs: DataFrame, width: int) -> DataFrame:
-    """For each document with a repeat, bit masks of the words at which an extension holds."""
+    """For each document with a repeat, the `starts` of the extensions that hold."""
     block = (width + 1) // 2
     texts = repeatable(docs.select(*row_key(), "text"))
     buckets = bucket_count(texts)
@@ -89,25 +88,19 @@ def _confirmed_starts(docs: DataFrame, width: int) -> DataFrame:
         {"key": "long", "row_hash": "long", "route": "int", "start": "int"},
         buckets,
     )
-    bit = F.col("start") % _MASK_BITS
-    masks = extended.groupBy(*ROW_KEY, (F.col("start") - bit).alias("offset")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask")
-    )
-    return masks.groupBy(*ROW_KEY).agg(F.collect_list(F.array("offset", "mask")).alias("masks"))
+    return extended.groupBy(*ROW_KEY).agg(F.collect_set("start").alias("starts"))
 
 
-def _maximal_repeats(masks: list[list[int]], width: int) -> list[tuple[int, int]]:
-    offsets, bits = np.array(sorted(masks), "<i8").T
-    marked = np.flatnonzero(np.unpackbits(bits.copy().view(np.uint8), bitorder="little"))
-    starts = offsets[marked // _MASK_BITS] + marked % _MASK_BITS
+def _maximal_repeats(confirmed: list[int], width: int) -> list[tuple[int, int]]:
+    starts = np.sort(confirmed)
     chains = np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1)
     return [(int(chain[0]), int(chain[-1]) + width) for chain in chains]
 
 
-def _cut(text: str | None, masks: list[list[int]] | None, width: int) -> dict | None:
-    if masks is None:
+def _cut(text: str | None, starts: list[int] | None, width: int) -> dict | None:
+    if starts is None:
         return None
-    words, repeats = _WORD_AND_SPACE.findall(text), _maximal_repeats(masks, width)
+    words, repeats = _WORD_AND_SPACE.findall(text), _maximal_repeats(starts, width)
     indent = text[: _WORD_AND_SPACE.search(text).start()]
     for start, end in reversed(repeats):
         del words[start:end]
@@ -129,7 +122,7 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_REPEAT_WORDS) -> Da
     """
     if least_words < 1:
         raise ValueError("least_words must be positive")
-    cut = F.udf(lambda text, masks: _cut(text, masks, least_words), _CUT, useArrow=True)
+    cut = F.udf(lambda text, starts: _cut(text, starts, least_words), _CUT, useArrow=True)
 
     def described(change: Column) -> Column:
         repeats = F.coalesce(change["repeats"], F.array())
@@ -141,6 +134,6 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_REPEAT_WORDS) -> Da
         )
 
     def result(found: Column) -> Column:
-        return let(cut(F.when(found.isNotNull(), F.col("text")), found["masks"]), described)
+        return let(cut(F.when(found.isNotNull(), F.col("text")), found["starts"]), described)
 
     return with_findings(docs, staged(_confirmed_starts(docs, least_words)), result)
