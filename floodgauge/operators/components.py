@@ -8,10 +8,10 @@ number of steps grows with the logarithm of a component's size, not with the len
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.operators.hot_keys import with_key_aggregates
+from floodgauge.operators.hot_keys import join_lookup
 from floodgauge.operators.reshape import as_rows
 from floodgauge.sources.versioned import VersionedTable
-from floodgauge.sources.workspace import scratch_folder
+from floodgauge.sources.workspace import scratch_folder, stored
 
 
 def _from_both_ends(links: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def _from_both_ends(links: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return with_key_aggregates(links, ["node"], {"least": F.min("neighbour")})
+    """The least is found in each task first and joined back, so a hub's links can be split."""
+    least = stored(links.groupBy("node").agg(F.min("neighbour").alias("least")))
+    return join_lookup(links, least, ["node"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
