@@ -20,6 +20,7 @@ SENTENCE_MARK = r"[.!?…。！？؟।]"
 SENTENCE_END = rf"(?:{SENTENCE_MARK}|[:;])[\"')\]»”’]*\s*\z"
 NOISE = rf"{SYMBOL}|[!?](?=[!?])"
 MENU_SEPARATOR = r"\||\s[»›>·•/](?=\s)"
+NOT_INSIDE_WORD = r"(?<!\p{L}(?=\p{L}))"
 
 # Labels of links and buttons, as whole lines.
 MENU_LABELS = (
@@ -67,7 +68,7 @@ def _failed_rule(line: Column, chars: Column, rules: QualityRules) -> Column:
         _count(line, MENU_SEPARATOR),
         lambda marks: (marks >= 2) & (chars <= (marks + 1) * rules.menu_entry_chars),
     )
-    is_notice = is_short & line.rlike(f"(?iu){'|'.join(BOILERPLATE_PHRASES)}")
+    is_notice = is_short & line.rlike(f"(?iu){NOT_INSIDE_WORD}(?:{'|'.join(BOILERPLATE_PHRASES)})")
     noise_limit = F.greatest(F.lit(100 * rules.tolerated_noise), chars * rules.most_noise_percent)
     is_cut_prose = (chars > rules.longest_fragment_chars) & line.rlike(SENTENCE_MARK)
     is_punctuated = is_cut_prose | line.rlike(SENTENCE_END)

@@ -17,10 +17,13 @@ LINES = {
     "It costs $5 & up.": None,
     "The first sentence ends here. The second one was cut off before it could reach its": None,
     "A long paragraph may well discuss the privacy policy. " * 5: None,
+    "The pantry houses cookies and jam.": None,
+    "The album stayed unreleased under that name.": None,
     "Home | News | Sport | Contact": "navigation",
     "Start » Garden » Tools": "navigation",
     "[Read more]": "navigation",
     "© 2031 Example Ltd.": "boilerplate",
+    "Example© 2031.": "boilerplate",
     "This site USES COOKIES.": "boilerplate",
     "A heading without a mark": "punctuation",
     "BUY!! NOW!! CHEAP!! TODAY!!": "punctuation",
