@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.llm.frames import indices, let, record, unused_name, with_fields
+from floodgauge.llm.frames import let, record, unused_name, with_fields
 from floodgauge.llm.words import WORD
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
@@ -90,39 +90,46 @@ def _judged_lines(text: Column, rules: QualityRules) -> Column:
     return F.transform(F.split(text, "\n"), judged)
 
 
-def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key occurs more than once. Sorting them must bring equal keys together."""
+def _starts_of_twins(
+    windows: Column, equal: Callable[[Column, Column], Column], start: Callable[[Column], Column]
+) -> Column:
+    """Where the windows start that equal another. Sorting must bring equal ones together."""
 
-    def among(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: (key(item) == key(F.get(ordered, at - 1)))
-            | (key(item) == key(F.get(ordered, at + 1))),
-        )
+    def twins(one: Column, following: Column) -> Column:
+        return F.when(equal(one, following), F.array(start(one), start(following)))
 
-    return let(F.sort_array(items), among)
+    pairs = let(F.sort_array(windows), lambda it: F.zip_with(it, F.slice(it, 2, F.size(it)), twins))
+    return F.array_distinct(F.flatten(F.filter(pairs, lambda pair: pair.isNotNull())))
 
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that the text has twice.
 
     A fast sort of hashes, each packed with its position, leaves few windows to compare as text.
+    Steps over all words zip shifted slices, which is much cheaper than indexing in a lambda.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(REPEAT_WINDOW)]
+    def spelled(start: Column) -> Column:
+        return record(words=F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)), start=start)
 
-    def spelled(packed: Column) -> Column:
-        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
-        return record(words=F.concat_ws(" ", *window(start)), start=start)
+    def window_hashes(hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - (REPEAT_WINDOW - 1), F.lit(0))
+        combined, *later = (F.slice(hashes, 1 + step, count) for step in range(REPEAT_WINDOW))
+        for shifted in later:
+            combined = F.zip_with(combined, shifted, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
+        return F.transform(combined, lambda it, start: F.shiftleft(it, 32).bitwiseOR(start))
 
-    hashed = F.transform(
-        indices(F.size(words) - (REPEAT_WINDOW - 1)),
-        lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start),
+    suspects = _starts_of_twins(
+        let(F.transform(words, lambda word: F.crc32(word)), window_hashes),
+        lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0,
+        lambda packed: packed.bitwiseAND(0xFFFFFFFF).cast("int"),
+    )
+    repeats = _starts_of_twins(
+        F.transform(suspects, spelled),
+        lambda a, b: a["words"] == b["words"],
+        lambda window: window["start"],
     )
-    suspects = _with_equal_neighbour(hashed, lambda packed: F.shiftright(packed, 32))
-    repeats = _with_equal_neighbour(F.transform(suspects, spelled), lambda item: item["words"])
-    covered = F.transform(repeats["start"], lambda at: F.sequence(at, at + (REPEAT_WINDOW - 1)))
+    covered = F.transform(repeats, lambda at: F.sequence(at, at + (REPEAT_WINDOW - 1)))
     return F.size(F.array_distinct(F.flatten(covered))).cast("long")
 
 

@@ -48,6 +48,8 @@ def test_base_measures_on_borders_and_odd_rows(spark):
     half = prose(15, "half")
     texts = [prose(49, 1), prose(50, 1), *(f"{half} {prose(n, 2)} {half}" for n in (29, 30))]
     texts += ["a a a", "a a a a", "x\n \nx\n \nx\r\n x\n", "<#*$%&|>", "loop " * 50_000]
+    # The two long words have the same CRC-32, so only their spelling tells the windows apart.
+    texts += ["a plumless b a buckeroo b", "a plumless b a buckeroo b a plumless b", "a", "a a"]
     rows = [*enumerate(texts), *odd_rows()]
     assessed = assess_quality(with_clashes(documents(spark, rows)))
     assert not re.search("Python|Arrow|Exchange", plan_of(assessed))
