@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from floodgauge.functions.arithmetic import per_second
-from floodgauge.schema import MEASURES
 
 
 def is_timed() -> Column:
@@ -18,8 +17,8 @@ def measured_byte_rate() -> dict[str, Column]:
 
 
 def summed(*measures: str) -> list[Column]:
-    """The aggregates `total_packets`, `total_bytes` and `total_duration`, or those named."""
-    return [F.sum(measure).alias(f"total_{measure}") for measure in measures or MEASURES]
+    """The sums of these measures, named like `total_bytes`."""
+    return [F.sum(measure).alias(f"total_{measure}") for measure in measures]
 
 
 def flow_variables() -> dict[str, Column]:

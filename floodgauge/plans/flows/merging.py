@@ -1,6 +1,6 @@
 """A stored table of flow totals that grows as capture files arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.features import flow_variables
@@ -22,6 +22,11 @@ def _parts_per_file(records: DataFrame) -> DataFrame:
     return parts.withColumn("files", F.lit(1).cast("bigint"))
 
 
+def _sum_of_parts(name: str) -> Column:
+    """Null if the sum overflows or a part did, which a plain sum would leave out."""
+    return F.when(F.every(F.isnotnull(name)), F.try_sum(name)).alias(name)
+
+
 class FlowTotals:
     """Totals and rates per flow over all files merged so far.
 
@@ -45,7 +50,8 @@ class FlowTotals:
         )
 
     def read(self) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("files", "records", *TOTALS)]
+        """One row for each flow. A total that overflows is null, and so is the rate from it."""
+        sums = [_sum_of_parts(name) for name in ("files", "records", *TOTALS)]
         flows = self.table.read_or_empty(_PARTS_SCHEMA).groupBy(*FLOW_KEY)
         return flows.agg(F.bool_or("is_ddos").alias("is_ddos"), *sums).withColumns(flow_variables())
 

@@ -14,13 +14,16 @@ from floodgauge.sources.collector import read_records
 
 
 def fold_into_flows(records: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
-    """One row per flow with its totals and rates. One DDoS record makes the flow DDoS."""
+    """One row per flow with its totals and rates. One DDoS record makes the flow DDoS.
+
+    A total that overflows its column is null; the flow's other figures are unaffected.
+    """
     packets, sent_bytes, duration = (wide_sum(F.col(measure)) for measure in MEASURES)
     flows = records.where(is_timed()).groupBy(*FLOW_KEY, *apart)
     return flows.agg(
         F.bool_or("is_ddos").alias("is_ddos"),
         F.count("*").alias("records"),
-        *summed(),
+        *(F.try_sum(measure).alias(total) for measure, total in zip(MEASURES, TOTALS, strict=True)),
         (packets / duration).alias("flow_rate"),
         (sent_bytes / duration).alias("flow_byte_rate"),
     )

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from floodgauge.plans.detector import blocklist_backtest, source_blocklist
-from floodgauge.plans.flows import flow_totals_merge
+from floodgauge.plans.flows import flow_rates, flow_totals_merge
 from floodgauge.plans.flows.merging import FlowTotals
 from floodgauge.plans.ingest import capture_archive_publish
 from floodgauge.sources.captures import read_captures
@@ -116,6 +116,21 @@ def test_merge_survives_a_stop_and_skips_merged_files(spark, awkward, tmp_path,
     assert spark.read.parquet(str(tmp_path)).count() == compacted.count()
 
 
+def test_a_flow_total_that_overflows_is_null_and_spares_the_others(spark, tmp_path):
+    most = 2**63 - 1
+    sent = [("a.csv", 1, most), ("a.csv", 1, 1), ("b.csv", 1, 5)]
+    sent += [("a.csv", 2, most), ("b.csv", 2, 1), ("a.csv", 3, most - 1), ("b.csv", 3, 1)]
+    folder = write_tables(
+        tmp_path / "input",
+        captures=[(name, line(source_port=port, bytes=size)) for name, port, size in sent],
+        records=[record(source_port=port, bytes=size) for _, port, size in sent],
+    )
+    merged = flow_totals_merge(spark, folder, str(tmp_path / "totals"), compact=True)
+    for flows in (flow_rates(spark, folder), merged):
+        totals = flows.select("source_port", "total_packets", "total_bytes", "flow_rate").collect()
+        assert sorted(totals) == [(1, 18, None, 0.375), (2, 12, None, 0.375), (3, 12, most, 0.375)]
+
+
 def test_archive_in_the_input_folder_takes_each_named_file_once(spark, tmp_path, monkeypatch):
     def publish(*names):
         paths = ",".join(str(tmp_path / name) for name in names)
