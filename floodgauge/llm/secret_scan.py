@@ -47,13 +47,16 @@ def _running_totals(values: Column) -> Column:
 
 
 def _located(text: Column, pattern: str, group: int, wanted: Callable[[Column], Column]) -> Column:
-    """The wanted matches of a group that closes its pattern, each as `token` and `end`."""
+    """The `start` and `end` of each whole match whose `token`, the given group, is wanted."""
+
+    def bounds(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        ends = _running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
+        return F.zip_with(matches, ends, lambda it, end: record(start=end - F.length(it), end=end))
 
     def place(tokens: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else tokens
-        gaps = F.slice(F.split(text, pattern), 1, F.size(tokens))
-        ends = _running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        placed = F.zip_with(tokens, ends, lambda token, end: record(token=token, end=end))
+        placed = F.zip_with(let(matches, bounds), tokens, lambda at, it: at.withField("token", it))
         chosen = F.filter(placed, lambda match: wanted(match["token"]))
         return F.when(F.exists(tokens, wanted), chosen).otherwise(F.array())
 
@@ -63,12 +66,13 @@ def _located(text: Column, pattern: str, group: int, wanted: Callable[[Column],
 def _span(kind: str, match: Column, encoding: Column, p_value: Column) -> Column:
     """Starts with the fields by which spans are ordered."""
     return record(
-        start=match["end"] - F.length(match["token"]),
+        start=match["start"],
         place=F.lit(KINDS.index(kind)),
         end=match["end"],
         kind=F.lit(kind),
         encoding=encoding.cast("string"),
         p_value=p_value.cast("double"),
+        value_start=match["end"] - F.length(match["token"]),
     )
 
 
@@ -108,7 +112,8 @@ def find_secrets(
     A text's tokens are one family of tests. They are cleared as orderly at the false discovery
     `rate`, with weights in proportion to length, since the tests say more about long tokens. Those
     left are `random` spans, with their `encoding` and `p_value`. Spans of different kinds may
-    overlap; an assignment's span is its value.
+    overlap. An assignment's span runs from its keyword to the end of its value, which begins at
+    `value_start`. For the other kinds, that is `start`.
 
     `secrets` replaces a column of that name. Null and empty texts have none, and long ones are
     searched whole. Each row is judged alone, so null ids, repeated rows and empty tables pass.

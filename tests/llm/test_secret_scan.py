@@ -39,7 +39,7 @@ ORDERLY = (
 
 def brute_force(text):
     spans = [
-        (*match.span(group), kind)
+        (*match.span(), kind)
         for kind, (pattern, group, least) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -63,6 +63,31 @@ def test_known_shapes_in_random_mixtures_and_odd_rows(spark):
         assert [span[:3] for span in row.secrets if span.kind != "random"] == brute_force(row.text)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    cases = [
+        ("😀 PassWord = 'made-up-word' end", (1, 0, 0), "assign:2:26"),
+        ("password = 'made-up-pin'", (0, 0, 0), ""),
+        ("token=" + "f" * 16, (1, 0, 1), "assign:0:22,hex:6:22"),
+        ('"api_key": "AKIA' + "A" * 14, (1, 1, 0), "assign:1:30,access:12:30"),
+        ("token=x secret:made-up-word passwd=made-up-word", (2, 0, 0), "assign:8:27,assign:28:47"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (_, counts, spans) in zip(found, cases, strict=True):
+        assert (row.n_assign, row.n_access, row.n_hex) == counts
+        assert row.spans == spans
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_a_span_tells_where_its_value_starts(spark):
+    text = "😀 Token : '" + "f" * 16 + "' end"
+    found = find_secrets(documents(spark, [(1, text)])).first().secrets
+    assert [span.kind for span in found] == ["assign", "hex"]
+    assert [text[span.value_start : span.end] for span in found] == ["f" * 16] * 2
+
+
 def test_random_keys_are_found_and_orderly_tokens_are_not(spark):
     draw = random.Random(2)
     keys = {
