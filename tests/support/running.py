@@ -19,5 +19,5 @@ def selected(request: pytest.FixtureRequest, parameter: str) -> list:
     return [
         test.callspec.params[parameter]
         for test in request.session.items
-        if request.fixturename in test.fixturenames
+        if test.path == request.path and request.fixturename in test.fixturenames
     ]
