@@ -42,13 +42,19 @@ def one_run_per_task(runs: DataFrame) -> DataFrame:
     return runs.repartitionById(partitions, "run")
 
 
-def hot_groups_in_runs(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """As `in_runs`, for many small groups and a few large ones: only those pay the shuffle."""
+def hot_groups_in_runs(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], reusable: bool = False
+) -> DataFrame:
+    """As `in_runs`, for many small groups and a few large ones: only those pay the shuffle.
+
+    With `reusable`, the large groups are stored, so that every pass sees the same borders.
+    """
     is_hot = hot_key_test(rows, by)
     whole = rows.withColumn("run", F.lit(WHOLE_GROUP))
     if is_hot is None:
         return whole
-    return whole.where(~is_hot).unionByName(in_runs(rows.where(is_hot), by, order))
+    cut = in_runs(rows.where(is_hot), by, order)
+    return whole.where(~is_hot).unionByName(stored(cut) if reusable else cut)
 
 
 def with_ranks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

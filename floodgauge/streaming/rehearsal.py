@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from floodgauge.operators.ordering import hot_groups_in_runs, running_sum, sum_before
+from floodgauge.operators.ordering import WHOLE_GROUP, hot_groups_in_runs, running_sum, sum_before
 from floodgauge.plans.detector.scoring import with_verdicts
 from floodgauge.schema import FLOW_KEY, TOTALS
 from floodgauge.sources.captures import SCORING_COLUMNS, read_capture_files, read_captures
 from floodgauge.sources.files import Location
 from floodgauge.sources.versioned import VersionedTable
-from floodgauge.sources.workspace import cached, job_folder, stored
+from floodgauge.sources.workspace import cached, job_folder
 from floodgauge.streaming.feeds import RELAY_LOG, RELAY_SCHEMA, Backlog, StoredLog
 from floodgauge.streaming.memory import Memory
 from floodgauge.streaming.runtime import LiveRun
@@ -34,20 +34,29 @@ class FirstBatchOnly(StoredLog):
 
 
 def _run_offsets(runs: DataFrame, carried: DataFrame) -> DataFrame:
-    """For each run of a flow's records, the flow's totals `before` it. A flow has few runs."""
-    sums = runs.groupBy(_RUN_KEY).agg(*added_up(*TOTALS))
-    in_order = Window.partitionBy(*FLOW_KEY).orderBy(F.asc_nulls_first("run"))
-    before = F.struct(*(sum_before(total, in_order).alias(total) for total in TOTALS))
-    offsets = sums.unionByName(carried, allowMissingColumns=True).withColumn("before", before)
-    return offsets.select(*_RUN_KEY, "before")
+    """For each run of a flow's records, the flow's totals `before` it. A flow has few runs.
+
+    A flow that isn't cut starts from its carried totals, and has no row here if it is new.
+    """
+    is_cut = F.col("run") != WHOLE_GROUP
+    sums = runs.where(is_cut).groupBy(_RUN_KEY).agg(*added_up(*TOTALS))
+    sums = sums.unionByName(carried.withColumn("run", F.lit(WHOLE_GROUP)))
+    in_order = Window.partitionBy(*FLOW_KEY).orderBy("run")
+    earlier = F.struct(*(sum_before(total, in_order).alias(total) for total in TOTALS))
+    before = F.when(is_cut, earlier).otherwise(F.struct(*TOTALS))
+    return sums.select(*_RUN_KEY, before.alias("before"))
 
 
 def live_verdicts(records: DataFrame, carried: DataFrame) -> DataFrame:
     """Flag each record on its flow's totals up to it. A flooding flow is cut into many runs."""
-    runs = stored(hot_groups_in_runs(records, FLOW_KEY, _ARRIVAL))
+    runs = hot_groups_in_runs(records.dropna(subset=FLOW_KEY), FLOW_KEY, _ARRIVAL, reusable=True)
     in_run = Window.partitionBy(_RUN_KEY).orderBy(_ARRIVAL)
-    totals = {total: F.col("before")[total] + running_sum(total, in_run) for total in TOTALS}
-    so_far = runs.join(_run_offsets(runs, carried), _RUN_KEY).withColumns(totals)
+    totals = {
+        total: F.coalesce(F.col("before")[total], F.lit(0)) + running_sum(total, in_run)
+        for total in TOTALS
+    }
+    # Widening the measures after the join keeps their wide copies out of its shuffle.
+    so_far = as_sums(runs.join(_run_offsets(runs, carried), _RUN_KEY, "left")).withColumns(totals)
     return with_live_score(so_far, prefix="live_").select(*SCORING_COLUMNS, "live_flagged")
 
 
