@@ -1,7 +1,9 @@
 """Deriving the detector's parameters from labelled records, and testing them on unseen ones."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from floodgauge.sources.captures import SCORING_COLUMNS, decode_once
 from floodgauge.sources.collector import read_records
 from floodgauge.sources.parameters import load_detector
 from floodgauge.sources.versioned import publish
-from floodgauge.sources.workspace import job_folder
+from floodgauge.sources.workspace import job_folder, settled
 
 WATCHED_HOSTS = 4
 FOLDS = 5
@@ -49,6 +51,19 @@ def _profiles(attacks: DataFrame, attack_flows: DataFrame, by: Sequence[str]) ->
     return of_records.unionByName(flow_gaussians(attack_flows, by).select(columns))
 
 
+@contextmanager
+def _scoring_copy(records: DataFrame) -> Iterator[DataFrame]:
+    """The columns that fitting and scoring need, computed once for all their passes.
+
+    The copy grows with the input, so unlike `cached` rows it lies only on the executors' disks.
+    """
+    copy = records.select(*SCORING_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield copy
+    finally:
+        copy.unpersist()
+
+
 def fit_parameters(
     records: DataFrame,
     by: Sequence[str] = (),
@@ -59,6 +74,8 @@ def fit_parameters(
     To fit several training sets in the same passes, `into_sets` gives each record or flow one
     row per set that it belongs to, named by the columns `by`.
     """
+    # With the same selection as an open `_scoring_copy`, Spark reads that copy and not the table.
+    records = records.select(*SCORING_COLUMNS)
     attacks = into_sets(records.where("is_ddos"))
     attack_flows = into_sets(fold_into_flows(records).where("is_ddos"))
     profiles = _profiles(attacks, attack_flows, by)
@@ -123,15 +140,17 @@ def detector_holdout_evaluation(
     spark: SparkSession, input_dir: str, parameters_dir: str | None = None
 ) -> DataFrame:
     """Fit the detector on the collector's records and test it on those and on the capture files."""
-    detector = load_detector(spark, parameters_dir or fit_and_save(spark, input_dir))
-    data_sets = {
-        "training": read_records(spark, input_dir),
-        "holdout": decode_once(spark, input_dir),
-    }
-    return union_all(
-        confusion_matrix(records, detector).select(F.lit(name).alias("data_set"), "*")
-        for name, records in data_sets.items()
-    )
+    with _scoring_copy(read_records(spark, input_dir)) as training:
+        detector = load_detector(spark, parameters_dir or fit_and_save(spark, input_dir))
+        data_sets = {
+            "training": training,
+            "holdout": decode_once(spark, input_dir),
+        }
+        matrices = union_all(
+            confusion_matrix(records, detector).select(F.lit(name).alias("data_set"), "*")
+            for name, records in data_sets.items()
+        )
+        return settled(matrices)
 
 
 def detector_cross_validation(spark: SparkSession, input_dir: str, folds: int = FOLDS) -> DataFrame:
