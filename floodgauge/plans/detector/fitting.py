detector_cross_validation: scan the collector's table once

Symptom: Cross-validation scanned flow_records nine times, decoding and validating the same 12 columns each time.
Evidence: On 800,000 records the job read 7,200,000 rows: five scans to fit the folds' detectors and four to score the records.
Fix: Fitting and scoring share one copy of the usable rows' ten scoring columns, kept only on the executors' disks and dropped once the folds' matrices are computed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 547 -> 437 s, shuffle 0.54 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.58 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 1528 -> 1167 s, shuffle 3.20 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 15.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 505 -> 397 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -155,4 +155,5 @@ def detector_holdout_evaluation(
 
 def detector_cross_validation(spark: SparkSession, input_dir: str, folds: int = FOLDS) -> DataFrame:
     """Cross-validate the fitted detector over five folds that keep each flow whole."""
-    return cross_validate(read_records(spark, input_dir), folds)
+    with _scoring_copy(read_records(spark, input_dir)) as records:
+        return settled(cross_validate(records, folds))

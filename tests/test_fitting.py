@@ -5,12 +5,15 @@ import pytest
 from floodgauge.plans import detector
 from floodgauge.plans.detector import fitting
 from tests.support.building import line, record, write_tables
-from tests.support.comparing import assert_matches_sql
+from tests.support.comparing import assert_matches_sql, assert_same_rows
 from tests.support.passes import rows_moved
 from tests.support.plans import watch_plans
+from tests.test_brute_force import check_cross_validation
 
 RECORDS = 600
-every_job = pytest.mark.parametrize("job", [detector.detector_holdout_evaluation])
+every_job = pytest.mark.parametrize(
+    "job", [detector.detector_holdout_evaluation, detector.detector_cross_validation]
+)
 
 
 def varied(number: int) -> dict:
@@ -34,7 +37,7 @@ def flooded(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def faulty(tmp_path_factory) -> str:
-    """Every record twice under one id: 60 plain, one without a label, one untimed, six unusable."""
+    """68 records, each twice under one id. Six are unusable, and three in flows without rates."""
     core = ("source_address", "source_port", "destination_address", "protocol", "bytes", "end_time")
     changes = [*map(varied, range(60)), {"attack": None}, {"source_port": 7777, "duration": 0.0}]
     changes += [{name: None} for name in core]
@@ -74,3 +77,14 @@ def test_holdout_counts_repeats_again_and_unusable_rows_not_at_all(strained, fau
     matrices = detector.detector_holdout_evaluation(strained, faulty)
     assert_matches_sql(matrices, faulty, "detector_holdout_evaluation")
     assert sum(matrices.where("data_set = 'training'").first()[1:]) == 2 * 62
+
+
+def test_folds_count_repeats_again_and_rows_without_features_not_at_all(strained, faulty):
+    matrices = detector.detector_cross_validation(strained, faulty).collect()
+    check_cross_validation(matrices, faulty)
+    assert sum(sum(matrix[1:]) for matrix in matrices) == 2 * 59
+
+
+def test_every_fold_of_an_empty_table_has_a_row_of_zeros(spark, empty):
+    matrices = detector.detector_cross_validation(spark, empty)
+    assert_same_rows(matrices, [(fold, 0, 0, 0, 0) for fold in range(5)])
