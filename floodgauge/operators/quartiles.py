detector_cross_validation: share quartile range tests between folds

Symptom: Narrowing in on the folds' quartiles took more CPU than any other pass, although it keeps few rows.
Evidence: Its filter tested 38 nearly equal ranges, one per fold and cell, which made a generated method of 9,996 bytes; the JIT skips those over 8,000.
Fix: When there are more than 24 ranges, exact_quartiles filters by one spanning range per variable and quartile. The join after it still picks each fold's exact cell.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 547 -> 437 s, shuffle 0.54 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.58 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 1528 -> 1167 s, shuffle 3.20 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 15.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 505 -> 397 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -10,6 +10,7 @@ Throughout, `variables` are numeric columns whose nulls are ignored and that hol
 columns `by` form a fixed, small number of groups.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -25,6 +26,9 @@ QUARTILES = (1, 2, 3)
 FENCE_REACH = 1.5
 SPLITS_PER_CELL = 65_536
 
+# The JIT skips methods over 8,000 bytes, and each range test adds some 300 to the generated one.
+_MOST_RANGES = 24
+
 _FIGURES = ("min_value", "q1", "q2", "q3", "max_value", "lower_fence", "upper_fence")
 
 
@@ -71,6 +75,20 @@ def _narrow(values: DataFrame, searches: DataFrame, series: list[str], splits: i
     return _cells_at_rank(_count_cells(inside, search, part)).select(searches.columns)
 
 
+def _is_near(searches: Sequence[Row], variables: Sequence[str]) -> Column:
+    """True at least for the rows with a value in one of the searches' cells.
+
+    With many groups, such as folds, one range spans all their cells of a variable and quartile.
+    """
+    ranges = [(at.variable_no, at.low, at.high) for at in searches]
+    if len(ranges) > _MOST_RANGES:
+        borders = defaultdict(list)
+        for at in searches:
+            borders[at.variable_no, at.quartile] += [at.low, at.high]
+        ranges = [(number, min(ends), max(ends)) for (number, _), ends in borders.items()]
+    return any_of(F.col(variables[number]).between(low, high) for number, low, high in ranges)
+
+
 def exact_quartiles(
     rows: DataFrame, variables: Sequence[str], by: Sequence[str] = (), splits: int = SPLITS_PER_CELL
 ) -> DataFrame:
@@ -83,8 +101,7 @@ def exact_quartiles(
     searches = located.collect()
     while pending := [search for search in searches if search.low < search.high]:
         # Few rows have a value in any of the cells, so drop the rest before looking closer.
-        near = any_of(F.col(variables[at.variable_no]).between(at.low, at.high) for at in pending)
-        values = numbered_values(rows.where(near), variables, *by)
+        values = numbered_values(rows.where(_is_near(pending, variables)), variables, *by)
         narrowed = _narrow(values, local_table(spark, pending, located.schema), series, splits)
         searches = [search for search in searches if search not in pending] + narrowed.collect()
 

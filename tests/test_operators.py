@@ -13,10 +13,10 @@ from floodgauge.operators.joins import JOIN_STRATEGIES, broadcast_join
 from floodgauge.operators.ordering import in_runs, with_ranks
 from floodgauge.operators.quartiles import exact_quartiles, fenced_fits
 from floodgauge.operators.two_samples import areas_under_curve, kolmogorov_smirnov
-from floodgauge.sources.workspace import local_table
+from floodgauge.sources.workspace import local_table, stored
 from tests.support.brute_force import components
 from tests.support.comparing import assert_same_rows
-from tests.support.plans import largest_partition, plan_of
+from tests.support.plans import largest_partition, plan_of, watch_plans
 
 
 def series(spark, groups):
@@ -49,6 +49,20 @@ def test_quartiles_are_the_values_at_their_indexes(spark, splits):
     assert sorted(row[:7] for row in found.collect()) == sorted(expected)
 
 
+def test_many_groups_share_one_range_test_per_quartile(spark, monkeypatch):
+    groups = {
+        f"fold {fold}": [base + 7 * fold + step / 1e4 for base in (-500, 9, 3000) for step in steps]
+        for fold, steps in enumerate([range(8), [0, 0, 1, 1, 2]] * 5)
+    }
+    expected = [
+        (name, *(sorted(values)[k * len(values) // 4] for k in (1, 2, 3)))
+        for name, values in groups.items()
+    ]
+    watch_plans(monkeypatch, spark, forbidden=r"Filter (.* OR ){3}")
+    found = exact_quartiles(stored(series(spark, groups)), ["x"], ["name"])
+    assert sorted(found.select("name", "q1", "q2", "q3").collect()) == expected
+
+
 def test_values_on_a_fence_are_outliers_and_no_spread_keeps_none(spark):
     groups = {"fenced": [-1, 2, 2, 3, 4, 4, 4, 7], "flat": [5, 5, 5, 5, 9]}
     fits = fenced_fits(series(spark, groups), ["x"], ["name"])
