@@ -20,6 +20,8 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    # In a long session Spark soon forgets the stages that it skipped, which moved no rows.
+    for stage_id in filter(tracker.getStageInfo, stage_ids):
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         moved.update(read=stage.inputRecords(), written=stage.outputRecords())
